@@ -1,0 +1,156 @@
+"""A film's documents over the monthly fetches.
+
+A film has at most one document per fetch, so the windows here hold a row per month at most.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from reelhouse.functions.lists import director_values, distinct_values
+from reelhouse.operators.skew import salted_join
+from reelhouse.sinks.warehouse import SILVER, Warehouse
+from reelhouse.sources.documents import CREDITS, MOVIES
+from reelhouse.sources.tables import SourceTables
+
+COLD_FIELDS = ("title", "release_date", "budget", "revenue", "runtime", "status")
+
+
+def film_versions(documents: DataFrame, fields: Sequence[str] = COLD_FIELDS) -> DataFrame:
+    """One row per stretch of fetches in which ``fields`` stayed the same; ``valid_to`` excludes."""
+    films = documents.select(F.col("id").alias("movie_id"), "load_date", *fields)
+    values = F.struct(*fields)
+    differs = ~values.eqNullSafe(F.lag(values).over(_by_fetch()))
+    return (
+        films.withColumn("differs", differs)
+        .where("differs")
+        .select(
+            "movie_id",
+            F.row_number().over(_by_fetch()).cast("bigint").alias("version_no"),
+            F.col("load_date").alias("valid_from"),
+            F.lead("load_date").over(_by_fetch()).alias("valid_to"),
+            *fields,
+        )
+    )
+
+
+def announced_corrections(documents: DataFrame, notices: DataFrame) -> DataFrame:
+    """Each change of budget or revenue, with the number of edits announced between the fetches."""
+    compared = documents.withColumnRenamed("id", "movie_id").select(
+        "movie_id",
+        "load_date",
+        _before("load_date").alias("previous_date"),
+        _before("budget").alias("old_budget"),
+        F.col("budget").alias("new_budget"),
+        _before("revenue").alias("old_revenue"),
+        F.col("revenue").alias("new_revenue"),
+    )
+    same = F.expr("old_budget <=> new_budget AND old_revenue <=> new_revenue")
+    corrections = compared.where(F.col("previous_date").isNotNull() & ~same)
+
+    # Counting per day first leaves even the most edited film one row per day to join.
+    edits = notices.groupBy("id", F.col("changed_at").cast("date").alias("day")).agg(
+        F.count_distinct("changed_at").alias("edits")
+    )
+    between = F.expr("id = movie_id AND day >= previous_date AND day < load_date")
+    audited = (
+        corrections.join(edits, between, "left")
+        .groupBy(*corrections.columns)
+        .agg(F.coalesce(F.sum("edits"), F.lit(0)).alias("notice_count"))
+    )
+    return audited.withColumn("unannounced", F.col("notice_count") == 0)
+
+
+def credit_changes(documents: DataFrame) -> DataFrame:
+    """The actors and directors that a credits document gained or lost against the one before."""
+    people = {
+        "actor": distinct_values("cast_members.id"),
+        "director": distinct_values(director_values("crew_members", "id")),
+    }
+    films = documents.select(
+        F.col("id").alias("movie_id"), "load_date", *(ids.alias(role) for role, ids in people.items())
+    )
+    compared = films.select(
+        "*",
+        _before("load_date").alias("previous_date"),
+        *(_before(role).alias(f"old_{role}") for role in people),
+    ).where(F.col("previous_date").isNotNull())
+    differences = [
+        F.struct(
+            F.lit(role).alias("credit_role"),
+            F.lit(change_type).alias("change_type"),
+            F.array_except(ours, theirs).alias("person_ids"),
+        )
+        for role in people
+        for change_type, ours, theirs in (
+            ("added", role, f"old_{role}"),
+            ("removed", f"old_{role}", role),
+        )
+    ]
+    changes = compared.select("movie_id", "load_date", "previous_date", F.inline(F.array(*differences)))
+    return changes.select(
+        "movie_id",
+        "load_date",
+        "credit_role",
+        F.explode("person_ids").alias("person_id"),
+        "change_type",
+        "previous_date",
+    )
+
+
+def details_as_of(entries: DataFrame, documents: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add to hot list entries the ``fields`` of the newest document that had landed by their day.
+
+    A document holds from the day it is known until any later fetch is known. These spans do not
+    overlap, so every entry matches at most one and no ranking of the large side is needed.
+    """
+    known = documents.select(
+        F.col("id").alias("movie_id"),
+        "load_date",
+        F.greatest("load_date", F.col("landed_at").cast("date")).alias("known_from"),
+        *fields,
+    )
+    later_fetches = _by_fetch().rowsBetween(1, Window.unboundedFollowing)
+    spans = known.withColumn("known_until", F.min("known_from").over(later_fetches))
+    day = F.col("snapshot_date")
+    holds = (day >= F.col("known_from")) & F.coalesce(day < F.col("known_until"), F.lit(True))
+    matched = salted_join(entries, spans, "movie_id", "left", where=holds)
+    return matched.select(*entries.columns, F.col("load_date").alias("details_date"), *fields)
+
+
+def _by_fetch() -> WindowSpec:
+    return Window.partitionBy("movie_id").orderBy("load_date")
+
+
+def _before(column: str) -> Column:
+    return F.lag(column).over(_by_fetch())
+
+
+def movie_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the versions of each film's cold fields with their validity ranges."""
+    versions = film_versions(MOVIES.usable(SourceTables(spark, data_dir).read("movie_files")))
+    description = "Versions of the cold film fields over the monthly fetches."
+    return Warehouse.temporary(spark).publish(SILVER, "movie_versions", versions, description)
+
+
+def change_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Financial corrections and their notices: an unannounced one escapes incremental refreshes."""
+    tables = SourceTables(spark, data_dir)
+    documents = MOVIES.usable(tables.read("movie_files"))
+    return announced_corrections(documents, tables.read("movie_changes"))
+
+
+def credit_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actors and directors added to or removed from films between monthly fetches."""
+    return credit_changes(CREDITS.usable(SourceTables(spark, data_dir).read("credit_files")))
+
+
+def trending_as_of_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trending entry with the film details known on its day, to redraw past dashboards."""
+    tables = SourceTables(spark, data_dir)
+    entries = tables.read("raw_trending").selectExpr("id AS movie_id", "snapshot_date", "popularity")
+    documents = MOVIES.usable(tables.read("movie_files"), "landed_at")
+    return details_as_of(entries, documents, ("budget", "revenue", "status"))

@@ -1,0 +1,75 @@
+"""Film documents merged into a current table as they land."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelhouse.session import cached
+from reelhouse.sinks.bronze import REJECTED_FILE
+from reelhouse.sinks.warehouse import BRONZE, OPERATIONS, QUARANTINE, Warehouse
+from reelhouse.sources.documents import MOVIES, Endpoint
+from reelhouse.sources.schemas import BIGINT, record
+from reelhouse.sources.tables import SourceTables
+from reelhouse.streaming.feeds import MAX_PENDING_UPSERTS, process_available, replay
+
+
+class CurrentDocuments:
+    """Keeps each film's document of the latest fetch, in whatever order the files land.
+
+    The table is labelled with the last batch merged into it, so a batch that runs again is skipped.
+    """
+
+    def __init__(self, warehouse: Warehouse, endpoint: Endpoint) -> None:
+        name = f"current_{endpoint.name}"
+        self._spark = warehouse.spark
+        self._endpoint = endpoint
+        self._table = warehouse.table(BRONZE, name)
+        self._checkpoint = warehouse.folder(OPERATIONS, f"checkpoints/{name}")
+        rejected = record(REJECTED_FILE, batch=BIGINT)
+        self.quarantine = warehouse.partitioned(QUARANTINE, name, rejected, "batch")
+
+    def run(self, files: DataFrame) -> None:
+        writer = files.writeStream.foreachBatch(self.add_batch)
+        process_available(self._spark, writer, self._checkpoint)
+
+    def add_batch(self, files: DataFrame, batch_id: int) -> None:
+        last_batch = self._table.label("batch")
+        if last_batch is not None and batch_id <= last_batch:
+            return
+        with cached(self._endpoint.check(files)) as checked:
+            rejected = self._endpoint.rejected(checked)
+            self.quarantine.replace_partitions(rejected.withColumn("batch", F.lit(batch_id)))
+
+            landed = self._endpoint.accepted(checked)
+            versions = landed.withColumn("versions_seen", F.lit(1).cast("bigint"))
+            if last_batch is not None:
+                stored = self._table.read().join(landed.select("id"), "id", "left_semi")
+                versions = versions.unionByName(stored)
+            films = versions.groupBy("id").agg(
+                F.max_by(F.struct(*landed.columns), "load_date").alias("newest"),
+                F.sum("versions_seen").alias("versions_seen"),
+            )
+            current = films.select("newest.*", "versions_seen")
+            self._table.upsert(current, ["id"], MAX_PENDING_UPSERTS, batch=batch_id)
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+
+def stream_movie_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the film files into a current film table, where late old files overwrite nothing."""
+    films = CurrentDocuments(Warehouse.temporary(spark), MOVIES)
+    replay(SourceTables(spark, data_dir).read("movie_files"), "landed_at", films.run)
+    return films.read().select(
+        F.col("id").alias("movie_id"),
+        "load_date",
+        "title",
+        "release_date",
+        "budget",
+        "revenue",
+        "runtime",
+        "vote_count",
+        "popularity",
+        "versions_seen",
+    )

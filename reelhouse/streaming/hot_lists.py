@@ -1,0 +1,212 @@
+"""The hot lists as streams: into bronze, without copies, and as running figures."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelhouse.analytics.films import film_genres
+from reelhouse.analytics.hot_lists import HOT_FIELDS, listed_films, newest_entry
+from reelhouse.files import Folder
+from reelhouse.functions.numbers import partial_mean
+from reelhouse.scratch import materialize, new_work_folder
+from reelhouse.session import cached
+from reelhouse.sinks.warehouse import BRONZE, GOLD, OPERATIONS, SILVER, Warehouse
+from reelhouse.sources.landing import JSON_OPTIONS
+from reelhouse.sources.schemas import DATE, HOT_LIST, LIST_ENTRY, STRING, record
+from reelhouse.sources.tables import SourceTables, distinct_days
+from reelhouse.streaming.feeds import (
+    MAX_PENDING_UPSERTS,
+    in_arrival_order,
+    process_available,
+    replay,
+)
+
+LANDED_ENTRY = record(HOT_LIST, list_name=STRING, loaded_on=DATE)
+SIGHTING = record(LIST_ENTRY, snapshot_date=DATE)
+WINDOW_DAYS = 7
+
+
+class HotListIngest:
+    """Appends each file that lands in ``inbox`` to bronze exactly once.
+
+    Spark's file sink commits a batch's files in a log that readers follow, so the files of a
+    batch that failed halfway are never seen.
+    """
+
+    def __init__(self, inbox: Folder, warehouse: Warehouse) -> None:
+        self._spark = warehouse.spark
+        self._inbox = inbox
+        self._table = warehouse.folder(BRONZE, "hot_list_entries")
+        self._checkpoint = warehouse.folder(OPERATIONS, "checkpoints/hot_list_entries")
+
+    def land(self, entries: DataFrame) -> None:
+        """Add entries to the inbox as JSON lines, in a folder per list and day of arrival."""
+        dated = entries.withColumn("loaded_on", F.col("loaded_at").cast("date"))
+        writer = dated.hint("rebalance", "list_name", "loaded_on").write.options(**JSON_OPTIONS)
+        writer.partitionBy("list_name", "loaded_on").mode("append").json(self._inbox.path)
+
+    def run(self) -> None:
+        reader = self._spark.readStream.schema(LANDED_ENTRY).options(**JSON_OPTIONS)
+        entries = reader.json(self._inbox.path, mode="FAILFAST").drop("loaded_on")
+        writer = entries.writeStream.partitionBy("list_name", "snapshot_date").format("parquet")
+        process_available(self._spark, writer.option("path", self._table.path), self._checkpoint)
+
+    def read(self) -> DataFrame:
+        stored = self._spark.read.schema(record(HOT_LIST, list_name=STRING))
+        return stored.parquet(self._table.path).select("list_name", *HOT_LIST.names)
+
+
+class FirstSightings:
+    """Appends the entries of one list that have not been seen before.
+
+    A copy may come any time later, so a watermark could never free a deduplicating state store.
+    The table itself is the memory instead: a batch is compared with just the days that it has rows
+    for. For the same reason a batch that runs twice adds nothing the second time.
+    """
+
+    def __init__(self, warehouse: Warehouse, list_name: str) -> None:
+        name = f"{list_name}_entries"
+        self._spark = warehouse.spark
+        self._table = warehouse.partitioned(SILVER, name, SIGHTING, "snapshot_date")
+        self._checkpoint = warehouse.folder(OPERATIONS, f"checkpoints/{name}")
+
+    def run(self, entries: DataFrame) -> None:
+        writer = entries.select(*SIGHTING.names).writeStream.foreachBatch(self.add_batch)
+        process_available(self._spark, writer, self._checkpoint)
+
+    def add_batch(self, entries: DataFrame, batch_id: int) -> None:
+        with cached(entries.distinct()) as distinct:
+            seen = self._table.read_partitions(distinct_days(distinct, "snapshot_date"))
+            same = [distinct[name].eqNullSafe(seen[name]) for name in SIGHTING.names]
+            self._table.append(distinct.join(seen, same, "left_anti"))
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+
+class CurrentHotFields:
+    """Keeps a row per film with its newest hot fields and its record on the lists.
+
+    The running figures live in Spark's state store, which rolls back with a failed batch. Each
+    batch upserts the complete rows of its films, so writing it twice does no harm.
+    """
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        self._spark = warehouse.spark
+        self._table = warehouse.table(SILVER, "hot_fields")
+        self._checkpoint = warehouse.folder(OPERATIONS, "checkpoints/hot_fields")
+
+    def run(self, entries: DataFrame) -> None:
+        films = (
+            listed_films(entries)
+            .groupBy("movie_id")
+            .agg(
+                newest_entry().alias("newest"),
+                F.min("snapshot_date").alias("first_seen"),
+                F.max("popularity").alias("peak_popularity"),
+                F.count("*").alias("entry_count"),
+            )
+            .select(
+                "movie_id",
+                *(f"newest.{field}" for field in HOT_FIELDS),
+                "first_seen",
+                F.col("newest.snapshot_date").alias("last_seen"),
+                "peak_popularity",
+                "entry_count",
+            )
+        )
+        writer = films.writeStream.outputMode("update").foreachBatch(self.add_batch)
+        process_available(self._spark, writer, self._checkpoint)
+
+    def add_batch(self, films: DataFrame, batch_id: int) -> None:
+        self._table.upsert(films, ["movie_id"], MAX_PENDING_UPSERTS, batch=batch_id)
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+
+class GenreWeekWindows:
+    """Keeps each genre's entries and popularity over seven-day windows that start every day.
+
+    A batch is reduced to a row per film and day before it meets the genres, and to a row per genre
+    and day before it is spread over the windows. The sums are added to the gold table, which is
+    labelled with the batch so that none is added twice. No window ever closes to late rows.
+    """
+
+    def __init__(self, warehouse: Warehouse, genres_of_films: DataFrame) -> None:
+        self._spark = warehouse.spark
+        self._genres = genres_of_films
+        self._table = warehouse.table(GOLD, "genre_week_windows")
+        self._checkpoint = warehouse.folder(OPERATIONS, "checkpoints/genre_week_windows")
+
+    def run(self, entries: DataFrame) -> None:
+        popularity = entries.select("id", "snapshot_date", "popularity")
+        writer = popularity.writeStream.foreachBatch(self.add_batch)
+        process_available(self._spark, writer, self._checkpoint)
+
+    def add_batch(self, entries: DataFrame, batch_id: int) -> None:
+        last_batch = self._table.label("batch")
+        if last_batch is not None and batch_id <= last_batch:
+            return
+        films = (
+            listed_films(entries)
+            .groupBy("movie_id", "snapshot_date")
+            .agg(
+                F.count("*").alias("entry_count"),
+                *partial_mean("popularity"),
+                F.max("popularity").alias("peak_popularity"),
+            )
+        )
+        days = _add_up(films.join(self._genres, "movie_id"), "snapshot_date")
+        starts = F.sequence(F.date_sub("snapshot_date", WINDOW_DAYS - 1), "snapshot_date")
+        windows = days.withColumn("window_start", F.explode(starts)).drop("snapshot_date")
+        if last_batch is not None:
+            windows = windows.unionByName(self._table.read())
+        self._table.replace(_add_up(windows, "window_start"), batch=batch_id)
+
+    def read(self) -> DataFrame:
+        mean = F.try_divide("popularity_sum", "popularity_count").alias("avg_popularity")
+        windows = self._table.read()
+        return windows.select("window_start", "genre_name", "entry_count", mean, "peak_popularity")
+
+
+def _add_up(figures: DataFrame, day: str) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("entry_count", "popularity_sum", "popularity_count"))
+    peak = F.max("peak_popularity").alias("peak_popularity")
+    return figures.groupBy(day, "genre_name").agg(*sums, peak)
+
+
+def stream_hot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the hot lists in two deliveries, ingesting after each, and return bronze."""
+    inbox = Folder(spark, new_work_folder(spark, "inbox"))
+    ingest = HotListIngest(inbox, Warehouse.temporary(spark))
+    for delivery in in_arrival_order(SourceTables(spark, data_dir).hot_lists(), "loaded_at", 2):
+        ingest.land(delivery)
+        ingest.run()
+    return ingest.read()
+
+
+def stream_trending_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the trending feed into silver without the copies of reruns and redeliveries."""
+    sightings = FirstSightings(Warehouse.temporary(spark), "trending")
+    replay(SourceTables(spark, data_dir).read("raw_trending"), "loaded_at", sightings.run)
+    return sightings.read()
+
+
+def stream_hot_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the three hot lists into a table of every film's current hot fields."""
+    current = CurrentHotFields(Warehouse.temporary(spark))
+    entries = SourceTables(spark, data_dir).hot_lists()
+    replay(entries.select("id", "snapshot_date", "loaded_at", *HOT_FIELDS), "loaded_at", current.run)
+    return current.read()
+
+
+def stream_genre_week_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the trending feed into each genre's volume over sliding weeks."""
+    tables = SourceTables(spark, data_dir)
+    genres = materialize(film_genres(tables.read("raw_movies"), tables.read("raw_genres")))
+    windows = GenreWeekWindows(Warehouse.temporary(spark), genres)
+    entries = tables.read("raw_trending").select("id", "snapshot_date", "popularity", "loaded_at")
+    replay(entries, "loaded_at", windows.run)
+    return windows.read()
