@@ -26,7 +26,7 @@ PERMILLES = (500, 750, 900, 950, 990, 999)
 REACH_DAYS = {"day_estimate": 1, "week_estimate": 7, "month_estimate": 30}
 
 
-def actors_by_genre_and_decade(films: DataFrame, credits: DataFrame, genres: DataFrame) -> DataFrame:
+def actor_estimates(films: DataFrame, credits: DataFrame, genres: DataFrame) -> DataFrame:
     """About how many different people act in each genre and decade, by gender.
 
     A summary ignores repeats, so neither double roles nor repeated genres need removing first.
@@ -69,12 +69,9 @@ def popularity_quantiles(
 def store_daily_summaries(table: VersionedTable, entries: DataFrame) -> None:
     """Store one summary of the film ids per list and day, replacing those of the same days."""
     day = ["list_name", "snapshot_date"]
-    summaries = (
-        entries.where(F.col("id").isNotNull())
-        .groupBy(*day)
-        .agg(F.count("*").alias("entry_count"), F.hll_sketch_agg("id", SKETCH_PRECISION).alias("ids"))
-    )
-    table.upsert(summaries, day)
+    days = entries.where(F.col("id").isNotNull()).groupBy(*day)
+    ids = F.hll_sketch_agg("id", SKETCH_PRECISION)
+    table.upsert(days.agg(F.count("*").alias("entry_count"), ids.alias("ids")), day)
 
 
 def reach(summaries: DataFrame) -> DataFrame:
@@ -83,12 +80,14 @@ def reach(summaries: DataFrame) -> DataFrame:
     Each daily summary is sent to the days whose spans it falls in. The entries are not read.
     """
     lists = summaries.withColumn("list_name", F.explode(F.array("list_name", F.lit("all"))))
-    ages = lists.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(REACH_DAYS.values()) - 1))))
+    oldest = max(REACH_DAYS.values()) - 1
+    ages = lists.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(oldest))))
 
     def estimate(days: int) -> Column:
         return F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("age") < days, F.col("ids"))))
 
-    spans = ages.groupBy("list_name", F.date_add("snapshot_date", "age").alias("snapshot_date")).agg(
+    span_end = F.date_add("snapshot_date", "age").alias("snapshot_date")
+    spans = ages.groupBy("list_name", span_end).agg(
         F.sum(F.when(F.col("age") == 0, F.col("entry_count"))).alias("entry_count"),
         *(estimate(days).alias(name) for name, days in REACH_DAYS.items()),
     )
@@ -99,7 +98,7 @@ def approx_actors_by_genre_decade(spark: SparkSession, data_dir: str) -> DataFra
     """People rather than credits in each genre and decade, estimated."""
     tables = SourceTables(spark, data_dir)
     films = dated_films(tables.read("raw_movies"))
-    return actors_by_genre_and_decade(films, tables.read("raw_credits"), tables.read("raw_genres"))
+    return actor_estimates(films, tables.read("raw_credits"), tables.read("raw_genres"))
 
 
 def approx_export_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

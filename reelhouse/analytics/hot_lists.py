@@ -88,14 +88,16 @@ def top_of_week_and_month(
         day.between(F.date_sub(F.lit(as_of), max(SPAN_DAYS.values()) - 1), F.lit(as_of))
         & F.col("popularity").isNotNull()
     )
-    spans = F.array(
-        *(F.struct(F.lit(n).alias("time_span"), F.lit(d).alias("days")) for n, d in SPAN_DAYS.items())
-    )
-    in_span = recent.select("*", F.date_diff(F.lit(as_of), day).alias("age"), F.inline(spans))
+    span = F.explode(F.create_map(*(F.lit(part) for item in SPAN_DAYS.items() for part in item)))
+    age = F.date_diff(F.lit(as_of), day).alias("age")
     films = (
-        in_span.where(F.col("age") < F.col("days"))
+        recent.select("*", age, span.alias("time_span", "days"))
+        .where(F.col("age") < F.col("days"))
         .groupBy("time_span", list_label("list_name").alias("list_type"), "movie_id")
-        .agg(F.max("popularity").alias("peak_popularity"), _distinct_days("age").alias("days_listed"))
+        .agg(
+            F.max("popularity").alias("peak_popularity"),
+            _distinct_days("age").alias("days_listed"),
+        )
     )
     chart = ["time_span", "list_type", "genre_name"]
     order = [F.desc("peak_popularity"), "movie_id"]
@@ -170,8 +172,9 @@ def momentum(entries: DataFrame, days: int = 7) -> DataFrame:
 
 
 def weekly_actor_exposure(entries: DataFrame, cast: DataFrame, limit: int = 100) -> DataFrame:
-    """Each week's actors whose films were listed on the most days. ``cast`` holds distinct roles."""
-    weeks = listed_films(entries).groupBy("movie_id", week_start("snapshot_date").alias("week_start"))
+    """Each week's actors whose films were listed on the most days, from their distinct roles."""
+    week = week_start("snapshot_date").alias("week_start")
+    weeks = listed_films(entries).groupBy("movie_id", week)
     films = weeks.agg(
         _distinct_days("weekday(snapshot_date)").alias("days"), F.count("*").alias("entries")
     )

@@ -43,8 +43,9 @@ def country_ranking(films: DataFrame) -> DataFrame:
         F.sum(F.when(size > 1, F.col("films")).otherwise(0)).alias("coproductions"),
         F.sum(F.col("films") / size).alias("fractional_movies"),
     )
+    partner = F.explode(F.array_remove("countries", F.col("country_iso")))
     shared = (
-        members.withColumn("top_partner", F.explode(F.array_remove("countries", members.country_iso)))
+        members.withColumn("top_partner", partner)
         .groupBy("country_iso", "top_partner")
         .agg(F.sum("films").alias("partner_movies"))
     )

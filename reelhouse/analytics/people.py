@@ -66,7 +66,8 @@ def track_records(films: DataFrame, credits: DataFrame) -> DataFrame:
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
 
     def prior_mean(name: str) -> Column:
-        return F.try_divide(F.sum(f"{name}_sum").over(earlier), F.sum(f"{name}_count").over(earlier))
+        total, count = F.sum(f"{name}_sum").over(earlier), F.sum(f"{name}_count").over(earlier)
+        return F.try_divide(total, count)
 
     pause = F.date_diff("release_date", F.lag("release_date").over(in_order))
     records = days.select(
@@ -86,8 +87,9 @@ def partnerships(films: DataFrame, credits: DataFrame, min_movies: int = 3) -> D
     directed = materialize(salted_join(directing(credits), facts, "movie_id"))
     # Directors with fewer films can have no such partner and are dropped before the pairing.
     totals = directed.groupBy("director_id").agg(F.count("*").alias("director_movies"))
-    prolific = salted_join(directed, totals.where(totals.director_movies >= min_movies), "director_id")
-    together = salted_join(roles(credits), prolific, "movie_id")
+    prolific = totals.where(F.col("director_movies") >= min_movies)
+    their_films = salted_join(directed, prolific, "director_id")
+    together = salted_join(roles(credits), their_films, "movie_id")
     pairs = (
         together.where(F.col("actor_id") != F.col("director_id"))
         .groupBy("director_id", "actor_id")

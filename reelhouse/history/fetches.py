@@ -18,6 +18,8 @@ from reelhouse.sources.tables import SourceTables
 
 COLD_FIELDS = ("title", "release_date", "budget", "revenue", "runtime", "status")
 
+_FETCH = ("movie_id", "load_date")
+
 
 def film_versions(documents: DataFrame, fields: Sequence[str] = COLD_FIELDS) -> DataFrame:
     """One row per stretch of fetches in which ``fields`` stayed the same; ``valid_to`` excludes."""
@@ -70,9 +72,7 @@ def credit_changes(documents: DataFrame) -> DataFrame:
         "actor": distinct_values("cast_members.id"),
         "director": distinct_values(director_values("crew_members", "id")),
     }
-    films = documents.select(
-        F.col("id").alias("movie_id"), "load_date", *(ids.alias(role) for role, ids in people.items())
-    )
+    films = documents.select("id", "load_date", *people.values()).toDF(*_FETCH, *people)
     compared = films.select(
         "*",
         _before("load_date").alias("previous_date"),
@@ -90,15 +90,9 @@ def credit_changes(documents: DataFrame) -> DataFrame:
             ("removed", f"old_{role}", role),
         )
     ]
-    changes = compared.select("movie_id", "load_date", "previous_date", F.inline(F.array(*differences)))
-    return changes.select(
-        "movie_id",
-        "load_date",
-        "credit_role",
-        F.explode("person_ids").alias("person_id"),
-        "change_type",
-        "previous_date",
-    )
+    changes = compared.select(*_FETCH, "previous_date", F.inline(F.array(*differences)))
+    person = F.explode("person_ids").alias("person_id")
+    return changes.select(*_FETCH, "credit_role", person, "change_type", "previous_date")
 
 
 def details_as_of(entries: DataFrame, documents: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -151,6 +145,7 @@ def credit_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def trending_as_of_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trending entry with the film details known on its day, to redraw past dashboards."""
     tables = SourceTables(spark, data_dir)
-    entries = tables.read("raw_trending").selectExpr("id AS movie_id", "snapshot_date", "popularity")
+    trending = tables.read("raw_trending")
+    entries = trending.select(F.col("id").alias("movie_id"), "snapshot_date", "popularity")
     documents = MOVIES.usable(tables.read("movie_files"), "landed_at")
     return details_as_of(entries, documents, ("budget", "revenue", "status"))

@@ -38,16 +38,16 @@ def land_pages(
 
 def load_hot_lists(
     landing: LandingZone, warehouse: Warehouse, run_date: date, require_id: bool = False
-) -> None:
-    """Load one day's landed lists into bronze. The day is a partition, so a rerun replaces it.
+) -> list[str]:
+    """Load one day's landed lists into bronze, and return their names.
 
-    Unreadable lines go to the quarantine, and with ``require_id`` so do entries without a film id,
-    which would fail the silver tests. A list that has not landed is left as it is.
+    The day is a partition, so a rerun replaces it. Unreadable lines go to the quarantine, and with
+    ``require_id`` so do entries without a film id, which would fail the silver tests.
     """
     bronze = Bronze(warehouse)
     landed = landing.read_hot_lists(run_date)
     if not landed:
-        return
+        return []
     reason = F.when(F.col("entry").isNull(), "malformed")
     if require_id:
         reason = reason.when(F.col("entry.id").isNull(), "no_id")
@@ -62,7 +62,8 @@ def load_hot_lists(
         entries = checked[list_name].where(F.col("reason").isNull())
         loaded_at = F.coalesce("entry.loaded_at", "landed_at").alias("loaded_at")
         fields = [f"entry.{name}" for name in LIST_ENTRY.names]
-        bronze.hot(list_name).replace_partitions(entries.select(*fields, "snapshot_date", loaded_at))
+        rows = entries.select(*fields, "snapshot_date", loaded_at)
+        bronze.hot(list_name).replace_partitions(rows)
 
     rejected = union_all(checked.values()).where(F.col("reason").isNotNull())
     run_concurrently(
@@ -70,6 +71,7 @@ def load_hot_lists(
         lambda: map_concurrently(warehouse.spark, load, checked),
         lambda: bronze.rejected_entries().replace_partitions(rejected),
     )
+    return list(landed)
 
 
 def run_daily_load(
@@ -121,7 +123,7 @@ def daily_hot_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hot_day_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload days over stored hot lists, twice to show that it is safe, and account for each day."""
+    """Reload days over stored hot lists, twice to show that it is safe; account for each day."""
     tables, warehouse = SourceTables(spark, data_dir), Warehouse.temporary(spark)
     store_hot_lists(warehouse, tables.hot_lists())
     reload_days(tables.read("list_pages"), warehouse)
@@ -129,7 +131,8 @@ def hot_day_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
     day = ["list_name", "snapshot_date"]
     before = tables.hot_lists().select(*day).distinct()
-    stored = Bronze(warehouse).hot_lists().groupBy(*day).agg(
+    entries = Bronze(warehouse).hot_lists()
+    stored = entries.groupBy(*day).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("id").alias("distinct_movies"),
         F.sum("popularity").alias("popularity_sum"),

@@ -16,7 +16,7 @@ from reelhouse.sinks.versioned import Version
 from reelhouse.sinks.warehouse import OPERATIONS, Warehouse
 from reelhouse.sources import exports
 from reelhouse.sources.documents import ENDPOINTS, Endpoint
-from reelhouse.sources.landing import LandingZone
+from reelhouse.sources.landing import LandingZone, NothingLandedError
 from reelhouse.sources.tables import SourceTables, Tables
 
 
@@ -37,10 +37,13 @@ def refresh_cold_tables(
     """Replace ``raw_movies`` and ``raw_credits`` with one fetch, and return its worklist.
 
     Unusable files go to the quarantine, and a film's details load without its credits and the
-    other way about. Both tables are written in full before either is published.
+    other way about. Both tables are written in full before either is published. If nothing at all
+    has landed for ``run_date``, the job fails rather than empty them.
     """
     bronze = Bronze(warehouse)
     worklist = publish_worklist(landing, warehouse, popularity_floor)
+    if not any(landing.has_documents(endpoint, run_date) for endpoint in ENDPOINTS):
+        raise NothingLandedError(f"no document of {run_date} has landed in {landing.root.path}")
     wanted = worklist.select(F.col("movie_id").alias("id"))
 
     def stage(endpoint: Endpoint) -> Version:

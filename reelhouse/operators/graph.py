@@ -52,7 +52,7 @@ def _merge_targets(links: DataFrame) -> DataFrame:
     """For each node, the best node next to its best neighbour. This folds a star in one pass."""
     ends = links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"))
     best = ends.groupBy("node").agg(F.min("neighbour").alias("neighbour"))
-    offers = best.select(F.col("node").alias("neighbour"), F.least("node", "neighbour").alias("merged"))
+    offers = best.select("node", F.least("node", "neighbour")).toDF("neighbour", "merged")
     return salted_join(best, offers, "neighbour").drop("neighbour")
 
 
@@ -61,8 +61,8 @@ def _contract(links: DataFrame, merges: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         renamed = merges.select(F.col("node").alias(end), F.xxhash64("merged").alias("new"))
         links = salted_join(links, renamed, end).drop(end).withColumnRenamed("new", end)
-    between = links.where(F.col("a") != F.col("b"))
-    return materialize(between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    between = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    return materialize(between.distinct())
 
 
 def distances(memberships: DataFrame, origins: DataFrame) -> DataFrame:

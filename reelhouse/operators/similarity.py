@@ -47,7 +47,8 @@ def similar_groups(memberships: DataFrame, threshold: Fraction, min_size: int =
 
 def _fingerprint(member: str) -> Column:
     """128 bits that identify a set whatever its order, and that aggregate in constant space."""
-    return F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), member)).alias(f"half_{seed}") for seed in (1, 2)))
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), member)).alias(f"half_{seed}") for seed in (1, 2))
+    return F.struct(*halves)
 
 
 def _candidates(elements: DataFrame, threshold: Fraction) -> DataFrame:

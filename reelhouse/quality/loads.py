@@ -48,24 +48,28 @@ def page_gaps(pages: DataFrame, last_page: int = LAST_PAGE) -> DataFrame:
     counts = F.col("reason").isNull()
     announced = F.least(F.max("answer.total_pages"), F.lit(last_page))
     expected = F.when(F.max("answer.total_pages") > 0, announced).otherwise(0)
-    days = responses.check_pages(pages, last_page).groupBy("list_name", "snapshot_date").agg(
-        F.count("*").alias("responses"),
-        F.count_if(~counts).alias("rejected_responses"),
-        expected.alias("expected_pages"),
-        F.collect_set(F.when(counts, F.col("answer.page"))).alias("pages"),
+    days = (
+        responses.check_pages(pages, last_page)
+        .groupBy("list_name", "snapshot_date")
+        .agg(
+            F.count("*").alias("responses"),
+            F.count_if(~counts).alias("rejected_responses"),
+            expected.alias("expected_pages"),
+            F.collect_set(F.when(counts, F.col("answer.page"))).alias("pages"),
+        )
     )
     wanted = F.slice(F.sequence(F.lit(1), F.lit(last_page)), 1, F.col("expected_pages").cast("int"))
     missing = F.array_except(wanted.cast("array<bigint>"), "pages").cast("array<string>")
-    return days.withColumns(
-        {"loaded_pages": F.size("pages").cast("bigint"), "missing_pages": F.array_join(missing, ",")}
-    ).drop("pages")
+    return days.select(
+        *days.columns[:-1],
+        F.array_size("pages").cast("bigint").alias("loaded_pages"),
+        F.array_join(missing, ",").alias("missing_pages"),
+    )
 
 
 def validate_documents(warehouse: Warehouse, files: Mapping[Endpoint, DataFrame]) -> DataFrame:
     """Quarantine the unusable files with their bodies, and record the counts of both kinds."""
-    verdicts = materialize(
-        union_all(_verdicts(endpoint, rows) for endpoint, rows in files.items())
-    )
+    verdicts = materialize(union_all(_verdicts(endpoint, rows) for endpoint, rows in files.items()))
     rejected = F.col("reason").isNotNull()
     counts = verdicts.groupBy("endpoint", "load_date").agg(
         F.count_if(~rejected).alias("accepted"), F.count_if(rejected).alias("rejected")
@@ -103,7 +107,7 @@ def incomplete_films(
     columns = {"details_state": (MOVIES, movie_files), "credits_state": (CREDITS, credit_files)}
     for column, (endpoint, files) in columns.items():
         state = F.when(F.col("reason").isNull(), "ok").otherwise("unusable")
-        states = endpoint.check(files).select(F.col("file_id").alias("movie_id"), state.alias(column))
+        states = endpoint.check(files).select("file_id", state).toDF("movie_id", column)
         films = films.join(states, "movie_id", "left")
     details_ok, credits_ok = (F.col(column) == "ok" for column in columns)
     incomplete = films.fillna("missing").where(~(details_ok & credits_ok))
@@ -185,7 +189,8 @@ def fetch_completeness(
 ) -> DataFrame:
     """Publish the retry worklist: the films that a monthly fetch skipped or landed broken."""
     tables = SourceTables(spark, data_dir)
-    films = exports.worklist(exports.latest_export(tables.read("id_export_lines")), popularity_floor)
+    latest = exports.latest_export(tables.read("id_export_lines"))
+    films = exports.worklist(latest, popularity_floor)
     fetched = F.col("load_date") == run_date
     files = (tables.read(endpoint.files_table).where(fetched) for endpoint in ENDPOINTS)
     return Warehouse.temporary(spark).publish(

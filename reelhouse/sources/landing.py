@@ -88,15 +88,20 @@ class LandingZone:
         writer = _replacing(files.hint("rebalance", "load_date"), "load_date")
         writer.options(**JSON_OPTIONS).json((self.root / endpoint.name).path)
 
+    def has_documents(self, endpoint: Endpoint, load_date: date) -> bool:
+        return any(folder.exists() for folder in self._document_folders(endpoint, load_date))
+
     def read_documents(self, endpoint: Endpoint, load_date: date) -> DataFrame:
-        """The documents of one fetch as landed files. Other dates are not even listed."""
+        """The documents of one fetch as landed files. Other dates are not even listed.
+
+        Spark does not see files of no bytes, so such a file counts as missing.
+        """
         day = F.lit(load_date).alias("load_date")
-        packed = self.root / endpoint.name / f"load_date={load_date}"
+        packed, loose = self._document_folders(endpoint, load_date)
         if packed.exists():
             reader = self.spark.read.schema(LANDED_FILE).options(**JSON_OPTIONS)
             parts = reader.json(packed.path, mode="FAILFAST")
             return parts.select("file_id", day, "landed_at", "body")
-        loose = self.root / endpoint.name / str(load_date)
         if loose.exists():
             texts = self.spark.read.text(loose.path, wholetext=True, pathGlobFilter="*.json")
             file_id = F.substring_index("_metadata.file_name", ".", 1).try_cast("bigint")
@@ -105,6 +110,10 @@ class LandingZone:
             )
         return literal_rows(self.spark, [], LANDED_FILE)
 
+    def _document_folders(self, endpoint: Endpoint, load_date: date) -> tuple[Folder, Folder]:
+        folder = self.root / endpoint.name
+        return folder / f"load_date={load_date}", folder / str(load_date)
+
     def land_hot_lists(self, entries: DataFrame) -> None:
         """Land hot list entries as JSON lines, one folder per list and day."""
         rows = entries.select(*_LANDED_ENTRY.names, "list_name", "snapshot_date")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -19,6 +20,7 @@ MAX_PENDING_UPSERTS = 16
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _MERGE_SESSIONS_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+_STARTING = threading.Lock()
 
 
 class Feed:
@@ -72,7 +74,7 @@ def replay(
 def process_available(spark: SparkSession, writer: DataStreamWriter, checkpoint: Folder) -> None:
     """Run a streaming query over everything that has arrived, then stop."""
     writer = writer.option("checkpointLocation", checkpoint.path).trigger(availableNow=True)
-    with _streaming_settings(spark):
+    with _STARTING, _streaming_settings(spark):
         query = writer.start()
     query.awaitTermination()
 

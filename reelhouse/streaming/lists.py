@@ -172,7 +172,8 @@ class GenreWeekWindows:
 
 
 def _add_up(figures: DataFrame, day: str) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("entry_count", "popularity_sum", "popularity_count"))
+    additive = ("entry_count", "popularity_sum", "popularity_count")
+    sums = (F.sum(name).alias(name) for name in additive)
     peak = F.max("peak_popularity").alias("peak_popularity")
     return figures.groupBy(day, "genre_name").agg(*sums, peak)
 
@@ -197,8 +198,8 @@ def stream_trending_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hot_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the three hot lists into a table of every film's current hot fields."""
     current = CurrentHotFields(Warehouse.temporary(spark))
-    entries = SourceTables(spark, data_dir).hot_lists()
-    replay(entries.select("id", "snapshot_date", "loaded_at", *HOT_FIELDS), "loaded_at", current.run)
+    entries = SourceTables(spark, data_dir).hot_lists().drop("list_name", "title", "release_date")
+    replay(entries, "loaded_at", current.run)
     return current.read()
 
 

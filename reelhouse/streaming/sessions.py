@@ -53,10 +53,8 @@ class SessionTable:
     def finished_and_open(self) -> DataFrame:
         """All sessions so far. The state holds the same figures, but not under their names."""
         state = self._spark.read.format("statestore").load(self._checkpoint.path)
-        fields = iter(self._schema)
-        renamed = StructType(
-            [f if f.name == "session_window" else next(fields) for f in state.schema["value"].dataType]
-        )
+        stored, ours = state.schema["value"].dataType, iter(self._schema)
+        renamed = StructType([f if f.name == "session_window" else next(ours) for f in stored])
         still_open = state.select(F.col("value").cast(renamed).alias("session")).select("session.*")
         return self.finished().unionByName(still_open.drop("session_window"))
 

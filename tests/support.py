@@ -44,8 +44,8 @@ def run_sql(data_dir: str, query: str) -> pa.Table:
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, in an order that depends only on their values."""
-    data = result.toArrow() if isinstance(result, DataFrame) else result
-    return in_order(zip(*(column.to_pylist() for column in data.columns), strict=True))
+    columns = (column.to_pylist() for column in _as_arrow(result).columns)
+    return in_order(zip(*columns, strict=True))
 
 
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
@@ -66,9 +66,9 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence]) -> N
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
-def assert_matches_sql(actual: DataFrame, data_dir: str, query: str) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, data_dir: str, query: str) -> None:
     """Assert that a result has the columns, types and rows that the query gives."""
-    found, wanted = actual.toArrow(), run_sql(data_dir, query)
+    found, wanted = _as_arrow(actual), run_sql(data_dir, query)
     assert _columns(found) == _columns(wanted), f"{_columns(found)} != {_columns(wanted)}"
     assert_rows(found, rows_of(wanted))
 
@@ -78,6 +78,10 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _columns(data: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in data.schema]
 
