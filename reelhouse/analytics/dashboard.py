@@ -9,6 +9,7 @@ from reelhouse.analytics.films import (
     dated_films,
     film_genres,
     genre_names,
+    per_distinct_entry,
     per_genre,
     roles,
     trusted_rating,
@@ -19,7 +20,6 @@ from reelhouse.functions.dates import decade
 from reelhouse.functions.lists import distinct_values, joined_names
 from reelhouse.functions.numbers import NUMERIC, partial_mean, positive_total, weighted_mean
 from reelhouse.operators.ranking import top_rows
-from reelhouse.operators.skew import salted_join
 from reelhouse.plans import silver
 from reelhouse.sinks.warehouse import GOLD, Warehouse
 from reelhouse.sources.tables import SourceTables, Tables, union_all
@@ -119,8 +119,8 @@ def rating_breakdowns(tables: Tables, min_votes: int = MIN_VOTES) -> DataFrame:
     dated = rated.where(F.col("release_date").isNotNull())
     votes = ("vote_average", "vote_count")
     in_genres = per_genre(dated, tables.read("raw_genres"), "release_date", *votes)
-    names = silver.DIRECTORS.read(tables).select("movie_id", "crew_name").dropna().distinct()
-    directed = salted_join(names, rated.select("movie_id", *votes), "movie_id")
+    names = silver.DIRECTORS.read(tables).select("movie_id", "crew_name").dropna()
+    directed = per_distinct_entry(rated.select("movie_id", *votes), names)
     breakdowns = {
         "month": (dated, F.month("release_date"), F.lit("")),
         "decade_genre": (in_genres, decade("release_date"), F.col("genre_name")),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.defaults import MIN_VOTES
 from reelhouse.functions.dates import parse_date
+from reelhouse.operators.skew import HotKeys
 from reelhouse.plans import silver
 
 
@@ -87,10 +88,33 @@ def film_genres(movies: DataFrame, genres: DataFrame) -> DataFrame:
 
 def roles(credits: DataFrame) -> DataFrame:
     """Who plays in what: the distinct pairs of ``movie_id`` and ``actor_id``."""
-    return silver.CAST.rows(credits).select("movie_id", "actor_id").dropna().distinct()
+    return _acting_credits(credits).distinct()
 
 
 def directing(credits: DataFrame) -> DataFrame:
     """Who directed what: the distinct pairs of ``movie_id`` and ``director_id``."""
-    pairs = silver.DIRECTORS.rows(credits).select("movie_id", F.col("crew_id").alias("director_id"))
-    return pairs.dropna().distinct()
+    return _directing_credits(credits).distinct()
+
+
+def per_actor(films: DataFrame, credits: DataFrame) -> DataFrame:
+    """The few rows that ``films`` has per ``movie_id``, once for each ``actor_id`` of the film."""
+    return per_distinct_entry(films, _acting_credits(credits))
+
+
+def per_director(films: DataFrame, credits: DataFrame) -> DataFrame:
+    """The few rows that ``films`` has per ``movie_id``, once for each of its ``director_id``."""
+    return per_distinct_entry(films, _directing_credits(credits))
+
+
+def per_distinct_entry(films: DataFrame, entries: DataFrame) -> DataFrame:
+    """Join films to their distinct ``entries``. Hot films are looked for before that shuffle."""
+    return HotKeys.find(entries, "movie_id").join(entries.distinct(), films)
+
+
+def _acting_credits(credits: DataFrame) -> DataFrame:
+    return silver.CAST.rows(credits).select("movie_id", "actor_id").dropna()
+
+
+def _directing_credits(credits: DataFrame) -> DataFrame:
+    directors = silver.DIRECTORS.rows(credits)
+    return directors.select("movie_id", F.col("crew_id").alias("director_id")).dropna()

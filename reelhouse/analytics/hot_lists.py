@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelhouse.analytics.films import film_genres, roles
+from reelhouse.analytics.films import film_genres, per_actor
 from reelhouse.defaults import AS_OF_DATE
 from reelhouse.functions.dates import week_start
 from reelhouse.functions.labels import list_label
@@ -19,10 +19,9 @@ from reelhouse.functions.lists import joined_names
 from reelhouse.operators.ranking import calendar_steps, number_rows, top_rows
 from reelhouse.operators.skew import salted_join
 from reelhouse.sinks.warehouse import GOLD, Warehouse
-from reelhouse.sources.schemas import HOT_LISTS
+from reelhouse.sources.schemas import HOT_FIELDS, HOT_LISTS
 from reelhouse.sources.tables import SourceTables, Tables, union_all
 
-HOT_FIELDS = ("popularity", "vote_average", "vote_count")
 SPAN_DAYS = {"week": 7, "month": 30}
 
 
@@ -171,15 +170,15 @@ def momentum(entries: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
-def weekly_actor_exposure(entries: DataFrame, cast: DataFrame, limit: int = 100) -> DataFrame:
-    """Each week's actors whose films were listed on the most days, from their distinct roles."""
+def weekly_actor_exposure(entries: DataFrame, credits: DataFrame, limit: int = 100) -> DataFrame:
+    """Each week's actors whose films were listed on the most days. A double role counts once."""
     week = week_start("snapshot_date").alias("week_start")
     weeks = listed_films(entries).groupBy("movie_id", week)
     films = weeks.agg(
         _distinct_days("weekday(snapshot_date)").alias("days"), F.count("*").alias("entries")
     )
     actors = (
-        salted_join(cast, films, "movie_id")
+        per_actor(films, credits)
         .groupBy("week_start", "actor_id")
         .agg(
             F.sum("days").alias("film_days"),
@@ -247,4 +246,4 @@ def hot_popularity_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
 def trending_actors_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred actors with the most trending exposure in each week."""
     tables = SourceTables(spark, data_dir)
-    return weekly_actor_exposure(tables.read("raw_trending"), roles(tables.read("raw_credits")))
+    return weekly_actor_exposure(tables.read("raw_trending"), tables.read("raw_credits"))

@@ -51,9 +51,11 @@ def country_ranking(films: DataFrame) -> DataFrame:
     )
     order = [F.desc("partner_movies"), "top_partner"]
     partners = top_rows(shared, ["country_iso"], order, 1, "place").drop("place")
-    # One row per country code is a few hundred at most.
-    rank = F.rank().over(Window.orderBy(F.desc("total_movies"))).cast("bigint")
-    ranked = totals.withColumn("country_rank", rank)
+    # Distinct totals that add up to n number at most the root of 2n, so one task can rank them.
+    ahead = Window.orderBy(F.desc("total_movies")).rowsBetween(Window.unboundedPreceding, -1)
+    rank = F.coalesce(F.sum("count").over(ahead), F.lit(0)) + 1
+    ranks = totals.groupBy("total_movies").count().withColumn("country_rank", rank)
+    ranked = totals.join(ranks, "total_movies").select(*totals.columns, "country_rank")
     return ranked.join(partners, "country_iso", "left").fillna({"partner_movies": 0})
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.analytics.films import (
     dated_films,
-    directing,
+    per_director,
     per_genre,
     roi,
     roles,
@@ -19,9 +19,10 @@ from reelhouse.defaults import HIGH_RATING, MIN_VOTES
 from reelhouse.functions.dates import decade
 from reelhouse.functions.labels import FEMALE, MALE, NON_BINARY
 from reelhouse.functions.numbers import partial_mean, positive_total
-from reelhouse.operators.skew import salted_join
+from reelhouse.operators.skew import fan_out_join, salted_join
 from reelhouse.plans import silver
 from reelhouse.scratch import materialize
+from reelhouse.session import map_concurrently
 from reelhouse.sources.tables import SourceTables
 
 
@@ -57,7 +58,7 @@ def track_records(films: DataFrame, credits: DataFrame) -> DataFrame:
     facts = films.select(
         "movie_id", "release_date", trusted_rating().alias("rating"), roi().alias("roi")
     )
-    directed = materialize(salted_join(directing(credits), facts, "movie_id"))
+    directed = materialize(per_director(facts, credits))
     release = ["director_id", "release_date"]
     days = directed.groupBy(*release).agg(
         F.count("*").alias("films"), *partial_mean("rating"), *partial_mean("roi")
@@ -84,12 +85,17 @@ def track_records(films: DataFrame, credits: DataFrame) -> DataFrame:
 def partnerships(films: DataFrame, credits: DataFrame, min_movies: int = 3) -> DataFrame:
     """Directors and actors who share at least ``min_movies`` films, and how those films did."""
     facts = films.select("movie_id", "revenue", trusted_rating().alias("rating"))
-    directed = materialize(salted_join(directing(credits), facts, "movie_id"))
-    # Directors with fewer films can have no such partner and are dropped before the pairing.
-    totals = directed.groupBy("director_id").agg(F.count("*").alias("director_movies"))
-    prolific = totals.where(F.col("director_movies") >= min_movies)
-    their_films = salted_join(directed, prolific, "director_id")
-    together = salted_join(roles(credits), their_films, "movie_id")
+    directed, cast = map_concurrently(
+        films.sparkSession, materialize, (per_director(facts, credits), roles(credits))
+    )
+
+    # Whoever has fewer films can have no such partner and is dropped before the pairing.
+    def prolific(rows: DataFrame, person: str) -> DataFrame:
+        totals = rows.groupBy(f"{person}_id").agg(F.count("*").alias(f"{person}_movies"))
+        enough = totals.where(F.col(f"{person}_movies") >= min_movies)
+        return materialize(salted_join(rows, enough, f"{person}_id"))
+
+    together = fan_out_join(prolific(cast, "actor"), prolific(directed, "director"), "movie_id")
     pairs = (
         together.where(F.col("actor_id") != F.col("director_id"))
         .groupBy("director_id", "actor_id")

@@ -11,15 +11,17 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from reelhouse.defaults import POPULARITY_FLOOR
-from reelhouse.jobs import daily, historical, monthly, upserts
+from reelhouse.jobs import compaction, daily, historical, monthly, refetch, repair, upserts
 from reelhouse.plans.build import Severity, WarehouseBuild
 from reelhouse.reports import all_reports
 from reelhouse.session import create_session
 from reelhouse.sinks.bronze import Bronze
+from reelhouse.sinks.versioned import MissingTableError
 from reelhouse.sinks.warehouse import Warehouse
 from reelhouse.sources.documents import ENDPOINTS
 from reelhouse.sources.landing import LandingZone, NothingLandedError
 from reelhouse.sources.tables import SourceTables
+from reelhouse.streaming.live import STREAMS, GrowingTables
 
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
 
@@ -31,7 +33,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return _list_reports()
     try:
         return options.command(create_session(), options) or 0
-    except NothingLandedError as error:
+    except (NothingLandedError, MissingTableError) as error:
         print(f"reelhouse: {error}", file=sys.stderr)
         return 1
 
@@ -54,6 +56,43 @@ def _monthly(spark: SparkSession, options: argparse.Namespace) -> None:
     monthly.refresh_cold_tables(landing, warehouse, options.date, options.popularity_floor)
 
 
+def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take over bronze tables that were loaded elsewhere."""
+    tables, warehouse = SourceTables(spark, options.tables), _warehouse(spark, options)
+    for endpoint in ENDPOINTS:
+        upserts.adopt_table(warehouse, endpoint, tables.read(endpoint.bronze_table))
+    Bronze(warehouse).cold("raw_genres").replace(tables.read("raw_genres"))
+    daily.store_hot_lists(warehouse, tables.hot_lists())
+
+
+def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Leave one row per film in the bronze films and credits, and quarantine the others."""
+    for endpoint in ENDPOINTS:
+        ids = repair.repair_table(_warehouse(spark, options), endpoint)
+        print(f"{endpoint.bronze_table}: repaired {ids} ids")
+
+
+def _plan(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish the documents that the next fetch has to ask for."""
+    tables, warehouse = SourceTables(spark, options.tables), _warehouse(spark, options)
+    due = refetch.publish_plan(warehouse, tables, options.date, options.popularity_floor)
+    print(f"{due.count()} documents are due")
+
+
+def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Compact the documents fetched on a date into the typed archive."""
+    landing, warehouse = LandingZone(spark, options.landing), _warehouse(spark, options)
+    landing.require_documents(options.date)
+    for endpoint in ENDPOINTS:
+        files = landing.read_documents(endpoint, options.date)
+        compaction.archive_documents(warehouse, endpoint, files)
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a streaming job over the files that arrived since its last run, then stop."""
+    STREAMS[options.name](GrowingTables(spark, options.tables), _warehouse(spark, options))
+
+
 def _changes(spark: SparkSession, options: argparse.Namespace) -> None:
     """Upsert the films that the change feed flagged, for every fetch not yet applied."""
     tables, warehouse = SourceTables(spark, options.tables), _warehouse(spark, options)
@@ -131,6 +170,12 @@ def _parser() -> argparse.ArgumentParser:
     add(_setup, "landing", "warehouse")
     options = add(_monthly, "landing", "warehouse", "date")
     options.add_argument("--popularity-floor", type=float, default=POPULARITY_FLOOR)
+    add(_adopt, "tables", "warehouse")
+    add(_repair, "warehouse")
+    options = add(_plan, "tables", "warehouse", "date")
+    options.add_argument("--popularity-floor", type=float, default=POPULARITY_FLOOR)
+    add(_archive, "landing", "warehouse", "date")
+    add(_stream, "tables", "warehouse").add_argument("name", choices=list(STREAMS))
     add(_changes, "tables", "warehouse")
     options = add(_daily, "landing", "warehouse", "date")
     options.add_argument("--tables", help="first flatten the day's list_pages of this folder")

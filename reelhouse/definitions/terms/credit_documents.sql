@@ -1,5 +1,5 @@
 -- The usable credit files, parsed.
-SELECT load_date, film.id, film."cast" AS cast_members, film.crew AS crew_members
+SELECT load_date, landed_at, film.id, film."cast" AS cast_members, film.crew AS crew_members
 FROM (
     SELECT *, from_json({{ body_object }}, '{
         "id": "BIGINT",

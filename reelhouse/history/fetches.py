@@ -14,6 +14,7 @@ from reelhouse.functions.lists import director_values, distinct_values
 from reelhouse.operators.skew import salted_join
 from reelhouse.sinks.warehouse import SILVER, Warehouse
 from reelhouse.sources.documents import CREDITS, MOVIES
+from reelhouse.sources.schemas import HOT_FIELDS, MOVIE
 from reelhouse.sources.tables import SourceTables
 
 COLD_FIELDS = ("title", "release_date", "budget", "revenue", "runtime", "status")
@@ -39,6 +40,28 @@ def film_versions(documents: DataFrame, fields: Sequence[str] = COLD_FIELDS) ->
     )
 
 
+def change_rates(documents: DataFrame) -> DataFrame:
+    """Per fetch and field, how many refetched films differ in it from their document before."""
+    fields = [name for name in MOVIE.names if name != "id"]
+    differences = (~F.col(name).eqNullSafe(_before(name)) for name in fields)
+    compared = documents.withColumnRenamed("id", "movie_id").select(
+        "load_date", _before("load_date").isNotNull(), *differences
+    )
+    fetches = (
+        compared.toDF("load_date", "refetched", *fields)
+        .where("refetched")
+        .groupBy("load_date")
+        .agg(F.count("*").alias("refetched_movies"), *(F.count_if(f).alias(f) for f in fields))
+    )
+    rates = fetches.unpivot(fetches.columns[:2], fields, "field_name", "changed_movies")
+    return rates.withColumns(
+        {
+            "change_rate": F.col("changed_movies") / F.col("refetched_movies"),
+            "is_hot_field": F.col("field_name").isin(*HOT_FIELDS),
+        }
+    )
+
+
 def announced_corrections(documents: DataFrame, notices: DataFrame) -> DataFrame:
     """Each change of budget or revenue, with the number of edits announced between the fetches."""
     compared = documents.withColumnRenamed("id", "movie_id").select(
@@ -130,6 +153,11 @@ def movie_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.temporary(spark).publish(SILVER, "movie_versions", versions, description)
 
 
+def field_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each film field changes between fetches: are the cold fields really cold?"""
+    return change_rates(MOVIES.usable(SourceTables(spark, data_dir).read("movie_files")))
+
+
 def change_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Financial corrections and their notices: an unannounced one escapes incremental refreshes."""
     tables = SourceTables(spark, data_dir)

@@ -44,33 +44,34 @@ def load_hot_lists(
     The day is a partition, so a rerun replaces it. Unreadable lines go to the quarantine, and with
     ``require_id`` so do entries without a film id, which would fail the silver tests.
     """
-    bronze = Bronze(warehouse)
     landed = landing.read_hot_lists(run_date)
     if not landed:
         return []
+    lines = union_all(rows.withColumn("list_name", F.lit(name)) for name, rows in landed.items())
     reason = F.when(F.col("entry").isNull(), "malformed")
     if require_id:
         reason = reason.when(F.col("entry.id").isNull(), "no_id")
-    checked = {
-        name: lines.withColumns(
-            {"list_name": F.lit(name), "snapshot_date": F.lit(run_date), "reason": reason}
-        )
-        for name, lines in landed.items()
-    }
-
-    def load(list_name: str) -> None:
-        entries = checked[list_name].where(F.col("reason").isNull())
-        loaded_at = F.coalesce("entry.loaded_at", "landed_at").alias("loaded_at")
-        fields = [f"entry.{name}" for name in LIST_ENTRY.names]
-        rows = entries.select(*fields, "snapshot_date", loaded_at)
-        bronze.hot(list_name).replace_partitions(rows)
-
-    rejected = union_all(checked.values()).where(F.col("reason").isNotNull())
-    run_concurrently(
-        warehouse.spark,
-        lambda: map_concurrently(warehouse.spark, load, checked),
-        lambda: bronze.rejected_entries().replace_partitions(rejected),
+    verdicts = lines.select(
+        "list_name",
+        *(f"entry.{name}" for name in LIST_ENTRY.names),
+        F.lit(run_date).alias("snapshot_date"),
+        F.coalesce("entry.loaded_at", "landed_at").alias("loaded_at"),
+        reason.alias("reason"),
+        F.when(reason.isNotNull(), F.col("line_text")).alias("line_text"),
     )
+    bronze = Bronze(warehouse)
+    with cached(verdicts) as checked:
+        entries, rejected = checked.where("reason IS NULL"), checked.where("reason IS NOT NULL")
+
+        def load(list_name: str) -> None:
+            rows = entries.where(F.col("list_name") == list_name)
+            bronze.hot(list_name).replace_partitions(rows, rebalance=False)
+
+        run_concurrently(
+            warehouse.spark,
+            lambda: map_concurrently(warehouse.spark, load, landed),
+            lambda: bronze.rejected_entries().replace_partitions(rejected),
+        )
     return list(landed)
 
 

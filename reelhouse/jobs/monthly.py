@@ -16,7 +16,7 @@ from reelhouse.sinks.versioned import Version
 from reelhouse.sinks.warehouse import OPERATIONS, Warehouse
 from reelhouse.sources import exports
 from reelhouse.sources.documents import ENDPOINTS, Endpoint
-from reelhouse.sources.landing import LandingZone, NothingLandedError
+from reelhouse.sources.landing import LandingZone
 from reelhouse.sources.tables import SourceTables, Tables
 
 
@@ -42,8 +42,7 @@ def refresh_cold_tables(
     """
     bronze = Bronze(warehouse)
     worklist = publish_worklist(landing, warehouse, popularity_floor)
-    if not any(landing.has_documents(endpoint, run_date) for endpoint in ENDPOINTS):
-        raise NothingLandedError(f"no document of {run_date} has landed in {landing.root.path}")
+    landing.require_documents(run_date)
     wanted = worklist.select(F.col("movie_id").alias("id"))
 
     def stage(endpoint: Endpoint) -> Version:

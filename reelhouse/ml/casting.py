@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.analytics.films import directing, roles
 from reelhouse.operators.ranking import number_rows, top_rows
-from reelhouse.operators.skew import salted_join
+from reelhouse.operators.skew import HotKeys, fan_out_join, salted_join
 from reelhouse.scratch import materialize
 from reelhouse.sources.tables import SourceTables
 
@@ -25,16 +25,17 @@ def suggest_actors(credits: DataFrame, movies: DataFrame, count: int = 10) -> Da
     best places on it that are not taken by their own past partners.
     """
     directed = materialize(directing(credits))
-    partners = salted_join(roles(credits), directed, "movie_id").select("director_id", "actor_id")
-    memberships = materialize(_markets(directed, movies))
-    worked = materialize(salted_join(partners.distinct(), memberships, "director_id"))
-
-    casts = worked.groupBy("market", "actor_id").agg(F.count("*").alias("peers"))
-    charts = materialize(number_rows(casts, ["market"], [F.desc("peers"), "actor_id"], "place"))
-    themselves = memberships.withColumn("actor_id", F.col("director_id"))
-    ruled_out = salted_join(worked.unionByName(themselves), charts, ["market", "actor_id"])
-    taken = materialize(ruled_out.select("director_id", "market", "place"))
-    places = _first_free_places(memberships, taken, count)
+    together = fan_out_join(materialize(roles(credits)), directed, "movie_id")
+    partners = materialize(together.select("director_id", "actor_id").distinct())
+    memberships = materialize(_markets(directed, partners, movies))
+    worked = salted_join(partners, memberships, "director_id")
+
+    casts = materialize(worked.groupBy("market", "actor_id").agg(F.count("*").alias("peers")))
+    ranked = number_rows(casts, ["market"], [F.desc("peers"), "actor_id"], "place")
+    # A director's partners and the director take up at most ``known`` places of a chart.
+    deepest = memberships.agg(F.max("known")).scalar() + count
+    charts = materialize(ranked.where(F.col("place") <= deepest))
+    places = _first_free_places(memberships, _taken_places(partners, memberships, charts), count)
     offered = salted_join(places, charts, ["market", "place"])
 
     preference = F.struct((F.col("market") == WORLD).alias("abroad"), "place", "market", "peers")
@@ -43,29 +44,45 @@ def suggest_actors(credits: DataFrame, movies: DataFrame, count: int = 10) -> Da
     return top.select("director_id", "suggestion_rank", "actor_id", "best.market", "best.peers")
 
 
-def _markets(directed: DataFrame, movies: DataFrame) -> DataFrame:
-    """Each director's markets: the world, and a home market if any of their films has a country."""
+def _markets(directed: DataFrame, partners: DataFrame, movies: DataFrame) -> DataFrame:
+    """Each director's markets: the world, and a home market if any of their films has a country.
+
+    ``known`` counts the people who cannot be suggested to them: their partners and themselves.
+    """
     lead_country = F.get("production_countries.iso_3166_1", 0)
     countries = movies.groupBy("id").agg(F.min(lead_country)).toDF("movie_id", "market")
     located = salted_join(directed, countries.where(F.col("market") != WORLD), "movie_id")
     films = located.groupBy("director_id", "market").count()
     homes = top_rows(films, ["director_id"], [F.desc("count"), "market"], 1, "place")
-    everyone = directed.select("director_id", F.lit(WORLD).alias("market")).distinct()
-    return everyone.unionByName(homes.select("director_id", "market"))
+    themselves = directed.select("director_id").distinct()
+    people = partners.select("director_id").unionByName(themselves).groupBy("director_id")
+    directors = people.agg(F.count("*").alias("known")).join(homes, "director_id", "left")
+    markets = F.array_compact(F.array(F.lit(WORLD), "market"))
+    return directors.select("director_id", "known", F.explode(markets).alias("market"))
+
+
+def _taken_places(partners: DataFrame, memberships: DataFrame, charts: DataFrame) -> DataFrame:
+    """The places that a director's partners, and the director, hold on the director's charts."""
+    themselves = memberships.where(F.col("market") == WORLD).select("director_id", "director_id")
+    ruled_out = partners.union(themselves)
+    placed = salted_join(ruled_out, memberships, "director_id")
+    same_market = F.col("market") == F.col("chart")
+    on_charts = charts.withColumnRenamed("market", "chart")
+    return HotKeys.find(ruled_out, "actor_id").join(placed, on_charts, where=same_market)
 
 
 def _first_free_places(memberships: DataFrame, taken: DataFrame, count: int) -> DataFrame:
     """Chart places that include each director's first ``count`` that are not ``taken``.
 
-    With n places taken, these lie among the first n + ``count``, and each of them follows the top
-    of the chart or a taken place by at most ``count``.
+    These lie among the first ``known`` + ``count``, and each of them follows the top of the chart
+    or a taken place by at most ``count``.
     """
     chart = ["director_id", "market"]
-    counted = salted_join(taken, taken.groupBy(*chart).count(), chart)
-    reachable = counted.where(F.col("place") <= F.col("count") + count).select(*chart, "place")
-    starts = reachable.unionByName(memberships.withColumn("place", F.lit(0)))
+    in_reach = taken.where(F.col("place") <= F.col("known") + count)
+    blocked = materialize(in_reach.select(*chart, "place"))
+    starts = blocked.unionByName(memberships.select(*chart, F.lit(0).alias("place")))
     following = F.explode(F.sequence(F.col("place") + 1, F.col("place") + count))
-    return starts.select(*chart, following.alias("place")).subtract(reachable)
+    return materialize(starts.select(*chart, following.alias("place")).subtract(blocked))
 
 
 def casting_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:

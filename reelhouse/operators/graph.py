@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.operators.skew import HotKeys, salted_join
-from reelhouse.scratch import materialize
+from reelhouse.scratch import materialize, materialize_counted
 from reelhouse.sources.tables import union_all
 
 _ITERATIONS_PER_CHECKPOINT = 5
@@ -25,14 +25,15 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     each time, so even a long chain takes only a logarithmic number of passes. The hash of a 64-bit
     number is a permutation: it serves as both the priority and the new id.
     """
-    nodes = memberships.select("group", F.xxhash64("member").alias("node"))
-    leaders = nodes.groupBy("group").agg(F.min("node").alias("leader"))
-    led = salted_join(nodes, leaders, "group")
-    merges = [materialize(led.groupBy("node").agg(F.min("leader").alias("merged")))]
-    links = _contract(led.select(F.col("node").alias("a"), F.col("leader").alias("b")), merges[0])
-    while not links.isEmpty():
+    nodes = memberships.select("group", F.xxhash64("member").alias("a"))
+    leaders = nodes.groupBy("group").agg(F.min("a").alias("b"))
+    links = materialize(salted_join(nodes, leaders, "group").drop("group"))
+    merges = [materialize(links.groupBy("a").agg(F.min("b")).toDF("node", "merged"))]
+    while True:
+        links, remaining = materialize_counted(_contract(links, merges[-1]))
+        if not remaining:
+            break
         merges.append(materialize(_merge_targets(links)))
-        links = _contract(links, merges[-1])
 
     # Trace the merges back. A node without a later merge was a whole component by then.
     labels = None
@@ -53,16 +54,17 @@ def _merge_targets(links: DataFrame) -> DataFrame:
     ends = links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"))
     best = ends.groupBy("node").agg(F.min("neighbour").alias("neighbour"))
     offers = best.select("node", F.least("node", "neighbour")).toDF("neighbour", "merged")
-    return salted_join(best, offers, "neighbour").drop("neighbour")
+    return HotKeys.find(ends, "neighbour").join(best, offers).drop("neighbour")
 
 
 def _contract(links: DataFrame, merges: DataFrame) -> DataFrame:
     """The distinct links that remain between merged nodes, under new random ids."""
+    merged = links
     for end in ("a", "b"):
-        renamed = merges.select(F.col("node").alias(end), F.xxhash64("merged").alias("new"))
-        links = salted_join(links, renamed, end).drop(end).withColumnRenamed("new", end)
-    between = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize(between.distinct())
+        renamed = merges.select("node", F.xxhash64("merged")).toDF(end, f"new_{end}")
+        merged = HotKeys.find(links, end).join(merged, renamed)
+    between = merged.where("new_a != new_b")
+    return between.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
 
 
 def distances(memberships: DataFrame, origins: DataFrame) -> DataFrame:
@@ -77,14 +79,14 @@ def distances(memberships: DataFrame, origins: DataFrame) -> DataFrame:
     hot_groups = HotKeys.find(memberships, "group")
     frontier = materialize(origins.select("member", F.lit(None).cast("bigint").alias("via")))
     levels = [frontier]
-    in_play, passed = memberships.select("member").distinct().count(), 0
-    first_in_play = 0
+    in_play = memberships.select("member").distinct().count()
+    passed = first_in_play = 0
     while True:
         groups = hot_members.join(memberships, frontier.select("member"), "left_semi")
         neighbours = hot_groups.join(memberships, groups.select("group").distinct(), "left_semi")
         nearest = neighbours.groupBy("member").agg(F.min("group").alias("via"))
-        frontier = materialize(nearest.join(union_all(levels[-2:]), "member", "left_anti"))
-        found = frontier.count()
+        unseen = nearest.join(union_all(levels[-2:]), "member", "left_anti")
+        frontier, found = materialize_counted(unseen)
         if not found:
             break
         if 2 * passed >= in_play:

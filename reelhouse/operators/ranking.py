@@ -1,4 +1,4 @@
-"""Ranks and quantiles within groups that may be too large for one task."""
+"""Order, ranks and quantiles within groups that may be too large for one task."""
 
 from __future__ import annotations
 
@@ -6,10 +6,32 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-from reelhouse.operators.skew import has_small_input
+from reelhouse.operators.skew import has_small_input, input_tasks
 from reelhouse.scratch import materialize
 
+# Below this share of a task's work, finding sort ranges costs more than the sort.
+_NOT_WORTH_SPLITTING = 1 / 32
+
+
+def sort_stored(stored: DataFrame, descending: Mapping[str, bool]) -> DataFrame:
+    """Sort a Parquet table by the columns of ``descending``, each in its direction.
+
+    Ties are broken by the position in the file, or a value that many rows share could not be split
+    between tasks. Decimals are compared as doubles, which is several times faster, so those that
+    agree in their first 15 digits may count as tied.
+    """
+    keys = {
+        f"_by_{name}": F.col(name).cast("double") if _is_decimal(stored, name) else F.col(name)
+        for name in descending
+    }
+    order = [F.desc(key) if down else F.asc(key) for key, down in zip(keys, descending.values())]
+    if input_tasks(stored) < _NOT_WORTH_SPLITTING:
+        return stored.withColumns(keys).coalesce(1).orderBy(*order).drop(*keys)
+    keys["_position"] = F.col("_metadata.row_index")
+    return stored.withColumns(keys).orderBy(*order, "_position").drop(*keys)
+
 
 def top_rows(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], limit: int, name: str
@@ -106,3 +128,7 @@ def calendar_steps(rows: DataFrame, day: str, groups: Sequence[str] = ()) -> Dat
 
 def _window(groups: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*groups).orderBy(*order)
+
+
+def _is_decimal(rows: DataFrame, column: str) -> bool:
+    return isinstance(rows.schema[column].dataType, DecimalType)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.operators.ranking import number_rows
-from reelhouse.operators.skew import salted_join
+from reelhouse.operators.skew import fan_out_join, salted_join
 from reelhouse.scratch import materialize
 
 
@@ -29,13 +29,13 @@ def similar_groups(memberships: DataFrame, threshold: Fraction, min_size: int =
     sets = copies.where(F.col("group") == F.col("set"))
     elements = materialize(salted_join(memberships, sets, "group").drop("group"))
 
-    matches = _verified(_candidates(elements, threshold), elements, threshold)
+    matches = _verified(materialize(_candidates(elements, threshold)), elements, threshold)
     repeated = copies.where(F.col("group") != F.col("set")).select("set", "size").distinct()
     equal = repeated.selectExpr("set AS x", "set AS y", "size AS shared", "1.0D AS similarity")
     pairs = matches.unionByName(equal)
     for side in ("x", "y"):
         members = copies.select(F.col("set").alias(side), F.col("group").alias(f"{side}_group"))
-        pairs = salted_join(members, pairs, side)
+        pairs = fan_out_join(members, materialize(pairs), side)
     once = (F.col("x") != F.col("y")) | (F.col("x_group") < F.col("y_group"))
     return pairs.where(once).select(
         F.least("x_group", "y_group").alias("a"),
@@ -70,7 +70,7 @@ def _candidates(elements: DataFrame, threshold: Fraction) -> DataFrame:
     smaller = larger.where(F.col("rest") * (above + below) >= F.col("size") * 2 * above)
     possible = _reaches(F.least("x_rest", "y_rest"), threshold)
     in_order = F.array("x_size", "x") < F.array("y_size", "y")
-    proposed = salted_join(_side(larger, "y"), _side(smaller, "x"), "member")
+    proposed = fan_out_join(_side(larger, "y"), _side(smaller, "x"), "member")
     return proposed.where(possible & in_order).select("x", "y", "x_size", "y_size").distinct()
 
 
@@ -78,7 +78,7 @@ def _verified(candidates: DataFrame, elements: DataFrame, threshold: Fraction) -
     """Count what each candidate pair shares by looking the smaller set up in the larger."""
     x_elements, y_elements = (elements.select(F.col("set").alias(n), "member") for n in ("x", "y"))
     shared = (
-        salted_join(x_elements, candidates, "x")
+        fan_out_join(x_elements, candidates, "x")
         .join(y_elements, ["y", "member"], "left_semi")
         .groupBy(*candidates.columns)
         .agg(F.count("*").alias("shared"))

@@ -1,18 +1,20 @@
 """Joins that survive a hot key.
 
-Adaptive execution splits a skewed join only when both sides come straight from a shuffle. Most
-joins here meet an aggregate, so their hot keys are salted instead: the rows of such a key are
-spread over several shards, and its few partner rows are copied to each shard.
+Adaptive execution splits a skewed join only when both sides come straight from a shuffle, and
+judges by the bytes that go in rather than the rows that come out. Most joins here meet an
+aggregate, so their hot keys are salted instead: the rows of such a key are spread over several
+shards, and its partner rows are copied to each shard. Salting only decides where rows meet. The
+result is that of the plain join, whichever keys are taken for hot.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 # The session setting for the number of rows of one key that a single task may take.
@@ -26,16 +28,25 @@ MAX_SHARDS = 4_096
 SALT = "_salt"
 _STORED_BYTES_PER_ROW = 40
 
+# A key that fills one task is seen about this often when key sizes are estimated, which puts
+# the estimate within about a tenth of the truth.
+_SIGHTINGS_PER_TASK = 100
+
 
 def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
 
 
-def has_small_input(rows: DataFrame) -> bool:
-    """Whether all files behind ``rows`` are one task's work, so that no group needs splitting."""
+def input_tasks(rows: DataFrame) -> float:
+    """How many tasks' work the files behind ``rows`` are, judged by their size alone."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
-    return size <= rows_per_task(rows.sparkSession) * _STORED_BYTES_PER_ROW
+    return size / (rows_per_task(rows.sparkSession) * _STORED_BYTES_PER_ROW)
+
+
+def has_small_input(rows: DataFrame) -> bool:
+    """Whether all files behind ``rows`` are one task's work, so that no group needs splitting."""
+    return input_tasks(rows) <= 1
 
 
 @dataclass(frozen=True)
@@ -44,22 +55,32 @@ class HotKeys:
 
     key: Sequence[str]
     by_shards: Mapping[int, Sequence[int]]
+    salt: str = SALT
 
     @classmethod
     def find(cls, rows: DataFrame, *key: str) -> HotKeys:
-        """Count the keys of ``rows`` in one pre-aggregated pass over the key columns."""
+        """Estimate the key sizes in one pass over the key columns that shuffles next to nothing."""
+        if has_small_input(rows):
+            return cls(key, {})
+        limit = rows_per_task(rows.sparkSession)
+        fraction = min(1.0, _SIGHTINGS_PER_TASK / limit)
+        sightings = rows.select(F.xxhash64(*key).alias("key")).sample(fraction, seed=0)
+        sizes = sightings.groupBy("key").agg((F.count("*") / (fraction * limit)).alias("tasks"))
+        return cls.of_sizes(key, _largest(sizes))
+
+    @classmethod
+    def of_sizes(
+        cls, key: Sequence[str], sizes: Iterable[tuple[int, float]], salt: str = SALT
+    ) -> HotKeys:
+        """From pairs of a key's hash and the number of tasks that the key would fill."""
         by_shards = defaultdict(list)
-        if not has_small_input(rows):
-            limit = rows_per_task(rows.sparkSession)
-            counts = rows.groupBy(F.xxhash64(*key)).count().where(F.col("count") > limit)
-            for key_hash, count in counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect():
-                shards = 2 ** math.ceil(math.log2(count / limit))
-                by_shards[min(shards, MAX_SHARDS)].append(key_hash)
-        return cls(key, dict(by_shards))
+        for key_hash, tasks in sizes:
+            by_shards[min(2 ** math.ceil(math.log2(tasks)), MAX_SHARDS)].append(key_hash)
+        return cls(key, dict(by_shards), salt)
 
     @property
     def join_key(self) -> list[str]:
-        return [*self.key, SALT] if self.by_shards else list(self.key)
+        return [*self.key, self.salt] if self.by_shards else list(self.key)
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Give each row a shard.
@@ -71,13 +92,13 @@ class HotKeys:
             return rows
         shards = self._shards()
         scatter = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), shards)
-        return rows.withColumn(SALT, F.when(shards > 1, scatter).otherwise(0))
+        return rows.withColumn(self.salt, F.when(shards > 1, scatter).otherwise(0))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Copy the rows of each hot key to all of its shards."""
         if not self.by_shards:
             return lookup
-        return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._shards() - 1)))
+        return lookup.withColumn(self.salt, F.explode(F.sequence(F.lit(0), self._shards() - 1)))
 
     def join(
         self, rows: DataFrame, lookup: DataFrame, how: str = "inner", where: Column | None = None
@@ -87,11 +108,11 @@ class HotKeys:
             raise ValueError(f"a salted join cannot be {how!r}")
         left, right = self.spread(rows), self.replicate(lookup)
         if where is None:
-            return left.join(right, self.join_key, how).drop(SALT)
+            return left.join(right, self.join_key, how).drop(self.salt)
         theirs = {name: f"_lookup_{name}" for name in self.join_key}
         equal = [F.col(ours) == F.col(other) for ours, other in theirs.items()]
         joined = left.join(right.withColumnsRenamed(theirs), [*equal, where], how)
-        return joined.drop(SALT, *theirs.values())
+        return joined.drop(self.salt, *theirs.values())
 
     def _shards(self) -> Column:
         key_hash = f"xxhash64({', '.join(f'`{name}`' for name in self.key)})"
@@ -111,7 +132,37 @@ def salted_join(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``lookup`` with few rows per key.
 
-    The key columns must have the same types on both sides.
+    The key columns must have the same types on both sides. They are read once more to find the
+    hot keys, so ``rows`` should be stored or at least free of shuffles.
     """
     columns = [key] if isinstance(key, str) else key
     return HotKeys.find(rows, *columns).join(rows, lookup, how, where)
+
+
+def fan_out_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join in which both sides may repeat a key any number of times.
+
+    Here a key is hot if the rows that it yields are too many for a task, even though neither side
+    alone is. The side with more of its rows is spread, and the other is copied.
+    """
+    if has_small_input(left) and has_small_input(right):
+        return left.join(right, key)
+    left_keys, right_keys = (
+        rows.select(F.xxhash64(key).alias("key"), F.lit(is_left).alias("is_left"))
+        for rows, is_left in ((left.dropna(subset=key), True), (right, False))
+    )
+    left_rows, right_rows = F.count_if("is_left"), F.count_if(~F.col("is_left"))
+    tasks = left_rows / rows_per_task(left.sparkSession) * right_rows
+    keys = left_keys.unionByName(right_keys).groupBy("key")
+    hot = _largest(keys.agg(tasks.alias("tasks"), (left_rows >= right_rows).alias("on_left")))
+    hot_left = HotKeys.of_sizes([key], (row[:2] for row in hot if row.on_left), "_left_salt")
+    hot_right = HotKeys.of_sizes([key], (row[:2] for row in hot if not row.on_left), "_right_salt")
+    joined = hot_right.replicate(hot_left.spread(left)).join(
+        hot_left.replicate(hot_right.spread(right)), [*hot_left.join_key, *hot_right.join_key[1:]]
+    )
+    return joined.drop(hot_left.salt, hot_right.salt)
+
+
+def _largest(sizes: DataFrame) -> list[Row]:
+    """The keys that fill most ``tasks``, among those that fill more than one."""
+    return sizes.where(F.col("tasks") > 1).orderBy(F.desc("tasks")).limit(MAX_HOT_KEYS).collect()

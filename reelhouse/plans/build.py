@@ -67,7 +67,7 @@ class BuildResult:
 
 
 class WarehouseBuild:
-    """One run of the build. Creating it records the run and publishes the silver views.
+    """One run of the build. Creating it publishes the silver views and records the run.
 
     Each gold table is labelled with the run that published it. With ``resume``, a run continues
     the last build of its as-of date and keeps the tables that this build has already finished.
@@ -84,12 +84,12 @@ class WarehouseBuild:
         self.warehouse = warehouse
         self.as_of = as_of
         self.severity = Severity(severity)
+        self.views = silver.publish_views(warehouse, bronze)
         runs = Journal(warehouse.folder(OPERATIONS, f"runs/{as_of}"))
         last_run = runs.last_number()
         self.run_number = last_run + 1
         self.began_in = runs.read(last_run)["began_in"] if resume and last_run else self.run_number
         runs.write(self.run_number, {"began_in": self.began_in, "severity": self.severity})
-        self.views = silver.publish_views(warehouse, bronze)
 
     def run(self) -> BuildResult:
         """Test silver, build gold and write the reports. Failed tests do not raise."""

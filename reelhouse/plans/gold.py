@@ -7,9 +7,9 @@ from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelhouse.defaults import AS_OF_DATE
+from reelhouse.operators.ranking import sort_stored
 from reelhouse.plans import marts, silver
 from reelhouse.plans.silver import SilverModel
 from reelhouse.sinks.warehouse import GOLD, Warehouse
@@ -41,10 +41,9 @@ class Mart:
             for name in (model.silver_models() if isinstance(model, Mart) else [model.name])
         }
 
-    def presented(self, rows: DataFrame) -> DataFrame:
-        """The rows in dashboard order. Tables are stored unsorted, as files keep no order."""
-        order = [F.desc(name) if down else F.asc(name) for name, down in self.order.items()]
-        return rows.orderBy(*order) if order else rows
+    def presented(self, stored: DataFrame) -> DataFrame:
+        """The stored table in dashboard order. It is stored unsorted, as files keep no order."""
+        return sort_stored(stored, self.order) if self.order else stored
 
 
 MOVIE_FINANCIALS = Mart(
@@ -131,8 +130,15 @@ TRENDING_NOW = Mart(
     (silver.TRENDING, silver.POPULAR, silver.MOVIE_GENRES, silver.GENRES),
     {"popularity": DESC},
 )
+ALL_HOT_LISTS = Mart(
+    "mart_all_hot_lists",
+    "Trending, popular and now-playing list entries with the genres of their films.",
+    marts.trending_now,
+    (*TRENDING_NOW.inputs, silver.NOW_PLAYING),
+    TRENDING_NOW.order,
+)
 
-# Every table comes after the gold tables that it reads.
+# The tables of the daily build. Each comes after the gold tables that it reads.
 MARTS = (
     MOVIE_FINANCIALS,
     GENRE_PERFORMANCE,
@@ -228,3 +234,8 @@ def mart_genre_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_trending_now(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the trending and popular films with their genres."""
     return _refreshed(spark, data_dir, TRENDING_NOW)
+
+
+def mart_all_hot_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the films in theatres together with the trending and popular ones."""
+    return _refreshed(spark, data_dir, ALL_HOT_LISTS)

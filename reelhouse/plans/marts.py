@@ -19,7 +19,7 @@ from reelhouse.functions.dates import decade
 from reelhouse.functions.labels import LIST_LABELS, month_name
 from reelhouse.functions.numbers import NUMERIC, exact_ratio, mean, partial_mean, weighted_mean
 from reelhouse.operators.ranking import top_rows
-from reelhouse.operators.skew import salted_join
+from reelhouse.operators.skew import fan_out_join, salted_join
 from reelhouse.sources.tables import union_all
 
 # Original languages that do not count towards the growth of other markets.
@@ -214,7 +214,7 @@ def trending_now(
         if rows is not None
     )
     names = movie_genres.join(genres, "genre_id").select("movie_id", "genre_name")
-    enriched = salted_join(entries, names, "movie_id")
+    enriched = fan_out_join(entries, names, "movie_id")
     return enriched.select("movie_id", "title", "popularity", "genre_name", "list_type")
 
 

@@ -42,26 +42,36 @@ class SilverModel:
 
     def sql(self, relation: str) -> str:
         """The model as a query over ``relation``."""
-        if self.entries:
-            # Unnesting field by field lets Parquet skip the fields that a reader of the view
-            # does not use. Exploding the structs would read every one of them.
-            fields = TABLES[self.source][self.entries].dataType.elementType.names
-            lists = ", ".join(f"{self.entries}.{name} AS entry_{name}" for name in fields)
-            relation = (
-                f"(SELECT id, {lists} FROM {relation}) "
-                f"LATERAL VIEW posexplode(entry_{fields[0]}) AS entry_no, first_field"
-            )
-        columns = ", ".join(f"{value} AS `{name}`" for name, value in self.columns.items())
-        return f"SELECT {columns} FROM {relation} WHERE {self.where}"
+        for step in self._unnesting():
+            relation = f"(SELECT {', '.join(step)} FROM {relation})"
+        return f"SELECT {', '.join(self._selection())} FROM {relation} WHERE {self.where}"
 
     def rows(self, source: DataFrame) -> DataFrame:
         """The model over any DataFrame with the columns of its bronze table."""
-        template = self.sql("<source>").replace("{", "{{").replace("}", "}}")
-        return source.sparkSession.sql(template.replace("<source>", "{source}"), source=source)
+        for step in self._unnesting():
+            source = source.selectExpr(*step)
+        return source.where(self.where).selectExpr(*self._selection())
 
     def read(self, tables: Tables) -> DataFrame:
         return self.rows(tables.read(self.source))
 
+    def _unnesting(self) -> list[list[str]]:
+        """The projections that lead from a bronze row to a row per entry.
+
+        Unnesting field by field lets Parquet skip the fields that a reader of the model does not
+        use. Exploding the structs would read every one of them.
+        """
+        if not self.entries:
+            return []
+        fields = TABLES[self.source][self.entries].dataType.elementType.names
+        return [
+            ["id", *(f"{self.entries}.{name} AS entry_{name}" for name in fields)],
+            ["*", f"posexplode(entry_{fields[0]}) AS (entry_no, first_field)"],
+        ]
+
+    def _selection(self) -> list[str]:
+        return [f"{value} AS `{name}`" for name, value in self.columns.items()]
+
 
 def _entry(field: str) -> str:
     return f"entry_{field}[entry_no]"
@@ -198,7 +208,7 @@ def publish_views(
     }
     views = {
         model.name: warehouse.create_view(
-            SILVER, model.name, model.sql(sources[model.source]), model.description
+            SILVER, model.name, model.columns, model.sql(sources[model.source]), model.description
         )
         for model in models
     }

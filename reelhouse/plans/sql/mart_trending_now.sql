@@ -1,3 +1 @@
-SELECT movie_id, title, try_cast(popularity AS DECIMAL(38, 9)) AS popularity, genre_name, list_type
-FROM {{ hot_entries }} JOIN {{ genre_entries }} ON id = movie_id
-WHERE list_name <> 'now_playing'
+SELECT * FROM {{ mart_all_hot_lists }} WHERE list_type <> 'Now Playing'

@@ -15,7 +15,14 @@ from reelhouse.sinks.warehouse import OPERATIONS, QUARANTINE, Warehouse
 from reelhouse.sources import exports, responses
 from reelhouse.sources.documents import CREDITS, ENDPOINTS, MOVIES, Endpoint
 from reelhouse.sources.schemas import HOT_LISTS, LIST_ENTRY
-from reelhouse.sources.tables import SourceTables, union_all
+from reelhouse.sources.tables import SourceTables, Tables, union_all
+
+# For each feed, the column with the day that a row is about and the one with its arrival.
+ARRIVALS = {
+    **{f"raw_{list_name}": ("snapshot_date", "loaded_at") for list_name in HOT_LISTS},
+    **{endpoint.files_table: ("load_date", "landed_at") for endpoint in ENDPOINTS},
+    "movie_changes": ("changed_at", "received_at"),
+}
 
 
 def snapshot_calendar(hot_lists: DataFrame) -> DataFrame:
@@ -40,6 +47,21 @@ def snapshot_calendar(hot_lists: DataFrame) -> DataFrame:
     return audited.withColumn("is_missing", F.col("row_count").isNull()).fillna(0)
 
 
+def arrival_delays(tables: Tables) -> DataFrame:
+    """Each feed's rows by the calendar days they came late, and the share that had come by then."""
+    delays = union_all(
+        tables.read(name).select(
+            F.lit(name).alias("table_name"),
+            F.date_diff(arrival, day).cast("bigint").alias("days_late"),
+        )
+        for name, (day, arrival) in ARRIVALS.items()
+    )
+    counts = delays.groupBy("table_name", "days_late").agg(F.count("*").alias("row_count"))
+    feed, rows = Window.partitionBy("table_name"), F.sum("row_count")
+    share = rows.over(feed.orderBy("days_late")) / rows.over(feed)
+    return counts.withColumn("arrived_share", share)
+
+
 def page_gaps(pages: DataFrame, last_page: int = LAST_PAGE) -> DataFrame:
     """For each list and day, how its page answers fared and which pages no answer covered.
 
@@ -164,6 +186,11 @@ def dq_snapshot_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot_calendar(SourceTables(spark, data_dir).hot_lists())
 
 
+def dq_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each feed runs, to choose how long streams wait and how far back reloads go."""
+    return arrival_delays(SourceTables(spark, data_dir))
+
+
 def dq_page_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hot list pages to request again, because no answer for them could be loaded."""
     return page_gaps(SourceTables(spark, data_dir).read("list_pages"))

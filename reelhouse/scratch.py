@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -41,3 +42,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = new_work_folder(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`materialize`, with the number of rows counted as they are written."""
+    written = Observation()
+    stored = materialize(rows.observe(written, F.count("*").alias("rows")))
+    return stored, written.get["rows"]

@@ -37,6 +37,16 @@ def create_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def session_with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster with the settings of ``spark``, else those of ``defaults``."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in {**defaults, **spark.conf.getAll}.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    return session
+
+
 def map_concurrently(spark: SparkSession, task: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Submit one Spark job per item side by side, so that small jobs do not idle the cluster.
 
@@ -54,9 +64,13 @@ def run_concurrently(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for several writes. Lineage stays, so a lost executor only costs time."""
+    """Keep ``rows`` for several writes. Lineage stays, so a lost executor only costs time.
+
+    The cache is filled first, or writes that run side by side would hold cores waiting for it.
+    """
     rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

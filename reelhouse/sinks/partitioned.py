@@ -46,16 +46,21 @@ class PartitionedTable:
         reader = spark.read.schema(self.schema).option("basePath", self.folder.path)
         return reader.parquet(*paths).select(*self.schema.names)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall in and no others, so a rerun adds nothing."""
-        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder.path)
+    def replace_partitions(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Replace the partitions that ``rows`` fall in and no others, so a rerun adds nothing.
+
+        Rebalancing gathers a small partition into one file and splits a huge one over tasks. Rows
+        that were read partition by partition can do without that shuffle.
+        """
+        writer = self._writer(rows, rebalance).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.folder.path)
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").parquet(self.folder.path)
+        self._writer(rows, rebalance=True).mode("append").parquet(self.folder.path)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gathers a small partition into one file and splits a huge one over tasks.
-        balanced = rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
-        writer = balanced.write.option("maxRecordsPerFile", self.max_rows_per_file)
+    def _writer(self, rows: DataFrame, rebalance: bool) -> DataFrameWriter:
+        rows = rows.select(*self.schema.names)
+        if rebalance:
+            rows = rows.hint("rebalance", *self.partition_by)
+        writer = rows.write.option("maxRecordsPerFile", self.max_rows_per_file)
         return writer.partitionBy(*self.partition_by)

@@ -21,7 +21,7 @@ from reelhouse.sources.tables import Location, union_all
 
 
 class MissingTableError(LookupError):
-    """A table is read before any version of it was published."""
+    """A table is needed before it was stored or any version of it was published."""
 
 
 @dataclass(frozen=True)

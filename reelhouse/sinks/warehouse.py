@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from reelhouse.dictionary import COLUMN_DESCRIPTIONS
 from reelhouse.files import Folder
 from reelhouse.functions.literals import literal_sql
 from reelhouse.scratch import new_work_folder
 from reelhouse.sinks.partitioned import PartitionedTable
-from reelhouse.sinks.versioned import VersionedTable
+from reelhouse.sinks.versioned import MissingTableError, VersionedTable
 from reelhouse.sources.tables import Location
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
@@ -63,31 +65,40 @@ class Warehouse:
         return self.spark.table(self.register(layer, name, table.locate(), description))
 
     def register(self, layer: str | None, name: str, location: Location, description: str) -> str:
-        """Point a catalog table at stored files and return its full name."""
+        """Point a catalog table at stored files and return its full name.
+
+        Spark reads a catalog table without a folder as empty, so a mistyped path would silently
+        empty everything built on it. Only a partitioned table may lack one, until its first load.
+        """
+        folder = Folder(self.spark, location.path)
+        if not location.partition_by and not folder.exists():
+            raise MissingTableError(f"{name} was not found at {folder.path}")
         table = self._full_name(layer, name)
-        path = literal_sql(Folder(self.spark, location.path).path)
+        path = literal_sql(folder.path)
         comment = literal_sql(description)
         columns = {field.name: field.dataType.simpleString() for field in location.schema}
         if self._is_reusable(table, columns):
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION {path}")
             self.spark.sql(f"COMMENT ON TABLE {table} IS {comment}")
         else:
-            definition = ", ".join(f"`{column}` {kind}" for column, kind in columns.items())
+            definition = ", ".join(_column_sql(column, kind) for column, kind in columns.items())
             partitions = ", ".join(location.partition_by)
             self.spark.sql(
                 f"CREATE TABLE {table} ({definition}) USING parquet "
                 + (f"PARTITIONED BY ({partitions}) " if partitions else "")
                 + f"LOCATION {path} COMMENT {comment}"
             )
-        if location.partition_by and Folder(self.spark, location.path).exists():
+        if location.partition_by and folder.exists():
             self.spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
         return table
 
-    def create_view(self, layer: str | None, name: str, query: str, description: str) -> str:
+    def create_view(
+        self, layer: str | None, name: str, columns: Iterable[str], query: str, description: str
+    ) -> str:
         """Create or replace a catalog view and return its full name."""
         view = self._full_name(layer, name)
-        comment = literal_sql(description)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT {comment} AS {query}")
+        definition, comment = ", ".join(map(_column_sql, columns)), literal_sql(description)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} ({definition}) COMMENT {comment} AS {query}")
         return view
 
     def _is_reusable(self, table: str, columns: dict[str, str]) -> bool:
@@ -110,3 +121,9 @@ class Warehouse:
 
     def _layer(self, layer: str | None) -> str:
         return self.default_layer if layer is None else layer.strip()
+
+
+def _column_sql(name: str, kind: str = "") -> str:
+    """A column of a table or view, with what the data dictionary says about it."""
+    description = COLUMN_DESCRIPTIONS.get(name)
+    return f"`{name}` {kind}" + (f" COMMENT {literal_sql(description)}" if description else "")

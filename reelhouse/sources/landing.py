@@ -19,14 +19,24 @@ from pyspark.sql import functions as F
 
 from reelhouse.files import Folder
 from reelhouse.functions.json_text import is_blank, with_json_object
+from reelhouse.operators.skew import input_tasks
 from reelhouse.session import literal_rows
-from reelhouse.sources.documents import Endpoint
-from reelhouse.sources.schemas import GENRE, HOT_LISTS, LANDED_FILE, LIST_ENTRY, TIMESTAMP, record
+from reelhouse.sources.documents import ENDPOINTS, Endpoint
+from reelhouse.sources.schemas import (
+    GENRE,
+    HOT_LISTS,
+    LANDED_FILE,
+    LANDED_LINE,
+    LIST_ENTRY,
+    TIMESTAMP,
+    record,
+)
 
 # Spark's default would cut timestamps to milliseconds.
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
-_EXPORT_NAME = r"([^/=]+\.json)(\.gz)?(/part-[^/]+)?$"
+MAX_LINES_PER_PART = 2_000_000
+
 _LANDED_ENTRY = record(LIST_ENTRY, loaded_at=TIMESTAMP)
 
 
@@ -44,10 +54,15 @@ class LandingZone:
         order = ("file_name", "line_no")
         ordered = lines.repartitionByRange(*order).sortWithinPartitions(*order)
         writer = _replacing(ordered.select("file_name", "line_text"), "file_name")
+        writer = writer.option("maxRecordsPerFile", MAX_LINES_PER_PART)
         writer.text((self.root / "movie_ids").path, compression=compression)
 
     def read_exports(self, latest_only: bool = False) -> DataFrame:
-        """Lines of the landed exports: ``file_name``, an ordered ``line_no`` and ``line_text``."""
+        """Lines of the landed exports: ``file_name``, an ordered ``line_no`` and ``line_text``.
+
+        A gzip file is unpacked by one task. If that would leave cores idle, its lines are dealt out
+        before anything parses them.
+        """
         folder = self.root / "movie_ids"
         landed = {
             child.removeprefix("file_name=").removesuffix(".gz"): f"{folder.path}/{child}"
@@ -56,19 +71,13 @@ class LandingZone:
         paths = [landed[name] for name in sorted(landed) if name.endswith(".json")]
         if not paths:
             raise NothingLandedError(f"no id export has landed in {folder.path}")
-        lines = self.spark.read.text(paths[-1:] if latest_only else paths, recursiveFileLookup=True)
-        part = F.col("_metadata.file_name")
-        position = F.struct(
-            F.regexp_extract(part, r"^part-(\d+)", 1).try_cast("int").alias("task"),
-            part.alias("part"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line"),
-        )
-        return lines.select(
-            F.regexp_extract("_metadata.file_path", _EXPORT_NAME, 1).alias("file_name"),
-            position.alias("line_no"),
-            F.col("value").alias("line_text"),
-        )
+        texts = self.spark.read.text(paths[-1:] if latest_only else paths, recursiveFileLookup=True)
+        lines = texts.select(_export_name(), _line_position(), "value").toDF(*LANDED_LINE.names)
+        archives = sum(file.endswith(".gz") for file in texts.inputFiles())
+        cores = self.spark.sparkContext.defaultParallelism
+        if 0 < archives < min(cores, input_tasks(texts)):
+            return lines.repartition(cores, "line_no")
+        return lines
 
     def land_genres(self, genres: DataFrame) -> None:
         """Land the genre list, one JSON record per line, beside the lists landed before."""
@@ -85,11 +94,14 @@ class LandingZone:
 
     def land_documents(self, endpoint: Endpoint, files: DataFrame) -> None:
         """Land documents in dated folders, many to a file, with their bodies untouched."""
-        writer = _replacing(files.hint("rebalance", "load_date"), "load_date")
+        writer = _replacing(files, "load_date")
         writer.options(**JSON_OPTIONS).json((self.root / endpoint.name).path)
 
-    def has_documents(self, endpoint: Endpoint, load_date: date) -> bool:
-        return any(folder.exists() for folder in self._document_folders(endpoint, load_date))
+    def require_documents(self, load_date: date) -> None:
+        """Fail unless a fetch of ``load_date`` left documents of some endpoint."""
+        folders = (f for endpoint in ENDPOINTS for f in self._document_folders(endpoint, load_date))
+        if not any(folder.exists() for folder in folders):
+            raise NothingLandedError(f"no document of {load_date} has landed in {self.root.path}")
 
     def read_documents(self, endpoint: Endpoint, load_date: date) -> DataFrame:
         """The documents of one fetch as landed files. Other dates are not even listed.
@@ -141,6 +153,25 @@ def _replacing(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
     return writer.partitionBy(*partition_by)
 
 
+def _export_name() -> Column:
+    """The export that a line belongs to: its file's name, or for a part that of its folder."""
+    file = F.col("_metadata.file_name")
+    folder = F.substring_index("_metadata.file_path", "=", -1)
+    named = F.when(file.startswith("part-"), folder).otherwise(file)
+    return F.concat(F.substring_index(named, ".json", 1), F.lit(".json"))
+
+
+def _line_position() -> Column:
+    """A value that rises from line to line of an export. Longer part numbers are later ones."""
+    part = F.col("_metadata.file_name")
+    return F.struct(
+        F.octet_length(part).alias("digits"),
+        part.alias("part"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+    )
+
+
 def _modified_at(name: str) -> Column:
     local = F.col("_metadata.file_modification_time").cast(TIMESTAMP)
     return F.convert_timezone(None, F.lit("UTC"), local).alias(name)

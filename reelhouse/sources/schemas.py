@@ -77,6 +77,9 @@ CHANGE_NOTICE = record(id=BIGINT, changed_at=TIMESTAMP, received_at=TIMESTAMP)
 
 HOT_LISTS = ("trending", "popular", "now_playing")
 
+# The fields of a film that change from day to day. All others are cold.
+HOT_FIELDS = ("popularity", "vote_average", "vote_count")
+
 TABLES = {
     "raw_movies": MOVIE,
     "raw_credits": CREDITS,

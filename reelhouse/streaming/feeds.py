@@ -5,6 +5,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from reelhouse.files import Folder
-from reelhouse.functions.dates import utc_instant
 from reelhouse.scratch import new_work_folder
 
 # Tables that a stream upserts into are rewritten once in this many batches.
@@ -44,16 +44,13 @@ def in_arrival_order(rows: DataFrame, arrival: str, deliveries: int) -> list[Dat
     There are always ``deliveries`` of them; some are empty if the rows allow no finer cut.
     """
     fractions = [number / deliveries for number in range(1, deliveries)]
-    moment = F.unix_micros(utc_instant(arrival))
-    (cuts,) = rows.agg(F.percentile_approx(moment, fractions)).first()
-    bounds = [None, *(cuts or [0] * len(fractions)), None]
-    return [
-        rows.where(
-            (F.lit(True) if start is None else moment > start)
-            & (F.lit(True) if end is None else moment <= end)
-        )
-        for start, end in zip(bounds, bounds[1:])
-    ]
+    moment = F.col(arrival)
+    (cuts,) = rows.agg(F.percentile_approx(moment, fractions, 100).cast("array<string>")).first()
+    if not cuts:
+        return [rows, *[rows.where(F.lit(False))] * len(fractions)]
+    arrived = [moment <= F.lit(cut).cast("timestamp_ntz") for cut in cuts]
+    steps = pairwise([F.lit(False), *arrived, F.lit(True)])
+    return [rows.where(~before & by_now) for before, by_now in steps]
 
 
 def replay(

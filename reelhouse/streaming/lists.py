@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.analytics.films import film_genres
-from reelhouse.analytics.hot_lists import HOT_FIELDS, listed_films, newest_entry
+from reelhouse.analytics.hot_lists import listed_films, newest_entry
 from reelhouse.files import Folder
 from reelhouse.functions.numbers import partial_mean
 from reelhouse.scratch import materialize, new_work_folder
-from reelhouse.session import cached
+from reelhouse.session import cached, session_with_defaults
 from reelhouse.sinks.warehouse import BRONZE, GOLD, OPERATIONS, SILVER, Warehouse
 from reelhouse.sources.landing import JSON_OPTIONS
-from reelhouse.sources.schemas import DATE, HOT_LIST, LIST_ENTRY, STRING, record
+from reelhouse.sources.schemas import DATE, HOT_FIELDS, HOT_LIST, LIST_ENTRY, STRING, record
 from reelhouse.sources.tables import SourceTables, distinct_days
 from reelhouse.streaming.feeds import (
     MAX_PENDING_UPSERTS,
@@ -26,6 +26,8 @@ LANDED_ENTRY = record(HOT_LIST, list_name=STRING, loaded_on=DATE)
 SIGHTING = record(LIST_ENTRY, snapshot_date=DATE)
 WINDOW_DAYS = 7
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class HotListIngest:
     """Appends each file that lands in ``inbox`` to bronze exactly once.
@@ -47,10 +49,15 @@ class HotListIngest:
         writer.partitionBy("list_name", "loaded_on").mode("append").json(self._inbox.path)
 
     def run(self) -> None:
-        reader = self._spark.readStream.schema(LANDED_ENTRY).options(**JSON_OPTIONS)
+        # Spark would start a task for every dated folder just to list it.
+        cores = str(self._spark.sparkContext.defaultParallelism)
+        session = session_with_defaults(self._spark, {_LISTING_TASKS: cores})
+        reader = session.readStream.schema(LANDED_ENTRY).options(**JSON_OPTIONS)
         entries = reader.json(self._inbox.path, mode="FAILFAST").drop("loaded_on")
-        writer = entries.writeStream.partitionBy("list_name", "snapshot_date").format("parquet")
-        process_available(self._spark, writer.option("path", self._table.path), self._checkpoint)
+        # Without rebalancing, every task would leave a tiny file for each day it has late rows of.
+        day = ("list_name", "snapshot_date")
+        writer = entries.hint("rebalance", *day).writeStream.partitionBy(*day).format("parquet")
+        process_available(session, writer.option("path", self._table.path), self._checkpoint)
 
     def read(self) -> DataFrame:
         stored = self._spark.read.schema(record(HOT_LIST, list_name=STRING))

@@ -17,7 +17,7 @@ from reelhouse.functions.dates import utc_instant
 from reelhouse.sinks.warehouse import OPERATIONS, Warehouse
 from reelhouse.sources.documents import CREDITS, ENDPOINTS, MOVIES
 from reelhouse.sources.schemas import BIGINT, DATE, TIMESTAMP, record
-from reelhouse.sources.tables import SourceTables, union_all
+from reelhouse.sources.tables import SourceTables, Tables, union_all
 from reelhouse.streaming.feeds import process_available, replay
 
 BURST = record(
@@ -132,6 +132,14 @@ class FetchPairing:
         return outcomes.select("movie_id", "load_date", "outcome", "details_at", "credits_at")
 
 
+def file_arrivals(tables: Tables) -> DataFrame:
+    """The landed files of both endpoints, without their bodies."""
+    return union_all(
+        tables.read(endpoint.files_table).withColumn("endpoint", F.lit(endpoint.name)).drop("body")
+        for endpoint in ENDPOINTS
+    )
+
+
 def _interval(duration: timedelta) -> str:
     return f"{duration // timedelta(milliseconds=1)} milliseconds"
 
@@ -145,11 +153,6 @@ def stream_change_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fetch_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the landing of details and credits, and flag the films that are only half loaded."""
-    tables = SourceTables(spark, data_dir)
-    arrivals = union_all(
-        tables.read(endpoint.files_table).withColumn("endpoint", F.lit(endpoint.name)).drop("body")
-        for endpoint in ENDPOINTS
-    )
     job = FetchPairing(Warehouse.temporary(spark))
-    replay(arrivals, "landed_at", job.run)
+    replay(file_arrivals(SourceTables(spark, data_dir)), "landed_at", job.run)
     return job.read()

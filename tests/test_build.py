@@ -8,10 +8,11 @@ from decimal import Decimal
 
 import pytest
 
+from reelhouse.dictionary import COLUMN_DESCRIPTIONS
 from reelhouse.plans import gold, marts, silver
 from reelhouse.plans.build import Severity, WarehouseBuild
 from reelhouse.plans.incremental import BudgetByDecade
-from reelhouse.sinks.versioned import VersionedTable
+from reelhouse.sinks.versioned import MissingTableError, VersionedTable
 from reelhouse.sinks.warehouse import GOLD, OPERATIONS, SILVER, Warehouse
 from reelhouse.sources.tables import SourceTables
 from tests.support import assert_rows, physical_plan, rows_of, table, write_tables
@@ -89,6 +90,9 @@ def test_a_clean_build_publishes_described_views_and_tables(spark, warehouse, cl
         listed = spark.catalog.listTables(warehouse.namespace(layer))
         found = {(t.name, t.description, t.tableType) for t in listed if not t.isTemporary}
         assert found == {(model.name, model.description, kind) for model in models}
+        for model in models:
+            for column in spark.table(f"{warehouse.namespace(layer)}.{model.name}").schema:
+                assert column.metadata["comment"] == COLUMN_DESCRIPTIONS[column.name]
     top = spark.table(f"{warehouse.namespace(GOLD)}.mart_genre_by_decade")
     assert_rows(top.select("decade", "top_genre"), [(1990, "Action")])
 
@@ -107,6 +111,14 @@ def test_a_failed_test_keeps_the_former_tables_above_it(spark, warehouse, clean,
     assert_rows(report.select("run_status").distinct(), [("failed",)])
 
 
+def test_a_mistyped_source_folder_does_not_empty_gold(spark, warehouse, clean, tmp_path):
+    WarehouseBuild(warehouse, clean, AS_OF).build(gold.MOVIE_FINANCIALS)
+    with pytest.raises(MissingTableError, match="raw_movies"):
+        WarehouseBuild(warehouse, SourceTables(spark, tmp_path / "mistyped"), AS_OF).run()
+    assert spark.table(f"{warehouse.namespace(SILVER)}.stg_movies").count() == 1
+    assert spark.table(f"{warehouse.namespace(GOLD)}.mart_movie_financials").count() == 1
+
+
 def test_a_resumed_build_redoes_only_what_its_own_build_left_open(spark, warehouse, clean):
     WarehouseBuild(warehouse, clean, AS_OF).run()
     WarehouseBuild(warehouse, clean, AS_OF, Severity.WARN).build(gold.MOVIE_FINANCIALS)

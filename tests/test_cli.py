@@ -5,7 +5,17 @@ from __future__ import annotations
 import pytest
 
 from reelhouse import cli
+from reelhouse.definitions import sql_definitions
+from reelhouse.files import Folder
 from reelhouse.reports import all_reports
+from reelhouse.session import map_concurrently
+from reelhouse.sinks.warehouse import Warehouse
+from reelhouse.sources.documents import CREDITS
+from reelhouse.sources.tables import SourceTables
+from reelhouse.streaming import lists, sessions
+from reelhouse.streaming.films import CurrentDocuments
+from reelhouse.streaming.live import INBOX, STREAMS
+from tests.support import assert_matches_sql, write_tables
 
 
 @pytest.fixture
@@ -38,6 +48,49 @@ def test_the_jobs_fill_a_warehouse_that_sql_can_read(spark, run, sample_dir, tmp
     assert run("build", *warehouse, *next_day)[0] == 0
     assert 0 < first_day < spark.table("cli_gold.mart_trending_now").count()
 
+    assert run("archive", *landing, *warehouse, "--date", "2026-06-01")[0] == 0
+    assert list(tmp_path.glob("warehouse/bronze/credits_archive/load_date=2026-06-01/id_range=*"))
+    output = run("plan", *tables, *warehouse, *next_day)[1]
+    assert f"{spark.table('cli_operations.refetch_plan').count()} documents are due" in output
+
+
+def test_a_repair_unblocks_the_build_of_adopted_tables(spark, run, tmp_path):
+    film = {"id": 1, "budget": 3, "revenue": 13}
+    credits = [{"cast_members": [{"id": 5}]}]
+    tables = write_tables(tmp_path / "tables", raw_movies=[film, film], raw_credits=credits)
+    warehouse = ("--warehouse", tmp_path / "warehouse", "--prefix", "adopted_")
+    build = ("build", *warehouse, "--date", "2026-07-04")
+    commands = [("adopt", "--tables", tables, *warehouse), build, ("repair", *warehouse), build]
+    assert [run(*command)[0] for command in commands] == [0, 1, 0, 0]
+    assert spark.table("adopted_gold.mart_movie_financials").count() == 1
+
+
+def test_every_stream_runs_over_growing_tables(spark, run, odd_dir, tmp_path):
+    stored, feeds = SourceTables(spark, odd_dir), Folder(spark, str(tmp_path / "feeds"))
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    hot_lists = ("raw_trending", "raw_popular", "raw_now_playing")
+    for name in (*hot_lists, "movie_files", "credit_files", "movie_changes"):
+        stored.read(name).write.parquet((feeds / f"{name}.parquet").path)
+    ingest = lists.HotListIngest(feeds / INBOX, warehouse)
+    ingest.land(stored.hot_lists())
+
+    into = ("--warehouse", warehouse.root.path)
+    run("adopt", "--tables", odd_dir, *into)
+    commands = [["stream", name, "--tables", feeds.path, *into] for name in STREAMS]
+    assert map_concurrently(spark, cli.main, commands) == [0] * len(STREAMS)
+    results = {
+        "stream_hot_ingest": ingest.read(),
+        "stream_trending_dedup": lists.FirstSightings(warehouse, "trending").read(),
+        "stream_hot_current": lists.CurrentHotFields(warehouse).read(),
+        "stream_genre_week_windows": lists.GenreWeekWindows(warehouse, None).read(),
+        "stream_fetch_pairing": sessions.FetchPairing(warehouse).read(),
+        "stream_change_bursts": sessions.ChangeBursts(warehouse).bursts.finished_and_open(),
+    }
+    for name, rows in results.items():
+        assert_matches_sql(rows, odd_dir, sql_definitions()[name])
+    credited = CREDITS.usable(stored.read("credit_files")).select("id").distinct()
+    assert CurrentDocuments(warehouse, CREDITS).read().count() == credited.count()
+
 
 def test_failed_tests_and_missing_files_fail_the_command(run, sample_dir, tmp_path):
     warehouse = ("--warehouse", tmp_path, "--prefix", "dirty_", "--date", "2026-07-04")
@@ -45,6 +98,8 @@ def test_failed_tests_and_missing_files_fail_the_command(run, sample_dir, tmp_pa
     assert status == 1 and "skipped: mart_movie_financials needs stg_movies" in output
     status, output = run("daily", "--landing", tmp_path / "nothing", *warehouse)
     assert status == 1 and "no hot list of 2026-07-04" in output
+    status, output = run("build", "--tables", tmp_path / "mistyped", *warehouse)
+    assert status == 1 and "raw_movies was not found" in output
 
 
 def test_reports_are_listed_and_can_be_exported(spark, run, sample_dir, tmp_path):

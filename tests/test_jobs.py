@@ -13,13 +13,14 @@ from urllib.parse import urlparse
 
 import pytest
 
-from reelhouse.jobs import compaction, daily, historical, monthly, upserts
+from reelhouse.jobs import compaction, daily, historical, monthly, refetch, repair, upserts
 from reelhouse.sinks.bronze import Bronze
 from reelhouse.sinks.versioned import VersionedTable
 from reelhouse.sources import exports
 from reelhouse.sources.documents import CREDITS, MOVIES
-from reelhouse.sources.landing import NothingLandedError
-from tests.support import assert_rows, rows_of, table
+from reelhouse.sources.landing import LandingZone, NothingLandedError
+from reelhouse.sources.tables import SourceTables
+from tests.support import assert_rows, rows_of, table, write_tables
 
 JUNE, JULY = date(2026, 6, 1), date(2026, 7, 1)
 
@@ -84,6 +85,16 @@ def test_the_worklist_reads_only_the_latest_export(landing):
     assert exports.worklist(latest, popularity_floor=0).count() == 3
 
 
+def test_one_gzip_export_is_parsed_by_several_tasks_and_keeps_its_order(strained_spark, tmp_path):
+    landing = LandingZone(strained_spark, str(tmp_path))
+    films = ({"id": n % 2, "popularity": 500 - n} for n in range(400))
+    put(landing, "movie_ids/ids.json.gz", *films)
+    lines = landing.read_exports()
+    assert lines.selectExpr("spark_partition_id()").distinct().count() > 1
+    first_lines = exports.worklist(lines).select("movie_id", "popularity", "line_count")
+    assert_rows(first_lines, [(0, 500.0, 200), (1, 499.0, 200)])
+
+
 def test_the_monthly_refresh_replaces_bronze_from_one_file_per_film(landing, warehouse):
     put(landing, "movie_ids/ids.json", *({"id": film, "popularity": 20} for film in (1, 2, 3)))
     put(landing, "movies/2026-06-01/3.json", {"id": 3, "title": "Only in June"})
@@ -181,6 +192,45 @@ def test_catching_up_resumes_from_the_stored_record(spark, warehouse):
     assert [rows_of(credits.read(n).select("load_date")) for n in (2, 3)] == [[(JUNE,)], [(JULY,)]]
 
 
+def test_a_repair_keeps_the_freshest_row_and_loses_none(spark, warehouse):
+    fresh, stale = {"id": 1, "vote_count": 9, "genres": [None]}, {"id": 1, "title": "No votes yet"}
+    rows = table(spark, "raw_movies", fresh, fresh, stale, stale, stale, {"id": 2}, {}, {})
+    upserts.adopt_table(warehouse, MOVIES, rows)
+    movies = Bronze(warehouse).cold("raw_movies")
+    movies.replace(movies.read(), load_date=str(JUNE))
+
+    assert [repair.repair_table(warehouse, MOVIES) for _ in range(2)] == [2, 0]
+    assert_rows(movies.read().select("id", "vote_count"), [(1, 9), (2, None)])
+    assert (movies.version().number, movies.label("load_date")) == (3, str(JUNE))
+    removed = repair.removed_rows(warehouse, MOVIES).read().select("reason", "title", "copies")
+    assert_rows(removed, [("copy", None, 1), ("conflict", "No votes yet", 3), ("no_id", None, 2)])
+
+
+def test_the_refetch_plan_knows_only_what_had_arrived(spark, warehouse, tmp_path):
+    films = range(1, 6)
+    lines = (json.dumps({"id": film, "popularity": 10}) for film in films)
+    on_the_day, next_day = datetime(2026, 7, 1, 23, 59), datetime(2026, 7, 2)
+    edits = [(2, datetime(2026, 5, 31), on_the_day), (3, datetime(2026, 6, 1), on_the_day)]
+    data_dir = write_tables(
+        tmp_path,
+        id_export_lines=[
+            {"file_name": "ids.json", "line_no": n, "line_text": s} for n, s in enumerate(lines)
+        ],
+        movie_files=[landed_file(film, JUNE) for film in films],
+        credit_files=[
+            *(landed_file(film, JULY) for film in films[1:]),
+            {**landed_file(1, JULY), "landed_at": next_day},
+        ],
+        movie_changes=[
+            {"id": film, "changed_at": changed, "received_at": received}
+            for film, changed, received in [*edits, (4, on_the_day, next_day)]
+        ],
+    )
+    due = refetch.publish_plan(warehouse, SourceTables(spark, data_dir), JULY)
+    expected = [(1, "credits", "never_fetched"), (3, "movies", "changed")]
+    assert_rows(due.select("movie_id", "endpoint", "reason"), expected)
+
+
 def test_compaction_leaves_one_file_per_small_partition(spark, warehouse):
     documents = [landed_file(film, JULY) for film in range(99_980, 100_020)]
     files = table(spark, "movie_files", *documents).repartition(8)

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators import graph
 from reelhouse.operators.communities import communities
-from reelhouse.operators.ranking import exact_quantiles, number_rows, top_rows
+from reelhouse.operators.ranking import exact_quantiles, number_rows, sort_stored, top_rows
 from reelhouse.operators.similarity import similar_groups
-from reelhouse.operators.skew import SALT, HotKeys, salted_join
+from reelhouse.operators.skew import ROWS_PER_TASK, SALT, HotKeys, fan_out_join, salted_join
 from reelhouse.scratch import materialize
 from reelhouse.session import literal_rows
 from reelhouse.sources.schemas import BIGINT, DOUBLE, record
@@ -64,6 +64,43 @@ def test_a_salted_join_refuses_to_repeat_unmatched_lookup_rows(spark):
         salted_join(rows, rows, "key", "full")
 
 
+def test_the_size_of_a_hot_key_is_estimated_closely(spark):
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK, "20000")
+    rows = session.range(0, 660_000, 1, 4).selectExpr("IF(id % 3 = 0, -1, id % 200) AS key")
+    hot = HotKeys.find(rows, "key").by_shards
+    assert {shards: len(keys) for shards, keys in hot.items()} == {16: 1}
+
+
+def test_a_fan_out_join_gives_the_rows_of_a_plain_one(session):
+    sizes = {1: (40, 1), 2: (1, 40), 3: (7, 7), 4: (30, 0), 5: (1, 1), None: (9, 9)}
+    left, right = (
+        numbers(session, [(k, n // 2) for k in sizes for n in range(sizes[k][side])], "key", name)
+        for side, name in enumerate(("ours", "theirs"))
+    )
+    assert_rows(fan_out_join(left, right, "key"), rows_of(left.join(right, "key")))
+
+
+@pytest.mark.parametrize(("left_rows", "right_rows"), [(3, 400), (400, 3), (60, 60)])
+def test_no_task_yields_most_rows_of_a_fan_out(strained_spark, left_rows, right_rows):
+    left = numbers(strained_spark, [(1, n) for n in range(left_rows)], "key", "ours")
+    right = numbers(strained_spark, [(1, n) for n in range(right_rows)], "key", "theirs")
+    tasks = fan_out_join(left, right, "key").select(F.spark_partition_id().alias("task"))
+    assert max(Counter(rows_of(tasks)).values()) < left_rows * right_rows / 2
+
+
+def test_a_stored_table_is_sorted_in_both_directions(session):
+    rows = numbers(session, skewed_rows(), "key", "value")
+    stored = materialize(rows.withColumn("key", F.col("key").cast("decimal(38,9)")))
+    shown = sort_stored(stored, {"key": True, "value": False})
+    assert shown.collect() == sorted(skewed_rows(), key=lambda row: (-(row[0] or 0), row[1]))
+
+
+def test_a_value_that_all_rows_share_is_sorted_by_several_tasks(strained_spark):
+    shown = sort_stored(numbers(strained_spark, [(7,)] * 4000, "key"), {"key": False})
+    assert max(Counter(rows_of(shown.select(F.spark_partition_id()))).values()) < 2000
+
+
 def test_rows_are_numbered_across_slices(session):
     chance = random.Random(2)
     rows = [(chance.choice([1, 1, 1, 2, 3]), chance.choice([None, 5, 9]), n) for n in range(400)]

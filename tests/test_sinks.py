@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelhouse import scratch
 from reelhouse.files import Folder, Journal
-from reelhouse.session import literal_rows, run_concurrently
+from reelhouse.session import literal_rows, run_concurrently, session_with_defaults
 from reelhouse.sinks.partitioned import PartitionedTable
 from reelhouse.sinks.versioned import MissingTableError
 from reelhouse.sinks.warehouse import GOLD, Warehouse
@@ -110,6 +110,19 @@ def test_intermediate_rows_go_to_the_folder_that_the_cluster_names(spark):
     assert Path(urlparse(file).path).is_relative_to(spark.conf.get(scratch.CHECKPOINT_DIR))
 
 
+@pytest.mark.parametrize("count", [0, 3])
+def test_intermediate_rows_are_counted_as_they_are_written(spark, count):
+    stored, counted = scratch.materialize_counted(spark.range(9).distinct().where(f"id < {count}"))
+    assert counted == stored.count() == count
+
+
+def test_defaults_yield_to_the_settings_of_the_session(strained_spark):
+    defaults = {"spark.sql.session.timeZone": "Asia/Tokyo", "spark.reelhouse.unset": "default"}
+    session = session_with_defaults(strained_spark, defaults)
+    assert list(map(session.conf.get, defaults)) == ["America/Los_Angeles", "default"]
+    assert strained_spark.conf.get("spark.reelhouse.unset", None) is None
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(scratch, "CHECKPOINT_DIR", "spark.reelhouse.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
