@@ -1,5 +1,5 @@
 WITH applied AS (
-    SELECT DISTINCT ON (id) d.*
+    SELECT DISTINCT ON (id) load_date, id, cast_members, crew_members
     FROM {{ credit_documents }} d
     SEMI JOIN movie_changes c
         ON c.id = d.id AND date_trunc('month', changed_at) + INTERVAL 1 MONTH = date_trunc('month', load_date)
