@@ -19,10 +19,11 @@ from reelhouse.defaults import MIN_VOTES
 from reelhouse.functions.dates import decade
 from reelhouse.functions.lists import distinct_values, joined_names
 from reelhouse.functions.numbers import NUMERIC, partial_mean, positive_total, weighted_mean
+from reelhouse.inputs import open_tables
 from reelhouse.operators.ranking import top_rows
 from reelhouse.plans import silver
 from reelhouse.sinks.warehouse import GOLD, Warehouse
-from reelhouse.sources.tables import SourceTables, Tables, union_all
+from reelhouse.sources.tables import Tables, union_all
 
 LEAD_ACTORS = 3
 
@@ -146,7 +147,7 @@ def rating_breakdowns(tables: Tables, min_votes: int = MIN_VOTES) -> DataFrame:
 
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the totals behind the decade, genre and country filters, each film counted once."""
-    tables = SourceTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     cube = filter_cube(dated_films(tables.read("raw_movies")), tables.read("raw_genres"))
     description = "Totals by decade, genre and country; null means all."
     return Warehouse.temporary(spark).publish(GOLD, "dashboard_cube", cube, description)
@@ -154,11 +155,11 @@ def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a row per film with its genres, directors, leads and days on the trending list."""
-    profiles = film_profiles(SourceTables(spark, data_dir))
+    profiles = film_profiles(open_tables(spark, data_dir))
     description = "One wide row per film."
     return Warehouse.temporary(spark).publish(GOLD, "movie_profiles", profiles, description)
 
 
 def ratings_min_votes(spark: SparkSession, data_dir: str, min_votes: int = MIN_VOTES) -> DataFrame:
     """Ratings that ignore films with few votes, beside the plain means of the gold tables."""
-    return rating_breakdowns(SourceTables(spark, data_dir), min_votes)
+    return rating_breakdowns(open_tables(spark, data_dir), min_votes)

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from reelhouse.analytics.films import dated_films, genre_names
 from reelhouse.defaults import POPULARITY_FLOOR
 from reelhouse.functions.dates import decade
+from reelhouse.inputs import open_tables
 from reelhouse.operators.skew import salted_join
 from reelhouse.plans import silver
 from reelhouse.sinks.versioned import VersionedTable
 from reelhouse.sinks.warehouse import SILVER, Warehouse
 from reelhouse.sources.exports import exported_films
-from reelhouse.sources.tables import SourceTables
 
 # 2^13 registers: a standard error near 1.2%, in 4 KB per summary.
 SKETCH_PRECISION = 13
@@ -96,18 +96,18 @@ def reach(summaries: DataFrame) -> DataFrame:
 
 def approx_actors_by_genre_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     """People rather than credits in each genre and decade, estimated."""
-    tables = SourceTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     films = dated_films(tables.read("raw_movies"))
     return actor_estimates(films, tables.read("raw_credits"), tables.read("raw_genres"))
 
 
 def approx_export_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The popularity distribution of each export, to choose a floor that fits a fetch budget."""
-    return popularity_quantiles(SourceTables(spark, data_dir).read("id_export_lines"))
+    return popularity_quantiles(open_tables(spark, data_dir).read("id_export_lines"))
 
 
 def approx_list_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily summaries of the hot lists, and estimate their reach from those alone."""
     summaries = Warehouse.temporary(spark).table(SILVER, "list_summaries")
-    store_daily_summaries(summaries, SourceTables(spark, data_dir).hot_lists())
+    store_daily_summaries(summaries, open_tables(spark, data_dir).hot_lists())
     return reach(summaries.read())

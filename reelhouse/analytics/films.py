@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.defaults import MIN_VOTES
 from reelhouse.functions.dates import parse_date
-from reelhouse.operators.skew import HotKeys
+from reelhouse.operators.skew import HotKeys, broadcast_if_small
 from reelhouse.plans import silver
 
 
@@ -70,7 +70,7 @@ def trusted_rating(min_votes: int = MIN_VOTES) -> Column:
 
 def genre_names(genres: DataFrame) -> DataFrame:
     """The genres that have an English name. Several ids may share one."""
-    return silver.GENRES.rows(genres).where(F.col("genre_name").isNotNull())
+    return broadcast_if_small(silver.GENRES.rows(genres).where(F.col("genre_name").isNotNull()))
 
 
 def per_genre(films: DataFrame, genres: DataFrame, *columns: str | Column) -> DataFrame:

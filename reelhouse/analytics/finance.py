@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.analytics.films import has_financials, per_genre, profit, roi, unique_films
+from reelhouse.inputs import open_tables
 from reelhouse.operators.ranking import exact_quantiles, top_rows
 from reelhouse.scratch import materialize
-from reelhouse.sources.tables import SourceTables
 
 QUARTILES = {"roi_p25": 0.25, "roi_median": 0.5, "roi_p75": 0.75}
 
@@ -67,10 +67,10 @@ def return_spread(films: DataFrame, genres: DataFrame) -> DataFrame:
 
 def financial_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten films with the highest budget, revenue, profit and return on investment."""
-    return record_holders(unique_films(SourceTables(spark, data_dir).read("raw_movies")))
+    return record_holders(unique_films(open_tables(spark, data_dir).read("raw_movies")))
 
 
 def roi_spread_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return by genre in figures that one film with a tiny budget cannot distort."""
-    tables = SourceTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return return_spread(unique_films(tables.read("raw_movies")), tables.read("raw_genres"))

@@ -16,11 +16,12 @@ from reelhouse.defaults import AS_OF_DATE
 from reelhouse.functions.dates import week_start
 from reelhouse.functions.labels import list_label
 from reelhouse.functions.lists import joined_names
+from reelhouse.inputs import open_tables
 from reelhouse.operators.ranking import calendar_steps, number_rows, top_rows
 from reelhouse.operators.skew import salted_join
 from reelhouse.sinks.warehouse import GOLD, Warehouse
 from reelhouse.sources.schemas import HOT_FIELDS, HOT_LISTS
-from reelhouse.sources.tables import SourceTables, Tables, union_all
+from reelhouse.sources.tables import Tables, union_all
 
 SPAN_DAYS = {"week": 7, "month": 30}
 
@@ -202,7 +203,7 @@ def _distinct_days(day_number: str) -> Column:
 
 def hot_fields_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the film table with popularity, rating and votes as the hot lists last saw them."""
-    tables = SourceTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     movies = tables.read("raw_movies").select("id", "title", "budget", "revenue", *HOT_FIELDS)
     films = overlay_hot_fields(movies, tables.hot_lists())
     description = "Films with the hot fields of their newest list entry."
@@ -211,39 +212,39 @@ def hot_fields_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_lists_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the current trending, popular and now-playing charts."""
-    charts = current_charts(SourceTables(spark, data_dir))
+    charts = current_charts(open_tables(spark, data_dir))
     description = "The latest day of each hot list, ranked."
     return Warehouse.temporary(spark).publish(GOLD, "current_charts", charts, description)
 
 
 def hot_daily_top_thousand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 1,000 most relevant films of each day, merged from the three lists."""
-    return daily_top(SourceTables(spark, data_dir).hot_lists())
+    return daily_top(open_tables(spark, data_dir).hot_lists())
 
 
 def hot_week_month_top(spark: SparkSession, data_dir: str, as_of: date = AS_OF_DATE) -> DataFrame:
     """The ten most trending and most popular films of this week and month in every genre."""
-    tables = SourceTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     genres = film_genres(tables.read("raw_movies"), tables.read("raw_genres"))
     return top_of_week_and_month(tables.hot_lists(["trending", "popular"]), genres, as_of)
 
 
 def trending_rank_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily trending ranks with climbs, falls, new entries and returns."""
-    return rank_moves(SourceTables(spark, data_dir).read("raw_trending"))
+    return rank_moves(open_tables(spark, data_dir).read("raw_trending"))
 
 
 def hot_list_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unbroken runs of films on the hot lists, such as their time in theatres."""
-    return streaks(SourceTables(spark, data_dir).hot_lists())
+    return streaks(open_tables(spark, data_dir).hot_lists())
 
 
 def hot_popularity_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which films are heating up or cooling down, day by day."""
-    return momentum(SourceTables(spark, data_dir).hot_lists())
+    return momentum(open_tables(spark, data_dir).hot_lists())
 
 
 def trending_actors_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred actors with the most trending exposure in each week."""
-    tables = SourceTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return weekly_actor_exposure(tables.read("raw_trending"), tables.read("raw_credits"))

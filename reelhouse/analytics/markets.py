@@ -2,30 +2,77 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelhouse.analytics.films import unique_films
+from reelhouse.analytics.films import dated_films, unique_films
 from reelhouse.functions.lists import distinct_values
+from reelhouse.inputs import open_tables
 from reelhouse.operators.ranking import top_rows
 from reelhouse.plans import gold
+from reelhouse.plans.marts import in_other_language
 from reelhouse.scratch import materialize
-from reelhouse.sources.tables import SourceTables
+
+# The regions whose growth the dashboard follows, by the ISO 3166-1 codes of their countries and
+# territories. The borders are those of the United Nations' statistical regions.
+REGIONS = {
+    "Africa": """
+        AO BF BI BJ BW CD CF CG CI CM CV DJ DZ EG EH ER ET GA GH GM GN GQ GW IO KE KM LR LS LY MA
+        MG ML MR MU MW MZ NA NE NG RE RW SC SD SH SL SN SO SS ST SZ TD TF TG TN TZ UG YT ZA ZM ZW
+    """.split(),
+    "Asia": """
+        AE AF AM AZ BD BH BN BT CN CY GE HK ID IL IN IQ IR JO JP KG KH KP KR KW KZ LA LB LK MM MN
+        MO MV MY NP OM PH PK PS QA SA SG SY TH TJ TL TM TR TW UZ VN YE
+    """.split(),
+    "South America": "AR BO BR BV CL CO EC FK GF GS GY PE PY SR UY VE".split(),
+}
+ELSEWHERE, WORLD = "Elsewhere", "World"
 
 
 def yearly_growth(country_years: DataFrame) -> DataFrame:
     """Set each row of the country performance table against the calendar year before."""
-    year_before = Window.partitionBy("country_name").orderBy("release_year").rangeBetween(-1, -1)
-    previous = F.coalesce(F.sum("non_us_pt_movies").over(year_before), F.lit(0))
-    increase = F.col("non_us_pt_movies") - previous
-    return country_years.select(
-        "country_name",
-        "release_year",
-        "non_us_pt_movies",
+    growth = _growth("country_name", "non_us_pt_movies")
+    return country_years.select("country_name", "release_year", "non_us_pt_movies", *growth)
+
+
+def regional_growth(films: DataFrame, regions: Mapping[str, Sequence[str]] = REGIONS) -> DataFrame:
+    """Each region's yearly films in other languages, their growth and their share of the world's.
+
+    A co-production counts once in each of its regions, so the shares can add up to more than 1.
+    """
+    codes = distinct_values("country_codes")
+    listed = {name: F.split(F.lit(" ".join(members)), " ") for name, members in regions.items()}
+    unlisted = F.array_except(codes, F.concat(*listed.values()))
+    made_in = F.array(
+        *(F.when(F.arrays_overlap(codes, members), name) for name, members in listed.items()),
+        F.when(F.array_size(unlisted) > 0, ELSEWHERE),
+        F.lit(WORLD),
+    )
+    years = (
+        films.withColumn("region", F.explode(F.array_compact(made_in)))
+        .groupBy("region", F.year("release_date").cast("bigint").alias("release_year"))
+        .agg(
+            F.count("*").alias("total_movies"),
+            F.count_if(in_other_language()).alias("other_language_movies"),
+        )
+    )
+    worldwide = F.max("other_language_movies").over(Window.partitionBy("release_year"))
+    share = F.try_divide("other_language_movies", worldwide).alias("world_share")
+    return years.select("*", *_growth("region", "other_language_movies"), share)
+
+
+def _growth(market: str, movies: str) -> list[Column]:
+    """A yearly count against that of the calendar year before, which is 0 if it has no row."""
+    year_before = Window.partitionBy(market).orderBy("release_year").rangeBetween(-1, -1)
+    previous = F.coalesce(F.sum(movies).over(year_before), F.lit(0))
+    increase = F.col(movies) - previous
+    return [
         previous.alias("previous_movies"),
         increase.alias("increase"),
         F.try_divide(increase, previous).alias("growth_rate"),
-    )
+    ]
 
 
 def country_ranking(films: DataFrame) -> DataFrame:
@@ -61,9 +108,14 @@ def country_ranking(films: DataFrame) -> DataFrame:
 
 def language_growth_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly growth per country of films in neither English nor Portuguese."""
-    return yearly_growth(gold.from_bronze(gold.COUNTRY_PERFORMANCE, SourceTables(spark, data_dir)))
+    return yearly_growth(gold.from_bronze(gold.COUNTRY_PERFORMANCE, open_tables(spark, data_dir)))
+
+
+def regional_growth_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast Africa, Asia and South America grow in films in neither English nor Portuguese."""
+    return regional_growth(dated_films(open_tables(spark, data_dir).read("raw_movies")))
 
 
 def top_producing_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The countries that produce the most films, and with whom."""
-    return country_ranking(unique_films(SourceTables(spark, data_dir).read("raw_movies")))
+    return country_ranking(unique_films(open_tables(spark, data_dir).read("raw_movies")))

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.analytics.films import roles
+from reelhouse.inputs import open_tables
 from reelhouse.operators import graph
 from reelhouse.operators.similarity import similar_groups
 from reelhouse.operators.skew import salted_join
 from reelhouse.scratch import materialize
-from reelhouse.sources.tables import SourceTables
 
 
 def cast_memberships(credits: DataFrame) -> DataFrame:
@@ -61,19 +61,19 @@ def similar_casts(
 
 def costar_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Circles of actors, which tell the main industry from scenes that meet nobody else."""
-    return circles(SourceTables(spark, data_dir).read("raw_credits"))
+    return circles(open_tables(spark, data_dir).read("raw_credits"))
 
 
 def costar_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Degrees of separation between every actor and the most prolific one."""
-    return separation(SourceTables(spark, data_dir).read("raw_credits"))
+    return separation(open_tables(spark, data_dir).read("raw_credits"))
 
 
 def actor_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actors by their standing in the network, rather than by their number of credits."""
-    return standing(SourceTables(spark, data_dir).read("raw_credits"))
+    return standing(open_tables(spark, data_dir).read("raw_credits"))
 
 
 def similar_movies_by_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Films that share most of their cast, such as sequels and ensemble works."""
-    return similar_casts(SourceTables(spark, data_dir).read("raw_credits"))
+    return similar_casts(open_tables(spark, data_dir).read("raw_credits"))

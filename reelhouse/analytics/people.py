@@ -19,11 +19,11 @@ from reelhouse.defaults import HIGH_RATING, MIN_VOTES
 from reelhouse.functions.dates import decade
 from reelhouse.functions.labels import FEMALE, MALE, NON_BINARY
 from reelhouse.functions.numbers import partial_mean, positive_total
+from reelhouse.inputs import open_tables
 from reelhouse.operators.skew import fan_out_join, salted_join
 from reelhouse.plans import silver
 from reelhouse.scratch import materialize
 from reelhouse.session import map_concurrently
-from reelhouse.sources.tables import SourceTables
 
 
 def careers(films: DataFrame, credits: DataFrame) -> DataFrame:
@@ -142,24 +142,24 @@ def gender_trend(films: DataFrame, credits: DataFrame, genres: DataFrame) -> Dat
 
 def actor_careers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every actor's films, acclaimed films, active years and box office."""
-    tables = SourceTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return careers(unique_films(tables.read("raw_movies")), tables.read("raw_credits"))
 
 
 def director_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was known about a director when each of their films came out."""
-    tables = SourceTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return track_records(dated_films(tables.read("raw_movies")), tables.read("raw_credits"))
 
 
 def director_actor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recurring partnerships of a director and an actor."""
-    tables = SourceTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return partnerships(unique_films(tables.read("raw_movies")), tables.read("raw_credits"))
 
 
 def cast_gender_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the share of women in casts and lead roles changes over the decades in each genre."""
-    tables = SourceTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     films = dated_films(tables.read("raw_movies"))
     return gender_trend(films, tables.read("raw_credits"), tables.read("raw_genres"))

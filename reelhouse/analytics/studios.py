@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from reelhouse.analytics.films import has_financials, profit, trusted_rating, unique_films
 from reelhouse.functions.lists import distinct_values
 from reelhouse.functions.numbers import positive_total
+from reelhouse.inputs import open_tables
 from reelhouse.operators.communities import communities
 from reelhouse.operators.skew import salted_join
 from reelhouse.plans import silver
 from reelhouse.scratch import materialize
-from reelhouse.sources.tables import SourceTables
 
 
 def coproduction_ties(films: DataFrame) -> DataFrame:
@@ -76,4 +76,4 @@ def _family_figures(produced: DataFrame, companies: DataFrame) -> DataFrame:
 
 def studio_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Production companies grouped by who co-produces with whom, with each family's results."""
-    return studio_families(SourceTables(spark, data_dir).read("raw_movies"))
+    return studio_families(open_tables(spark, data_dir).read("raw_movies"))

@@ -11,13 +11,15 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from reelhouse.defaults import POPULARITY_FLOOR
+from reelhouse.history.builds import publish_changes
 from reelhouse.jobs import compaction, daily, historical, monthly, refetch, repair, upserts
 from reelhouse.plans.build import Severity, WarehouseBuild
-from reelhouse.reports import all_reports
+from reelhouse.quality.gold_tables import audit_gold
+from reelhouse.reports import all_reports, default_settings, parse_settings, summary
 from reelhouse.session import create_session
 from reelhouse.sinks.bronze import Bronze
 from reelhouse.sinks.versioned import MissingTableError
-from reelhouse.sinks.warehouse import Warehouse
+from reelhouse.sinks.warehouse import REPORTS, Warehouse
 from reelhouse.sources.documents import ENDPOINTS
 from reelhouse.sources.landing import LandingZone, NothingLandedError
 from reelhouse.sources.tables import SourceTables
@@ -28,9 +30,15 @@ Command = Callable[[SparkSession, argparse.Namespace], int | None]
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status for the scheduler."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     if options.command is None:
         return _list_reports()
+    if options.command is _report:
+        try:
+            options.settings = parse_settings(all_reports()[options.name], options.set)
+        except ValueError as error:
+            parser.error(str(error))
     try:
         return options.command(create_session(), options) or 0
     except (NothingLandedError, MissingTableError) as error:
@@ -115,7 +123,11 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
 def _build(spark: SparkSession, options: argparse.Namespace) -> int:
     """Publish and test silver, then replace the gold tables. Fails if a test blocked any."""
     warehouse = _warehouse(spark, options)
-    bronze = SourceTables(spark, options.tables) if options.tables else Bronze(warehouse)
+    if options.tables:
+        bronze = SourceTables(spark, options.tables)
+    else:
+        bronze = Bronze(warehouse)
+        bronze.compact()
     result = WarehouseBuild(warehouse, bronze, options.date, options.severity, options.resume).run()
     for test in result.tests:
         if not test.passed:
@@ -127,18 +139,37 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0 if result.succeeded else 1
 
 
+def _audit(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Test the keys and figures of the published gold tables. Fails if any test does."""
+    failures = audit_gold(_warehouse(spark, options)).where("NOT passed").collect()
+    for test in sorted(failures):
+        print(f"{test.model}.{test.column_name}: {test.failing_rows} rows fail {test.test_name}")
+    return 1 if failures else 0
+
+
+def _diff(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish the gold rows that differ from their table's version before, and count them."""
+    changes = publish_changes(_warehouse(spark, options)).groupBy("model", "change_type").count()
+    for model, change_type, keys in sorted(changes.collect()):
+        print(f"{model}: {keys} {change_type}")
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a report over a folder of source tables, and show or store its rows."""
-    rows = all_reports()[options.name](spark, options.tables)
-    if options.output:
-        rows.write.format(options.format).save(options.output)
+    """Run a report over source tables or a warehouse, and show, export or publish its rows."""
+    report = all_reports()[options.name]
+    rows = report(spark, options.tables, **options.settings)
+    if options.warehouse:
+        _warehouse(spark, options).publish(REPORTS, options.name, rows, summary(report))
+    elif options.output:
+        rows.write.format(options.format).option("header", True).save(options.output)
     else:
         rows.show(truncate=40)
 
 
 def _list_reports() -> int:
     for name, report in sorted(all_reports().items()):
-        print(f"{name:32}{inspect.getdoc(report).splitlines()[0]}")
+        settings = "".join(f" [{key}={value}]" for key, value in default_settings(report).items())
+        print(f"{name:32}{summary(report)}{settings}")
     return 0
 
 
@@ -154,16 +185,17 @@ def _parser() -> argparse.ArgumentParser:
         "warehouse": {"help": "root of the warehouse"},
         "tables": {"help": "folder of <table>.parquet source tables"},
         "date": {"help": "the day to run for, as YYYY-MM-DD", "type": date.fromisoformat},
+        "prefix": {"help": "prefix of the catalog namespaces", "default": ""},
     }
 
     def add(command: Command, *required: str) -> argparse.ArgumentParser:
-        name, summary = command.__name__.strip("_"), inspect.getdoc(command)
-        options = commands.add_parser(name, help=summary, description=summary)
+        name, purpose = command.__name__.strip("_"), inspect.getdoc(command)
+        options = commands.add_parser(name, help=purpose, description=purpose)
         options.set_defaults(command=command)
         for option in required:
             options.add_argument(f"--{option}", required=True, **shared[option])
         if "warehouse" in required:
-            options.add_argument("--prefix", default="", help="prefix of the catalog namespaces")
+            options.add_argument("--prefix", **shared["prefix"])
         return options
 
     add(_land, "tables", "landing")
@@ -184,9 +216,15 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--tables", help="read bronze from this folder instead of the warehouse")
     options.add_argument("--severity", type=Severity, choices=list(Severity), default="error")
     options.add_argument("--resume", action="store_true", help="keep what the last build finished")
+    add(_audit, "warehouse")
+    add(_diff, "warehouse")
     options = add(_report, "tables")
     options.add_argument("name", choices=sorted(all_reports()), metavar="NAME")
-    options.add_argument("--output", help="a new folder to write the rows to")
+    options.add_argument("--set", action="append", default=[], metavar="NAME=VALUE")
+    target = options.add_mutually_exclusive_group()
+    target.add_argument("--output", help="a new folder to write the rows to")
+    target.add_argument("--publish", dest="warehouse", help="a warehouse to keep the rows in")
+    options.add_argument("--prefix", **shared["prefix"])
     options.add_argument("--format", choices=("parquet", "json", "csv"), default="parquet")
     commands.add_parser("list", help="List the reports.").set_defaults(command=None)
     return parser

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -28,6 +29,9 @@ class Folder:
     def __repr__(self) -> str:
         return f"Folder({self.path!r})"
 
+    def __contains__(self, name: str) -> bool:
+        return self._file_system.exists(self._child(name))
+
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 
@@ -40,7 +44,7 @@ class Folder:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self, name: str) -> str:
-        stream = self._file_system.open((self / name)._location)
+        stream = self._file_system.open(self._child(name))
         try:
             return bytes(self._java("org.apache.commons.io.IOUtils").toByteArray(stream)).decode()
         finally:
@@ -48,29 +52,41 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that readers see whole or not at all. The name must be free."""
-        draft, target = self / f"_{uuid.uuid4().hex}", self / name
-        stream = self._file_system.create(draft._location, False)
+        draft = self._child(f"_{uuid.uuid4().hex}")
+        stream = self._file_system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if target.exists() or not self._file_system.rename(draft._location, target._location):
-            raise FileExistsError(f"{target.path} was written by another run")
+        if name in self or not self._file_system.rename(draft, self._child(name)):
+            raise FileExistsError(f"{self.path}/{name} was written by another run")
+
+    def _child(self, name: str) -> Any:
+        return self._location.suffix(f"/{name}")
 
     def _java(self, class_name: str) -> Any:
         return getattr(self.spark.sparkContext._jvm, class_name)
 
 
 class Journal:
-    """Small JSON records numbered from 1. A record, once written, never changes."""
+    """Small JSON records numbered from 1 without gaps. A record, once written, never changes."""
 
     def __init__(self, folder: Folder) -> None:
         self._folder = folder
 
     def last_number(self) -> int:
-        """The number of the newest record, 0 if there is none."""
-        names = self._folder.names()
-        return int(names[-1].removesuffix(".json")) if names else 0
+        """The number of the newest record, 0 if there is none.
+
+        A stream adds a record with every batch, so the end is searched for instead of listed.
+        """
+
+        def is_free(number: int) -> bool:
+            return self._name(number) not in self._folder
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
 
     def read(self, number: int) -> dict[str, Any]:
         return json.loads(self._folder.read_text(self._name(number)))

@@ -30,3 +30,12 @@ def with_json_object(rows: DataFrame, text: str, schema: StructType, name: str)
     whole = F.col("_parsed.error").isNull() & (F.size("_parsed.items") == 2)
     checked = rows.withColumn("_parsed", F.explode_outer(F.array(parsed)))
     return checked.withColumn(name, F.when(whole, F.get("_parsed.items", 0))).drop("_parsed")
+
+
+def with_verdict(parsed: DataFrame, reason: Column, text: str) -> DataFrame:
+    """Add the ``reason`` to reject each row, and keep its ``text`` only if there is one.
+
+    The quarantine needs the original text. In an accepted row it would double what is stored.
+    """
+    judged = parsed.withColumn("reason", reason)
+    return judged.withColumn(text, F.when(F.col("reason").isNotNull(), F.col(text)))

@@ -1 +1 @@
-"""What changed between one export or monthly fetch and the next."""
+"""What changed between one export, monthly fetch or build and the next."""

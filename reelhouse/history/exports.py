@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.defaults import POPULARITY_FLOOR
+from reelhouse.inputs import open_tables
 from reelhouse.operators.ranking import calendar_steps
 from reelhouse.sources.exports import exported_films
-from reelhouse.sources.tables import SourceTables
 
 
 def export_changes(lines: DataFrame, popularity_floor: float = POPULARITY_FLOOR) -> DataFrame:
@@ -48,4 +48,4 @@ def export_changes(lines: DataFrame, popularity_floor: float = POPULARITY_FLOOR)
 
 def export_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Films that came, went or crossed the popularity floor from one export to the next."""
-    return export_changes(SourceTables(spark, data_dir).read("id_export_lines"))
+    return export_changes(open_tables(spark, data_dir).read("id_export_lines"))

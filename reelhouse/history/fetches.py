@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reelhouse.functions.lists import director_values, distinct_values
+from reelhouse.inputs import open_tables
 from reelhouse.operators.skew import salted_join
 from reelhouse.sinks.warehouse import SILVER, Warehouse
 from reelhouse.sources.documents import CREDITS, MOVIES
 from reelhouse.sources.schemas import HOT_FIELDS, MOVIE
-from reelhouse.sources.tables import SourceTables
 
 COLD_FIELDS = ("title", "release_date", "budget", "revenue", "runtime", "status")
 
@@ -148,31 +148,31 @@ def _before(column: str) -> Column:
 
 def movie_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the versions of each film's cold fields with their validity ranges."""
-    versions = film_versions(MOVIES.usable(SourceTables(spark, data_dir).read("movie_files")))
+    versions = film_versions(MOVIES.usable(open_tables(spark, data_dir).read("movie_files")))
     description = "Versions of the cold film fields over the monthly fetches."
     return Warehouse.temporary(spark).publish(SILVER, "movie_versions", versions, description)
 
 
 def field_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each film field changes between fetches: are the cold fields really cold?"""
-    return change_rates(MOVIES.usable(SourceTables(spark, data_dir).read("movie_files")))
+    return change_rates(MOVIES.usable(open_tables(spark, data_dir).read("movie_files")))
 
 
 def change_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Financial corrections and their notices: an unannounced one escapes incremental refreshes."""
-    tables = SourceTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     documents = MOVIES.usable(tables.read("movie_files"))
     return announced_corrections(documents, tables.read("movie_changes"))
 
 
 def credit_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actors and directors added to or removed from films between monthly fetches."""
-    return credit_changes(CREDITS.usable(SourceTables(spark, data_dir).read("credit_files")))
+    return credit_changes(CREDITS.usable(open_tables(spark, data_dir).read("credit_files")))
 
 
 def trending_as_of_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trending entry with the film details known on its day, to redraw past dashboards."""
-    tables = SourceTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     trending = tables.read("raw_trending")
     entries = trending.select(F.col("id").alias("movie_id"), "snapshot_date", "popularity")
     documents = MOVIES.usable(tables.read("movie_files"), "landed_at")

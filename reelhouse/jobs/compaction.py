@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.lists import entry_count
 from reelhouse.functions.numbers import floor_div
+from reelhouse.inputs import open_tables
 from reelhouse.sinks.partitioned import PartitionedTable
 from reelhouse.sinks.warehouse import BRONZE, Warehouse
 from reelhouse.sources.documents import MOVIES, Endpoint
 from reelhouse.sources.schemas import BIGINT, DATE, TABLES, record
-from reelhouse.sources.tables import SourceTables
 
 IDS_PER_RANGE = 100_000
 
@@ -30,7 +30,7 @@ def archive_documents(
 
 def movie_files_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all landed film documents, and measure each partition of the archive."""
-    files = SourceTables(spark, data_dir).read("movie_files")
+    files = open_tables(spark, data_dir).read("movie_files")
     archive = archive_documents(Warehouse.temporary(spark), MOVIES, files)
     return (
         archive.read()

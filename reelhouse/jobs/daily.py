@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.defaults import LAST_PAGE
+from reelhouse.functions.json_text import with_verdict
+from reelhouse.inputs import open_tables
 from reelhouse.scratch import materialize, new_work_folder
 from reelhouse.session import cached, map_concurrently, run_concurrently
 from reelhouse.sinks.bronze import Bronze
@@ -15,7 +17,7 @@ from reelhouse.sinks.warehouse import Warehouse
 from reelhouse.sources import responses
 from reelhouse.sources.landing import LandingZone
 from reelhouse.sources.schemas import HOT_LISTS, LIST_ENTRY
-from reelhouse.sources.tables import SourceTables, distinct_days, union_all
+from reelhouse.sources.tables import distinct_days, union_all
 
 
 def land_pages(
@@ -27,13 +29,13 @@ def land_pages(
 ) -> None:
     """Flatten one day's page answers into a dated file per list; quarantine the other answers."""
     answers = responses.check_pages(pages.where(F.col("snapshot_date") == run_date), last_page)
-    with cached(answers) as checked:
-        entries, rejected = responses.page_entries(checked), responses.rejected_pages(checked)
-        run_concurrently(
-            warehouse.spark,
-            lambda: Bronze(warehouse).rejected_pages().replace_partitions(rejected),
-            lambda: landing.land_hot_lists(entries),
-        )
+    checked = materialize(answers)
+    entries, rejected = responses.page_entries(checked), responses.rejected_pages(checked)
+    run_concurrently(
+        warehouse.spark,
+        lambda: Bronze(warehouse).rejected_pages().replace_partitions(rejected),
+        lambda: landing.land_hot_lists(entries),
+    )
 
 
 def load_hot_lists(
@@ -51,13 +53,13 @@ def load_hot_lists(
     reason = F.when(F.col("entry").isNull(), "malformed")
     if require_id:
         reason = reason.when(F.col("entry.id").isNull(), "no_id")
-    verdicts = lines.select(
+    verdicts = with_verdict(lines, reason, "line_text").select(
         "list_name",
         *(f"entry.{name}" for name in LIST_ENTRY.names),
         F.lit(run_date).alias("snapshot_date"),
         F.coalesce("entry.loaded_at", "landed_at").alias("loaded_at"),
-        reason.alias("reason"),
-        F.when(reason.isNotNull(), F.col("line_text")).alias("line_text"),
+        "reason",
+        "line_text",
     )
     bronze = Bronze(warehouse)
     with cached(verdicts) as checked:
@@ -119,13 +121,13 @@ def daily_hot_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job for each day of page answers, and return what bronze then holds."""
     landing = LandingZone(spark, new_work_folder(spark, "landing"))
     warehouse = Warehouse.temporary(spark)
-    backfill_days(SourceTables(spark, data_dir).read("list_pages"), landing, warehouse)
+    backfill_days(open_tables(spark, data_dir).read("list_pages"), landing, warehouse)
     return Bronze(warehouse).hot_lists().select("list_name", "snapshot_date", *LIST_ENTRY.names)
 
 
 def hot_day_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload days over stored hot lists, twice to show that it is safe; account for each day."""
-    tables, warehouse = SourceTables(spark, data_dir), Warehouse.temporary(spark)
+    tables, warehouse = open_tables(spark, data_dir), Warehouse.temporary(spark)
     store_hot_lists(warehouse, tables.hot_lists())
     reload_days(tables.read("list_pages"), warehouse)
     reloaded = reload_days(tables.read("list_pages"), warehouse)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.defaults import AS_OF_DATE, MONTHLY_RUN_DATE
+from reelhouse.inputs import open_tables
 from reelhouse.jobs import daily, historical, monthly
 from reelhouse.plans.build import BuildResult, WarehouseBuild, build_summary, table_figures
 from reelhouse.scratch import new_work_folder
@@ -15,7 +16,7 @@ from reelhouse.session import run_concurrently
 from reelhouse.sinks.bronze import BRONZE_TABLES, Bronze
 from reelhouse.sinks.warehouse import BRONZE, Warehouse
 from reelhouse.sources.landing import LandingZone
-from reelhouse.sources.tables import SourceTables, Tables, union_all
+from reelhouse.sources.tables import Tables, union_all
 
 
 def run_all_jobs(
@@ -42,7 +43,7 @@ def landing_to_gold(
     """Fill an empty warehouse from the source's answers, and measure every table and view."""
     landing = LandingZone(spark, new_work_folder(spark, "landing"))
     warehouse = Warehouse.temporary(spark)
-    result = run_all_jobs(SourceTables(spark, data_dir), landing, warehouse, run_date, as_of)
+    result = run_all_jobs(open_tables(spark, data_dir), landing, warehouse, run_date, as_of)
 
     bronze = Bronze(warehouse)
     loaded = union_all(table_figures(name, bronze.read(name)) for name in BRONZE_TABLES)

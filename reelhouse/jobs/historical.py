@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.inputs import open_tables
 from reelhouse.scratch import new_work_folder
 from reelhouse.session import cached, run_concurrently
 from reelhouse.sinks.bronze import Bronze
@@ -12,7 +13,7 @@ from reelhouse.sinks.warehouse import Warehouse
 from reelhouse.sources import exports, responses
 from reelhouse.sources.landing import LandingZone
 from reelhouse.sources.schemas import EXPORT_LINE
-from reelhouse.sources.tables import SourceTables, Tables
+from reelhouse.sources.tables import Tables
 
 
 def load_history(landing: LandingZone, warehouse: Warehouse) -> None:
@@ -23,8 +24,7 @@ def load_history(landing: LandingZone, warehouse: Warehouse) -> None:
     bronze = Bronze(warehouse)
     genres = landing.read_genres()
     rejected = F.col("reason").isNotNull()
-    lines = exports.check_lines(landing.read_exports().drop("line_no"))
-    with cached(lines.withColumn("line_text", F.when(rejected, F.col("line_text")))) as checked:
+    with cached(exports.check_lines(landing.read_exports().drop("line_no"))) as checked:
         films = checked.where(~rejected).select("file_name", *EXPORT_LINE.names)
         unreadable = checked.where(rejected).select("file_name", "reason", "line_text")
         run_concurrently(
@@ -48,7 +48,7 @@ def historical_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land and load the id exports and the genre list, and return both bronze tables."""
     landing = LandingZone(spark, new_work_folder(spark, "landing"))
     warehouse = Warehouse.temporary(spark)
-    land_setup(landing, SourceTables(spark, data_dir))
+    land_setup(landing, open_tables(spark, data_dir))
     load_history(landing, warehouse)
 
     bronze = Bronze(warehouse)

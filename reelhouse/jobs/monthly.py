@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.defaults import MONTHLY_RUN_DATE, POPULARITY_FLOOR
 from reelhouse.functions.lists import entry_count
+from reelhouse.inputs import open_tables
 from reelhouse.scratch import new_work_folder
 from reelhouse.session import cached, map_concurrently, run_concurrently
 from reelhouse.sinks.bronze import Bronze
@@ -17,7 +18,7 @@ from reelhouse.sinks.warehouse import OPERATIONS, Warehouse
 from reelhouse.sources import exports
 from reelhouse.sources.documents import ENDPOINTS, Endpoint
 from reelhouse.sources.landing import LandingZone
-from reelhouse.sources.tables import SourceTables, Tables
+from reelhouse.sources.tables import Tables
 
 
 def publish_worklist(
@@ -75,7 +76,7 @@ def export_worklist(
 ) -> DataFrame:
     """Land the id exports as gzip files, and list the films of the latest one worth fetching."""
     landing = LandingZone(spark, new_work_folder(spark, "landing"))
-    landing.land_exports(SourceTables(spark, data_dir).read("id_export_lines"))
+    landing.land_exports(open_tables(spark, data_dir).read("id_export_lines"))
     return exports.worklist(landing.read_exports(latest_only=True), popularity_floor)
 
 
@@ -86,7 +87,7 @@ def monthly_cold_refresh(
     popularity_floor: float = POPULARITY_FLOOR,
 ) -> DataFrame:
     """Land and load one monthly fetch, and show what bronze holds for each worklist film."""
-    tables = SourceTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     landing = LandingZone(spark, new_work_folder(spark, "landing"))
     warehouse = Warehouse.temporary(spark)
     run_concurrently(

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.defaults import AS_OF_DATE, POPULARITY_FLOOR
+from reelhouse.inputs import open_tables
 from reelhouse.sinks.warehouse import OPERATIONS, Warehouse
 from reelhouse.sources import exports
 from reelhouse.sources.documents import ENDPOINTS
-from reelhouse.sources.tables import SourceTables, Tables, union_all
+from reelhouse.sources.tables import Tables, union_all
 
 
 def due_documents(worklist: DataFrame, answers: Tables, as_of: date) -> DataFrame:
@@ -57,5 +58,5 @@ def refetch_plan(
     popularity_floor: float = POPULARITY_FLOOR,
 ) -> DataFrame:
     """Publish which details and credits the next fetch needs, instead of the whole worklist."""
-    answers = SourceTables(spark, data_dir)
+    answers = open_tables(spark, data_dir)
     return publish_plan(Warehouse.temporary(spark), answers, as_of, popularity_floor)

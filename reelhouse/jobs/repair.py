@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.lists import entry_count
+from reelhouse.inputs import open_tables
 from reelhouse.jobs.upserts import adopt_table
 from reelhouse.operators.skew import HotKeys, salted_join
 from reelhouse.scratch import materialize, materialize_counted
@@ -15,7 +16,7 @@ from reelhouse.sinks.partitioned import PartitionedTable
 from reelhouse.sinks.warehouse import QUARANTINE, Warehouse
 from reelhouse.sources.documents import ENDPOINTS, MOVIES, Endpoint
 from reelhouse.sources.schemas import BIGINT, DATE, STRING, TABLES, record
-from reelhouse.sources.tables import SourceTables, union_all
+from reelhouse.sources.tables import union_all
 
 
 def removed_rows(warehouse: Warehouse, endpoint: Endpoint) -> PartitionedTable:
@@ -71,7 +72,7 @@ def _freshness(endpoint: Endpoint) -> Column:
 
 def cold_table_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair copies of the film and credit tables, and account for every row that was taken out."""
-    tables, warehouse = SourceTables(spark, data_dir), Warehouse.temporary(spark)
+    tables, warehouse = open_tables(spark, data_dir), Warehouse.temporary(spark)
 
     def repaired(endpoint: Endpoint) -> DataFrame:
         adopt_table(warehouse, endpoint, tables.read(endpoint.bronze_table))

@@ -10,16 +10,21 @@ from pyspark.sql import functions as F
 from reelhouse.defaults import MONTHLY_RUN_DATE
 from reelhouse.functions.dates import previous_month
 from reelhouse.functions.lists import director_values, entry_count
-from reelhouse.session import cached, run_concurrently
+from reelhouse.inputs import open_tables
+from reelhouse.scratch import materialize
+from reelhouse.session import run_concurrently
 from reelhouse.sinks.bronze import Bronze
 from reelhouse.sinks.partitioned import PartitionedTable
 from reelhouse.sinks.warehouse import OPERATIONS, Warehouse
 from reelhouse.sources.documents import CREDITS, MOVIES, Endpoint
 from reelhouse.sources.schemas import BIGINT, DATE, STRING, record
-from reelhouse.sources.tables import SourceTables, distinct_days
+from reelhouse.sources.tables import distinct_days
 
 UNAPPLIED_CHANGE = record(endpoint=STRING, load_date=DATE, id=BIGINT, reason=STRING)
 
+# While catching up, a table is rewritten no more than once in this many fetches.
+MAX_PENDING_FETCHES = 24
+
 
 def changed_ids(notices: DataFrame, run_date: date) -> DataFrame:
     """The films edited in the calendar month before ``run_date``, whenever the notice came."""
@@ -41,29 +46,35 @@ def adopt_table(warehouse: Warehouse, endpoint: Endpoint, rows: DataFrame) -> No
 
 
 def upsert_changed(
-    warehouse: Warehouse, endpoint: Endpoint, notices: DataFrame, files: DataFrame, run_date: date
+    warehouse: Warehouse,
+    endpoint: Endpoint,
+    notices: DataFrame,
+    files: DataFrame,
+    run_date: date,
+    max_pending: int = 0,
 ) -> None:
     """Put the refetched document of each changed film in place of all its rows, or insert it.
 
     The reports are written before the table is published, and the new version is labelled with
-    ``run_date``, so a run that stops at any point can simply be repeated.
+    ``run_date``, so a run that stops at any point can simply be repeated. ``max_pending`` lets
+    that many upserts store only their own rows before the table is rewritten.
     """
     bronze = Bronze(warehouse)
     changed = changed_ids(notices, run_date).withColumnRenamed("id", "file_id")
     refetched = changed.join(files.where(F.col("load_date") == run_date), "file_id", "left")
-    with cached(endpoint.check(refetched.withColumn("load_date", F.lit(run_date)))) as checked:
-        rejected = endpoint.rejected(checked)
-        landed = F.col("body").isNotNull()
-        stale = rejected.withColumns(
-            {"id": F.col("file_id"), "reason": F.when(landed, F.col("reason")).otherwise("missing")}
-        )
-        run_concurrently(
-            warehouse.spark,
-            lambda: unapplied_changes(warehouse).replace_partitions(stale),
-            lambda: bronze.rejected_files().replace_partitions(rejected.where(landed)),
-        )
-        table = bronze.cold(endpoint.bronze_table)
-        table.upsert(endpoint.accepted(checked), ["id"], load_date=str(run_date))
+    checked = materialize(endpoint.check(refetched.withColumn("load_date", F.lit(run_date))))
+    rejected = endpoint.rejected(checked)
+    landed = F.col("body").isNotNull()
+    stale = rejected.withColumns(
+        {"id": F.col("file_id"), "reason": F.when(landed, F.col("reason")).otherwise("missing")}
+    )
+    run_concurrently(
+        warehouse.spark,
+        lambda: unapplied_changes(warehouse).replace_partitions(stale),
+        lambda: bronze.rejected_files().replace_partitions(rejected.where(landed)),
+    )
+    table = bronze.cold(endpoint.bronze_table)
+    table.upsert(endpoint.accepted(checked), ["id"], max_pending, load_date=str(run_date))
 
 
 def catch_up(
@@ -75,22 +86,24 @@ def catch_up(
 ) -> list[date]:
     """Apply the fetches after the last one applied, oldest first, and return their dates.
 
-    Each becomes one table version. ``max_loads`` ends the run early; the next run goes on.
+    Each becomes one table version, but only the last rewrites the table, however many were missed.
+    ``max_loads`` ends the run early; the next run goes on.
     """
     last_applied = Bronze(warehouse).cold(endpoint.bronze_table).label("load_date")
     if last_applied:
         files = files.where(F.col("load_date") > date.fromisoformat(last_applied))
-    pending = distinct_days(files, "load_date")[:max_loads]
-    for load_date in pending:
-        upsert_changed(warehouse, endpoint, notices, files, load_date)
-    return pending
+    missed = distinct_days(files, "load_date")
+    for load_date in missed[:max_loads]:
+        max_pending = 0 if load_date == missed[-1] else MAX_PENDING_FETCHES
+        upsert_changed(warehouse, endpoint, notices, files, load_date, max_pending)
+    return missed[:max_loads]
 
 
 def changed_movies_upsert(
     spark: SparkSession, data_dir: str, run_date: date = MONTHLY_RUN_DATE
 ) -> DataFrame:
     """Apply one month's changes to a copy of the film table, and tell what became of each row."""
-    tables, warehouse = SourceTables(spark, data_dir), Warehouse.temporary(spark)
+    tables, warehouse = open_tables(spark, data_dir), Warehouse.temporary(spark)
     movies = tables.read("raw_movies")
     adopt_table(warehouse, MOVIES, movies)
     upsert_changed(
@@ -110,7 +123,7 @@ def changed_movies_upsert(
 
 def changed_credits_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch a copy of the credits up on all monthly changes, stopping once and resuming."""
-    tables, warehouse = SourceTables(spark, data_dir), Warehouse.temporary(spark)
+    tables, warehouse = open_tables(spark, data_dir), Warehouse.temporary(spark)
     notices, files = tables.read("movie_changes"), tables.read("credit_files")
     adopt_table(warehouse, CREDITS, tables.read("raw_credits"))
     catch_up(warehouse, CREDITS, notices, files, max_loads=1)

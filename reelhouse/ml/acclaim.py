@@ -11,6 +11,7 @@ from reelhouse.analytics.films import dated_films
 from reelhouse.defaults import HIGH_RATING, MIN_VOTES
 from reelhouse.functions.lists import distinct_values
 from reelhouse.functions.numbers import partial_mean
+from reelhouse.inputs import open_tables
 from reelhouse.ml.features import (
     FILM_NUMBERS,
     TRAINING_ENDS,
@@ -21,7 +22,7 @@ from reelhouse.ml.features import (
 from reelhouse.operators.skew import salted_join
 from reelhouse.plans import silver
 from reelhouse.scratch import materialize
-from reelhouse.sources.tables import SourceTables, union_all
+from reelhouse.sources.tables import union_all
 
 MAKERS = ("director", "actor", "company")
 
@@ -94,6 +95,6 @@ def acclaim_forecast(
     spark: SparkSession, data_dir: str, training_ends: date = TRAINING_ENDS
 ) -> DataFrame:
     """Predict which recent films are highly rated, beside whether they are."""
-    tables = SourceTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     films = dated_films(tables.read("raw_movies"))
     return acclaim_probabilities(films, tables.read("raw_credits"), training_ends)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.analytics.films import dated_films
+from reelhouse.inputs import open_tables
 from reelhouse.ml.features import (
     FILM_FACTS,
     FILM_NUMBERS,
@@ -18,7 +19,6 @@ from reelhouse.ml.features import (
     with_film_features,
 )
 from reelhouse.scratch import materialize, new_work_folder
-from reelhouse.sources.tables import SourceTables
 
 # The logarithm of the largest amount that a revenue column can hold.
 _MAX_LOG_REVENUE = 43.0
@@ -48,7 +48,7 @@ def revenue_forecast(
     spark: SparkSession, data_dir: str, training_ends: date = TRAINING_ENDS
 ) -> DataFrame:
     """Learn from older films with a budget, and predict the revenue of recent and coming ones."""
-    budgeted = dated_films(SourceTables(spark, data_dir).read("raw_movies")).where("budget > 0")
+    budgeted = dated_films(open_tables(spark, data_dir).read("raw_movies")).where("budget > 0")
     films = materialize(budgeted.select("movie_id", "revenue", *FILM_FACTS))
     older = F.col("release_date") < training_ends
     path = new_work_folder(spark, "revenue_model")

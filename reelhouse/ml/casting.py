@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.analytics.films import directing, roles
+from reelhouse.inputs import open_tables
 from reelhouse.operators.ranking import number_rows, top_rows
 from reelhouse.operators.skew import HotKeys, fan_out_join, salted_join
 from reelhouse.scratch import materialize
-from reelhouse.sources.tables import SourceTables
 
 # The market that all directors belong to. It fills the lists that a home market cannot.
 WORLD = "*"
@@ -87,5 +87,5 @@ def _first_free_places(memberships: DataFrame, taken: DataFrame, count: int) ->
 
 def casting_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten actors for each director, with the market and the number of peers who have cast them."""
-    tables = SourceTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return suggest_actors(tables.read("raw_credits"), tables.read("raw_movies"))

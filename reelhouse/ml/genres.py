@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from reelhouse.analytics.films import unique_films
 from reelhouse.functions.lists import distinct_values
+from reelhouse.inputs import open_tables
 from reelhouse.ml.features import TRAINING_ENDS
 from reelhouse.operators.skew import salted_join
 from reelhouse.scratch import materialize
-from reelhouse.sources.tables import SourceTables
 
 # A word's films are blended with this many average films, so that a rare word counts for little.
 PRIOR_FILMS = 8
@@ -84,6 +84,6 @@ def genre_suggestion(
     spark: SparkSession, data_dir: str, training_ends: date = TRAINING_ENDS
 ) -> DataFrame:
     """A genre for each film with a plot that lacks a genre or is too recent to learn from."""
-    tables = SourceTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     films = unique_films(tables.read("raw_movies"))
     return suggest_genres(films, tables.read("raw_genres"), training_ends)

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.analytics.hot_lists import daily_popularity
+from reelhouse.inputs import open_tables
 from reelhouse.ml.features import clamp
 from reelhouse.scratch import materialize
-from reelhouse.sources.tables import SourceTables
 
 LAST_TRAINING_DAY = date(2026, 6, 20)
 LOOKBACK_DAYS = (1, 3, 7, 28)
@@ -58,4 +58,4 @@ def popularity_forecast(
     spark: SparkSession, data_dir: str, last_training_day: date = LAST_TRAINING_DAY
 ) -> DataFrame:
     """Next-day popularity forecasts beside what really followed, from all three hot lists."""
-    return forecast_next_day(SourceTables(spark, data_dir).hot_lists(), last_training_day)
+    return forecast_next_day(open_tables(spark, data_dir).hot_lists(), last_training_day)

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.analytics.films import has_financials, trusted_rating, unique_films
+from reelhouse.inputs import open_tables
 from reelhouse.scratch import materialize
-from reelhouse.sources.tables import SourceTables
 
 AXES = ("budget", "revenue", "vote_count", "vote_average")
 
@@ -50,4 +50,4 @@ def segment_films(films: DataFrame, segments: int = 8, seed: int = 1) -> DataFra
 
 def movie_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Films grouped into at most eight segments, such as blockbusters, sleeper hits and flops."""
-    return segment_films(unique_films(SourceTables(spark, data_dir).read("raw_movies")))
+    return segment_films(unique_films(open_tables(spark, data_dir).read("raw_movies")))

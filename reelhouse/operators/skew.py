@@ -25,6 +25,11 @@ DEFAULT_ROWS_PER_TASK = 200_000
 MAX_HOT_KEYS = 2_000
 MAX_SHARDS = 4_096
 
+# Sizes on disk: up to the first a dimension is always broadcast, and up to the second Spark's
+# estimate of a join side is trusted.
+MAX_BROADCAST_BYTES = 1_000_000
+MAX_GUESSED_BYTES = 32_000_000
+
 SALT = "_salt"
 _STORED_BYTES_PER_ROW = 40
 
@@ -39,9 +44,7 @@ def rows_per_task(spark: SparkSession) -> int:
 
 def input_tasks(rows: DataFrame) -> float:
     """How many tasks' work the files behind ``rows`` are, judged by their size alone."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
-    return size / (rows_per_task(rows.sparkSession) * _STORED_BYTES_PER_ROW)
+    return _input_bytes(rows) / (rows_per_task(rows.sparkSession) * _STORED_BYTES_PER_ROW)
 
 
 def has_small_input(rows: DataFrame) -> bool:
@@ -49,6 +52,11 @@ def has_small_input(rows: DataFrame) -> bool:
     return input_tasks(rows) <= 1
 
 
+def broadcast_if_small(dimension: DataFrame) -> DataFrame:
+    """Send a stored dimension to every task if it is small, as its few keys would all be hot."""
+    return F.broadcast(dimension) if _input_bytes(dimension) <= MAX_BROADCAST_BYTES else dimension
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The hashes of the keys that are too large for one task, by their number of shards."""
@@ -136,7 +144,7 @@ def salted_join(
     hot keys, so ``rows`` should be stored or at least free of shuffles.
     """
     columns = [key] if isinstance(key, str) else key
-    return HotKeys.find(rows, *columns).join(rows, lookup, how, where)
+    return HotKeys.find(rows, *columns).join(_shuffled_if_large(rows, lookup), lookup, how, where)
 
 
 def fan_out_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -157,12 +165,26 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     hot = _largest(keys.agg(tasks.alias("tasks"), (left_rows >= right_rows).alias("on_left")))
     hot_left = HotKeys.of_sizes([key], (row[:2] for row in hot if row.on_left), "_left_salt")
     hot_right = HotKeys.of_sizes([key], (row[:2] for row in hot if not row.on_left), "_right_salt")
-    joined = hot_right.replicate(hot_left.spread(left)).join(
+    joined = hot_right.replicate(hot_left.spread(_shuffled_if_large(left, right))).join(
         hot_left.replicate(hot_right.spread(right)), [*hot_left.join_key, *hot_right.join_key[1:]]
     )
     return joined.drop(hot_left.salt, hot_right.salt)
 
 
+def _shuffled_if_large(rows: DataFrame, partner: DataFrame) -> DataFrame:
+    """Rule out a broadcast if both sides of a join come from large files.
+
+    Spark takes an unnested list for one row, and so would broadcast millions of entries.
+    """
+    large = all(_input_bytes(side) > MAX_GUESSED_BYTES for side in (rows, partner))
+    return rows.hint("merge") if large else rows
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+
+
 def _largest(sizes: DataFrame) -> list[Row]:
     """The keys that fill most ``tasks``, among those that fill more than one."""
     return sizes.where(F.col("tasks") > 1).orderBy(F.desc("tasks")).limit(MAX_HOT_KEYS).collect()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.defaults import AS_OF_DATE
 from reelhouse.files import Journal
+from reelhouse.inputs import open_tables
 from reelhouse.plans import gold, silver
 from reelhouse.plans.gold import Mart
 from reelhouse.plans.silver import SilverModel
@@ -20,7 +21,7 @@ from reelhouse.session import literal_rows, map_concurrently, run_concurrently
 from reelhouse.sinks.versioned import Version
 from reelhouse.sinks.warehouse import GOLD, OPERATIONS, SILVER, Warehouse
 from reelhouse.sources.schemas import BIGINT, DATE, STRING, record
-from reelhouse.sources.tables import SourceTables, Tables, union_all
+from reelhouse.sources.tables import Tables, union_all
 
 TEST_REPORT = record(
     run=BIGINT,
@@ -187,7 +188,7 @@ def build_summary(warehouse: Warehouse, result: BuildResult) -> DataFrame:
 def warehouse_build(spark: SparkSession, data_dir: str, as_of: date = AS_OF_DATE) -> DataFrame:
     """Build with blocking tests, and tell for each model whether it was built and why not."""
     warehouse = Warehouse.temporary(spark)
-    result = WarehouseBuild(warehouse, SourceTables(spark, data_dir), as_of).run()
+    result = WarehouseBuild(warehouse, open_tables(spark, data_dir), as_of).run()
     summary = build_summary(warehouse, result)
     return summary.select("model", "layer", "status", "blocked_by", "row_count")
 
@@ -197,7 +198,7 @@ def warehouse_build_warn_only(
 ) -> DataFrame:
     """Build every model whatever the tests find, and report sizes and offending keys."""
     warehouse = Warehouse.temporary(spark)
-    result = WarehouseBuild(warehouse, SourceTables(spark, data_dir), as_of, Severity.WARN).run()
+    result = WarehouseBuild(warehouse, open_tables(spark, data_dir), as_of, Severity.WARN).run()
     summary = build_summary(warehouse, result)
     return summary.select("model", "layer", "row_count", "counted", "null_keys", "repeated_keys")
 
@@ -209,7 +210,7 @@ def warehouse_build_resume(
 
     The result tells which run published each gold table.
     """
-    warehouse, bronze = Warehouse.temporary(spark), SourceTables(spark, data_dir)
+    warehouse, bronze = Warehouse.temporary(spark), open_tables(spark, data_dir)
     stopped = WarehouseBuild(warehouse, bronze, as_of, Severity.WARN)
     stopped.build(gold.MOVIE_FINANCIALS)
     stopped.stage(gold.GENRE_PERFORMANCE)

@@ -9,23 +9,29 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.defaults import AS_OF_DATE
+from reelhouse.inputs import open_tables
 from reelhouse.operators.ranking import sort_stored
 from reelhouse.plans import marts, silver
 from reelhouse.plans.silver import SilverModel
 from reelhouse.sinks.warehouse import GOLD, Warehouse
-from reelhouse.sources.tables import SourceTables, Tables
+from reelhouse.sources.tables import Tables
 
 ASC, DESC = False, True
 
 
 @dataclass(frozen=True)
 class Mart:
-    """A gold table. ``compute`` takes the rows of ``inputs``, and the as-of date if ``dated``."""
+    """A gold table. ``compute`` takes the rows of ``inputs``, and the as-of date if ``dated``.
+
+    ``key`` names what a row is about. With ``unique_key``, no two rows should share it.
+    """
 
     name: str
     description: str
     compute: Callable[..., DataFrame]
     inputs: tuple[SilverModel | Mart, ...]
+    key: tuple[str, ...]
+    unique_key: bool = True
     order: Mapping[str, bool] = field(default_factory=dict)
     dated: bool = False
 
@@ -51,34 +57,39 @@ MOVIE_FINANCIALS = Mart(
     "Profit and return on investment of each film with a known budget and revenue.",
     marts.movie_financials,
     (silver.MOVIES,),
+    key=("movie_id",),
 )
 GENRE_PERFORMANCE = Mart(
     "mart_genre_performance",
     "Average budget, revenue, profit and return by genre.",
     marts.genre_performance,
     (MOVIE_FINANCIALS, silver.MOVIE_GENRES, silver.GENRES),
-    {"avg_roi": DESC},
+    key=("genre_name",),
+    order={"avg_roi": DESC},
 )
 COMPANY_PERFORMANCE = Mart(
     "mart_company_performance",
     "Revenue and average return of production companies with at least five films.",
     marts.company_performance,
     (MOVIE_FINANCIALS, silver.COMPANIES),
-    {"avg_roi": DESC},
+    key=("company_name",),
+    order={"avg_roi": DESC},
 )
 DIRECTOR_PERFORMANCE = Mart(
     "mart_director_performance",
     "Rating, box office and average return of directors with at least three films.",
     marts.director_performance,
     (MOVIE_FINANCIALS, silver.MOVIES, silver.DIRECTORS),
-    {"avg_roi": DESC},
+    key=("director_name",),
+    order={"avg_roi": DESC},
 )
 ACTOR_PERFORMANCE = Mart(
     "mart_actor_performance",
     "Credits of each actor in highly rated films and in popular films of the last five years.",
     marts.actor_performance,
     (silver.MOVIES, silver.CAST),
-    {"popular_recent_movies": DESC, "highly_rated_movies": DESC},
+    key=("actor_name", "gender"),
+    order={"popular_recent_movies": DESC, "highly_rated_movies": DESC},
     dated=True,
 )
 DEMOGRAPHICS_BY_GENRE = Mart(
@@ -86,56 +97,66 @@ DEMOGRAPHICS_BY_GENRE = Mart(
     "Acting credits by genre and gender.",
     marts.demographics_by_genre,
     (silver.CAST, silver.MOVIE_GENRES, silver.GENRES),
-    {"genre_name": ASC, "total_actors": DESC},
+    key=("genre_name", "gender"),
+    order={"genre_name": ASC, "total_actors": DESC},
 )
 COUNTRY_PERFORMANCE = Mart(
     "mart_country_performance",
     "Films per country and year, with the number in neither English nor Portuguese.",
     marts.country_performance,
     (silver.MOVIES, silver.COUNTRIES),
-    {"release_year": DESC, "total_movies": DESC},
+    key=("release_year", "country_name"),
+    order={"release_year": DESC, "total_movies": DESC},
 )
 BUDGET_OVER_TIME = Mart(
     "mart_budget_over_time",
     "Average budget and revenue by decade.",
     marts.budget_over_time,
     (silver.MOVIES,),
-    {"decade": DESC},
+    key=("decade",),
+    order={"decade": DESC},
 )
 RUNTIME_EVOLUTION = Mart(
     "mart_runtime_evolution",
     "Average running time by decade.",
     marts.runtime_evolution,
     (silver.MOVIES,),
-    {"decade": DESC},
+    key=("decade",),
+    order={"decade": DESC},
 )
 RELEASE_SEASONALITY = Mart(
     "mart_release_seasonality",
     "Releases, revenue, popularity and rating by calendar month.",
     marts.release_seasonality,
     (silver.MOVIES,),
-    {"release_month": ASC},
+    key=("release_month",),
+    order={"release_month": ASC},
 )
 GENRE_BY_DECADE = Mart(
     "mart_genre_by_decade",
     "The most produced genre of each decade.",
     marts.genre_by_decade,
     (silver.MOVIES, silver.MOVIE_GENRES, silver.GENRES),
-    {"decade": DESC},
+    key=("decade",),
+    order={"decade": DESC},
 )
 TRENDING_NOW = Mart(
     "mart_trending_now",
     "Trending and popular list entries with the genres of their films.",
     marts.trending_now,
     (silver.TRENDING, silver.POPULAR, silver.MOVIE_GENRES, silver.GENRES),
-    {"popularity": DESC},
+    key=("list_type", "movie_id", "genre_name"),
+    unique_key=False,
+    order={"popularity": DESC},
 )
 ALL_HOT_LISTS = Mart(
     "mart_all_hot_lists",
     "Trending, popular and now-playing list entries with the genres of their films.",
     marts.trending_now,
     (*TRENDING_NOW.inputs, silver.NOW_PLAYING),
-    TRENDING_NOW.order,
+    key=TRENDING_NOW.key,
+    unique_key=False,
+    order=TRENDING_NOW.order,
 )
 
 # The tables of the daily build. Each comes after the gold tables that it reads.
@@ -171,7 +192,7 @@ def refresh_mart(warehouse: Warehouse, bronze: Tables, mart: Mart, as_of: date)
 def _refreshed(
     spark: SparkSession, data_dir: str, mart: Mart, as_of: date = AS_OF_DATE
 ) -> DataFrame:
-    return refresh_mart(Warehouse.temporary(spark), SourceTables(spark, data_dir), mart, as_of)
+    return refresh_mart(Warehouse.temporary(spark), open_tables(spark, data_dir), mart, as_of)
 
 
 def mart_movie_financials(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.dates import decade, parse_date
+from reelhouse.inputs import open_tables
 from reelhouse.scratch import materialize
 from reelhouse.session import run_concurrently
 from reelhouse.sinks.warehouse import GOLD, OPERATIONS, Warehouse
 from reelhouse.sources.documents import MOVIES
-from reelhouse.sources.tables import SourceTables, distinct_days
+from reelhouse.sources.tables import distinct_days
 
 MAX_PENDING_UPSERTS = 6
 
@@ -95,7 +96,7 @@ def _add_up(contributions: DataFrame) -> DataFrame:
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average budget and revenue by decade after each monthly fetch, without any rebuild."""
-    tables = SourceTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     files = tables.read("movie_files")
     table = BudgetByDecade(Warehouse.temporary(spark))
     _, load_dates = run_concurrently(

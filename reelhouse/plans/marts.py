@@ -16,16 +16,21 @@ from pyspark.sql import functions as F
 
 from reelhouse.defaults import HIGH_RATING, MIN_VOTES
 from reelhouse.functions.dates import decade
-from reelhouse.functions.labels import LIST_LABELS, month_name
+from reelhouse.functions.labels import ENGLISH_GENDERS, LIST_LABELS, month_name
 from reelhouse.functions.numbers import NUMERIC, exact_ratio, mean, partial_mean, weighted_mean
 from reelhouse.operators.ranking import top_rows
-from reelhouse.operators.skew import fan_out_join, salted_join
+from reelhouse.operators.skew import broadcast_if_small, fan_out_join, salted_join
 from reelhouse.sources.tables import union_all
 
 # Original languages that do not count towards the growth of other markets.
 HOME_LANGUAGES = ("en", "pt")
 
 
+def in_other_language(home_languages: Sequence[str] = HOME_LANGUAGES) -> Column:
+    """Whether a film was made in none of the home languages; null if its language is unknown."""
+    return ~F.col("original_language").isin(*home_languages)
+
+
 def movie_financials(movies: DataFrame) -> DataFrame:
     """Profit and return on investment of the films whose budget and revenue are both known."""
     budget, revenue = F.col("budget"), F.col("revenue")
@@ -47,10 +52,10 @@ def genre_performance(
     """Average budget, revenue, profit and return of each genre."""
     amounts = ("budget", "revenue", "profit", "roi")
     films = _per_film(financials, *(part for amount in amounts for part in partial_mean(amount)))
-    pairs = films.join(_genre_listings(movie_genres, genres), "movie_id")
+    pairs = _named(salted_join(movie_genres, films, "movie_id"), genres)
     return pairs.groupBy("genre_name").agg(
-        F.sum(F.col("copies") * F.col("listings")).alias("total_movies"),
-        *(weighted_mean(amount, "listings").alias(f"avg_{amount}") for amount in amounts),
+        F.sum("copies").alias("total_movies"),
+        *(weighted_mean(amount).alias(f"avg_{amount}") for amount in amounts),
     )
 
 
@@ -122,12 +127,23 @@ def actor_performance(
     return totals.where(F.col("total_movies") >= min_movies)
 
 
-def demographics_by_genre(cast: DataFrame, movie_genres: DataFrame, genres: DataFrame) -> DataFrame:
-    """Acting credits, not people, by genre and gender."""
-    credits = cast.groupBy("movie_id", "gender").agg(F.count("actor_id").alias("credits"))
-    pairs = credits.join(_genre_listings(movie_genres, genres), "movie_id")
-    total = F.sum(F.col("credits") * F.col("listings"))
-    return pairs.groupBy("genre_name", "gender").agg(total.alias("total_actors"))
+def demographics_by_genre(
+    cast: DataFrame,
+    movie_genres: DataFrame,
+    genres: DataFrame,
+    genders: Sequence[str] = ENGLISH_GENDERS,
+) -> DataFrame:
+    """Acting credits, not people, by genre and by each of the cast's gender labels.
+
+    A film's whole cast becomes one row with a count per gender, null where it has no such entry.
+    """
+    credited = F.col("actor_id").isNotNull().cast("int")
+    counts = (F.sum(F.when(F.col("gender") == label, credited)).alias(label) for label in genders)
+    casts = cast.groupBy("movie_id").agg(*counts)
+    pairs = _named(salted_join(movie_genres, casts, "movie_id"), genres)
+    wide = pairs.groupBy("genre_name").agg(*(F.sum(label).alias(label) for label in genders))
+    totals = wide.unpivot("genre_name", list(genders), "gender", "total_actors")
+    return totals.where(F.col("total_actors").isNotNull())
 
 
 def country_performance(
@@ -135,9 +151,9 @@ def country_performance(
 ) -> DataFrame:
     """Films per production country and year, and how many are in none of the home languages."""
     year = F.year("release_date").cast("bigint").alias("release_year")
-    foreign = F.count_if(~F.col("original_language").isin(*home_languages))
+    foreign = F.count_if(in_other_language(home_languages))
     films = _per_film(_dated(movies), foreign.alias("foreign"), by=[year])
-    listed = countries.groupBy("movie_id", "country_name").agg(F.count("*").alias("listings"))
+    listed = _listings(countries, "country_name")
     return (
         films.join(listed, "movie_id")
         .groupBy("release_year", "country_name")
@@ -189,7 +205,8 @@ def genre_by_decade(movies: DataFrame, movie_genres: DataFrame, genres: DataFram
         *partial_mean("vote_average"),
         by=[decade("release_date").alias("decade")],
     )
-    pairs = films.join(_genre_listings(movie_genres, genres), "movie_id")
+    listed = _listings(_named(movie_genres, genres), "genre_name")
+    pairs = films.join(listed, "movie_id")
     totals = pairs.groupBy("decade", F.col("genre_name").alias("top_genre")).agg(
         F.count("*").alias("total_movies"),
         weighted_mean("popularity", "listings").alias("avg_popularity"),
@@ -213,7 +230,7 @@ def trending_now(
         for label, rows in lists
         if rows is not None
     )
-    names = movie_genres.join(genres, "genre_id").select("movie_id", "genre_name")
+    names = _named(movie_genres, genres).select("movie_id", "genre_name")
     enriched = fan_out_join(entries, names, "movie_id")
     return enriched.select("movie_id", "title", "popularity", "genre_name", "list_type")
 
@@ -231,7 +248,10 @@ def _per_film(rows: DataFrame, *figures: Column, by: Sequence[Column] = ()) -> D
     return rows.groupBy("movie_id", *by).agg(F.count("*").alias("copies"), *figures)
 
 
-def _genre_listings(movie_genres: DataFrame, genres: DataFrame) -> DataFrame:
-    """How often each film lists each genre name."""
-    named = movie_genres.join(genres, "genre_id")
-    return named.groupBy("movie_id", "genre_name").agg(F.count("*").alias("listings"))
+def _named(entries: DataFrame, genres: DataFrame) -> DataFrame:
+    return entries.join(broadcast_if_small(genres), "genre_id")
+
+
+def _listings(entries: DataFrame, name: str) -> DataFrame:
+    """How often each film lists each name."""
+    return entries.groupBy("movie_id", name).agg(F.count("*").alias("listings"))

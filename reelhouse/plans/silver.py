@@ -19,9 +19,10 @@ from reelhouse.functions.labels import (
 )
 from reelhouse.functions.literals import literal_sql
 from reelhouse.functions.numbers import numeric_sql
+from reelhouse.inputs import open_tables
 from reelhouse.sinks.warehouse import BRONZE, SILVER, Warehouse
 from reelhouse.sources.schemas import TABLES
-from reelhouse.sources.tables import SourceTables, Tables
+from reelhouse.sources.tables import Tables
 
 
 @dataclass(frozen=True)
@@ -216,7 +217,7 @@ def publish_views(
 
 
 def _published(spark: SparkSession, data_dir: str, model: SilverModel) -> DataFrame:
-    views = publish_views(Warehouse.temporary(spark), SourceTables(spark, data_dir), (model,))
+    views = publish_views(Warehouse.temporary(spark), open_tables(spark, data_dir), (model,))
     return views[model.name]
 
 

@@ -1,10 +1,2 @@
--- Portuguese genre labels and their English names.
-WITH translations (label, english) AS (
-    VALUES ('Ação', 'Action'), ('Aventura', 'Adventure'), ('Animação', 'Animation'),
-           ('Comédia', 'Comedy'), ('Documentário', 'Documentary'), ('Família', 'Family'),
-           ('Fantasia', 'Fantasy'), ('História', 'History'), ('Terror', 'Horror'),
-           ('Música', 'Music'), ('Mistério', 'Mystery'), ('Ficção científica', 'Science Fiction'),
-           ('Cinema TV', 'TV Movie'), ('Guerra', 'War'), ('Faroeste', 'Western')
-)
 SELECT id AS genre_id, coalesce(english, name) AS genre_name
-FROM raw_genres LEFT JOIN translations ON label = name
+FROM raw_genres LEFT JOIN {{ genre_translations }} ON label = name

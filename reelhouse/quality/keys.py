@@ -8,12 +8,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.inputs import open_tables
 from reelhouse.operators.skew import HotKeys
 from reelhouse.plans import silver
 from reelhouse.plans.silver import SilverModel
 from reelhouse.scratch import materialize
 from reelhouse.sources.schemas import HOT_LISTS
-from reelhouse.sources.tables import SourceTables, Tables, union_all
+from reelhouse.sources.tables import Tables, union_all
 
 
 class KeyTest(NamedTuple):
@@ -120,25 +121,25 @@ def name_collisions(cast: DataFrame, directors: DataFrame, companies: DataFrame)
 
 def dq_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The film and genre ids that break their model's uniqueness test."""
-    tables = SourceTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     unique = [model for model in silver.BUILD_MODELS if model.unique_key]
     return union_all(repeated_keys(model, model.read(tables)) for model in unique)
 
 
 def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The not-null test of every silver model's key, one row per model."""
-    tables = SourceTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     report = union_all(null_keys(model, model.read(tables)) for model in silver.BUILD_MODELS)
     return report.withColumn("passed", F.col("null_count") == 0)
 
 
 def dq_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that vanish from the gold tables because their partner row is missing."""
-    return orphans(SourceTables(spark, data_dir))
+    return orphans(open_tables(spark, data_dir))
 
 
 def dq_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where grouping actors, directors and companies by name goes wrong."""
-    tables = SourceTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     bridges = (silver.CAST, silver.DIRECTORS, silver.COMPANIES)
     return name_collisions(*(model.read(tables) for model in bridges))

@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.defaults import LAST_PAGE, MONTHLY_RUN_DATE, POPULARITY_FLOOR
+from reelhouse.inputs import open_tables
 from reelhouse.scratch import materialize
 from reelhouse.session import run_concurrently
 from reelhouse.sinks.warehouse import OPERATIONS, QUARANTINE, Warehouse
 from reelhouse.sources import exports, responses
 from reelhouse.sources.documents import CREDITS, ENDPOINTS, MOVIES, Endpoint
 from reelhouse.sources.schemas import HOT_LISTS, LIST_ENTRY
-from reelhouse.sources.tables import SourceTables, Tables, union_all
+from reelhouse.sources.tables import Tables, union_all
 
 # For each feed, the column with the day that a row is about and the one with its arrival.
 ARRIVALS = {
@@ -109,7 +110,7 @@ def validate_documents(warehouse: Warehouse, files: Mapping[Endpoint, DataFrame]
 
 
 def _verdicts(endpoint: Endpoint, files: DataFrame) -> DataFrame:
-    """Every file's verdict. Only rejected files keep their body, so that the result is small."""
+    """Every file's verdict without its document, so that the result is small."""
     rejected = F.col("reason").isNotNull()
     return endpoint.check(files).select(
         F.lit(endpoint.name).alias("endpoint"),
@@ -117,7 +118,7 @@ def _verdicts(endpoint: Endpoint, files: DataFrame) -> DataFrame:
         "file_id",
         "reason",
         F.when(rejected, F.col("document.id")).alias("body_id"),
-        F.when(rejected, F.col("body")).alias("body"),
+        "body",
     )
 
 
@@ -141,8 +142,8 @@ def schema_drift(movie_files: DataFrame) -> DataFrame:
 
     The declared schema ignores unknown keys, so this is where a change at the source shows.
     """
-    usable = MOVIES.check(movie_files).where(F.col("reason").isNull())
-    keys = usable.select("load_date", F.explode(F.from_json("body", "map<string,variant>")))
+    usable = MOVIES.usable(movie_files.withColumn("text", F.col("body")), "text")
+    keys = usable.select("load_date", F.explode(F.from_json("text", "map<string,variant>")))
     typed = keys.select(
         "load_date", F.col("key").alias("field_name"), _json_type(F.col("value")).alias("json_type")
     )
@@ -183,29 +184,29 @@ def _json_type(value: Column) -> Column:
 
 def dq_snapshot_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing days, doubled loads and late arrivals of the three hot lists."""
-    return snapshot_calendar(SourceTables(spark, data_dir).hot_lists())
+    return snapshot_calendar(open_tables(spark, data_dir).hot_lists())
 
 
 def dq_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each feed runs, to choose how long streams wait and how far back reloads go."""
-    return arrival_delays(SourceTables(spark, data_dir))
+    return arrival_delays(open_tables(spark, data_dir))
 
 
 def dq_page_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hot list pages to request again, because no answer for them could be loaded."""
-    return page_gaps(SourceTables(spark, data_dir).read("list_pages"))
+    return page_gaps(open_tables(spark, data_dir).read("list_pages"))
 
 
 def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed film or credit document that cannot be loaded, with the reason."""
-    tables = SourceTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     files = {endpoint: tables.read(endpoint.files_table) for endpoint in ENDPOINTS}
     return validate_documents(Warehouse.temporary(spark), files).drop("body")
 
 
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys of the film documents that appear, vanish or change type from month to month."""
-    return schema_drift(SourceTables(spark, data_dir).read("movie_files"))
+    return schema_drift(open_tables(spark, data_dir).read("movie_files"))
 
 
 def fetch_completeness(
@@ -215,7 +216,7 @@ def fetch_completeness(
     popularity_floor: float = POPULARITY_FLOOR,
 ) -> DataFrame:
     """Publish the retry worklist: the films that a monthly fetch skipped or landed broken."""
-    tables = SourceTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     latest = exports.latest_export(tables.read("id_export_lines"))
     films = exports.worklist(latest, popularity_floor)
     fetched = F.col("load_date") == run_date

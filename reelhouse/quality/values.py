@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.dates import has_date_shape_sql, parse_date
+from reelhouse.inputs import open_tables
 from reelhouse.sinks.warehouse import QUARANTINE, Warehouse
 from reelhouse.sources.schemas import HOT_LISTS, LIST_ENTRY
-from reelhouse.sources.tables import SourceTables, Tables, union_all
+from reelhouse.sources.tables import Tables, union_all
 
 
 class ValueRange(NamedTuple):
@@ -83,7 +84,7 @@ def quarantine_bad_dates(warehouse: Warehouse, tables: Tables) -> DataFrame:
 
 def dq_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings outside 0 to 10 and negative budgets or revenues, value by value."""
-    tables = SourceTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return union_all(
         range_violations(name, tables.read(name), ranges) for name, ranges in RANGES.items()
     )
@@ -91,4 +92,4 @@ def dq_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_bad_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The release date texts that typing loses, with the reason and how often they occur."""
-    return quarantine_bad_dates(Warehouse.temporary(spark), SourceTables(spark, data_dir))
+    return quarantine_bad_dates(Warehouse.temporary(spark), open_tables(spark, data_dir))

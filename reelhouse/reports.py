@@ -1,17 +1,19 @@
-"""The catalogue of reports: every function that takes a session and a folder of source tables."""
+"""The catalogue of reports: every function that takes a session and a folder of tables."""
 
 from __future__ import annotations
 
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import date
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 import reelhouse
 
-Report = Callable[[SparkSession, str], DataFrame]
+Report = Callable[..., DataFrame]
 
 
 def all_reports() -> dict[str, Report]:
@@ -25,6 +27,30 @@ def all_reports() -> dict[str, Report]:
     return reports
 
 
+def summary(report: Report) -> str:
+    """What a report is for, in one line."""
+    return inspect.getdoc(report).splitlines()[0]
+
+
+def default_settings(report: Report) -> dict[str, Any]:
+    """The dates and thresholds that a report takes, with their defaults."""
+    settings = list(inspect.signature(report).parameters.values())[2:]
+    return {setting.name: setting.default for setting in settings}
+
+
+def parse_settings(report: Report, assignments: Iterable[str]) -> dict[str, Any]:
+    """Read ``name=value`` texts as arguments of a report, each with the type of its default."""
+    defaults, settings = default_settings(report), {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in defaults:
+            known = ", ".join(defaults) or "none"
+            raise ValueError(f"{report.__name__} has no setting {name!r}; it has {known}")
+        kind = type(defaults[name])
+        settings[name] = date.fromisoformat(text) if kind is date else kind(text)
+    return settings
+
+
 def _is_report(member: object) -> bool:
     return (
         inspect.isfunction(member)

@@ -67,6 +67,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for several writes. Lineage stays, so a lost executor only costs time.
 
     The cache is filled first, or writes that run side by side would hold cores waiting for it.
+    Rows that come from a shuffle are better materialized: a cache keeps every shuffle partition
+    however small, and each would become a task and a file in every write.
     """
     rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:

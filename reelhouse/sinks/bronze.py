@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from reelhouse.sinks.partitioned import PartitionedTable
 from reelhouse.sinks.versioned import VersionedTable
 from reelhouse.sinks.warehouse import BRONZE, QUARANTINE, Warehouse
+from reelhouse.sources.documents import ENDPOINTS
 from reelhouse.sources.schemas import BIGINT, DATE, HOT_LIST, HOT_LISTS, LANDED_PAGE, STRING, record
 from reelhouse.sources.tables import Location, Tables
 
@@ -43,6 +44,11 @@ class Bronze(Tables):
     def read(self, name: str) -> DataFrame:
         return self._table(name).read()
 
+    def compact(self) -> None:
+        """Fold in the upserts that a stopped catch-up left pending, so the catalog can list all."""
+        for endpoint in ENDPOINTS:
+            self.cold(endpoint.bronze_table).compact()
+
     def rejected_lines(self) -> VersionedTable:
         return self.warehouse.table(QUARANTINE, "export_lines")
 

@@ -20,6 +20,7 @@ from reelhouse.sources.tables import Location
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 QUARANTINE = "quarantine"
 OPERATIONS = "operations"
+REPORTS = "reports"
 
 
 class Warehouse:

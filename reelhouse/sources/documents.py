@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelhouse.functions.json_text import is_blank, with_json_object
+from reelhouse.functions.json_text import is_blank, with_json_object, with_verdict
 from reelhouse.sources import schemas
 
 
@@ -25,6 +25,7 @@ class Endpoint:
         """Parse landed files, adding ``document`` and the ``reason`` why it cannot be used.
 
         The reason is null for a usable file: one JSON object about the film that was asked for.
+        Only the other files keep their ``body``.
         """
         reason = (
             F.when(is_blank("body"), "empty")
@@ -33,7 +34,7 @@ class Endpoint:
             .when(~F.col("document.id").eqNullSafe(F.col("file_id")), "wrong_id")
         )
         parsed = with_json_object(files, "body", self.document, "document")
-        return parsed.withColumn("reason", reason)
+        return with_verdict(parsed, reason, "body")
 
     def accepted(self, checked: DataFrame, *keep: str) -> DataFrame:
         """The usable documents among checked files, as bronze rows with their ``load_date``."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.defaults import POPULARITY_FLOOR
-from reelhouse.functions.json_text import is_blank, with_json_object
+from reelhouse.functions.json_text import is_blank, with_json_object, with_verdict
 from reelhouse.sources.schemas import EXPORT_LINE
 
 
@@ -14,7 +14,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     """Parse the lines that are not blank, adding their fields and the ``reason`` to reject them."""
     parsed = with_json_object(lines.where(~is_blank("line_text")), "line_text", EXPORT_LINE, "film")
     reason = F.when(F.col("film").isNull(), "malformed").when(F.col("film.id").isNull(), "no_id")
-    return parsed.select(*lines.columns, "film.*", reason.alias("reason"))
+    return with_verdict(parsed, reason, "line_text").select(*lines.columns, "film.*", "reason")
 
 
 def exported_films(lines: DataFrame) -> DataFrame:

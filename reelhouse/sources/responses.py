@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.defaults import LAST_PAGE
-from reelhouse.functions.json_text import is_blank, with_json_object
+from reelhouse.functions.json_text import is_blank, with_json_object, with_verdict
 from reelhouse.sources.schemas import GENRE_LIST, LIST_PAGE
 
 
 def check_pages(pages: DataFrame, last_page: int = LAST_PAGE) -> DataFrame:
-    """Parse each page answer once, adding ``answer`` and the ``reason`` why it does not count."""
+    """Parse each page answer once, adding ``answer`` and the ``reason`` why it does not count.
+
+    Only an answer that does not count keeps its ``body``.
+    """
     page, total_pages = F.col("answer.page"), F.col("answer.total_pages")
     reason = (
         F.when(is_blank("body"), "empty")
@@ -21,7 +24,7 @@ def check_pages(pages: DataFrame, last_page: int = LAST_PAGE) -> DataFrame:
     )
     delivered_once = pages.dropDuplicates(["response_id"])
     parsed = with_json_object(delivered_once, "body", LIST_PAGE, "answer")
-    return parsed.withColumn("reason", reason)
+    return with_verdict(parsed, reason, "body")
 
 
 def page_entries(checked: DataFrame) -> DataFrame:

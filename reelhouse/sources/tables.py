@@ -54,6 +54,20 @@ class SourceTables(Tables):
         return self.spark.read.schema(location.schema).parquet(location.path)
 
 
+class Overlay(Tables):
+    """The tables of ``base``, except that those in ``names`` are taken from ``newer``."""
+
+    def __init__(self, base: Tables, newer: Tables, names: Iterable[str]) -> None:
+        self._base = base
+        self._holders = dict.fromkeys(names, newer)
+
+    def locate(self, name: str) -> Location:
+        return self._holders.get(name, self._base).locate(name)
+
+    def read(self, name: str) -> DataFrame:
+        return self._holders.get(name, self._base).read(name).select(*TABLES[name].names)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 

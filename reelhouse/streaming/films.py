@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.inputs import open_tables
 from reelhouse.session import cached
 from reelhouse.sinks.bronze import REJECTED_FILE
 from reelhouse.sinks.warehouse import BRONZE, OPERATIONS, QUARANTINE, Warehouse
 from reelhouse.sources.documents import MOVIES, Endpoint
 from reelhouse.sources.schemas import BIGINT, record
-from reelhouse.sources.tables import SourceTables
 from reelhouse.streaming.feeds import MAX_PENDING_UPSERTS, process_available, replay
 
 
@@ -60,7 +60,7 @@ class CurrentDocuments:
 def stream_movie_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the film files into a current film table, where late old files overwrite nothing."""
     films = CurrentDocuments(Warehouse.temporary(spark), MOVIES)
-    replay(SourceTables(spark, data_dir).read("movie_files"), "landed_at", films.run)
+    replay(open_tables(spark, data_dir).read("movie_files"), "landed_at", films.run)
     return films.read().select(
         F.col("id").alias("movie_id"),
         "load_date",

@@ -9,12 +9,13 @@ from reelhouse.analytics.films import film_genres
 from reelhouse.analytics.hot_lists import listed_films, newest_entry
 from reelhouse.files import Folder
 from reelhouse.functions.numbers import partial_mean
+from reelhouse.inputs import open_tables
 from reelhouse.scratch import materialize, new_work_folder
-from reelhouse.session import cached, session_with_defaults
+from reelhouse.session import session_with_defaults
 from reelhouse.sinks.warehouse import BRONZE, GOLD, OPERATIONS, SILVER, Warehouse
 from reelhouse.sources.landing import JSON_OPTIONS
 from reelhouse.sources.schemas import DATE, HOT_FIELDS, HOT_LIST, LIST_ENTRY, STRING, record
-from reelhouse.sources.tables import SourceTables, distinct_days
+from reelhouse.sources.tables import distinct_days
 from reelhouse.streaming.feeds import (
     MAX_PENDING_UPSERTS,
     in_arrival_order,
@@ -83,10 +84,10 @@ class FirstSightings:
         process_available(self._spark, writer, self._checkpoint)
 
     def add_batch(self, entries: DataFrame, batch_id: int) -> None:
-        with cached(entries.distinct()) as distinct:
-            seen = self._table.read_partitions(distinct_days(distinct, "snapshot_date"))
-            same = [distinct[name].eqNullSafe(seen[name]) for name in SIGHTING.names]
-            self._table.append(distinct.join(seen, same, "left_anti"))
+        seen = self._table.read_partitions(distinct_days(entries, "snapshot_date"))
+        distinct = entries.distinct()
+        same = [distinct[name].eqNullSafe(seen[name]) for name in SIGHTING.names]
+        self._table.append(distinct.join(seen, same, "left_anti"))
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -189,7 +190,7 @@ def stream_hot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the hot lists in two deliveries, ingesting after each, and return bronze."""
     inbox = Folder(spark, new_work_folder(spark, "inbox"))
     ingest = HotListIngest(inbox, Warehouse.temporary(spark))
-    for delivery in in_arrival_order(SourceTables(spark, data_dir).hot_lists(), "loaded_at", 2):
+    for delivery in in_arrival_order(open_tables(spark, data_dir).hot_lists(), "loaded_at", 2):
         ingest.land(delivery)
         ingest.run()
     return ingest.read()
@@ -198,21 +199,21 @@ def stream_hot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_trending_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the trending feed into silver without the copies of reruns and redeliveries."""
     sightings = FirstSightings(Warehouse.temporary(spark), "trending")
-    replay(SourceTables(spark, data_dir).read("raw_trending"), "loaded_at", sightings.run)
+    replay(open_tables(spark, data_dir).read("raw_trending"), "loaded_at", sightings.run)
     return sightings.read()
 
 
 def stream_hot_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the three hot lists into a table of every film's current hot fields."""
     current = CurrentHotFields(Warehouse.temporary(spark))
-    entries = SourceTables(spark, data_dir).hot_lists().drop("list_name", "title", "release_date")
+    entries = open_tables(spark, data_dir).hot_lists().drop("list_name", "title", "release_date")
     replay(entries, "loaded_at", current.run)
     return current.read()
 
 
 def stream_genre_week_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the trending feed into each genre's volume over sliding weeks."""
-    tables = SourceTables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     genres = materialize(film_genres(tables.read("raw_movies"), tables.read("raw_genres")))
     windows = GenreWeekWindows(Warehouse.temporary(spark), genres)
     entries = tables.read("raw_trending").select("id", "snapshot_date", "popularity", "loaded_at")

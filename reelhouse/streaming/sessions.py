@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelhouse.functions.dates import utc_instant
+from reelhouse.inputs import open_tables
 from reelhouse.sinks.warehouse import OPERATIONS, Warehouse
 from reelhouse.sources.documents import CREDITS, ENDPOINTS, MOVIES
 from reelhouse.sources.schemas import BIGINT, DATE, TIMESTAMP, record
-from reelhouse.sources.tables import SourceTables, Tables, union_all
+from reelhouse.sources.tables import Tables, union_all
 from reelhouse.streaming.feeds import process_available, replay
 
 BURST = record(
@@ -147,12 +148,12 @@ def _interval(duration: timedelta) -> str:
 def stream_change_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the change feed into bursts of edits, so that a film is refetched once per burst."""
     job = ChangeBursts(Warehouse.temporary(spark))
-    replay(SourceTables(spark, data_dir).read("movie_changes"), "received_at", job.run)
+    replay(open_tables(spark, data_dir).read("movie_changes"), "received_at", job.run)
     return job.bursts.finished_and_open()
 
 
 def stream_fetch_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the landing of details and credits, and flag the films that are only half loaded."""
     job = FetchPairing(Warehouse.temporary(spark))
-    replay(file_arrivals(SourceTables(spark, data_dir)), "landed_at", job.run)
+    replay(file_arrivals(open_tables(spark, data_dir)), "landed_at", job.run)
     return job.read()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 
 from reelhouse import cli
@@ -15,7 +17,7 @@ from reelhouse.sources.tables import SourceTables
 from reelhouse.streaming import lists, sessions
 from reelhouse.streaming.films import CurrentDocuments
 from reelhouse.streaming.live import INBOX, STREAMS
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_matches_sql, assert_rows, write_tables
 
 
 @pytest.fixture
@@ -48,6 +50,14 @@ def test_the_jobs_fill_a_warehouse_that_sql_can_read(spark, run, sample_dir, tmp
     assert run("build", *warehouse, *next_day)[0] == 0
     assert 0 < first_day < spark.table("cli_gold.mart_trending_now").count()
 
+    assert "mart_trending_now" in run("diff", *warehouse)[1]
+    assert spark.table("cli_operations.gold_changes").where("change_type = 'added'").count() > 0
+
+    own_tables = ("--tables", warehouse[1], "--publish", *warehouse[1:])
+    assert run("report", "hot_lists_latest", *own_tables)[0] == 0
+    charted = spark.table("cli_reports.hot_lists_latest").select("snapshot_date").distinct()
+    assert_rows(charted, [(date(2026, 7, 4),)])
+
     assert run("archive", *landing, *warehouse, "--date", "2026-06-01")[0] == 0
     assert list(tmp_path.glob("warehouse/bronze/credits_archive/load_date=2026-06-01/id_range=*"))
     output = run("plan", *tables, *warehouse, *next_day)[1]
@@ -63,6 +73,7 @@ def test_a_repair_unblocks_the_build_of_adopted_tables(spark, run, tmp_path):
     commands = [("adopt", "--tables", tables, *warehouse), build, ("repair", *warehouse), build]
     assert [run(*command)[0] for command in commands] == [0, 1, 0, 0]
     assert spark.table("adopted_gold.mart_movie_financials").count() == 1
+    assert run("audit", *warehouse) == (0, "")
 
 
 def test_every_stream_runs_over_growing_tables(spark, run, odd_dir, tmp_path):
@@ -107,3 +118,13 @@ def test_reports_are_listed_and_can_be_exported(spark, run, sample_dir, tmp_path
     output = tmp_path / "genres"
     run("report", "stg_genres", "--tables", sample_dir, "--output", output, "--format", "json")
     assert spark.read.json(str(output)).where("genre_name = 'Science Fiction'").count() == 1
+
+
+def test_a_report_takes_its_settings_from_the_command_line(run, tmp_path):
+    film = {"id": 1, "release_date": "1999-03-31", "vote_average": 8.25, "vote_count": 5}
+    report = ("report", "ratings_min_votes", "--tables", write_tables(tmp_path, raw_movies=[film]))
+    assert "8.25" not in run(*report)[1]
+    assert "8.25" in run(*report, "--set", "min_votes=5")[1]
+    for mistake in ("min_votes=few", "votes=5"):
+        with pytest.raises(SystemExit):
+            run(*report, "--set", mistake)

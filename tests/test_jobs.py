@@ -16,6 +16,7 @@ import pytest
 from reelhouse.jobs import compaction, daily, historical, monthly, refetch, repair, upserts
 from reelhouse.sinks.bronze import Bronze
 from reelhouse.sinks.versioned import VersionedTable
+from reelhouse.sinks.warehouse import Warehouse
 from reelhouse.sources import exports
 from reelhouse.sources.documents import CREDITS, MOVIES
 from reelhouse.sources.landing import LandingZone, NothingLandedError
@@ -148,6 +149,16 @@ def test_a_day_loaded_twice_is_stored_once_and_bad_pages_are_kept(spark, landing
     assert_rows(rejected, [(2, "page_out_of_range")])
 
 
+def test_a_small_day_is_one_file_however_many_shuffle_partitions_there_are(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "500")
+    landing, warehouse = LandingZone(session, str(tmp_path)), Warehouse.temporary(session)
+    pages = table(session, "list_pages", *(page(n, JULY, n) for n in range(40)))
+    daily.run_daily_load(pages, landing, warehouse, JULY)
+    stored = Bronze(warehouse).read("raw_trending")
+    assert (stored.count(), len(stored.inputFiles())) == (40, 1)
+
+
 def test_a_dated_list_file_loads_and_entries_without_id_can_be_refused(landing, warehouse):
     put(landing, "popular/2026-07-01.json", {"id": 1, "adult": False}, "", {"title": "?"}, "{")
     put(landing, "popular/2026-06-01.json", {"id": 2})
@@ -190,6 +201,8 @@ def test_catching_up_resumes_from_the_stored_record(spark, warehouse):
     assert runs == [[JUNE], [JULY], []]
     credits = Bronze(warehouse).cold("raw_credits")
     assert [rows_of(credits.read(n).select("load_date")) for n in (2, 3)] == [[(JUNE,)], [(JULY,)]]
+    adopted, june, july = (credits.version(number) for number in (1, 2, 3))
+    assert adopted.contents == june.contents != july.contents and not july.upserts
 
 
 def test_a_repair_keeps_the_freshest_row_and_loses_none(spark, warehouse):

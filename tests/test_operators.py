@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelhouse.operators import graph
+from reelhouse.operators import graph, skew
 from reelhouse.operators.communities import communities
 from reelhouse.operators.ranking import exact_quantiles, number_rows, sort_stored, top_rows
 from reelhouse.operators.similarity import similar_groups
@@ -58,6 +58,23 @@ def test_small_input_is_joined_without_a_census(spark):
     assert HotKeys.find(numbers(spark, skewed_rows(), "key", "value"), "key").by_shards == {}
 
 
+def test_a_dimension_is_broadcast_only_while_it_is_small(strained_spark):
+    facts = strained_spark.range(10)
+    for size, broadcast in ((25, True), (200_000, False)):
+        dimension = materialize(strained_spark.range(size).withColumn("name", F.xxhash64("id")))
+        plan = physical_plan(facts.join(skew.broadcast_if_small(dimension), "id"))
+        assert ("BroadcastHashJoin" in plan) == broadcast
+
+
+@pytest.mark.parametrize("join", [salted_join, fan_out_join])
+def test_the_entries_of_large_files_are_not_broadcast_on_a_guess(spark, monkeypatch, join):
+    films = materialize(spark.range(50).withColumn("cast", F.sequence(F.lit(1), F.lit(900))))
+    entries = films.select("id", F.explode("cast"))
+    monkeypatch.setattr(skew, "DEFAULT_ROWS_PER_TASK", 10)
+    monkeypatch.setattr(skew, "MAX_GUESSED_BYTES", 100)
+    assert "Broadcast" not in physical_plan(join(entries, films.select("id"), "id"))
+
+
 def test_a_salted_join_refuses_to_repeat_unmatched_lookup_rows(spark):
     rows = numbers(spark, [(1,)], "key")
     with pytest.raises(ValueError, match="full"):

@@ -70,6 +70,13 @@ def test_two_writers_cannot_take_the_same_record_number(spark, tmp_path):
     assert (journal.last_number(), journal.read(1)) == (1, {"by": "first ✓"})
 
 
+def test_the_last_record_is_found_in_a_journal_of_any_length(spark, tmp_path):
+    journal = Journal(Folder(spark, str(tmp_path / "with space")))
+    for number in range(1, 19):
+        assert journal.last_number() == number - 1
+        journal.write(number, {})
+
+
 def test_partitions_are_replaced_alone_in_files_of_bounded_size(spark, tmp_path):
     table = PartitionedTable(Folder(spark, str(tmp_path)), FILM, ("title",), max_rows_per_file=2)
     table.replace_partitions(films(spark, (1, "a"), (2, "b")))
