@@ -20,10 +20,11 @@ from reelhouse.functions.dates import decade
 from reelhouse.functions.labels import FEMALE, MALE, NON_BINARY
 from reelhouse.functions.numbers import partial_mean, positive_total
 from reelhouse.inputs import open_tables
-from reelhouse.operators.skew import fan_out_join, salted_join
+from reelhouse.operators.crowds import join_around_crowds
+from reelhouse.operators.skew import salted_join
 from reelhouse.plans import silver
 from reelhouse.scratch import materialize
-from reelhouse.session import map_concurrently
+from reelhouse.session import run_concurrently
 
 
 def careers(films: DataFrame, credits: DataFrame) -> DataFrame:
@@ -83,19 +84,31 @@ def track_records(films: DataFrame, credits: DataFrame) -> DataFrame:
 
 
 def partnerships(films: DataFrame, credits: DataFrame, min_movies: int = 3) -> DataFrame:
-    """Directors and actors who share at least ``min_movies`` films, and how those films did."""
+    """Directors and actors who share at least ``min_movies`` films, and how those films did.
+
+    Such a pair also meets outside any ``min_movies - 1`` films of the director. The most crowded
+    films therefore propose no pairs; they only add to the pairs that the other films propose.
+    """
     facts = films.select("movie_id", "revenue", trusted_rating().alias("rating"))
-    directed, cast = map_concurrently(
-        films.sparkSession, materialize, (per_director(facts, credits), roles(credits))
-    )
 
     # Whoever has fewer films can have no such partner and is dropped before the pairing.
-    def prolific(rows: DataFrame, person: str) -> DataFrame:
+    def prolific(credited: DataFrame, person: str) -> DataFrame:
+        rows = materialize(credited)
         totals = rows.groupBy(f"{person}_id").agg(F.count("*").alias(f"{person}_movies"))
         enough = totals.where(F.col(f"{person}_movies") >= min_movies)
         return materialize(salted_join(rows, enough, f"{person}_id"))
 
-    together = fan_out_join(prolific(cast, "actor"), prolific(directed, "director"), "movie_id")
+    directed, cast = run_concurrently(
+        films.sparkSession,
+        lambda: prolific(per_director(facts, credits), "director"),
+        lambda: prolific(roles(credits), "actor"),
+    )
+    spared = min_movies - 1
+    together, crowded = join_around_crowds(directed, cast, "movie_id", "director_id", spared)
+    if crowded is not None:
+        proposed = materialize(together.select("director_id", "actor_id").distinct())
+        possible = salted_join(proposed, crowded, "director_id")
+        together = together.unionByName(possible.join(cast, ["movie_id", "actor_id"]))
     pairs = (
         together.where(F.col("actor_id") != F.col("director_id"))
         .groupBy("director_id", "actor_id")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -39,6 +40,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
             options.settings = parse_settings(all_reports()[options.name], options.set)
         except ValueError as error:
             parser.error(str(error))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("reelhouse").setLevel(logging.INFO)
     try:
         return options.command(create_session(), options) or 0
     except (NothingLandedError, MissingTableError) as error:

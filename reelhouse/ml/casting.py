@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 
 from reelhouse.analytics.films import directing, roles
 from reelhouse.inputs import open_tables
+from reelhouse.operators.crowds import join_around_crowds
 from reelhouse.operators.ranking import number_rows, top_rows
-from reelhouse.operators.skew import HotKeys, fan_out_join, salted_join
+from reelhouse.operators.skew import HotKeys, salted_join
 from reelhouse.scratch import materialize
+from reelhouse.session import map_concurrently
 
 # The market that all directors belong to. It fills the lists that a home market cannot.
 WORLD = "*"
 
+_PAIR = ["director_id", "actor_id"]
+_PLACES_PER_BLOCK = 1_000
+
 
 def suggest_actors(credits: DataFrame, movies: DataFrame, count: int = 10) -> DataFrame:
     """For each director, the ``count`` new actors whom most of their peers have worked with.
@@ -23,31 +28,37 @@ def suggest_actors(credits: DataFrame, movies: DataFrame, count: int = 10) -> Da
     actors than factorising the collaboration matrix does. It also needs no comparison of every
     director with every actor: each market has one chart, and a director's suggestions are the
     best places on it that are not taken by their own past partners.
-    """
-    directed = materialize(directing(credits))
-    together = fan_out_join(materialize(roles(credits)), directed, "movie_id")
-    partners = materialize(together.select("director_id", "actor_id").distinct())
-    memberships = materialize(_markets(directed, partners, movies))
-    worked = salted_join(partners, memberships, "director_id")
 
-    casts = materialize(worked.groupBy("market", "actor_id").agg(F.count("*").alias("peers")))
-    ranked = number_rows(casts, ["market"], [F.desc("peers"), "actor_id"], "place")
-    # A director's partners and the director take up at most ``known`` places of a chart.
-    deepest = memberships.agg(F.max("known")).scalar() + count
-    charts = materialize(ranked.where(F.col("place") <= deepest))
+    The cast of a director's most crowded film is not listed among those partners. It is struck
+    from the chart instead, once for all directors of that film.
+    """
+    directed, cast = map_concurrently(
+        credits.sparkSession, materialize, (directing(credits), roles(credits))
+    )
+    together, crowded = join_around_crowds(directed, cast, "movie_id", "director_id", 1)
+    partners = materialize(together.select(*_PAIR).distinct())
+    if crowded is not None:
+        possible = salted_join(partners, crowded, "director_id")
+        in_crowd = possible.join(cast, ["movie_id", "actor_id"], "left_semi")
+        partners = materialize(partners.join(in_crowd, _PAIR, "left_anti"))
+
+    memberships = materialize(_memberships(directed, partners, crowded, movies))
+    charts = _charts(memberships, partners, None if crowded is None else cast, count)
     places = _first_free_places(memberships, _taken_places(partners, memberships, charts), count)
-    offered = salted_join(places, charts, ["market", "place"])
+    offered = salted_join(places, charts, ["chart", "place"])
 
     preference = F.struct((F.col("market") == WORLD).alias("abroad"), "place", "market", "peers")
-    actors = offered.groupBy("director_id", "actor_id").agg(F.min(preference).alias("best"))
+    actors = offered.groupBy(*_PAIR).agg(F.min(preference).alias("best"))
     top = top_rows(actors, ["director_id"], ["best"], count, "suggestion_rank")
     return top.select("director_id", "suggestion_rank", "actor_id", "best.market", "best.peers")
 
 
-def _markets(directed: DataFrame, partners: DataFrame, movies: DataFrame) -> DataFrame:
+def _memberships(
+    directed: DataFrame, partners: DataFrame, crowded: DataFrame | None, movies: DataFrame
+) -> DataFrame:
     """Each director's markets: the world, and a home market if any of their films has a country.
 
-    ``known`` counts the people who cannot be suggested to them: their partners and themselves.
+    ``known`` counts their listed partners and themselves, and ``movie_id`` is their crowded film.
     """
     lead_country = F.get("production_countries.iso_3166_1", 0)
     countries = movies.groupBy("id").agg(F.min(lead_country)).toDF("movie_id", "market")
@@ -56,19 +67,66 @@ def _markets(directed: DataFrame, partners: DataFrame, movies: DataFrame) -> Dat
     homes = top_rows(films, ["director_id"], [F.desc("count"), "market"], 1, "place")
     themselves = directed.select("director_id").distinct()
     people = partners.select("director_id").unionByName(themselves).groupBy("director_id")
-    directors = people.agg(F.count("*").alias("known")).join(homes, "director_id", "left")
-    markets = F.array_compact(F.array(F.lit(WORLD), "market"))
-    return directors.select("director_id", "known", F.explode(markets).alias("market"))
+    directors = (
+        people.agg(F.count("*").alias("known"))
+        .join(homes, "director_id", "left")
+        .join(directed.limit(0) if crowded is None else crowded, "director_id", "left")
+    )
+    each_market = F.explode(F.array_compact(F.array(F.lit(WORLD), "market")))
+    markets = directors.withColumn("market", each_market)
+    return markets.select("director_id", "known", "market", "movie_id", _chart(F.col("movie_id")))
+
+
+def _charts(
+    memberships: DataFrame, partners: DataFrame, crowds: DataFrame | None, count: int
+) -> DataFrame:
+    """The top of every chart. ``crowds`` holds the casts of the crowded films, if there are any."""
+    worked = salted_join(partners, memberships, "director_id")
+    votes = worked.select("market", "actor_id", F.lit(1).alias("peers"))
+    crews = memberships.dropna().groupBy("chart", "market", "movie_id")
+    crews = crews.agg(F.count("*").alias("peers"), F.max("known").alias("known"))
+    if crowds is not None:
+        votes = votes.unionByName(salted_join(crowds, crews, "movie_id").select(*votes.columns))
+    actors = materialize(votes.groupBy("market", "actor_id").agg(F.sum("peers").alias("peers")))
+    ranked = number_rows(actors, ["market"], [F.desc("peers"), "actor_id"], "place")
+
+    # A director's partners and the director take up at most ``known`` places of a chart.
+    deepest = memberships.agg(F.max("known")).scalar() + count
+    charts = ranked.where(F.col("place") <= deepest).select("*", _chart(F.lit(None)))
+    if crowds is not None:
+        charts = charts.unionByName(_charts_beyond(crowds, crews, ranked, count))
+    return materialize(charts)
+
+
+def _charts_beyond(crowds: DataFrame, crews: DataFrame, ranked: DataFrame, count: int) -> DataFrame:
+    """For the directors of each crowded film and market, that market's chart without its cast."""
+    sizes = crowds.groupBy("movie_id").agg(F.count("*").alias("size"))
+    last_block = F.expr(f"(size + known + {count}) DIV {_PLACES_PER_BLOCK}")
+    wanted = crews.join(sizes, "movie_id").select(
+        "chart", "market", "movie_id", F.explode(F.sequence(F.lit(0), last_block)).alias("block")
+    )
+    blocks = ranked.withColumn("block", F.expr(f"place DIV {_PLACES_PER_BLOCK}"))
+    top = blocks.join(wanted, ["market", "block"])
+    others = top.join(crowds, ["movie_id", "actor_id"], "left_anti")
+    stored = materialize(others.select("chart", "market", "actor_id", "peers"))
+    return number_rows(stored, ["chart"], [F.desc("peers"), "actor_id"], "place")
+
+
+def _chart(crowded_film: Column) -> Column:
+    """The name of a market's chart, or of its version without the cast of a crowded film."""
+    film = F.coalesce(crowded_film.cast("string"), F.lit(""))
+    return F.concat_ws(":", film, "market").alias("chart")
 
 
 def _taken_places(partners: DataFrame, memberships: DataFrame, charts: DataFrame) -> DataFrame:
     """The places that a director's partners, and the director, hold on the director's charts."""
     themselves = memberships.where(F.col("market") == WORLD).select("director_id", "director_id")
-    ruled_out = partners.union(themselves)
-    placed = salted_join(ruled_out, memberships, "director_id")
-    same_market = F.col("market") == F.col("chart")
-    on_charts = charts.withColumnRenamed("market", "chart")
-    return HotKeys.find(ruled_out, "actor_id").join(placed, on_charts, where=same_market)
+    ruled_out = partners.select(*_PAIR).union(themselves)
+    own_charts = memberships.select("director_id", "known", "chart")
+    placed = salted_join(ruled_out, own_charts, "director_id")
+    listed = charts.select("actor_id", "place", F.col("chart").alias("listed_on"))
+    same_chart = F.col("chart") == F.col("listed_on")
+    return HotKeys.find(ruled_out, "actor_id").join(placed, listed, where=same_chart)
 
 
 def _first_free_places(memberships: DataFrame, taken: DataFrame, count: int) -> DataFrame:
@@ -77,7 +135,7 @@ def _first_free_places(memberships: DataFrame, taken: DataFrame, count: int) ->
     These lie among the first ``known`` + ``count``, and each of them follows the top of the chart
     or a taken place by at most ``count``.
     """
-    chart = ["director_id", "market"]
+    chart = ["director_id", "chart"]
     in_reach = taken.where(F.col("place") <= F.col("known") + count)
     blocked = materialize(in_reach.select(*chart, "place"))
     starts = blocked.unionByName(memberships.select(*chart, F.lit(0).alias("place")))

@@ -32,6 +32,7 @@ MAX_GUESSED_BYTES = 32_000_000
 
 SALT = "_salt"
 _STORED_BYTES_PER_ROW = 40
+_HARMLESS_GROWTH = 16
 
 # A key that fills one task is seen about this often when key sizes are estimated, which puts
 # the estimate within about a tenth of the truth.
@@ -77,13 +78,11 @@ class HotKeys:
         return cls.of_sizes(key, _largest(sizes))
 
     @classmethod
-    def of_sizes(
-        cls, key: Sequence[str], sizes: Iterable[tuple[int, float]], salt: str = SALT
-    ) -> HotKeys:
-        """From pairs of a key's hash and the number of tasks that the key would fill."""
+    def of_sizes(cls, key: Sequence[str], sizes: Iterable[Row], salt: str = SALT) -> HotKeys:
+        """From rows with a key's hash as ``key`` and the number of ``tasks`` that it would fill."""
         by_shards = defaultdict(list)
-        for key_hash, tasks in sizes:
-            by_shards[min(2 ** math.ceil(math.log2(tasks)), MAX_SHARDS)].append(key_hash)
+        for size in sizes:
+            by_shards[min(2 ** math.ceil(math.log2(size.tasks)), MAX_SHARDS)].append(size.key)
         return cls(key, dict(by_shards), salt)
 
     @property
@@ -98,7 +97,7 @@ class HotKeys:
         """
         if not self.by_shards:
             return rows
-        shards = self._shards()
+        shards = self.shards()
         scatter = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), shards)
         return rows.withColumn(self.salt, F.when(shards > 1, scatter).otherwise(0))
 
@@ -106,7 +105,7 @@ class HotKeys:
         """Copy the rows of each hot key to all of its shards."""
         if not self.by_shards:
             return lookup
-        return lookup.withColumn(self.salt, F.explode(F.sequence(F.lit(0), self._shards() - 1)))
+        return lookup.withColumn(self.salt, F.explode(F.sequence(F.lit(0), self.shards() - 1)))
 
     def join(
         self, rows: DataFrame, lookup: DataFrame, how: str = "inner", where: Column | None = None
@@ -122,7 +121,8 @@ class HotKeys:
         joined = left.join(right.withColumnsRenamed(theirs), [*equal, where], how)
         return joined.drop(self.salt, *theirs.values())
 
-    def _shards(self) -> Column:
+    def shards(self) -> Column:
+        """The number of shards of each row's key. There must be some hot key."""
         key_hash = f"xxhash64({', '.join(f'`{name}`' for name in self.key)})"
         branches = " ".join(
             f"WHEN {key_hash} IN ({', '.join(f'{value}L' for value in hashes)}) THEN {shards}"
@@ -155,20 +155,38 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """
     if has_small_input(left) and has_small_input(right):
         return left.join(right, key)
+    hot = fan_outs(left, right, key)
+    hot_left = HotKeys.of_sizes([key], (row for row in hot if row.on_left), "_left_salt")
+    hot_right = HotKeys.of_sizes([key], (row for row in hot if not row.on_left), "_right_salt")
+    salted_key = [*hot_left.join_key, *hot_right.join_key[1:]]
+    left = hot_right.replicate(hot_left.spread(_shuffled_if_large(left, right)))
+    right = hot_left.replicate(hot_right.spread(right))
+    if any(row.growth > _HARMLESS_GROWTH for row in hot):
+        # Without a stated number, adaptive execution would merge the shards for their few bytes.
+        partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        left, right = (side.repartition(partitions, *salted_key) for side in (left, right))
+    return left.join(right, salted_key).drop(hot_left.salt, hot_right.salt)
+
+
+def fan_outs(left: DataFrame, right: DataFrame, key: str) -> list[Row]:
+    """The keys for which a join would yield more rows than a task should, counted exactly.
+
+    Each has its hash as ``key``, the ``tasks`` it would fill, whether more of its rows are
+    ``on_left``, and as ``growth`` the rows that each of those turns into.
+    """
     left_keys, right_keys = (
         rows.select(F.xxhash64(key).alias("key"), F.lit(is_left).alias("is_left"))
         for rows, is_left in ((left.dropna(subset=key), True), (right, False))
     )
     left_rows, right_rows = F.count_if("is_left"), F.count_if(~F.col("is_left"))
-    tasks = left_rows / rows_per_task(left.sparkSession) * right_rows
     keys = left_keys.unionByName(right_keys).groupBy("key")
-    hot = _largest(keys.agg(tasks.alias("tasks"), (left_rows >= right_rows).alias("on_left")))
-    hot_left = HotKeys.of_sizes([key], (row[:2] for row in hot if row.on_left), "_left_salt")
-    hot_right = HotKeys.of_sizes([key], (row[:2] for row in hot if not row.on_left), "_right_salt")
-    joined = hot_right.replicate(hot_left.spread(_shuffled_if_large(left, right))).join(
-        hot_left.replicate(hot_right.spread(right)), [*hot_left.join_key, *hot_right.join_key[1:]]
+    return _largest(
+        keys.agg(
+            (left_rows / rows_per_task(left.sparkSession) * right_rows).alias("tasks"),
+            (left_rows >= right_rows).alias("on_left"),
+            F.least(left_rows, right_rows).alias("growth"),
+        )
     )
-    return joined.drop(hot_left.salt, hot_right.salt)
 
 
 def _shuffled_if_large(rows: DataFrame, partner: DataFrame) -> DataFrame:

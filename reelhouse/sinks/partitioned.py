@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -11,6 +12,8 @@ from reelhouse.files import Folder
 from reelhouse.session import literal_rows
 from reelhouse.sources.tables import Location
 
+logger = logging.getLogger(__name__)
+
 MAX_ROWS_PER_FILE = 2_000_000
 
 
@@ -54,6 +57,7 @@ class PartitionedTable:
         """
         writer = self._writer(rows, rebalance).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.folder.path)
+        logger.info("replaced partitions of %s", self.folder.path)
 
     def append(self, rows: DataFrame) -> None:
         self._writer(rows, rebalance=True).mode("append").parquet(self.folder.path)

@@ -7,6 +7,7 @@ and a small record then names that folder as the next version.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -19,6 +20,8 @@ from pyspark.sql.types import StructType
 from reelhouse.files import Folder, Journal
 from reelhouse.sources.tables import Location, union_all
 
+logger = logging.getLogger(__name__)
+
 
 class MissingTableError(LookupError):
     """A table is needed before it was stored or any version of it was published."""
@@ -112,6 +115,7 @@ class VersionedTable:
 
     def _commit(self, staged: Version, number: int, labels: dict[str, Any]) -> None:
         self._journal.write(number, asdict(replace(staged, number=number, labels=labels)))
+        logger.info("published version %d of %s", number, self.folder.path)
 
     def _published(self, number: int | None = None) -> Version:
         version = self.version(number)

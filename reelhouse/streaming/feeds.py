@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -15,6 +16,8 @@ from pyspark.sql.types import StructType
 from reelhouse.files import Folder
 from reelhouse.scratch import new_work_folder
 
+logger = logging.getLogger(__name__)
+
 # Tables that a stream upserts into are rewritten once in this many batches.
 MAX_PENDING_UPSERTS = 16
 
@@ -69,11 +72,17 @@ def replay(
 
 
 def process_available(spark: SparkSession, writer: DataStreamWriter, checkpoint: Folder) -> None:
-    """Run a streaming query over everything that has arrived, then stop."""
+    """Run a streaming query over everything that has arrived, then stop.
+
+    Spark drops rows that come after their watermark without a word, so this warns of them.
+    """
     writer = writer.option("checkpointLocation", checkpoint.path).trigger(availableNow=True)
     with _STARTING, _streaming_settings(spark):
         query = writer.start()
     query.awaitTermination()
+    states = [state for batch in query.recentProgress for state in batch.stateOperators]
+    if too_late := sum(state.numRowsDroppedByWatermark for state in states):
+        logger.warning("%d rows came too late for %s and were dropped", too_late, checkpoint.path)
 
 
 @contextmanager

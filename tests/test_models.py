@@ -15,6 +15,7 @@ from reelhouse.analytics import network, studios
 from reelhouse.analytics.films import dated_films, directing, roles, unique_films
 from reelhouse.ml import acclaim, box_office, casting, genres, popularity, segments
 from reelhouse.ml.features import TRAINING_ENDS
+from reelhouse.operators.skew import ROWS_PER_TASK
 from reelhouse.sources.tables import SourceTables
 from tests.support import assert_rows, rows_of, table, write_tables
 
@@ -156,10 +157,8 @@ def partners(credits) -> dict[int, set[int]]:
     return worked
 
 
-def test_casting_suggestions_equal_a_search_of_the_whole_charts(strained_spark, odd_dir):
-    tables = SourceTables(strained_spark, odd_dir)
-    # Without the film that everyone is in, directors have actors left to meet.
-    credits, movies = tables.read("raw_credits").where("id % 3 = 1"), tables.read("raw_movies")
+def suggestions_by_hand(credits, movies) -> list[tuple]:
+    """Each director's best four new actors, from all pairs and a search of the whole charts."""
     worked = partners(credits)
     lead_country = F.get("production_countries.iso_3166_1", 0)
     countries = dict(rows_of(movies.groupBy("id").agg(F.min(lead_country))))
@@ -179,6 +178,24 @@ def test_casting_suggestions_equal_a_search_of_the_whole_charts(strained_spark,
         new = [a for a in dict.fromkeys(at_home + chart(worked)) if a not in {director, *known}]
         expected += [(director, rank, actor) for rank, actor in enumerate(new[:4], 1)]
     assert expected
+    return expected
+
+
+def test_casting_suggestions_equal_a_search_of_the_whole_charts(strained_spark, odd_dir):
+    tables = SourceTables(strained_spark, odd_dir)
+    # Without the film that everyone is in, directors have actors left to meet.
+    credits, movies = tables.read("raw_credits").where("id % 3 = 1"), tables.read("raw_movies")
+    expected = suggestions_by_hand(credits, movies)
+    assert_rows(casting.suggest_actors(credits, movies, count=4).drop("market", "peers"), expected)
+
+
+def test_casting_suggestions_are_exact_for_the_directors_of_a_crowded_film(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK, "20000")
+    tables = SourceTables(session, sample_dir)
+    credits = tables.read("raw_credits").withColumn("id", F.expr("IF(id % 3 = 0, 777, id)"))
+    movies = tables.read("raw_movies")
+    expected = suggestions_by_hand(credits, movies)
     assert_rows(casting.suggest_actors(credits, movies, count=4).drop("market", "peers"), expected)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators import graph, skew
 from reelhouse.operators.communities import communities
+from reelhouse.operators.crowds import join_around_crowds
 from reelhouse.operators.ranking import exact_quantiles, number_rows, sort_stored, top_rows
 from reelhouse.operators.similarity import similar_groups
 from reelhouse.operators.skew import ROWS_PER_TASK, SALT, HotKeys, fan_out_join, salted_join
@@ -106,6 +107,24 @@ def test_no_task_yields_most_rows_of_a_fan_out(strained_spark, left_rows, right_
     assert max(Counter(rows_of(tasks)).values()) < left_rows * right_rows / 2
 
 
+def test_the_shards_of_a_steep_fan_out_are_not_merged_for_their_few_bytes(spark):
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK, "8")
+    side = materialize(session.range(200, numPartitions=1).withColumn("key", F.lit(1)))
+    joined = fan_out_join(side, side.withColumnRenamed("id", "other"), "key")
+    assert max(Counter(rows_of(joined.select(F.spark_partition_id()))).values()) < 200 * 200 / 2
+
+
+def test_only_the_most_crowded_keys_of_an_owner_are_held_back(strained_spark):
+    owned = numbers(strained_spark, [(1, 7), (2, 7), (3, 7), (2, 8), (3, 8)], "key", "owner")
+    sizes = {1: 40, 2: 6, 3: 1}
+    partners = numbers(strained_spark, [(k, n) for k in sizes for n in range(sizes[k])], "key", "n")
+    joined, held_back = join_around_crowds(owned, partners, "key", "owner", 1)
+    assert_rows(held_back, [(1, 7), (2, 8)])
+    assert_rows(joined.groupBy("key", "owner").count(), [(2, 7, 6), (3, 7, 1), (3, 8, 1)])
+    assert join_around_crowds(owned.where("key = 3"), partners, "key", "owner", 1)[1] is None
+
+
 def test_a_stored_table_is_sorted_in_both_directions(session):
     rows = numbers(session, skewed_rows(), "key", "value")
     stored = materialize(rows.withColumn("key", F.col("key").cast("decimal(38,9)")))

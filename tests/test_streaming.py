@@ -144,6 +144,16 @@ def test_lone_files_are_reported_while_the_other_endpoint_is_down(spark, warehou
     assert job.read().count() == 3
 
 
+def test_a_row_behind_the_watermark_is_not_lost_in_silence(spark, warehouse, tmp_path, caplog):
+    job = FetchPairing(warehouse)
+    feed = Feed(spark, str(tmp_path), LANDED_FILE)
+    for film, hours in enumerate((9, 0)):
+        landed = {"file_id": film, "load_date": DAY, "landed_at": at(hours=hours)}
+        feed.deliver(table(spark, "movie_files", landed))
+        job.run(feed.stream().withColumn("endpoint", F.lit("movies")))
+    assert caplog.text.count("1 rows came too late") == 1
+
+
 @pytest.mark.parametrize("deliveries", [1, 7])
 def test_bursts_do_not_depend_on_batch_boundaries(spark, warehouse, odd_dir, deliveries):
     job = ChangeBursts(warehouse)
