@@ -1,4 +1,4 @@
-"""The command line: one command per scheduled job, and one to run any report."""
+"""The command line: one command per scheduled job, and others to run any report or query."""
 
 from __future__ import annotations
 
@@ -9,11 +9,13 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.defaults import POPULARITY_FLOOR
 from reelhouse.history.builds import publish_changes
 from reelhouse.jobs import compaction, daily, historical, monthly, refetch, repair, upserts
+from reelhouse.plans import silver
 from reelhouse.plans.build import Severity, WarehouseBuild
 from reelhouse.quality.gold_tables import audit_gold
 from reelhouse.reports import all_reports, default_settings, parse_settings, summary
@@ -44,7 +46,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("reelhouse").setLevel(logging.INFO)
     try:
         return options.command(create_session(), options) or 0
-    except (NothingLandedError, MissingTableError) as error:
+    except (NothingLandedError, MissingTableError, AnalysisException) as error:
         print(f"reelhouse: {error}", file=sys.stderr)
         return 1
 
@@ -73,7 +75,7 @@ def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
     for endpoint in ENDPOINTS:
         upserts.adopt_table(warehouse, endpoint, tables.read(endpoint.bronze_table))
     Bronze(warehouse).cold("raw_genres").replace(tables.read("raw_genres"))
-    daily.store_hot_lists(warehouse, tables.hot_lists())
+    daily.store_hot_lists(warehouse, tables.hot_lists(), options.require_id)
 
 
 def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -163,7 +165,21 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     rows = report(spark, options.tables, **options.settings)
     if options.warehouse:
         _warehouse(spark, options).publish(REPORTS, options.name, rows, summary(report))
-    elif options.output:
+    else:
+        _deliver(rows, options)
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a query over a warehouse's tables and views, and show or export its rows."""
+    warehouse = _warehouse(spark, options)
+    bronze = SourceTables(spark, options.tables) if options.tables else Bronze(warehouse)
+    silver.publish_views(warehouse, bronze, silver.ALL_MODELS)
+    warehouse.register_published()
+    _deliver(spark.sql(options.query), options)
+
+
+def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
+    if options.output:
         rows.write.format(options.format).option("header", True).save(options.output)
     else:
         rows.show(truncate=40)
@@ -189,6 +205,9 @@ def _parser() -> argparse.ArgumentParser:
         "tables": {"help": "folder of <table>.parquet source tables"},
         "date": {"help": "the day to run for, as YYYY-MM-DD", "type": date.fromisoformat},
         "prefix": {"help": "prefix of the catalog namespaces", "default": ""},
+        "require-id": {"help": "quarantine hot list entries without id", "action": "store_true"},
+        "output": {"help": "a new folder to write the rows to"},
+        "format": {"choices": ("parquet", "json", "csv"), "default": "parquet"},
     }
 
     def add(command: Command, *required: str) -> argparse.ArgumentParser:
@@ -205,7 +224,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_setup, "landing", "warehouse")
     options = add(_monthly, "landing", "warehouse", "date")
     options.add_argument("--popularity-floor", type=float, default=POPULARITY_FLOOR)
-    add(_adopt, "tables", "warehouse")
+    add(_adopt, "tables", "warehouse").add_argument("--require-id", **shared["require-id"])
     add(_repair, "warehouse")
     options = add(_plan, "tables", "warehouse", "date")
     options.add_argument("--popularity-floor", type=float, default=POPULARITY_FLOOR)
@@ -214,7 +233,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_changes, "tables", "warehouse")
     options = add(_daily, "landing", "warehouse", "date")
     options.add_argument("--tables", help="first flatten the day's list_pages of this folder")
-    options.add_argument("--require-id", action="store_true", help="quarantine entries without id")
+    options.add_argument("--require-id", **shared["require-id"])
     options = add(_build, "warehouse", "date")
     options.add_argument("--tables", help="read bronze from this folder instead of the warehouse")
     options.add_argument("--severity", type=Severity, choices=list(Severity), default="error")
@@ -225,9 +244,14 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("name", choices=sorted(all_reports()), metavar="NAME")
     options.add_argument("--set", action="append", default=[], metavar="NAME=VALUE")
     target = options.add_mutually_exclusive_group()
-    target.add_argument("--output", help="a new folder to write the rows to")
+    target.add_argument("--output", **shared["output"])
     target.add_argument("--publish", dest="warehouse", help="a warehouse to keep the rows in")
     options.add_argument("--prefix", **shared["prefix"])
-    options.add_argument("--format", choices=("parquet", "json", "csv"), default="parquet")
+    options.add_argument("--format", **shared["format"])
+    options = add(_sql, "warehouse")
+    options.add_argument("query", help="such as 'SELECT * FROM gold.mart_budget_over_time'")
+    options.add_argument("--tables", help="read bronze from this folder instead of the warehouse")
+    options.add_argument("--output", **shared["output"])
+    options.add_argument("--format", **shared["format"])
     commands.add_parser("list", help="List the reports.").set_defaults(command=None)
     return parser

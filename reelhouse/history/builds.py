@@ -12,7 +12,7 @@ from reelhouse.defaults import AS_OF_DATE, MONTHLY_RUN_DATE
 from reelhouse.inputs import open_tables
 from reelhouse.jobs.upserts import adopt_table, upsert_changed
 from reelhouse.plans.build import Severity, WarehouseBuild
-from reelhouse.plans.gold import MARTS, Mart
+from reelhouse.plans.gold import Mart, published_marts
 from reelhouse.session import map_concurrently, run_concurrently
 from reelhouse.sinks.bronze import Bronze
 from reelhouse.sinks.warehouse import GOLD, OPERATIONS, Warehouse
@@ -64,7 +64,7 @@ def publish_changes(warehouse: Warehouse) -> DataFrame:
         return table_changes(mart, table.read(former) if former else new.limit(0), new)
 
     description = "Rows of the gold tables that differ from their version before."
-    rows = union_all(map(changes, MARTS))
+    rows = union_all(map(changes, published_marts(warehouse)))
     return warehouse.publish(OPERATIONS, "gold_changes", rows, description)
 
 

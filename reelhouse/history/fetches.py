@@ -148,7 +148,8 @@ def _before(column: str) -> Column:
 
 def movie_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the versions of each film's cold fields with their validity ranges."""
-    versions = film_versions(MOVIES.usable(open_tables(spark, data_dir).read("movie_files")))
+    files = open_tables(spark, data_dir).read("movie_files")
+    versions = film_versions(MOVIES.only(*COLD_FIELDS).usable(files))
     description = "Versions of the cold film fields over the monthly fetches."
     return Warehouse.temporary(spark).publish(SILVER, "movie_versions", versions, description)
 
@@ -161,7 +162,7 @@ def field_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Financial corrections and their notices: an unannounced one escapes incremental refreshes."""
     tables = open_tables(spark, data_dir)
-    documents = MOVIES.usable(tables.read("movie_files"))
+    documents = MOVIES.only("budget", "revenue").usable(tables.read("movie_files"))
     return announced_corrections(documents, tables.read("movie_changes"))
 
 
@@ -175,5 +176,6 @@ def trending_as_of_details(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = open_tables(spark, data_dir)
     trending = tables.read("raw_trending")
     entries = trending.select(F.col("id").alias("movie_id"), "snapshot_date", "popularity")
-    documents = MOVIES.usable(tables.read("movie_files"), "landed_at")
-    return details_as_of(entries, documents, ("budget", "revenue", "status"))
+    fields = ("budget", "revenue", "status")
+    documents = MOVIES.only(*fields).usable(tables.read("movie_files"), "landed_at")
+    return details_as_of(entries, documents, fields)

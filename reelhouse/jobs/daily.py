@@ -15,7 +15,7 @@ from reelhouse.session import cached, map_concurrently, run_concurrently
 from reelhouse.sinks.bronze import Bronze
 from reelhouse.sinks.warehouse import Warehouse
 from reelhouse.sources import responses
-from reelhouse.sources.landing import LandingZone
+from reelhouse.sources.landing import JSON_OPTIONS, LandingZone
 from reelhouse.sources.schemas import HOT_LISTS, LIST_ENTRY
 from reelhouse.sources.tables import distinct_days, union_all
 
@@ -100,8 +100,16 @@ def backfill_days(
     )
 
 
-def store_hot_lists(warehouse: Warehouse, entries: DataFrame) -> None:
-    """Replace the days of each list that ``entries`` has rows for, and touch no other file."""
+def store_hot_lists(warehouse: Warehouse, entries: DataFrame, require_id: bool = False) -> None:
+    """Replace the days of each list that ``entries`` has rows for, and touch no other file.
+
+    With ``require_id``, entries without a film id go to the quarantine instead.
+    """
+    if require_id:
+        text = F.to_json(F.struct(*LIST_ENTRY.names, "loaded_at"), JSON_OPTIONS)
+        marked = entries.withColumns({"reason": F.lit("no_id"), "line_text": text})
+        Bronze(warehouse).rejected_entries().replace_partitions(marked.where("id IS NULL"))
+        entries = entries.where("id IS NOT NULL")
 
     def store(list_name: str) -> None:
         rows = entries.where(F.col("list_name") == list_name)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reelhouse.operators.ranking import top_rows
 from reelhouse.operators.skew import HotKeys, fan_out_join, fan_outs

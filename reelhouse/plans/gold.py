@@ -13,6 +13,7 @@ from reelhouse.inputs import open_tables
 from reelhouse.operators.ranking import sort_stored
 from reelhouse.plans import marts, silver
 from reelhouse.plans.silver import SilverModel
+from reelhouse.sinks.versioned import MissingTableError
 from reelhouse.sinks.warehouse import GOLD, Warehouse
 from reelhouse.sources.tables import Tables
 
@@ -176,6 +177,14 @@ MARTS = (
 )
 
 
+def published_marts(warehouse: Warehouse) -> list[Mart]:
+    """The tables of the build that have a version. One that tests always blocked has none."""
+    published = [mart for mart in MARTS if warehouse.table(GOLD, mart.name).version()]
+    if not published:
+        raise MissingTableError(f"no gold table has been published in {warehouse.root.path}")
+    return published
+
+
 def from_bronze(model: SilverModel | Mart, bronze: Tables, as_of: date = AS_OF_DATE) -> DataFrame:
     """A model as one plan over bronze, with nothing stored in between."""
     if isinstance(model, SilverModel):

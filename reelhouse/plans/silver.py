@@ -197,6 +197,7 @@ BUILD_MODELS = (
     TRENDING,
     POPULAR,
 )
+ALL_MODELS = (*BUILD_MODELS, LANGUAGES, NOW_PLAYING)
 
 
 def publish_views(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelhouse.defaults import AS_OF_DATE
 from reelhouse.inputs import open_tables
 from reelhouse.plans.build import Severity, WarehouseBuild
-from reelhouse.plans.gold import MARTS, Mart
+from reelhouse.plans.gold import Mart, published_marts
 from reelhouse.quality.values import ValueRange
 from reelhouse.sinks.warehouse import GOLD, OPERATIONS, Warehouse
 from reelhouse.sources.tables import union_all
@@ -49,8 +49,9 @@ def table_tests(mart: Mart, rows: DataFrame) -> DataFrame:
 
 
 def audit_gold(warehouse: Warehouse) -> DataFrame:
-    """Test the current version of every gold table, and publish the outcome."""
-    tests = union_all(table_tests(mart, warehouse.table(GOLD, mart.name).read()) for mart in MARTS)
+    """Test the current version of every published gold table, and publish the outcome."""
+    marts = published_marts(warehouse)
+    tests = union_all(table_tests(mart, warehouse.table(GOLD, mart.name).read()) for mart in marts)
     report = tests.withColumn("passed", F.col("failing_rows") == 0).coalesce(1)
     return warehouse.publish(OPERATIONS, "gold_tests", report, "Tests of the gold tables.")
 

@@ -140,9 +140,10 @@ def incomplete_films(
 def schema_drift(movie_files: DataFrame) -> DataFrame:
     """The top-level keys of each month's usable film documents, and how they changed.
 
-    The declared schema ignores unknown keys, so this is where a change at the source shows.
+    The loads ignore an unknown key and reject a known one of another type, so this is where a
+    change at the source shows.
     """
-    usable = MOVIES.usable(movie_files.withColumn("text", F.col("body")), "text")
+    usable = MOVIES.only().usable(movie_files.withColumn("text", F.col("body")), "text")
     keys = usable.select("load_date", F.explode(F.from_json("text", "map<string,variant>")))
     typed = keys.select(
         "load_date", F.col("key").alias("field_name"), _json_type(F.col("value")).alias("json_type")

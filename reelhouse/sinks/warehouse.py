@@ -93,6 +93,14 @@ class Warehouse:
             self.spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")
         return table
 
+    def register_published(self) -> None:
+        """Enter every table that was published with a description, for a catalog that is new."""
+        for layer in (SILVER, GOLD, QUARANTINE, OPERATIONS, REPORTS):
+            for name in (self.root / layer).names():
+                table = self.table(layer, name)
+                if description := table.label("description"):
+                    self.register(layer, name, table.locate(), description)
+
     def create_view(
         self, layer: str | None, name: str, columns: Iterable[str], query: str, description: str
     ) -> str:

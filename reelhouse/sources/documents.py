@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 from reelhouse.functions.json_text import is_blank, with_json_object, with_verdict
 from reelhouse.sources import schemas
 
+# The keys of a document that go by another name in bronze.
+_BRONZE_NAMES = {"cast": "cast_members", "crew": "crew_members"}
+
 
 @dataclass(frozen=True)
 class Endpoint:
@@ -21,6 +24,11 @@ class Endpoint:
     bronze_table: str
     document: StructType
 
+    def only(self, *keys: str) -> Endpoint:
+        """The endpoint for a reader of just ``id`` and ``keys``. Others may be of any type."""
+        wanted = [field for field in self.document if field.name in ("id", *keys)]
+        return replace(self, document=StructType(wanted))
+
     def check(self, files: DataFrame) -> DataFrame:
         """Parse landed files, adding ``document`` and the ``reason`` why it cannot be used.
 
@@ -38,9 +46,8 @@ class Endpoint:
 
     def accepted(self, checked: DataFrame, *keep: str) -> DataFrame:
         """The usable documents among checked files, as bronze rows with their ``load_date``."""
-        names = zip(self.document.names, schemas.TABLES[self.bronze_table].names, strict=True)
-        columns = [F.col("document")[key].alias(column) for key, column in names]
-        return checked.where(F.col("reason").isNull()).select(*columns, "load_date", *keep)
+        documents = checked.where(F.col("reason").isNull()).select("document.*", "load_date", *keep)
+        return documents.withColumnsRenamed(_BRONZE_NAMES)
 
     def rejected(self, checked: DataFrame) -> DataFrame:
         """The other checked files, as quarantine rows that keep the original body."""

@@ -84,10 +84,11 @@ class FirstSightings:
         process_available(self._spark, writer, self._checkpoint)
 
     def add_batch(self, entries: DataFrame, batch_id: int) -> None:
-        seen = self._table.read_partitions(distinct_days(entries, "snapshot_date"))
-        distinct = entries.distinct()
-        same = [distinct[name].eqNullSafe(seen[name]) for name in SIGHTING.names]
-        self._table.append(distinct.join(seen, same, "left_anti"))
+        stored = self._table.read_partitions(distinct_days(entries, "snapshot_date"))
+        arrived = entries.select(*SIGHTING.names, F.lit(True).alias("is_new"))
+        both = arrived.unionByName(stored.withColumn("is_new", F.lit(False)))
+        sightings = both.groupBy(*SIGHTING.names).agg(F.bool_and("is_new").alias("is_new"))
+        self._table.append(sightings.where("is_new"))
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -75,6 +75,11 @@ def test_a_repair_unblocks_the_build_of_adopted_tables(spark, run, tmp_path):
     assert spark.table("adopted_gold.mart_movie_financials").count() == 1
     assert run("audit", *warehouse) == (0, "")
 
+    new_catalog = ("sql", *warehouse[:2], "--prefix", "new_")
+    query = "SELECT roi FROM new_gold.mart_movie_financials JOIN new_silver.stg_movies USING (%s)"
+    assert "3.333333333" in run(*new_catalog, query % "movie_id")[1]
+    assert run(*new_catalog, query % "mistyped")[0] == 1
+
 
 def test_every_stream_runs_over_growing_tables(spark, run, odd_dir, tmp_path):
     stored, feeds = SourceTables(spark, odd_dir), Folder(spark, str(tmp_path / "feeds"))

@@ -168,6 +168,15 @@ def test_a_dated_list_file_loads_and_entries_without_id_can_be_refused(landing,
     assert_rows(bronze.rejected_entries().read().select("reason"), [("malformed",), ("no_id",)])
 
 
+def test_stored_entries_without_id_can_be_refused_and_are_kept_aside(spark, warehouse):
+    entries = ({"id": film, "title": "Dawn", "snapshot_date": JULY} for film in (1, None))
+    popular = table(spark, "raw_popular", *entries).selectExpr("*", "'popular' AS list_name")
+    daily.store_hot_lists(warehouse, popular, require_id=True)
+    bronze = Bronze(warehouse)
+    assert_rows(bronze.read("raw_popular").select("id"), [(1,)])
+    assert_rows(bronze.rejected_entries().read(), [("popular", JULY, "no_id", '{"title":"Dawn"}')])
+
+
 def test_a_reload_touches_only_the_files_of_its_days(spark, warehouse):
     daily.reload_days(table(spark, "list_pages", page(1, JUNE, 1), page(2, JULY, 2)), warehouse)
     trending = Bronze(warehouse).hot("trending")
