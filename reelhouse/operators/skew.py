@@ -151,10 +151,9 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """An inner join in which both sides may repeat a key any number of times.
 
     Here a key is hot if the rows that it yields are too many for a task, even though neither side
-    alone is. The side with more of its rows is spread, and the other is copied.
+    alone is, so keys are counted however small the files are. The side with more of a hot key's
+    rows is spread, and the other is copied.
     """
-    if has_small_input(left) and has_small_input(right):
-        return left.join(right, key)
     hot = fan_outs(left, right, key)
     hot_left = HotKeys.of_sizes([key], (row for row in hot if row.on_left), "_left_salt")
     hot_right = HotKeys.of_sizes([key], (row for row in hot if not row.on_left), "_right_salt")

@@ -71,7 +71,6 @@ def test_a_dimension_is_broadcast_only_while_it_is_small(strained_spark):
 def test_the_entries_of_large_files_are_not_broadcast_on_a_guess(spark, monkeypatch, join):
     films = materialize(spark.range(50).withColumn("cast", F.sequence(F.lit(1), F.lit(900))))
     entries = films.select("id", F.explode("cast"))
-    monkeypatch.setattr(skew, "DEFAULT_ROWS_PER_TASK", 10)
     monkeypatch.setattr(skew, "MAX_GUESSED_BYTES", 100)
     assert "Broadcast" not in physical_plan(join(entries, films.select("id"), "id"))
 
@@ -108,11 +107,10 @@ def test_no_task_yields_most_rows_of_a_fan_out(strained_spark, left_rows, right_
 
 
 def test_the_shards_of_a_steep_fan_out_are_not_merged_for_their_few_bytes(spark):
-    session = spark.newSession()
-    session.conf.set(ROWS_PER_TASK, "8")
-    side = materialize(session.range(200, numPartitions=1).withColumn("key", F.lit(1)))
+    side = materialize(spark.range(3000, numPartitions=1).withColumn("key", F.lit(1)))
     joined = fan_out_join(side, side.withColumnRenamed("id", "other"), "key")
-    assert max(Counter(rows_of(joined.select(F.spark_partition_id()))).values()) < 200 * 200 / 2
+    tasks = dict(rows_of(joined.select(F.spark_partition_id().alias("n")).groupBy("n").count()))
+    assert 2 * max(tasks.values()) < sum(tasks.values()) == 3000 * 3000
 
 
 def test_only_the_most_crowded_keys_of_an_owner_are_held_back(strained_spark):
