@@ -30,6 +30,9 @@ MAX_SHARDS = 4_096
 MAX_BROADCAST_BYTES = 1_000_000
 MAX_GUESSED_BYTES = 32_000_000
 
+# Up to this many counted rows of a few numbers each are broadcast.
+MAX_BROADCAST_ROWS = 1_000_000
+
 SALT = "_salt"
 _STORED_BYTES_PER_ROW = 40
 _HARMLESS_GROWTH = 16
@@ -58,6 +61,11 @@ def broadcast_if_small(dimension: DataFrame) -> DataFrame:
     return F.broadcast(dimension) if _input_bytes(dimension) <= MAX_BROADCAST_BYTES else dimension
 
 
+def broadcast_if_few(lookup: DataFrame, count: int, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Send a narrow table of ``count`` rows to every task, unless they are more than ``limit``."""
+    return F.broadcast(lookup) if count <= limit else lookup
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The hashes of the keys that are too large for one task, by their number of shards."""

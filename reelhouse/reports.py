@@ -11,19 +11,18 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-import reelhouse
-
 Report = Callable[..., DataFrame]
 
+REPORT_PACKAGES = ("analytics", "history", "jobs", "ml", "plans", "quality", "streaming")
+
 
 def all_reports() -> dict[str, Report]:
-    """The public functions of the subpackages whose parameters begin ``(spark, data_dir)``."""
+    """The public functions of the report packages whose parameters begin ``(spark, data_dir)``."""
     reports = {}
-    for found in pkgutil.walk_packages(reelhouse.__path__, "reelhouse."):
-        if found.name.count(".") < 2:
-            continue
-        for name, function in inspect.getmembers(importlib.import_module(found.name), _is_report):
-            reports[name] = function
+    for name in REPORT_PACKAGES:
+        package = importlib.import_module(f"reelhouse.{name}")
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            reports.update(inspect.getmembers(importlib.import_module(found.name), _is_report))
     return reports
 
 

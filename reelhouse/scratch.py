@@ -4,12 +4,21 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+P = ParamSpec("P")
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# The tables that the innermost running `releases_scratch` function has written.
+_WRITTEN: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("written")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -40,6 +49,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_work_folder(spark, "rows")
+    _WRITTEN.get([]).append((spark, path))
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -49,3 +59,32 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     written = Observation()
     stored = materialize(rows.observe(written, F.count("*").alias("rows")))
     return stored, written.get["rows"]
+
+
+def releases_scratch(job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make ``job`` store its result and then remove the tables that it materialized on the way.
+
+    Only tables written during the call are removed, whether it succeeds or fails.
+    """
+
+    @wraps(job)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        written: list[tuple[SparkSession, str]] = []
+        outer = _WRITTEN.get([])
+        scope = _WRITTEN.set(written)
+        try:
+            result = materialize(job(*args, **kwargs))
+            outer.append(written.pop())
+            return result
+        finally:
+            _WRITTEN.reset(scope)
+            for spark, path in written:
+                _remove(spark, path)
+
+    return run
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    context = spark.sparkContext
+    table = context._jvm.org.apache.hadoop.fs.Path(path)
+    table.getFileSystem(context._jsc.hadoopConfiguration()).delete(table, True)
