@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelhouse.operators.ranking import top_rows
-from reelhouse.operators.skew import HotKeys, fan_out_join, fan_outs
+from reelhouse.operators.skew import SHARDS, HotKeys, fan_out_join, fan_outs
 from reelhouse.scratch import materialize
 
 
@@ -20,11 +21,11 @@ def join_around_crowds(
 
     Returns the joined rows and the rows held back, or None if no key is crowded.
     """
-    crowds = HotKeys.of_sizes([key], fan_outs(rows, partners, key))
-    if not crowds.by_shards:
+    _, sizes = fan_outs(rows, partners, key)
+    if sizes is None:
         return rows.join(partners, key), None
-    size = crowds.shards()
-    largest = top_rows(rows.where(size > 1), [owner], [size.desc(), key], most, "_place")
-    held_back = materialize(largest.drop("_place"))
+    crowded = HotKeys.of_sizes([key], sizes).with_shards(rows).where(F.col(SHARDS) > 1)
+    largest = top_rows(crowded, [owner], [F.desc(SHARDS), key], most, "_place")
+    held_back = materialize(largest.drop("_place", SHARDS))
     others = materialize(rows.join(held_back, [key, owner], "left_anti"))
     return fan_out_join(others, partners, key), held_back

@@ -7,16 +7,25 @@ so a group of any size costs only as much as it has members.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelhouse.operators.skew import HotKeys, salted_join
-from reelhouse.scratch import materialize, materialize_counted
+from reelhouse.scratch import materialize, materialize_counted, releases_scratch
+from reelhouse.session import literal_rows
 from reelhouse.sources.tables import union_all
 
 _ITERATIONS_PER_CHECKPOINT = 5
+_LEVELS_PER_TABLE = 16
+
+# Up to this many ids are looked up by a filter, which lets Parquet skip nearly all of a table.
+_FEW_IDS = 500
 
 
+@releases_scratch
 def connected_components(memberships: DataFrame) -> DataFrame:
     """Each ``member`` with a ``component`` label that it shares with all it can reach.
 
@@ -27,13 +36,14 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     """
     nodes = memberships.select("group", F.xxhash64("member").alias("a"))
     leaders = nodes.groupBy("group").agg(F.min("a").alias("b"))
-    links = materialize(salted_join(nodes, leaders, "group").drop("group"))
+    links, remaining = materialize_counted(salted_join(nodes, leaders, "group").drop("group"))
+    size = remaining
     merges = [materialize(links.groupBy("a").agg(F.min("b")).toDF("node", "merged"))]
     while True:
-        links, remaining = materialize_counted(_contract(links, merges[-1]))
+        links, remaining = materialize_counted(_contract(links, remaining, merges[-1]))
         if not remaining:
             break
-        merges.append(materialize(_merge_targets(links)))
+        merges.append(materialize(_merge_targets(links, remaining)))
 
     # Trace the merges back. A node without a later merge was a whole component by then.
     labels = None
@@ -43,64 +53,107 @@ def connected_components(memberships: DataFrame) -> DataFrame:
             labels = merge.select("node", finished.alias("component"))
             continue
         onward = merge.withColumn("later", F.xxhash64("merged"))
-        traced = salted_join(onward, labels.withColumnRenamed("node", "later"), "later", "left")
+        later = labels.withColumnRenamed("node", "later")
+        traced = salted_join(onward, later, "later", "left", at_most=size)
         labels = traced.select("node", F.coalesce("component", finished).alias("component"))
     members = memberships.select("member").distinct().withColumn("node", F.xxhash64("member"))
     return members.join(labels, "node").drop("node")
 
 
-def _merge_targets(links: DataFrame) -> DataFrame:
+def _merge_targets(links: DataFrame, count: int) -> DataFrame:
     """For each node, the best node next to its best neighbour. This folds a star in one pass."""
     ends = links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"))
     best = ends.groupBy("node").agg(F.min("neighbour").alias("neighbour"))
     offers = best.select("node", F.least("node", "neighbour")).toDF("neighbour", "merged")
-    return HotKeys.find(ends, "neighbour").join(best, offers).drop("neighbour")
+    return HotKeys.find(ends, "neighbour", at_most=count).join(best, offers).drop("neighbour")
 
 
-def _contract(links: DataFrame, merges: DataFrame) -> DataFrame:
+def _contract(links: DataFrame, count: int, merges: DataFrame) -> DataFrame:
     """The distinct links that remain between merged nodes, under new random ids."""
     merged = links
     for end in ("a", "b"):
         renamed = merges.select("node", F.xxhash64("merged")).toDF(end, f"new_{end}")
-        merged = HotKeys.find(links, end).join(merged, renamed)
+        merged = HotKeys.find(links, end, at_most=count).join(merged, renamed)
     between = merged.where("new_a != new_b")
     return between.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
 
 
+@releases_scratch
 def distances(memberships: DataFrame, origins: DataFrame) -> DataFrame:
     """The ``distance`` from the nearest of the ``origins`` to every member that can be reached.
 
     ``via`` is the smallest group shared with a member one step closer. The search goes level by
     level without a depth limit. A neighbour of one level lies in that level, the one before or
-    the next, so only two levels need to be kept in view. Whenever half of the members in play have
-    been passed, their memberships are dropped, so a long thin tail does not rescan the whole.
+    the next, so only two levels need to be kept in view.
     """
-    hot_members = HotKeys.find(memberships, "member")
-    hot_groups = HotKeys.find(memberships, "group")
-    frontier = materialize(origins.select("member", F.lit(None).cast("bigint").alias("via")))
-    levels = [frontier]
-    in_play = memberships.select("member").distinct().count()
-    passed = first_in_play = 0
+    adjacency = _Adjacency(memberships)
+    start = _stored_level(origins.select("member", F.lit(None).cast("bigint").alias("via")))
+    before, level, distance, found = start, start, 0, []
     while True:
-        groups = hot_members.join(memberships, frontier.select("member"), "left_semi")
-        neighbours = hot_groups.join(memberships, groups.select("group").distinct(), "left_semi")
-        nearest = neighbours.groupBy("member").agg(F.min("group").alias("via"))
-        unseen = nearest.join(union_all(levels[-2:]), "member", "left_anti")
-        frontier, found = materialize_counted(unseen)
-        if not found:
-            break
-        if 2 * passed >= in_play:
-            behind = union_all(levels[first_in_play:]).select("member")
-            memberships = materialize(hot_members.join(memberships, behind, "left_anti"))
-            in_play, passed, first_in_play = in_play - passed, 0, len(levels)
-        levels.append(frontier)
-        passed += found
-    return union_all(
-        level.select("member", F.lit(distance).cast("bigint").alias("distance"), "via")
-        for distance, level in enumerate(levels)
-    )
-
-
+        found.append(level.rows.selectExpr("member", f"{distance}L AS distance", "via"))
+        before, level, distance = level, adjacency.next_level(before, level), distance + 1
+        if level.few == []:
+            return union_all(found)
+        due = distance
+        while due % _LEVELS_PER_TABLE == 0:
+            found[-_LEVELS_PER_TABLE:] = [materialize(union_all(found[-_LEVELS_PER_TABLE:]))]
+            due //= _LEVELS_PER_TABLE
+
+
+class _Level(NamedTuple):
+    """The members at one distance, and as ``few`` their ids unless there are many."""
+
+    rows: DataFrame
+    few: list[int] | None
+
+
+class _Adjacency:
+    """The memberships stored in the order of either id, so that a thin level reads little."""
+
+    def __init__(self, memberships: DataFrame) -> None:
+        self._by_member, size = materialize_counted(memberships.orderBy("member", "group"))
+        self._by_group = materialize(memberships.orderBy("group", "member"))
+        self._hot_members = HotKeys.find(memberships, "member", at_most=size)
+        self._hot_groups = HotKeys.find(memberships, "group", at_most=size)
+
+    def next_level(self, before: _Level, level: _Level) -> _Level:
+        """A thin level is found by two filtered scans, with no join and no table of its own."""
+        groups = None
+        if level.few is not None:
+            groups = _few(self._by_member.where(_among("member", level.few)).select("group"))
+        if groups is None:
+            shared = self._hot_members.join(self._by_member, level.rows.drop("via"), "left_semi")
+            shared = shared.select("group").distinct()
+            neighbours = self._hot_groups.join(self._by_group, shared, "left_semi")
+        else:
+            neighbours = self._by_group.where(_among("group", [row.group for row in groups]))
+        unseen = neighbours.groupBy("member").agg(F.min("group").alias("via"))
+        for seen in (before, level):
+            if seen.few is None:
+                unseen = unseen.join(seen.rows, "member", "left_anti")
+            else:
+                unseen = unseen.where(~_among("member", seen.few))
+        if groups is None or (reached := _few(unseen)) is None:
+            return _stored_level(unseen)
+        rows = literal_rows(unseen.sparkSession, reached, unseen.schema).coalesce(1)
+        return _Level(rows, [row.member for row in reached])
+
+
+def _stored_level(rows: DataFrame) -> _Level:
+    stored, count = materialize_counted(rows)
+    return _Level(stored, [row.member for row in stored.collect()] if count <= _FEW_IDS else None)
+
+
+def _few(rows: DataFrame) -> list[Row] | None:
+    first = rows.take(_FEW_IDS + 1)
+    return first if len(first) <= _FEW_IDS else None
+
+
+def _among(column: str, ids: Sequence[int]) -> Column:
+    return F.expr(f"`{column}` IN ({', '.join(f'{value}L' for value in ids)})" if ids else "false")
+
+
+@releases_scratch
 def influence(memberships: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """PageRank of a walk from member to group to member, with each member's number of ``groups``.
 

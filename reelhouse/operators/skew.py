@@ -9,34 +9,32 @@ result is that of the plain join, whichever keys are taken for hot.
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.scratch import materialize_counted
+from reelhouse.session import literal_rows
+
 # The session setting for the number of rows of one key that a single task may take.
 ROWS_PER_TASK = "spark.reelhouse.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 200_000
 
-# Any key beyond this many holds under 0.05% of the rows and is joined unsalted.
-MAX_HOT_KEYS = 2_000
-MAX_SHARDS = 4_096
-
-# Sizes on disk: up to the first a dimension is always broadcast, and up to the second Spark's
-# estimate of a join side is trusted.
+# A stored dimension is broadcast up to this size on disk.
 MAX_BROADCAST_BYTES = 1_000_000
-MAX_GUESSED_BYTES = 32_000_000
 
 # Up to this many counted rows of a few numbers each are broadcast.
 MAX_BROADCAST_ROWS = 1_000_000
 
-SALT = "_salt"
+SALT, SHARDS, _KEY_HASH = "_salt", "_shards", "_key_hash"
 _STORED_BYTES_PER_ROW = 40
 _HARMLESS_GROWTH = 16
 
+# Up to this many hot keys become part of the plan. More are written to a table.
+_KEYS_IN_PLAN = 2_000
+
 # A key that fills one task is seen about this often when key sizes are estimated, which puts
 # the estimate within about a tenth of the truth.
 _SIGHTINGS_PER_TASK = 100
@@ -51,11 +49,6 @@ def input_tasks(rows: DataFrame) -> float:
     return _input_bytes(rows) / (rows_per_task(rows.sparkSession) * _STORED_BYTES_PER_ROW)
 
 
-def has_small_input(rows: DataFrame) -> bool:
-    """Whether all files behind ``rows`` are one task's work, so that no group needs splitting."""
-    return input_tasks(rows) <= 1
-
-
 def broadcast_if_small(dimension: DataFrame) -> DataFrame:
     """Send a stored dimension to every task if it is small, as its few keys would all be hot."""
     return F.broadcast(dimension) if _input_bytes(dimension) <= MAX_BROADCAST_BYTES else dimension
@@ -68,34 +61,41 @@ def broadcast_if_few(lookup: DataFrame, count: int, limit: int = MAX_BROADCAST_R
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the keys that are too large for one task, by their number of shards."""
+    """The keys that are too large for one task, among about ``rows`` rows.
+
+    ``table`` has the hash and the number of shards of each, and is None if there is no such key.
+    """
 
     key: Sequence[str]
-    by_shards: Mapping[int, Sequence[int]]
+    table: DataFrame | None = None
     salt: str = SALT
+    rows: float = 0
 
     @classmethod
-    def find(cls, rows: DataFrame, *key: str) -> HotKeys:
-        """Estimate the key sizes in one pass over the key columns that shuffles next to nothing."""
-        if has_small_input(rows):
-            return cls(key, {})
+    def find(cls, rows: DataFrame, *key: str, at_most: int | None = None) -> HotKeys:
+        """Estimate the key sizes in one pass over the key columns that shuffles next to nothing.
+
+        A caller who has counted the rows says ``at_most``, which may show that no key can be hot.
+        """
         limit = rows_per_task(rows.sparkSession)
+        if at_most is not None and at_most <= limit:
+            return cls(key, rows=at_most)
         fraction = min(1.0, _SIGHTINGS_PER_TASK / limit)
-        sightings = rows.select(F.xxhash64(*key).alias("key")).sample(fraction, seed=0)
-        sizes = sightings.groupBy("key").agg((F.count("*") / (fraction * limit)).alias("tasks"))
-        return cls.of_sizes(key, _largest(sizes))
+        sightings = rows.select(F.xxhash64(*key).alias(_KEY_HASH)).sample(fraction, seed=0)
+        tasks = F.expr(f"count(*) / {fraction * limit}D AS tasks")
+        total, sizes = _census(sightings.rollup(_KEY_HASH).agg(tasks))
+        return replace(cls.of_sizes(key, sizes), rows=total.get("tasks", 0) * limit)
 
     @classmethod
-    def of_sizes(cls, key: Sequence[str], sizes: Iterable[Row], salt: str = SALT) -> HotKeys:
-        """From rows with a key's hash as ``key`` and the number of ``tasks`` that it would fill."""
-        by_shards = defaultdict(list)
-        for size in sizes:
-            by_shards[min(2 ** math.ceil(math.log2(size.tasks)), MAX_SHARDS)].append(size.key)
-        return cls(key, dict(by_shards), salt)
+    def of_sizes(cls, key: Sequence[str], sizes: DataFrame | None, salt: str = SALT) -> HotKeys:
+        """From the hashes of keys with the number of ``tasks`` that each would fill."""
+        if sizes is None or sizes.isEmpty():
+            return cls(key, None, salt)
+        return cls(key, sizes.select(_KEY_HASH, F.ceil("tasks").cast("int").alias(SHARDS)), salt)
 
     @property
     def join_key(self) -> list[str]:
-        return [*self.key, self.salt] if self.by_shards else list(self.key)
+        return list(self.key) if self.table is None else [*self.key, self.salt]
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Give each row a shard.
@@ -103,17 +103,18 @@ class HotKeys:
         The input partition spreads even exact copies and, unlike a random number, is the same
         when a lost task runs again.
         """
-        if not self.by_shards:
+        if self.table is None:
             return rows
-        shards = self.shards()
-        scatter = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), shards)
-        return rows.withColumn(self.salt, F.when(shards > 1, scatter).otherwise(0))
+        scatter = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), SHARDS)
+        shard = F.when(F.col(SHARDS) > 1, scatter).otherwise(0)
+        return self.with_shards(rows).withColumn(self.salt, shard).drop(SHARDS)
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Copy the rows of each hot key to all of its shards."""
-        if not self.by_shards:
+        if self.table is None:
             return lookup
-        return lookup.withColumn(self.salt, F.explode(F.sequence(F.lit(0), self.shards() - 1)))
+        shard = F.explode(F.sequence(F.lit(0), F.col(SHARDS) - 1))
+        return self.with_shards(lookup).withColumn(self.salt, shard).drop(SHARDS)
 
     def join(
         self, rows: DataFrame, lookup: DataFrame, how: str = "inner", where: Column | None = None
@@ -121,7 +122,7 @@ class HotKeys:
         """Join on the key and on ``where``. ``how`` must not keep unmatched lookup rows."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a salted join cannot be {how!r}")
-        left, right = self.spread(rows), self.replicate(lookup)
+        left, right = _guarded(self.spread(rows), self.rows, self.replicate(lookup))
         if where is None:
             return left.join(right, self.join_key, how).drop(self.salt)
         theirs = {name: f"_lookup_{name}" for name in self.join_key}
@@ -129,14 +130,10 @@ class HotKeys:
         joined = left.join(right.withColumnsRenamed(theirs), [*equal, where], how)
         return joined.drop(self.salt, *theirs.values())
 
-    def shards(self) -> Column:
-        """The number of shards of each row's key. There must be some hot key."""
-        key_hash = f"xxhash64({', '.join(f'`{name}`' for name in self.key)})"
-        branches = " ".join(
-            f"WHEN {key_hash} IN ({', '.join(f'{value}L' for value in hashes)}) THEN {shards}"
-            for shards, hashes in self.by_shards.items()
-        )
-        return F.expr(f"CASE {branches} ELSE 1 END")
+    def with_shards(self, rows: DataFrame) -> DataFrame:
+        """Add the number of shards of each row's key. There must be some hot key."""
+        hashed = rows.withColumn(_KEY_HASH, F.xxhash64(*self.key))
+        return hashed.join(self.table, _KEY_HASH, "left").fillna({SHARDS: 1}).drop(_KEY_HASH)
 
 
 def salted_join(
@@ -145,6 +142,7 @@ def salted_join(
     key: str | Sequence[str],
     how: str = "inner",
     where: Column | None = None,
+    at_most: int | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``lookup`` with few rows per key.
 
@@ -152,64 +150,78 @@ def salted_join(
     hot keys, so ``rows`` should be stored or at least free of shuffles.
     """
     columns = [key] if isinstance(key, str) else key
-    return HotKeys.find(rows, *columns).join(_shuffled_if_large(rows, lookup), lookup, how, where)
+    return HotKeys.find(rows, *columns, at_most=at_most).join(rows, lookup, how, where)
 
 
 def fan_out_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """An inner join in which both sides may repeat a key any number of times.
 
     Here a key is hot if the rows that it yields are too many for a task, even though neither side
-    alone is, so keys are counted however small the files are. The side with more of a hot key's
-    rows is spread, and the other is copied.
+    alone is. The side with more of a hot key's rows is spread, and the other is copied.
     """
-    hot = fan_outs(left, right, key)
-    hot_left = HotKeys.of_sizes([key], (row for row in hot if row.on_left), "_left_salt")
-    hot_right = HotKeys.of_sizes([key], (row for row in hot if not row.on_left), "_right_salt")
+    total, hot = fan_outs(left, right, key)
+    on_left, on_right = (hot and hot.where(side) for side in ("ours >= theirs", "ours < theirs"))
+    hot_left = HotKeys.of_sizes([key], on_left, "_left_salt")
+    hot_right = HotKeys.of_sizes([key], on_right, "_right_salt")
     salted_key = [*hot_left.join_key, *hot_right.join_key[1:]]
-    left = hot_right.replicate(hot_left.spread(_shuffled_if_large(left, right)))
+    left = hot_right.replicate(hot_left.spread(left))
     right = hot_left.replicate(hot_right.spread(right))
-    if any(row.growth > _HARMLESS_GROWTH for row in hot):
+    left, right = _guarded(left, total.get("ours", 0), right)
+    right, left = _guarded(right, total.get("theirs", 0), left)
+    if hot is not None and not hot.where(F.least("ours", "theirs") > _HARMLESS_GROWTH).isEmpty():
         # Without a stated number, adaptive execution would merge the shards for their few bytes.
         partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         left, right = (side.repartition(partitions, *salted_key) for side in (left, right))
     return left.join(right, salted_key).drop(hot_left.salt, hot_right.salt)
 
 
-def fan_outs(left: DataFrame, right: DataFrame, key: str) -> list[Row]:
-    """The keys for which a join would yield more rows than a task should, counted exactly.
+def fan_outs(left: DataFrame, right: DataFrame, key: str) -> tuple[dict, DataFrame | None]:
+    """The census of the keys for which a join would yield more rows than a task should.
 
-    Each has its hash as ``key``, the ``tasks`` it would fill, whether more of its rows are
-    ``on_left``, and as ``growth`` the rows that each of those turns into.
+    Each has the exact number of rows that are ``ours``, on the left, and ``theirs``.
     """
     left_keys, right_keys = (
-        rows.select(F.xxhash64(key).alias("key"), F.lit(is_left).alias("is_left"))
+        rows.select(F.xxhash64(key).alias(_KEY_HASH), F.lit(is_left).alias("is_left"))
         for rows, is_left in ((left.dropna(subset=key), True), (right, False))
     )
-    left_rows, right_rows = F.count_if("is_left"), F.count_if(~F.col("is_left"))
-    keys = left_keys.unionByName(right_keys).groupBy("key")
-    return _largest(
-        keys.agg(
-            (left_rows / rows_per_task(left.sparkSession) * right_rows).alias("tasks"),
-            (left_rows >= right_rows).alias("on_left"),
-            F.least(left_rows, right_rows).alias("growth"),
-        )
-    )
+    sides = (F.count_if("is_left").alias("ours"), F.count_if(~F.col("is_left")).alias("theirs"))
+    counts = left_keys.unionByName(right_keys).rollup(_KEY_HASH).agg(*sides)
+    tasks = F.col("ours") / rows_per_task(left.sparkSession) * F.col("theirs")
+    return _census(counts.withColumn("tasks", tasks))
+
+
+def _census(sizes: DataFrame) -> tuple[dict, DataFrame | None]:
+    """Of a rollup by key, the total and the keys that fill more than one task, if there are any."""
+    large = sizes.where("tasks > 1")
+    first = large.orderBy(F.asc_nulls_first(_KEY_HASH)).take(_KEYS_IN_PLAN + 2)
+    total, keys = first[0].asDict() if first else {}, first[1:]
+    if not keys:
+        return total, None
+    if len(keys) > _KEYS_IN_PLAN:
+        return total, broadcast_if_few(*materialize_counted(large.dropna(subset=_KEY_HASH)))
+    return total, F.broadcast(literal_rows(sizes.sparkSession, keys, sizes.schema))
+
+
+def _guarded(rows: DataFrame, count: float, partner: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Keep Spark from broadcasting ``rows`` on an estimate that their ``count`` contradicts.
+
+    It takes an unnested list for one row, and so would broadcast millions of entries. No hint
+    forbids just that, so then the partner is measured and the kind of join is chosen here. In all
+    other cases adaptive execution is left to go by the real sizes.
+    """
+    if count <= MAX_BROADCAST_ROWS or not _looks_small(rows.select(F.lit(0))):
+        return rows, partner
+    stored, partners = materialize_counted(partner)
+    if partners <= MAX_BROADCAST_ROWS and _looks_small(stored):
+        return rows, F.broadcast(stored)
+    return rows.hint("merge"), stored
 
 
-def _shuffled_if_large(rows: DataFrame, partner: DataFrame) -> DataFrame:
-    """Rule out a broadcast if both sides of a join come from large files.
-
-    Spark takes an unnested list for one row, and so would broadcast millions of entries.
-    """
-    large = all(_input_bytes(side) > MAX_GUESSED_BYTES for side in (rows, partner))
-    return rows.hint("merge") if large else rows
+def _looks_small(rows: DataFrame) -> bool:
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
 def _input_bytes(rows: DataFrame) -> int:
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
-
-
-def _largest(sizes: DataFrame) -> list[Row]:
-    """The keys that fill most ``tasks``, among those that fill more than one."""
-    return sizes.where(F.col("tasks") > 1).orderBy(F.desc("tasks")).limit(MAX_HOT_KEYS).collect()

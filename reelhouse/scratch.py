@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
 from typing import ParamSpec
@@ -16,7 +17,7 @@ P = ParamSpec("P")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-# The tables that the innermost running `releases_scratch` function has written.
+# The tables written so far in the innermost open `scratch_scope`.
 _WRITTEN: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("written")
 
 
@@ -61,25 +62,29 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, written.get["rows"]
 
 
-def releases_scratch(job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
-    """Make ``job`` store its result and then remove the tables that it materialized on the way.
+@contextmanager
+def scratch_scope() -> Iterator[list[tuple[SparkSession, str]]]:
+    """On leaving, remove the tables that this thread materialized inside, and nothing else."""
+    written: list[tuple[SparkSession, str]] = []
+    scope = _WRITTEN.set(written)
+    try:
+        yield written
+    finally:
+        _WRITTEN.reset(scope)
+        for spark, path in written:
+            _remove(spark, path)
 
-    Only tables written during the call are removed, whether it succeeds or fails.
-    """
+
+def releases_scratch(job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make ``job`` store its result and then remove the tables that it materialized on the way."""
 
     @wraps(job)
     def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
-        written: list[tuple[SparkSession, str]] = []
         outer = _WRITTEN.get([])
-        scope = _WRITTEN.set(written)
-        try:
+        with scratch_scope() as written:
             result = materialize(job(*args, **kwargs))
             outer.append(written.pop())
-            return result
-        finally:
-            _WRITTEN.reset(scope)
-            for spark, path in written:
-                _remove(spark, path)
+        return result
 
     return run
 
