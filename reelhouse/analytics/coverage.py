@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.analytics.films import dated_films, trusted_rating
+from reelhouse.analytics.films import all_films, trusted_rating
 from reelhouse.defaults import POPULARITY_FLOOR
 from reelhouse.functions.dates import decade
 from reelhouse.functions.numbers import partial_mean, weighted_mean
@@ -59,4 +59,4 @@ def popularity_floor_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each popularity floor would bend the budgets, ratings and languages of a decade."""
     tables = open_tables(spark, data_dir)
     export = latest_export(tables.read("id_export_lines"))
-    return floor_effects(dated_films(tables.read("raw_movies")), export)
+    return floor_effects(all_films(tables.read("raw_movies")).dropna(subset="release_date"), export)

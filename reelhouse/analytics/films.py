@@ -7,23 +7,44 @@ from pyspark.sql import functions as F
 
 from reelhouse.defaults import MIN_VOTES
 from reelhouse.functions.dates import parse_date
-from reelhouse.operators.skew import HotKeys, broadcast_if_small
+from reelhouse.functions.lists import distinct_values
+from reelhouse.operators.skew import HotKeys, broadcast_if_few, broadcast_if_small
 from reelhouse.plans import silver
+from reelhouse.scratch import materialize_counted
 
 
 def stored_once(rows: DataFrame) -> DataFrame:
     """The rows whose ``movie_id`` is not null and occurs in no other row.
 
-    Copies of an id may disagree and nothing says which is right, so none of them is used. An
-    aggregate, unlike a window, folds a much-repeated id before the shuffle.
+    Copies of an id may disagree, so none of them is used. Only the ids are shuffled to find them.
     """
-    others = [name for name in rows.columns if name != "movie_id"]
-    films = (
-        rows.where(F.col("movie_id").isNotNull())
-        .groupBy("movie_id")
-        .agg(F.count("*").alias("_rows"), *(F.first(name).alias(name) for name in others))
+    films = rows.where(F.col("movie_id").isNotNull())
+    repeated = films.groupBy("movie_id").count().where("count > 1").select("movie_id")
+    return films.join(broadcast_if_few(*materialize_counted(repeated)), "movie_id", "left_anti")
+
+
+def freshest_rows(movies: DataFrame, *columns: Column | str) -> DataFrame:
+    """``movie_id``, ``vote_count`` and ``columns`` of every film, from one of its rows.
+
+    Votes only ever grow, so that is the row with the most. ``columns`` break a tie, in turn.
+    """
+    films = movies.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("movie_id"))
+    freshest = films.agg(F.max(F.struct("vote_count", *columns)).alias("row"))
+    return freshest.select("movie_id", "row.*")
+
+
+def all_films(movies: DataFrame) -> DataFrame:
+    """Every film once, also one that is stored several times, with its figures and makers."""
+    return freshest_rows(
+        movies,
+        parse_date("release_date").alias("release_date"),
+        "original_language",
+        "budget",
+        "revenue",
+        "vote_average",
+        F.array_sort(distinct_values("production_countries.iso_3166_1")).alias("country_codes"),
+        F.array_sort(distinct_values("production_companies.id")).alias("company_ids"),
     )
-    return films.where(F.col("_rows") == 1).drop("_rows")
 
 
 def unique_films(movies: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelhouse.analytics.films import dated_films, unique_films
+from reelhouse.analytics.films import all_films, unique_films
 from reelhouse.functions.lists import distinct_values
 from reelhouse.inputs import open_tables
 from reelhouse.operators.ranking import top_rows
@@ -113,7 +113,8 @@ def language_growth_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regional_growth_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast Africa, Asia and South America grow in films in neither English nor Portuguese."""
-    return regional_growth(dated_films(open_tables(spark, data_dir).read("raw_movies")))
+    films = all_films(open_tables(spark, data_dir).read("raw_movies"))
+    return regional_growth(films.dropna(subset="release_date"))
 
 
 def top_producing_countries(spark: SparkSession, data_dir: str) -> DataFrame:

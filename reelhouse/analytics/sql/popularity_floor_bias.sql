@@ -7,7 +7,8 @@ judged AS (
                SELECT 1 FROM exported
                WHERE exported.id = films.id AND coalesce(exported.popularity, 0) >= popularity_floor
            ) AS kept
-    FROM (SELECT *, unnest([1, 2, 5, 10, 20, 50]::DOUBLE[]) AS popularity_floor FROM {{ films }}) films
+    FROM (SELECT *, unnest([1, 2, 5, 10, 20, 50]::DOUBLE[]) AS popularity_floor
+          FROM {{ all_films }}) films
     WHERE decade IS NOT NULL
 )
 SELECT popularity_floor, decade, count(*) FILTER (kept) AS kept_movies, count(*) AS all_movies,

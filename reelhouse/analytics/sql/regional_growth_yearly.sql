@@ -7,16 +7,15 @@ WITH regions (region, codes) AS (
            ('South America', 'AR BO BR BV CL CO EC FK GF GS GY PE PY SR UY VE')
 ),
 members AS (
-    SELECT movie_id AS id, coalesce(region, 'Elsewhere') AS region
-    FROM {{ stg_movie_countries }}
+    SELECT id, coalesce(region, 'Elsewhere') AS region
+    FROM (SELECT id, unnest(country_codes) AS country_iso FROM {{ all_films }})
     LEFT JOIN (SELECT region, unnest(string_split(codes, ' ')) AS country_iso FROM regions) USING (country_iso)
-    WHERE country_iso IS NOT NULL
     UNION SELECT id, 'World' FROM raw_movies
 ),
 years AS (
     SELECT region, year(release_date) AS release_year, count(*) AS total_movies,
            count(*) FILTER (original_language NOT IN ('en', 'pt')) AS other_language_movies
-    FROM {{ films }} JOIN members USING (id)
+    FROM {{ all_films }} JOIN members USING (id)
     WHERE release_date IS NOT NULL
     GROUP BY ALL
 )

@@ -5,29 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.analytics.films import has_financials, profit, trusted_rating, unique_films
-from reelhouse.functions.lists import distinct_values
+from reelhouse.analytics.films import all_films, has_financials, profit, trusted_rating
 from reelhouse.functions.numbers import positive_total
 from reelhouse.inputs import open_tables
 from reelhouse.operators.communities import communities
 from reelhouse.operators.skew import salted_join
 from reelhouse.plans import silver
-from reelhouse.scratch import materialize
-
-
-def coproduction_ties(films: DataFrame) -> DataFrame:
-    """Tie each company of a co-production to the next by id, and the last to the first.
-
-    For up to three companies this ring is every pair. For more it stays linear, gives each company
-    the same weight per film, and links a team that keeps meeting in the same way every time.
-    """
-    teams = films.select(F.array_sort(distinct_values("company_ids")).alias("team"))
-    size = F.array_size("team")
-    ring = teams.where(size > 1).select("team", F.posexplode("team").alias("seat", "a"))
-    next_seat = (F.col("seat") + 1) % size
-    return ring.select("a", F.get("team", next_seat).alias("b"), F.lit(1).alias("weight"))
+from reelhouse.scratch import materialize, releases_scratch
 
 
+@releases_scratch
 def studio_families(movies: DataFrame) -> DataFrame:
     """Each company with its family, named after the smallest member, and the family's figures.
 
@@ -35,13 +22,13 @@ def studio_families(movies: DataFrame) -> DataFrame:
     many of its members took part.
     """
     films = materialize(
-        unique_films(movies).select(
+        all_films(movies).select(
             "movie_id", "company_ids", "budget", "revenue", trusted_rating().alias("rating")
         )
     )
-    each_company = F.explode(distinct_values("company_ids"))
-    produced = films.withColumn("company_id", each_company).drop("company_ids")
-    found = communities(coproduction_ties(films)).withColumnRenamed("node", "company_id")
+    produced = films.withColumn("company_id", F.explode("company_ids")).drop("company_ids")
+    memberships = produced.selectExpr("movie_id AS group", "company_id AS member")
+    found = communities(memberships).withColumnRenamed("member", "company_id")
     companies = materialize(
         produced.groupBy("company_id")
         .agg(F.count("*").alias("company_movies"))

@@ -1,85 +1,147 @@
-"""Communities in a weighted graph: groups tied more closely than their sizes would suggest."""
+"""Communities of members who share groups more often than their activity alone would suggest.
+
+A group of ``k`` members ties each pair of them with weight ``1 / (k - 1)``, so a member's weight is
+its number of groups. The pairs are never listed: a tie to a community is counted from how many of
+its members each group has, so a group of any size costs only as much as it has members.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections import deque
+from collections.abc import Iterator
+from itertools import cycle
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.operators.ranking import number_rows, top_rows
 from reelhouse.operators.skew import HotKeys, salted_join
-from reelhouse.scratch import materialize
+from reelhouse.scratch import materialize, materialize_counted, releases_scratch
 
-# One node in this many sits out each move, or two neighbours could swap places for ever.
-_RESTING = 7
+# The communities that a step weighs for each mover. Every step draws them anew among equals.
+_CHOICES = 4
 
+_ROUNDING = 1e-12
 
-def communities(ties: DataFrame, passes: int = 3) -> DataFrame:
-    """Give each ``node`` of the undirected ties (``a``, ``b``, whole ``weight``) a ``community``.
 
-    Every pass merges each community into the neighbour that raises modularity most, and then lets
-    single nodes move to where they fit best. Modularity discounts the ties that size alone
-    explains, so a hub that works with everyone does not pull everyone together. More passes give
-    fewer and larger communities. Each step costs a few joins over the ties.
-    """
-    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour")
-    directed = ties.select(both_ways, "weight")
-    arcs = materialize(directed.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
-    degrees = arcs.groupBy("node").agg(F.sum("weight").alias("degree"))
-    labels = materialize(degrees.withColumn("community", F.col("node")))
-    graph = _Graph(arcs, labels)
-    for number in range(passes):
-        labels = graph.move(graph.merge(labels), seed=number)
-    return graph.move(labels, seed=passes).select("node", "community")
-
-
-class _Graph:
-    """The steps over fixed arcs. ``labels`` hold each node's ``degree`` and ``community``."""
-
-    def __init__(self, arcs: DataFrame, labels: DataFrame) -> None:
-        self._arcs = arcs
-        self._hot = HotKeys.find(arcs, "node")
-        self._total = labels.agg(F.sum("degree")).first()[0] or 1
-
-    def merge(self, labels: DataFrame) -> DataFrame:
-        places = _with_volumes(labels)
-        own = places.selectExpr("node", "community AS unit", "volume AS degree")
-        options = self._hot.join(self._offers(places), own).where("unit != community")
-        staying = places.selectExpr("community AS unit", "volume AS degree", "community", "volume")
-        best = materialize(self._best(options, staying))
-        # Two communities that choose each other, and all that choose either, get the smaller name.
-        onward = best.select(F.col("unit").alias("community"), F.col("community").alias("onward"))
-        targets = salted_join(best, onward, "community").select(
-            F.col("unit").alias("community"), F.least("community", "onward").alias("target")
-        )
-        merged = salted_join(labels, targets, "community")
-        return materialize(merged.select("node", "degree", F.col("target").alias("community")))
-
-    def move(self, labels: DataFrame, seed: int) -> DataFrame:
-        places = _with_volumes(labels)
-        awake = F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(_RESTING)) > 0
-        options = self._hot.join(self._offers(places).where(awake), labels.select("node", "degree"))
-        best = self._best(*(rows.withColumnRenamed("node", "unit") for rows in (options, places)))
-        return materialize(best.withColumnRenamed("unit", "node"))
-
-    def _offers(self, places: DataFrame) -> DataFrame:
-        """Each arc with the community at its far end. The arcs are symmetric, as are hot keys."""
-        reversed_arcs = self._hot.join(self._arcs, places.select("node", "community", "volume"))
-        return reversed_arcs.drop("node").withColumnRenamed("neighbour", "node")
-
-    def _best(self, options: DataFrame, staying: DataFrame) -> DataFrame:
-        """The community, its own or a neighbouring one, in which each unit adds most modularity."""
-        choice = ["unit", "degree", "community", "volume"]
-        choices = options.select(*choice, "weight", F.lit(False).alias("own")).unionByName(
-            staying.select(*choice, F.lit(0).alias("weight"), F.lit(True).alias("own"))
-        )
-        summed = choices.groupBy(*choice).agg(
-            F.sum("weight").alias("weight"), F.bool_or("own").alias("own")
-        )
-        others = F.col("volume") - F.when(F.col("own"), F.col("degree")).otherwise(0)
-        gain = F.col("weight") - F.col("degree") / self._total * others
-        best = F.max_by("community", F.struct(gain, F.xxhash64("community")))
-        return summed.groupBy("unit", "degree").agg(best.alias("community"))
+class Partition(NamedTuple):
+    """``seats`` has a row per group and member, with the member's ``community``."""
 
+    seats: DataFrame
+    modularity: float
 
-def _with_volumes(labels: DataFrame) -> DataFrame:
-    volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
-    return salted_join(labels, volumes, "community")
+
+@releases_scratch
+def communities(memberships: DataFrame, tolerance: float = 0.001) -> DataFrame:
+    """The ``community`` of each ``member`` who shares a ``group``, labelled by some member's id."""
+    (final,) = deque(refinements(memberships, tolerance), maxlen=1)
+    return final.seats.select("member", "community").distinct()
+
+
+def refinements(memberships: DataFrame, tolerance: float = 0.001) -> Iterator[Partition]:
+    """Partitions of ever higher modularity, beginning with every member alone.
+
+    Whole communities and single members take turns to move where they fit best. A step is kept only
+    if modularity rises, and the search ends when neither kind raises it by more than ``tolerance``.
+    ``memberships`` should be stored, and holds distinct pairs without nulls.
+    """
+    sizes = memberships.groupBy("group").count().where("count > 1")
+    weighted = salted_join(memberships, sizes, "group").selectExpr(
+        "group", "member", "1 / (count - 1) AS weight", "member AS community"
+    )
+    seats, total = materialize_counted(weighted)
+    current, idle_steps = Partition(seats, _modularity(seats, total)), 0
+    yield current
+    for seed, mover in enumerate(cycle(("community", "member"))):
+        if idle_steps == 2:
+            return
+        seats = current.seats.withColumn("mover", F.col(mover))
+        better = _improved(seats, _wishes(seats, total, seed), total, current.modularity)
+        gain = better.modularity - current.modularity if better else 0
+        idle_steps = 0 if gain > tolerance else idle_steps + 1
+        if better:
+            yield (current := better)
+
+
+def _modularity(seats: DataFrame, total: int) -> float:
+    """The share of all weight that lies within communities, less the share that chance would."""
+    within = F.sum("weight") * (F.count("*") - 1)
+    teams = seats.groupBy("group", "community").agg(within.alias("within"), F.count("*").alias("n"))
+    excess = F.sum("within") / total - F.pow(F.sum("n") / total, 2)
+    by_community = teams.groupBy("community").agg(excess.alias("excess"))
+    return by_community.agg(F.sum("excess")).first()[0] or 0.0
+
+
+def _wishes(seats: DataFrame, total: int, seed: int) -> DataFrame:
+    """Each ``mover`` that would raise modularity, with its best ``target`` and that ``gain``."""
+    hot_groups, hot_movers, hot_communities = (
+        HotKeys.find(seats, key, at_most=total) for key in ("group", "mover", "community")
+    )
+    teams = seats.groupBy("group", "community").agg(F.count("*").alias("theirs"))
+    volumes = teams.groupBy("community").agg(F.sum("theirs").alias("volume"))
+    teams = hot_communities.join(teams, volumes).withColumnRenamed("community", "target")
+    held = seats.groupBy("group", "mover", "community").agg(
+        F.count("*").alias("ours"), F.sum("weight").alias("pull")
+    )
+    # The same lot for both directions, so that equals choose each other.
+    lot = F.xxhash64(F.least("community", "target"), F.greatest("community", "target"), F.lit(seed))
+
+    strongest_first = [F.desc("theirs"), "volume", F.xxhash64("target", F.lit(seed))]
+    leaders = top_rows(teams, ["group"], strongest_first, _CHOICES + 1, "place")
+    met = hot_groups.join(held, leaders).where("target != community")
+    offers = met.groupBy("mover", "community", "target", "volume").agg(
+        F.sum(F.col("pull") * F.col("theirs")).alias("tie")
+    )
+    closest_first = [F.round("tie", 9).desc(), "volume", lot]
+    shortlist = top_rows(offers, ["mover"], closest_first, _CHOICES, "place")
+    choices = shortlist.groupBy("mover").agg(F.collect_list("target").alias("choices"))
+
+    # Each choice, and staying put, is weighed over all groups of the mover.
+    asked = hot_movers.join(held, choices).withColumn(
+        "choice", F.explode(F.array_append("choices", F.col("community")))
+    )
+    stays = F.col("target") == F.col("community")
+    others = F.col("theirs") - F.when(stays, F.col("ours")).otherwise(0)
+    ties = (
+        hot_groups.join(asked, teams, where=F.col("choice") == F.col("target"))
+        .groupBy("mover", "community", "target", "volume")
+        .agg(F.sum(F.col("pull") * others).alias("tie"), F.sum("ours").alias("size"))
+    )
+    away = F.when(~stays, F.struct("tie", "volume", lot.alias("lot"), "target"))
+    options = ties.groupBy("mover", "community").agg(
+        F.max(F.when(stays, F.struct("tie", "volume", "size"))).alias("home"),
+        F.collect_list(away).alias("away"),
+    )
+    home = F.col("home")
+
+    def judged(away: Column) -> Column:
+        expected = home.size / total * (away.volume - home.volume + home.size)
+        gain = F.round(away.tie - home.tie - expected, 9).alias("gain")
+        return F.struct(gain, away.lot.alias("lot"), away.target.alias("target"))
+
+    best = options.withColumn("best", F.array_max(F.transform("away", judged)))
+    return best.select("mover", "community", "best.target", "best.gain").where("gain > 0")
+
+
+def _improved(seats: DataFrame, wishes: DataFrame, total: int, to_beat: float) -> Partition | None:
+    """Grant the wishes. If together they do not raise modularity, try their better half."""
+    wishes, count = materialize_counted(wishes)
+    while count:
+        # Between two communities all moves go one way, or members would only swap places.
+        border = F.struct(F.least("community", "target"), F.greatest("community", "target"))
+        crossings = wishes.withColumn("border", border)
+        way = F.max_by("target", F.struct("gain", "target")).alias("way")
+        ways = crossings.groupBy("border").agg(way)
+        moves = salted_join(crossings, ways, "border", at_most=count)
+        granted = moves.where("target = way").select("mover", "target")
+        moved = salted_join(seats, granted, "mover", "left", at_most=total).select(
+            "group", "member", "weight", F.coalesce("target", "community").alias("community")
+        )
+        moved = materialize(moved)
+        if (modularity := _modularity(moved, total)) > to_beat + _ROUNDING:
+            return Partition(moved, modularity)
+        count //= 2
+        ranked = number_rows(wishes, [], [F.desc("gain"), "mover"], "place")
+        wishes = materialize(ranked.where(F.col("place") <= count).drop("place"))
+    return None

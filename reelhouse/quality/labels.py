@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelhouse.analytics.films import stored_once
+from reelhouse.analytics.films import freshest_rows
 from reelhouse.analytics.hot_lists import listed_films
 from reelhouse.functions.labels import ENGLISH_GENRES, english_genre_sql
 from reelhouse.functions.literals import lookup_sql
@@ -50,7 +50,7 @@ def stale_cold_fields(movies: DataFrame, entries: DataFrame) -> DataFrame:
     fields = LISTED_COLD_FIELDS
     newest = F.max(F.struct("snapshot_date", "loaded_at", *fields)).alias("listed")
     listed = listed_films(entries).groupBy("movie_id").agg(newest)
-    films = stored_once(movies.select(F.col("id").alias("movie_id"), *fields))
+    films = freshest_rows(movies, *fields)
     pairs = (part for name in fields for part in (F.lit(name), name, f"listed.{name}"))
     compared = films.join(listed, "movie_id").select(
         "movie_id",

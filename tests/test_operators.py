@@ -12,11 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelhouse.operators import graph, skew
-from reelhouse.operators.communities import communities
+from reelhouse.operators.communities import communities, refinements
 from reelhouse.operators.crowds import join_around_crowds
 from reelhouse.operators.ranking import exact_quantiles, number_rows, sort_stored, top_rows
 from reelhouse.operators.similarity import similar_groups
-from reelhouse.operators.skew import ROWS_PER_TASK, SALT, HotKeys, fan_out_join, salted_join
+from reelhouse.operators.skew import ROWS_PER_TASK, SALT, SHARDS, HotKeys, fan_out_join, salted_join
 from reelhouse.scratch import materialize
 from reelhouse.session import literal_rows
 from reelhouse.sources.schemas import BIGINT, DOUBLE, record
@@ -55,8 +55,21 @@ def test_exact_copies_are_spread_by_their_input_partition(strained_spark):
     assert HotKeys.find(copies, "key").spread(copies).select(SALT).distinct().count() > 8
 
 
-def test_small_input_is_joined_without_a_census(spark):
-    assert HotKeys.find(numbers(spark, skewed_rows(), "key", "value"), "key").by_shards == {}
+def test_rows_without_a_hot_key_are_not_salted(spark):
+    assert HotKeys.find(numbers(spark, skewed_rows(), "key", "value"), "key").table is None
+
+
+def test_a_hot_key_in_a_well_compressed_file_is_split(spark):
+    rows = materialize(spark.range(0, 2_000_000, 1, 8).selectExpr("7L AS key"))
+    assert skew.input_tasks(rows) < 0.1
+    assert HotKeys.find(rows, "key").spread(rows).select(SALT).distinct().count() > 1
+
+
+def test_any_number_of_hot_keys_is_split(strained_spark):
+    rows = strained_spark.range(0, 60_000, 1, 4).selectExpr("id % 3000 AS key", "id")
+    hot = HotKeys.find(rows, "key")
+    assert_rows(hot.table.groupBy(SHARDS).count(), [(3, 3000)])
+    assert hot.join(rows, strained_spark.range(3000).toDF("key")).count() == 60_000
 
 
 def test_a_dimension_is_broadcast_only_while_it_is_small(strained_spark):
@@ -68,11 +81,20 @@ def test_a_dimension_is_broadcast_only_while_it_is_small(strained_spark):
 
 
 @pytest.mark.parametrize("join", [salted_join, fan_out_join])
-def test_the_entries_of_large_files_are_not_broadcast_on_a_guess(spark, monkeypatch, join):
-    films = materialize(spark.range(50).withColumn("cast", F.sequence(F.lit(1), F.lit(900))))
+def test_a_tiny_aggregate_is_broadcast_and_unnested_entries_are_not(spark, join):
+    films = materialize(spark.range(50).withColumn("cast", F.array_repeat(F.lit(1), 30_000)))
     entries = films.select("id", F.explode("cast"))
-    monkeypatch.setattr(skew, "MAX_GUESSED_BYTES", 100)
-    assert "Broadcast" not in physical_plan(join(entries, films.select("id"), "id"))
+    lookup = spark.range(3_000_000).groupBy((F.col("id") % 50).alias("id")).count()
+    assert "BuildLeft" in physical_plan(entries.join(lookup, "id"))
+    plan = physical_plan(join(entries, lookup, "id"))
+    assert "BuildRight" in plan and "BuildLeft" not in plan
+
+
+def test_adaptive_execution_may_broadcast_a_lookup_that_turns_out_small(spark):
+    rows = spark.range(3_000_000).selectExpr("id % 50 AS key")
+    joined = salted_join(rows, rows.groupBy("key").count(), "key").agg(F.max("count"))
+    assert_rows(joined, [(60_000,)])
+    assert "BroadcastHashJoin" in physical_plan(joined)
 
 
 def test_a_salted_join_refuses_to_repeat_unmatched_lookup_rows(spark):
@@ -85,8 +107,8 @@ def test_the_size_of_a_hot_key_is_estimated_closely(spark):
     session = spark.newSession()
     session.conf.set(ROWS_PER_TASK, "20000")
     rows = session.range(0, 660_000, 1, 4).selectExpr("IF(id % 3 = 0, -1, id % 200) AS key")
-    hot = HotKeys.find(rows, "key").by_shards
-    assert {shards: len(keys) for shards, keys in hot.items()} == {16: 1}
+    ((shards,),) = rows_of(HotKeys.find(rows, "key").table.select(SHARDS))
+    assert 10 <= shards <= 13
 
 
 def test_a_fan_out_join_gives_the_rows_of_a_plain_one(session):
@@ -207,8 +229,10 @@ def test_components_follow_chains_of_any_length(session):
     assert sorted(sorted(members) for (members,) in found) == expected
 
 
-def test_distances_equal_a_breadth_first_search(session):
-    pairs = tangled_memberships(chain=9)
+@pytest.mark.parametrize(("few_ids", "chain"), [(500, 40), (3, 9)])
+def test_distances_equal_a_breadth_first_search(session, monkeypatch, few_ids, chain):
+    monkeypatch.setattr(graph, "_FEW_IDS", few_ids)
+    pairs = tangled_memberships(chain)
     memberships = numbers(session, pairs, "group", "member")
     reached = graph.distances(memberships, numbers(session, [(0,)], "member"))
     assert_rows(reached, [(member, *route) for member, route in search(pairs, 0).items()])
@@ -244,9 +268,33 @@ def test_the_similarity_join_misses_nothing(session, threshold):
 
 
 def test_communities_stay_apart_despite_a_hub_tied_to_everyone(session):
-    teams = [range(start, start + 6) for start in (10, 20, 30, 40)]
-    ties = [(a, b, 3) for team in teams for a, b in combinations(team, 2)]
-    ties += [(0, node, 1) for team in teams for node in team]
-    labels = dict(rows_of(communities(numbers(session, ties, "a", "b", "weight"))))
-    assert all(len({labels[node] for node in team}) == 1 for team in teams)
+    hub, *others = random.Random(6).sample(range(-(10**12), 10**12), 25)
+    teams = [others[start::4] for start in range(4)]
+    groups = [pair for team in teams for pair in combinations(team, 2)] * 3
+    groups += [(hub, member) for member in others]
+    pairs = [(group, member) for group, members in enumerate(groups) for member in members]
+    labels = dict(rows_of(communities(numbers(session, pairs, "group", "member"))))
+    assert all(len({labels[member] for member in team}) == 1 for team in teams)
     assert len({labels[team[0]] for team in teams}) == len(teams)
+
+
+def test_modularity_counts_all_pairs_of_large_groups_and_rises_with_every_step(spark):
+    chance = random.Random(7)
+    ids = chance.sample(range(10**6), 36)
+    families = [ids[start::3] for start in range(3)]
+    groups = [chance.sample(family, 8) for family in families for _ in range(5)]
+    groups += [chance.sample(ids, 8), ids]
+
+    def modularity(labels):
+        ties = [(a, b, 1 / (len(group) - 1)) for group in groups for a, b in combinations(group, 2)]
+        volumes = Counter(labels[member] for group in groups for member in group)
+        within = sum(2 * weight for a, b, weight in ties if labels[a] == labels[b])
+        return within / volumes.total() - sum((v / volumes.total()) ** 2 for v in volumes.values())
+
+    pairs = [(group, member) for group, members in enumerate(groups) for member in members]
+    steps = list(refinements(numbers(spark, pairs, "group", "member")))
+    labels = [dict(rows_of(step.seats.select("member", "community"))) for step in steps]
+    scores = [step.modularity for step in steps]
+    assert scores == pytest.approx(list(map(modularity, labels))) and scores == sorted(set(scores))
+    found = [{labels[-1][member] for member in family} for family in families]
+    assert [len(names) for names in found] == [1, 1, 1] and len(set.union(*found)) == 3
