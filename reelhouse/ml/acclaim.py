@@ -14,14 +14,16 @@ from reelhouse.functions.numbers import partial_mean
 from reelhouse.inputs import open_tables
 from reelhouse.ml.features import (
     FILM_NUMBERS,
+    LIMITS,
     TRAINING_ENDS,
+    FeatureLimits,
     clamp,
     ridge_pipeline,
     with_film_features,
 )
 from reelhouse.operators.skew import salted_join
 from reelhouse.plans import silver
-from reelhouse.scratch import materialize
+from reelhouse.scratch import materialize, releases_scratch
 from reelhouse.sources.tables import union_all
 
 MAKERS = ("director", "actor", "company")
@@ -33,7 +35,10 @@ PRIOR_FILMS = 2.0
 _NORMAL_TO_LOGISTIC = 1.702
 
 
-def acclaim_probabilities(films: DataFrame, credits: DataFrame, training_ends: date) -> DataFrame:
+@releases_scratch
+def acclaim_probabilities(
+    films: DataFrame, credits: DataFrame, training_ends: date, limits: FeatureLimits = LIMITS
+) -> DataFrame:
     """For each rated film from ``training_ends`` on, the probability of a high rating.
 
     The model predicts the rating itself, which holds more information than whether it is high, and
@@ -42,7 +47,7 @@ def acclaim_probabilities(films: DataFrame, credits: DataFrame, training_ends: d
     rated = films.where((F.col("vote_count") > MIN_VOTES) & F.col("vote_average").isNotNull())
     older = F.col("release_date") < training_ends
     examples = materialize(
-        with_film_features(rated).select(
+        with_film_features(rated, limits).select(
             "movie_id",
             "company_ids",
             "tags",
@@ -57,7 +62,8 @@ def acclaim_probabilities(films: DataFrame, credits: DataFrame, training_ends: d
 
     records = _maker_records(examples, credits, mean_rating)
     featured = materialize(examples.join(records, "movie_id", "left").fillna(0.0, list(MAKERS)))
-    model = ridge_pipeline([*FILM_NUMBERS, *MAKERS]).fit(featured.where("label IS NOT NULL"))
+    pipeline = ridge_pipeline([*FILM_NUMBERS, *MAKERS], limits.tag_buckets)
+    model = pipeline.fit(featured.where("label IS NOT NULL"))
     spread = max(model.stages[-1].summary.rootMeanSquaredError, 0.1)
     margin = (F.col("prediction") - HIGH_RATING) / spread
     probability = 1 / (1 + F.exp(-_NORMAL_TO_LOGISTIC * margin))
@@ -92,9 +98,15 @@ def _maker_records(examples: DataFrame, credits: DataFrame, mean_rating: float)
 
 
 def acclaim_forecast(
-    spark: SparkSession, data_dir: str, training_ends: date = TRAINING_ENDS
+    spark: SparkSession,
+    data_dir: str,
+    training_ends: date = TRAINING_ENDS,
+    min_budget: int = LIMITS.min_budget,
+    max_hours: float = LIMITS.max_hours,
+    tag_buckets: int = LIMITS.tag_buckets,
 ) -> DataFrame:
     """Predict which recent films are highly rated, beside whether they are."""
     tables = open_tables(spark, data_dir)
     films = dated_films(tables.read("raw_movies"))
-    return acclaim_probabilities(films, tables.read("raw_credits"), training_ends)
+    limits = FeatureLimits(min_budget, max_hours, tag_buckets)
+    return acclaim_probabilities(films, tables.read("raw_credits"), training_ends, limits)

@@ -13,7 +13,9 @@ from reelhouse.inputs import open_tables
 from reelhouse.ml.features import (
     FILM_FACTS,
     FILM_NUMBERS,
+    LIMITS,
     TRAINING_ENDS,
+    FeatureLimits,
     clamp,
     ridge_pipeline,
     with_film_features,
@@ -21,10 +23,10 @@ from reelhouse.ml.features import (
 from reelhouse.scratch import materialize, new_work_folder
 
 # The logarithm of the largest amount that a revenue column can hold.
-_MAX_LOG_REVENUE = 43.0
+MAX_LOG_REVENUE = 43.0
 
 
-def train_revenue_model(films: DataFrame, path: str) -> bool:
+def train_revenue_model(films: DataFrame, path: str, limits: FeatureLimits = LIMITS) -> bool:
     """Fit log revenue on the films whose revenue is known and store the model at a new ``path``.
 
     Returns False, and stores nothing, if there is no such film.
@@ -32,28 +34,36 @@ def train_revenue_model(films: DataFrame, path: str) -> bool:
     known = films.where(F.col("revenue") > 0)
     if known.isEmpty():
         return False
-    examples = with_film_features(known).withColumn("label", F.log("revenue"))
-    ridge_pipeline(FILM_NUMBERS, penalty=0.005).fit(examples).save(path)
+    examples = with_film_features(known, limits).withColumn("label", F.log("revenue"))
+    ridge_pipeline(FILM_NUMBERS, limits.tag_buckets, penalty=0.005).fit(examples).save(path)
     return True
 
 
-def score_revenue(films: DataFrame, path: str) -> DataFrame:
-    """Add ``predicted_revenue`` from the model stored at ``path``."""
-    scored = PipelineModel.load(path).transform(with_film_features(films))
-    predicted = F.exp(clamp(F.col("prediction"), 0.0, _MAX_LOG_REVENUE))
+def score_revenue(
+    films: DataFrame, path: str, limits: FeatureLimits = LIMITS, max_log: float = MAX_LOG_REVENUE
+) -> DataFrame:
+    """Add ``predicted_revenue`` from the model stored at ``path``, trained with ``limits``."""
+    scored = PipelineModel.load(path).transform(with_film_features(films, limits))
+    predicted = F.exp(clamp(F.col("prediction"), 0.0, max_log))
     return scored.select(*films.columns, predicted.alias("predicted_revenue"))
 
 
 def revenue_forecast(
-    spark: SparkSession, data_dir: str, training_ends: date = TRAINING_ENDS
+    spark: SparkSession,
+    data_dir: str,
+    training_ends: date = TRAINING_ENDS,
+    min_budget: int = LIMITS.min_budget,
+    max_hours: float = LIMITS.max_hours,
+    tag_buckets: int = LIMITS.tag_buckets,
 ) -> DataFrame:
     """Learn from older films with a budget, and predict the revenue of recent and coming ones."""
     budgeted = dated_films(open_tables(spark, data_dir).read("raw_movies")).where("budget > 0")
     films = materialize(budgeted.select("movie_id", "revenue", *FILM_FACTS))
     older = F.col("release_date") < training_ends
     path = new_work_folder(spark, "revenue_model")
-    if train_revenue_model(films.where(older), path):
-        scored = score_revenue(films.where(~older), path)
+    limits = FeatureLimits(min_budget, max_hours, tag_buckets)
+    if train_revenue_model(films.where(older), path, limits):
+        scored = score_revenue(films.where(~older), path, limits)
     else:
         scored = films.where(~older).withColumn("predicted_revenue", F.lit(None).cast("double"))
     return scored.select("movie_id", "revenue", "predicted_revenue")

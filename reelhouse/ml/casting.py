@@ -1,4 +1,10 @@
-"""Actors that a director has not worked with yet, but that the director's peers keep casting."""
+"""Actors that a director has not worked with yet, but who move in the director's circles.
+
+A score is the chance of a short random walk: from a director's film to one of its actors, on to
+another film of theirs, and to an actor there. A second walk leads through the film's countries to
+their busiest actors, which helps where a director has made little. Each film and person passes on a
+vector of fixed width with its likeliest actors, so no step pairs all the people of a film.
+"""
 
 from __future__ import annotations
 
@@ -7,143 +13,138 @@ from pyspark.sql import functions as F
 
 from reelhouse.analytics.films import directing, roles
 from reelhouse.inputs import open_tables
-from reelhouse.operators.crowds import join_around_crowds
 from reelhouse.operators.ranking import number_rows, top_rows
-from reelhouse.operators.skew import HotKeys, salted_join
-from reelhouse.scratch import materialize
-from reelhouse.session import map_concurrently
-
-# The market that all directors belong to. It fills the lists that a home market cannot.
-WORLD = "*"
+from reelhouse.operators.skew import HotKeys, fan_out_join, salted_join
+from reelhouse.plans import silver
+from reelhouse.scratch import materialize, materialize_counted, releases_scratch
 
 _PAIR = ["director_id", "actor_id"]
-_PLACES_PER_BLOCK = 1_000
-
-
-def suggest_actors(credits: DataFrame, movies: DataFrame, count: int = 10) -> DataFrame:
-    """For each director, the ``count`` new actors whom most of their peers have worked with.
+_PLACES_PER_ROW = 1_000
 
-    A director's peers are the directors of the same home market: the country that leads most of
-    their productions. Collaborations are so sparse that this finds more of a director's future
-    actors than factorising the collaboration matrix does. It also needs no comparison of every
-    director with every actor: each market has one chart, and a director's suggestions are the
-    best places on it that are not taken by their own past partners.
 
-    The cast of a director's most crowded film is not listed among those partners. It is struck
-    from the chart instead, once for all directors of that film.
-    """
-    directed, cast = map_concurrently(
-        credits.sparkSession, materialize, (directing(credits), roles(credits))
-    )
-    together, crowded = join_around_crowds(directed, cast, "movie_id", "director_id", 1)
-    partners = materialize(together.select(*_PAIR).distinct())
-    if crowded is not None:
-        possible = salted_join(partners, crowded, "director_id")
-        in_crowd = possible.join(cast, ["movie_id", "actor_id"], "left_semi")
-        partners = materialize(partners.join(in_crowd, _PAIR, "left_anti"))
-
-    memberships = materialize(_memberships(directed, partners, crowded, movies))
-    charts = _charts(memberships, partners, None if crowded is None else cast, count)
-    places = _first_free_places(memberships, _taken_places(partners, memberships, charts), count)
-    offered = salted_join(places, charts, ["chart", "place"])
-
-    preference = F.struct((F.col("market") == WORLD).alias("abroad"), "place", "market", "peers")
-    actors = offered.groupBy(*_PAIR).agg(F.min(preference).alias("best"))
-    top = top_rows(actors, ["director_id"], ["best"], count, "suggestion_rank")
-    return top.select("director_id", "suggestion_rank", "actor_id", "best.market", "best.peers")
-
-
-def _memberships(
-    directed: DataFrame, partners: DataFrame, crowded: DataFrame | None, movies: DataFrame
+@releases_scratch
+def suggest_actors(
+    credits: DataFrame,
+    movies: DataFrame,
+    count: int = 10,
+    width: int = 32,
+    country_weight: float = 3.0,
 ) -> DataFrame:
-    """Each director's markets: the world, and a home market if any of their films has a country.
+    """For each director, the ``count`` new actors with the highest ``score``.
 
-    ``known`` counts their listed partners and themselves, and ``movie_id`` is their crowded film.
+    ``width`` is the length of the vectors, and ``country_weight`` that of the second walk against
+    the first. Where the walks reach too few new actors, the busiest others follow with score 0.
     """
-    lead_country = F.get("production_countries.iso_3166_1", 0)
-    countries = movies.groupBy("id").agg(F.min(lead_country)).toDF("movie_id", "market")
-    located = salted_join(directed, countries.where(F.col("market") != WORLD), "movie_id")
-    films = located.groupBy("director_id", "market").count()
-    homes = top_rows(films, ["director_id"], [F.desc("count"), "market"], 1, "place")
-    themselves = directed.select("director_id").distinct()
-    people = partners.select("director_id").unionByName(themselves).groupBy("director_id")
-    directors = (
-        people.agg(F.count("*").alias("known"))
-        .join(homes, "director_id", "left")
-        .join(directed.limit(0) if crowded is None else crowded, "director_id", "left")
-    )
-    each_market = F.explode(F.array_compact(F.array(F.lit(WORLD), "market")))
-    markets = directors.withColumn("market", each_market)
-    return markets.select("director_id", "known", "market", "movie_id", _chart(F.col("movie_id")))
-
-
-def _charts(
-    memberships: DataFrame, partners: DataFrame, crowds: DataFrame | None, count: int
-) -> DataFrame:
-    """The top of every chart. ``crowds`` holds the casts of the crowded films, if there are any."""
-    worked = salted_join(partners, memberships, "director_id")
-    votes = worked.select("market", "actor_id", F.lit(1).alias("peers"))
-    crews = memberships.dropna().groupBy("chart", "market", "movie_id")
-    crews = crews.agg(F.count("*").alias("peers"), F.max("known").alias("known"))
-    if crowds is not None:
-        votes = votes.unionByName(salted_join(crowds, crews, "movie_id").select(*votes.columns))
-    actors = materialize(votes.groupBy("market", "actor_id").agg(F.sum("peers").alias("peers")))
-    ranked = number_rows(actors, ["market"], [F.desc("peers"), "actor_id"], "place")
-
-    # A director's partners and the director take up at most ``known`` places of a chart.
-    deepest = memberships.agg(F.max("known")).scalar() + count
-    charts = ranked.where(F.col("place") <= deepest).select("*", _chart(F.lit(None)))
-    if crowds is not None:
-        charts = charts.unionByName(_charts_beyond(crowds, crews, ranked, count))
-    return materialize(charts)
-
-
-def _charts_beyond(crowds: DataFrame, crews: DataFrame, ranked: DataFrame, count: int) -> DataFrame:
-    """For the directors of each crowded film and market, that market's chart without its cast."""
-    sizes = crowds.groupBy("movie_id").agg(F.count("*").alias("size"))
-    last_block = F.expr(f"(size + known + {count}) DIV {_PLACES_PER_BLOCK}")
-    wanted = crews.join(sizes, "movie_id").select(
-        "chart", "market", "movie_id", F.explode(F.sequence(F.lit(0), last_block)).alias("block")
+    cast = materialize(roles(credits))
+    sizes = materialize(cast.groupBy("movie_id").agg(F.count("*").alias("size")))
+    fame = materialize(cast.groupBy("actor_id").agg(F.count("*").alias("films")))
+    directed = salted_join(materialize(directing(credits)), sizes, "movie_id", "left")
+    directed = materialize(directed.fillna({"size": 0}))
+
+    by_country = _country_vectors(cast, movies, width)
+    vectors = _costar_vectors(cast, sizes, fame, width).unionByName(
+        by_country.withColumn("score", F.col("score") * country_weight)
     )
-    blocks = ranked.withColumn("block", F.expr(f"place DIV {_PLACES_PER_BLOCK}"))
-    top = blocks.join(wanted, ["market", "block"])
-    others = top.join(crowds, ["movie_id", "actor_id"], "left_anti")
-    stored = materialize(others.select("chart", "market", "actor_id", "peers"))
-    return number_rows(stored, ["chart"], [F.desc("peers"), "actor_id"], "place")
-
-
-def _chart(crowded_film: Column) -> Column:
-    """The name of a market's chart, or of its version without the cast of a crowded film."""
-    film = F.coalesce(crowded_film.cast("string"), F.lit(""))
-    return F.concat_ws(":", film, "market").alias("chart")
+    reached = salted_join(directed, vectors, "movie_id").withColumnRenamed("candidate", "actor_id")
+    scores = materialize(reached.groupBy(*_PAIR).agg(F.round(F.sum("score"), 12).alias("score")))
+    chosen = _best(_strangers(scores, directed, cast).withColumn("place", F.lit(0)), count)
+    chosen = _filled_up(materialize(chosen), directed, cast, fame, count)
+    return chosen.select("director_id", "suggestion_rank", "actor_id", "score")
+
+
+def _costar_vectors(cast: DataFrame, sizes: DataFrame, fame: DataFrame, width: int) -> DataFrame:
+    """For each film, the likeliest actors outside it among the co-stars of its cast."""
+    hot_films, hot_actors = (HotKeys.find(cast, key) for key in ("movie_id", "actor_id"))
+    seats = materialize(hot_actors.join(hot_films.join(cast, sizes), fame))
+    leads = top_rows(seats, ["movie_id"], [F.desc("films"), "actor_id"], width, "place")
+    films = leads.selectExpr("movie_id", "actor_id AS candidate", "1 / size AS score")
+    met = hot_films.join(seats, films).where("candidate != actor_id")
+    actors = _strongest(_summed(met, "actor_id", "films"), "actor_id", width)
+    around = _summed(hot_actors.join(seats, actors), "movie_id", "size")
+    own = cast.toDF("movie_id", "candidate")
+    return _strongest(around.join(own, own.columns, "left_anti"), "movie_id", width)
+
+
+def _country_vectors(cast: DataFrame, movies: DataFrame, width: int) -> DataFrame:
+    """For each film, the busiest actors of each of its countries by their share of its roles."""
+    listed = silver.COUNTRIES.rows(movies).select("movie_id", "country_iso").dropna()
+    # The countries of the world bound a film's set.
+    countries = listed.groupBy("movie_id").agg(F.collect_set("country_iso").alias("all"))
+    located = materialize(countries.selectExpr("movie_id", "size(all) n", "explode(all) country"))
+    played = salted_join(cast, located, "movie_id").groupBy("country", "actor_id").count()
+    totals = played.groupBy("country").agg(F.sum("count").alias("roles"))
+    charts = _strongest(played.toDF("country", "candidate", "score"), "country", width)
+    shares = salted_join(located, charts.join(totals, "country"), "country")
+    return shares.selectExpr("movie_id", "candidate", "score / roles / n AS score")
+
+
+def _summed(steps: DataFrame, owner: str, choices: str) -> DataFrame:
+    chance = F.sum(F.col("score") / F.col(choices)).alias("score")
+    return steps.groupBy(owner, "candidate").agg(chance)
+
+
+def _strongest(scores: DataFrame, owner: str, width: int) -> DataFrame:
+    """Scores are compared in single precision, so the order of summing decides no tie."""
+    order = [F.col("score").cast("float").desc(), "candidate"]
+    return top_rows(scores, [owner], order, width, "place").drop("place")
+
+
+def _strangers(pairs: DataFrame, directed: DataFrame, cast: DataFrame) -> DataFrame:
+    """Those of the stored pairs that share no film.
+
+    For each film of a director, either its cast is listed or the director's candidates are looked
+    up in it, whichever are fewer. So giant films cost no more than the candidates do.
+    """
+    offered = pairs.groupBy("director_id").agg(F.count("*").alias("offers"))
+    visits = materialize(salted_join(directed, offered, "director_id"))
+    listed = fan_out_join(visits.where("size <= offers"), cast, "movie_id")
+    asked = fan_out_join(visits.where("size > offers"), pairs.select(*_PAIR), "director_id")
+    found = asked.join(cast, ["movie_id", "actor_id"], "left_semi")
+    partners = listed.select(*_PAIR).union(found.select(*_PAIR))
+    return pairs.where("director_id != actor_id").join(partners, _PAIR, "left_anti")
 
 
-def _taken_places(partners: DataFrame, memberships: DataFrame, charts: DataFrame) -> DataFrame:
-    """The places that a director's partners, and the director, hold on the director's charts."""
-    themselves = memberships.where(F.col("market") == WORLD).select("director_id", "director_id")
-    ruled_out = partners.select(*_PAIR).union(themselves)
-    own_charts = memberships.select("director_id", "known", "chart")
-    placed = salted_join(ruled_out, own_charts, "director_id")
-    listed = charts.select("actor_id", "place", F.col("chart").alias("listed_on"))
-    same_chart = F.col("chart") == F.col("listed_on")
-    return HotKeys.find(ruled_out, "actor_id").join(placed, listed, where=same_chart)
+def _best(candidates: DataFrame, count: int) -> DataFrame:
+    order = [F.desc("score"), "place", "actor_id"]
+    return top_rows(candidates, ["director_id"], order, count, "suggestion_rank")
 
 
-def _first_free_places(memberships: DataFrame, taken: DataFrame, count: int) -> DataFrame:
-    """Chart places that include each director's first ``count`` that are not ``taken``.
+def _filled_up(
+    chosen: DataFrame, directed: DataFrame, cast: DataFrame, fame: DataFrame, count: int
+) -> DataFrame:
+    """Go ever further down the chart of all actors for the directors whose lists are short.
 
-    These lie among the first ``known`` + ``count``, and each of them follows the top of the chart
-    or a taken place by at most ``count``.
+    The cast of a director's largest film is passed over once for all directors of that film.
     """
-    chart = ["director_id", "chart"]
-    in_reach = taken.where(F.col("place") <= F.col("known") + count)
-    blocked = materialize(in_reach.select(*chart, "place"))
-    starts = blocked.unionByName(memberships.select(*chart, F.lit(0).alias("place")))
-    following = F.explode(F.sequence(F.col("place") + 1, F.col("place") + count))
-    return materialize(starts.select(*chart, following.alias("place")).subtract(blocked))
-
-
-def casting_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten actors for each director, with the market and the number of peers who have cast them."""
+    busiest_first = [F.desc("films"), "actor_id"]
+    chart, actors = materialize_counted(number_rows(fame, [], busiest_first, "place"))
+    largest = top_rows(directed, ["director_id"], [F.desc("size"), "movie_id"], 1, "n")
+    depth = 0
+    while depth < actors:
+        full = chosen.where(F.col("suggestion_rank") == count)
+        short, directors = materialize_counted(largest.join(full, "director_id", "left_anti"))
+        if not directors:
+            break
+        depth = 8 * (depth or count)
+        last = F.least(F.col("size") + depth, F.lit(actors)).alias("last")
+        places = (
+            short.select("movie_id", last)
+            .distinct()
+            .selectExpr("*", f"explode(sequence(1, last, {_PLACES_PER_ROW})) AS first")
+            .selectExpr(
+                "movie_id",
+                f"explode(sequence(first, least(first + {_PLACES_PER_ROW - 1}, last))) AS place",
+            )
+        )
+        others = salted_join(places, chart, "place").join(cast, cast.columns, "left_anti")
+        others = top_rows(others, ["movie_id"], ["place"], depth, "nth")
+        offers = salted_join(short, others, "movie_id").selectExpr(*_PAIR, "0D AS score", "place")
+        new = _strangers(materialize(offers.join(chosen, _PAIR, "left_anti")), directed, cast)
+        chosen = materialize(_best(chosen.drop("suggestion_rank").unionByName(new), count))
+    return chosen
+
+
+def casting_suggestions(spark: SparkSession, data_dir: str, width: int = 32) -> DataFrame:
+    """Ten actors for each director, drawn from the circles and countries that they work in."""
     tables = open_tables(spark, data_dir)
-    return suggest_actors(tables.read("raw_credits"), tables.read("raw_movies"))
+    return suggest_actors(tables.read("raw_credits"), tables.read("raw_movies"), width=width)

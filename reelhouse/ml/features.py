@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import HashingTF, VectorAssembler
@@ -16,9 +17,6 @@ from reelhouse.functions.lists import distinct_values
 # Models learn from the films released before this day and are applied to the others.
 TRAINING_ENDS = date(2020, 1, 1)
 
-# Smaller budgets are typing errors or stated in millions, and say nothing about a film's size.
-PLAUSIBLE_BUDGET = 10_000
-
 FILM_FACTS = (
     "release_date",
     "budget",
@@ -28,13 +26,27 @@ FILM_FACTS = (
     "country_codes",
 )
 FILM_NUMBERS = ("log_budget", "has_budget", "hours", "has_runtime")
-_TAG_BUCKETS = 512
 
 
-def with_film_features(films: DataFrame) -> DataFrame:
+class FeatureLimits(NamedTuple):
+    """Where a film's facts stop being taken at face value, and how many tags a model tells apart.
+
+    A budget below ``min_budget`` is a typing error or stated in millions, and counts as unknown.
+    """
+
+    min_budget: int = 10_000
+    max_hours: float = 4.0
+    tag_buckets: int = 512
+
+
+LIMITS = FeatureLimits()
+
+
+def with_film_features(films: DataFrame, limits: FeatureLimits = LIMITS) -> DataFrame:
     """From ``FILM_FACTS``, add the ``FILM_NUMBERS`` and ``tags`` for all that is a category."""
-    has_budget = F.coalesce(F.col("budget") >= PLAUSIBLE_BUDGET, F.lit(False))
+    has_budget = F.coalesce(F.col("budget") >= limits.min_budget, F.lit(False))
     has_runtime = F.coalesce(F.col("runtime") > 0, F.lit(False))
+    hours = F.least(F.col("runtime") / 60, F.lit(limits.max_hours))
     tags = F.concat(
         _tags("genre", F.col("genre_ids")),
         _tags("country", F.col("country_codes")),
@@ -45,21 +57,21 @@ def with_film_features(films: DataFrame) -> DataFrame:
         {
             "log_budget": F.when(has_budget, F.log("budget")).otherwise(0.0),
             "has_budget": has_budget.cast("double"),
-            "hours": F.when(has_runtime, F.least(F.col("runtime") / 60, F.lit(4.0))).otherwise(0.0),
+            "hours": F.when(has_runtime, hours).otherwise(0.0),
             "has_runtime": has_runtime.cast("double"),
             "tags": tags,
         }
     )
 
 
-def ridge_pipeline(numbers: Sequence[str], penalty: float = 0.02) -> Pipeline:
+def ridge_pipeline(numbers: Sequence[str], tag_buckets: int, penalty: float = 0.02) -> Pipeline:
     """A ridge regression of ``label`` on ``numbers`` and hashed ``tags``.
 
     The width is fixed, so the normal equations are summed up in one pass over any number of rows.
     """
     return Pipeline(
         stages=[
-            HashingTF(inputCol="tags", outputCol="tag_counts", numFeatures=_TAG_BUCKETS),
+            HashingTF(inputCol="tags", outputCol="tag_counts", numFeatures=tag_buckets),
             VectorAssembler(inputCols=[*numbers, "tag_counts"], outputCol="features"),
             LinearRegression(regParam=penalty, solver="normal", standardization=False),
         ]

@@ -13,14 +13,18 @@ from reelhouse.functions.lists import distinct_values
 from reelhouse.inputs import open_tables
 from reelhouse.ml.features import TRAINING_ENDS
 from reelhouse.operators.skew import salted_join
-from reelhouse.scratch import materialize
+from reelhouse.scratch import materialize, materialize_counted, releases_scratch
 
 # A word's films are blended with this many average films, so that a rare word counts for little.
 PRIOR_FILMS = 8
 
+# A word table of up to this many numbers is sent to every task.
+MAX_BROADCAST_LIFTS = 8_000_000
+
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
+@releases_scratch
 def suggest_genres(films: DataFrame, genres: DataFrame, training_ends: date) -> DataFrame:
     """Learn the words of each genre from older films, and suggest a genre for every other film.
 
@@ -51,7 +55,7 @@ def suggest_genres(films: DataFrame, genres: DataFrame, training_ends: date) ->
         return others.select("movie_id", "has_genre", nothing.alias("suggested_genre_id"))
 
     used = others.select("movie_id", "has_genre", F.explode_outer("words").alias("word"))
-    evidence = salted_join(used, _word_lifts(training, shares), "word", "left")
+    evidence = with_word_lifts(used, _word_lifts(training, shares))
     scores = ", ".join(
         f"struct({share}D + coalesce(sum(lift_{n}), 0) AS score, {genre_id}L AS genre_id)"
         for n, (genre_id, share) in enumerate(shares.items())
@@ -60,6 +64,14 @@ def suggest_genres(films: DataFrame, genres: DataFrame, training_ends: date) ->
     return evidence.groupBy("movie_id", "has_genre").agg(best.alias("suggested_genre_id"))
 
 
+def with_word_lifts(used: DataFrame, lifts: DataFrame) -> DataFrame:
+    """Look words up where they stand if their table fits, so films are summed before a shuffle."""
+    lifts, words = materialize_counted(lifts)
+    if words * len(lifts.columns) <= MAX_BROADCAST_LIFTS:
+        return used.join(F.broadcast(lifts), "word", "left")
+    return salted_join(used, lifts, "word", "left")
+
+
 def _genre_shares(training: DataFrame) -> dict[int, float]:
     """For each genre that occurs, the fraction of the training films that have it."""
     listed = training.select(F.posexplode("known").alias("position", "genre_id"))

@@ -18,10 +18,12 @@ LAST_TRAINING_DAY = date(2026, 6, 20)
 LOOKBACK_DAYS = (1, 3, 7, 28)
 
 # A forecast stays within a factor of e^2 of today's value, and within the range of a double.
-_MAX_LOG_CHANGE, _MAX_LOG = 2.0, 700.0
+MAX_LOG_CHANGE, _MAX_LOG = 2.0, 700.0
 
 
-def forecast_next_day(entries: DataFrame, last_training_day: date) -> DataFrame:
+def forecast_next_day(
+    entries: DataFrame, last_training_day: date, max_log_change: float = MAX_LOG_CHANGE
+) -> DataFrame:
     """Predict each film's popularity for the next day, from ``last_training_day`` on.
 
     The model learns the change in log popularity from how far today stands above the film's own
@@ -49,13 +51,17 @@ def forecast_next_day(entries: DataFrame, last_training_day: date) -> DataFrame:
     else:
         changes = training.withColumn("label", F.log("next_popularity") - level)
         scored = LinearRegression(regParam=1e-4, solver="normal").fit(changes).transform(current)
-    change = clamp(F.col("prediction"), -_MAX_LOG_CHANGE, _MAX_LOG_CHANGE)
+    change = clamp(F.col("prediction"), -max_log_change, max_log_change)
     predicted = F.exp(clamp(level + change, -_MAX_LOG, _MAX_LOG))
     return scored.select(*days.columns, "next_popularity", predicted.alias("predicted_popularity"))
 
 
 def popularity_forecast(
-    spark: SparkSession, data_dir: str, last_training_day: date = LAST_TRAINING_DAY
+    spark: SparkSession,
+    data_dir: str,
+    last_training_day: date = LAST_TRAINING_DAY,
+    max_log_change: float = MAX_LOG_CHANGE,
 ) -> DataFrame:
     """Next-day popularity forecasts beside what really followed, from all three hot lists."""
-    return forecast_next_day(open_tables(spark, data_dir).hot_lists(), last_training_day)
+    entries = open_tables(spark, data_dir).hot_lists()
+    return forecast_next_day(entries, last_training_day, max_log_change)

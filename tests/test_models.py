@@ -17,7 +17,7 @@ from reelhouse.ml import acclaim, box_office, casting, genres, popularity, segme
 from reelhouse.ml.features import TRAINING_ENDS
 from reelhouse.operators.skew import ROWS_PER_TASK
 from reelhouse.sources.tables import SourceTables
-from tests.support import assert_rows, rows_of, table, write_tables
+from tests.support import assert_rows, physical_plan, rows_of, table, write_tables
 
 MODELS = (
     box_office.revenue_forecast,
@@ -157,8 +157,8 @@ def partners(credits) -> dict[int, set[int]]:
     return worked
 
 
-def suggestions_by_hand(credits, movies) -> list[tuple]:
-    """Each director's best four new actors, from all pairs and a search of the whole charts."""
+def home_chart_suggestions(credits, movies) -> list[tuple]:
+    """A simpler rule to beat: the ten new actors whom most directors of the country have cast."""
     worked = partners(credits)
     lead_country = F.get("production_countries.iso_3166_1", 0)
     countries = dict(rows_of(movies.groupBy("id").agg(F.min(lead_country))))
@@ -176,30 +176,78 @@ def suggestions_by_hand(credits, movies) -> list[tuple]:
     for director, known in worked.items():
         at_home = chart(d for d in homes if homes[d] == homes.get(director))
         new = [a for a in dict.fromkeys(at_home + chart(worked)) if a not in {director, *known}]
-        expected += [(director, rank, actor) for rank, actor in enumerate(new[:4], 1)]
+        expected += [(director, actor) for actor in new[:10]]
     assert expected
     return expected
 
 
-def test_casting_suggestions_equal_a_search_of_the_whole_charts(strained_spark, odd_dir):
+def assert_full_lists_of_new_actors(credits, movies, count):
+    worked, actors = partners(credits), {actor for _, actor in rows_of(roles(credits))}
+    lists = defaultdict(list)
+    for row in casting.suggest_actors(credits, movies, count).orderBy("suggestion_rank").collect():
+        lists[row.director_id].append(row)
+    assert worked
+    for director, known in worked.items():
+        rows, new = lists[director], actors - known - {director}
+        assert len({row.actor_id for row in rows} & new) == len(rows) == min(count, len(new))
+        assert [row.score for row in rows] == sorted((row.score for row in rows), reverse=True)
+
+
+def test_casting_suggestions_are_new_and_complete_on_odd_rows(strained_spark, odd_dir):
     tables = SourceTables(strained_spark, odd_dir)
     # Without the film that everyone is in, directors have actors left to meet.
     credits, movies = tables.read("raw_credits").where("id % 3 = 1"), tables.read("raw_movies")
-    expected = suggestions_by_hand(credits, movies)
-    assert_rows(casting.suggest_actors(credits, movies, count=4).drop("market", "peers"), expected)
+    assert_full_lists_of_new_actors(credits, movies, count=4)
+
+
+def test_several_giant_films_do_not_pair_their_directors_with_their_actors(spark, monkeypatch):
+    crew = [{"id": -n, "job": "Director"} for n in range(1, 101)]
+    casts = [range(start, start + 3000) for start in (0, 1000, 2000)]
+    giants = [
+        {"id": film, "crew_members": crew, "cast_members": [{"id": n} for n in cast]}
+        for film, cast in enumerate(casts)
+    ]
+    others = [{"id": 9 + n, "cast_members": [{"id": 9000 + n % 20}]} for n in range(80)]
+    joined, fan_out_join = [], casting.fan_out_join
+
+    def counting_join(*arguments):
+        joined.append((rows := fan_out_join(*arguments)).count())
+        return rows
+
+    monkeypatch.setattr(casting, "fan_out_join", counting_join)
+    credits = table(spark, "raw_credits", *giants, *others)
+    assert_full_lists_of_new_actors(credits, table(spark, "raw_movies"), count=4)
+    assert sum(joined) < 3 * 100 * 3000 / 10
+
+
+def test_directors_of_one_country_get_the_actors_of_their_own_circles(spark):
+    films = [([1], [10, 11]), ([], [10, 11, 12]), ([2], [20, 21]), ([], [20, 21, 22])]
+    credits = [
+        {
+            "id": film,
+            "crew_members": [{"id": director, "job": "Director"} for director in directors],
+            "cast_members": [{"id": actor} for actor in actors],
+        }
+        for film, (directors, actors) in enumerate(films)
+    ]
+    credits += [{"id": n, "cast_members": [{"id": 100 + n}]} for n in range(4, 40)]
+    countries = [{"iso_3166_1": None}, {"iso_3166_1": "BR"}]
+    movies = ({"id": film["id"], "production_countries": countries} for film in credits)
+    inputs = table(spark, "raw_credits", *credits), table(spark, "raw_movies", *movies)
+    suggested = casting.suggest_actors(*inputs, count=2).where("score > 0").drop("score")
+    assert_rows(suggested, [(1, 1, 12), (1, 2, 20), (2, 1, 22), (2, 2, 10)])
 
 
-def test_casting_suggestions_are_exact_for_the_directors_of_a_crowded_film(spark, sample_dir):
-    session = spark.newSession()
-    session.conf.set(ROWS_PER_TASK, "20000")
-    tables = SourceTables(session, sample_dir)
-    credits = tables.read("raw_credits").withColumn("id", F.expr("IF(id % 3 = 0, 777, id)"))
-    movies = tables.read("raw_movies")
-    expected = suggestions_by_hand(credits, movies)
-    assert_rows(casting.suggest_actors(credits, movies, count=4).drop("market", "peers"), expected)
+def test_a_word_table_that_fits_is_joined_without_a_shuffle(strained_spark, monkeypatch):
+    used = strained_spark.range(50).selectExpr("id AS movie_id", "string(id % 5) AS word")
+    lifts = strained_spark.range(3).selectExpr("string(id) AS word", "id / 2 AS lift")
+    fitting = genres.with_word_lifts(used, lifts)
+    assert "hashpartitioning" not in physical_plan(fitting)
+    monkeypatch.setattr(genres, "MAX_BROADCAST_LIFTS", 5)
+    assert_rows(genres.with_word_lifts(used, lifts), rows_of(fitting))
 
 
-def test_casting_suggestions_foresee_more_partners_than_sheer_fame(sample):
+def test_casting_suggestions_foresee_more_partners_than_fame_or_the_home_chart(sample):
     credits, held_out = sample.read("raw_credits"), F.pmod(F.hash("id"), F.lit(4)) == 0
     past, future = partners(credits.where(~held_out)), partners(credits.where(held_out))
     suggested = casting.suggest_actors(credits.where(~held_out), sample.read("raw_movies"))
@@ -212,6 +260,8 @@ def test_casting_suggestions_foresee_more_partners_than_sheer_fame(sample):
         for director, known in past.items()
     )
     assert hits > 1.3 * hits_by_fame
+    charted = home_chart_suggestions(credits.where(~held_out), sample.read("raw_movies"))
+    assert hits > sum(actor in future[director] for director, actor in charted)
 
 
 def test_a_studio_family_counts_each_of_its_films_once(spark):
