@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructType
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -12,6 +14,9 @@ _STRICT = {
     "columnNameOfCorruptRecord": "error",
 }
 
+# A key that no text can know, and so cannot use to close the envelope or to open it again.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+
 
 def is_blank(text: str) -> Column:
     return F.trim(text) == ""
@@ -21,15 +26,17 @@ def with_json_object(rows: DataFrame, text: str, schema: StructType, name: str)
     """Add ``text`` parsed as a struct; null unless all of it is one object that fits ``schema``.
 
     ``from_json`` stops at the first closing brace and ignores what follows, so the text is parsed
-    as the first element of a list whose known second element must be reached. The parse runs in a
+    as the first element of a list whose sealed second element must be reached. The parse runs in a
     generator: Catalyst would copy a plain expression into every filter on the result and parse
     each document several times.
     """
-    envelope = StructType().add("items", ArrayType(schema)).add("error", StringType())
-    parsed = F.from_json(F.concat(F.lit('{"items":['), text, F.lit(",null]}")), envelope, _STRICT)
-    whole = F.col("_parsed.error").isNull() & (F.size("_parsed.items") == 2)
-    checked = rows.withColumn("_parsed", F.explode_outer(F.array(parsed)))
-    return checked.withColumn(name, F.when(whole, F.get("_parsed.items", 0))).drop("_parsed")
+    item = StructType(list(schema)).add(_SEAL, BooleanType())
+    envelope = StructType().add(_SEAL, ArrayType(item)).add("error", StringType())
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    parsed = F.explode_outer(F.array(F.from_json(sealed, envelope, _STRICT)))
+    whole = F.expr(f"_parsed.error IS NULL AND get(_parsed.{_SEAL}, 1).{_SEAL}")
+    value = F.when(whole, F.get(f"_parsed.{_SEAL}", 0).dropFields(_SEAL))
+    return rows.withColumn("_parsed", parsed).withColumn(name, value).drop("_parsed")
 
 
 def with_verdict(parsed: DataFrame, reason: Column, text: str) -> DataFrame:

@@ -45,8 +45,8 @@ def due_documents(worklist: DataFrame, answers: Tables, as_of: date) -> DataFram
 def publish_plan(
     warehouse: Warehouse, answers: Tables, as_of: date, popularity_floor: float = POPULARITY_FLOOR
 ) -> DataFrame:
-    """Store the documents that are due for the popular films of the latest export."""
-    latest = exports.latest_export(answers.read("id_export_lines"))
+    """Store the documents that are due for the popular films of the latest export by then."""
+    latest = exports.latest_export(answers.read("id_export_lines"), up_to=as_of)
     due = due_documents(exports.worklist(latest, popularity_floor), answers, as_of)
     return warehouse.publish(OPERATIONS, "refetch_plan", due, "Documents to fetch next.")
 

@@ -66,21 +66,31 @@ def arrival_delays(tables: Tables) -> DataFrame:
 def page_gaps(pages: DataFrame, last_page: int = LAST_PAGE) -> DataFrame:
     """For each list and day, how its page answers fared and which pages no answer covered.
 
-    A list is expected to have as many pages as its answers announce at most, up to ``last_page``.
+    Every list is due on every day from the first answer to the last. It is expected to have as many
+    pages as its answers announce at most, up to ``last_page``, and at least its first.
     """
     counts = F.col("reason").isNull()
-    announced = F.least(F.max("answer.total_pages"), F.lit(last_page))
-    expected = F.when(F.max("answer.total_pages") > 0, announced).otherwise(0)
-    days = (
+    day = ["list_name", "snapshot_date"]
+    answered = (
         responses.check_pages(pages, last_page)
-        .groupBy("list_name", "snapshot_date")
+        .groupBy(*day)
         .agg(
             F.count("*").alias("responses"),
             F.count_if(~counts).alias("rejected_responses"),
-            expected.alias("expected_pages"),
+            F.max("answer.total_pages").alias("expected_pages"),
             F.collect_set(F.when(counts, F.col("answer.page"))).alias("pages"),
         )
     )
+    span = pages.agg(F.sequence(F.min("snapshot_date"), F.max("snapshot_date")).alias("days"))
+    due = span.select(F.explode("days").alias("snapshot_date")).withColumn(
+        "list_name", F.explode(F.lit(list(HOT_LISTS)))
+    )
+    expected = F.least(F.greatest("expected_pages", F.lit(1)), F.lit(last_page))
+    days = (
+        due.join(answered, day, "left")
+        .fillna(0, ["responses", "rejected_responses"])
+        .withColumns({"expected_pages": expected, "pages": F.coalesce("pages", F.array())})
+    )
     wanted = F.slice(F.sequence(F.lit(1), F.lit(last_page)), 1, F.col("expected_pages").cast("int"))
     missing = F.array_except(wanted.cast("array<bigint>"), "pages").cast("array<string>")
     return days.select(

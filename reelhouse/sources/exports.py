@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +24,16 @@ def exported_films(lines: DataFrame) -> DataFrame:
     return check_lines(lines).where(F.col("reason").isNull()).drop("line_text", "reason")
 
 
-def latest_export(lines: DataFrame) -> DataFrame:
-    """The lines of the export with the greatest name. Names hold the date, so it is the newest."""
-    newest = lines.agg(F.max("file_name").alias("newest")).scalar()
+def latest_export(lines: DataFrame, up_to: date | None = None) -> DataFrame:
+    """The lines of the export with the greatest name. Names hold the date, so it is the newest.
+
+    With ``up_to``, the exports of later days are passed over.
+    """
+    names = lines.select("file_name")
+    if up_to is not None:
+        day = F.regexp_extract("file_name", r"\d{4}_\d\d_\d\d", 0)
+        names = names.distinct().where(day <= up_to.isoformat().replace("-", "_"))
+    newest = names.agg(F.max("file_name").alias("newest")).scalar()
     return lines.where(F.col("file_name") == newest)
 
 
