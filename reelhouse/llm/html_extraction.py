@@ -12,18 +12,19 @@ import math
 import re
 from collections import defaultdict
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
 from reelhouse.llm.batches import row_by_row, whole_text, with_computed
 from reelhouse.llm.page_parts import STORY_WORDS, PageParts, is_article, is_landmark, name_words
-from reelhouse.llm.page_tree import HEADINGS, Element, PageTree
+from reelhouse.llm.page_tree import HEADINGS, Block, Element, PageTree
 
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
 _DIGITS = re.compile(r"\d+")
 
 # The elements that lay a page out, as opposed to those that structure a text.
-_BOXES = frozenset(("article", "body", "div", "form", "main", "section", "td"))
+_BOX_TAGS = frozenset(("article", "body", "div", "form", "main", "section"))
 
 # Text counts as having a mark per so many characters, so that a path without any is not void.
 _CHARS_PER_ASSUMED_MARK = 100
@@ -64,9 +65,10 @@ def main_text(html: str, threshold: float = 0.6) -> tuple[str, int, int]:
 
 def _block_scores(page: PageTree, parts: PageParts) -> list[float]:
     """The fused ratio of each block's path. A heading is as strong as the block that it heads."""
-    paths = [path for path in _tag_paths(page, parts) if not _is_link_list(page, path)]
-    homes = _homes(page, paths)
-    kept_at_edge = {element: _kept_at_edge(element, parts) for element in page.elements[1:]}
+    boxes = _boxes(page)
+    paths = [path for path in _tag_paths(page, parts, boxes) if not _is_link_list(page, path)]
+    homes = _homes(page, paths, boxes)
+    kept_at_edge = {e: _kept_at_edge(e, parts) if e in boxes else 1.0 for e in page.elements[1:]}
     ratios = zip(*(_ratios(page, parts, path) for path in paths))
     smoothed = [_smoothed(values, homes, kept_at_edge, parts.story) for values in ratios]
 
@@ -80,18 +82,33 @@ def _block_scores(page: PageTree, parts: PageParts) -> list[float]:
     return scores
 
 
-def _tag_paths(page: PageTree, parts: PageParts) -> list[list[int]]:
+def _boxes(page: PageTree) -> set[Element]:
+    """The elements that lay the page out. Cells do so in a table where one holds a whole text."""
+    table_of: dict[Element | None, Element | None] = {None: None}
+    for element in page.elements:
+        table_of[element] = element if element.tag == "table" else table_of[element.parent]
+    cells = [element for element in page.elements if element.tag == "td"]
+    layouts = {table_of[cell] for cell in cells if cell.end - cell.first > 1}
+    boxes = {element for element in page.elements if element.tag in _BOX_TAGS}
+    return boxes | {cell for cell in cells if table_of[cell] in layouts}
+
+
+def _tag_paths(page: PageTree, parts: PageParts, boxes: set[Element]) -> list[list[int]]:
     """The numbers of the blocks on each path outside the furniture.
 
-    A step is a tag with its names. Outside the story a box of several blocks is a step of its own,
-    or unnamed columns would merge, and so would a list of teasers into one long text.
+    A step is a tag with its names, and a list of links is another step than a list of prose.
+    Outside the story a box of several blocks is a step of its own, or unnamed columns would merge,
+    and so would a row of teasers into one long text.
     """
+    surplus = [0, *accumulate(map(_unlinked_surplus, page.blocks))]
     steps: dict[tuple, int] = {}
     path_of: dict[Element | None, int] = {None: -1}
     for element in page.elements:
-        is_column = element.tag in _BOXES and element.end - element.first > 1
-        own = element.first if is_column and not _in_story(element, parts) else None
-        step = (path_of[element.parent], element.tag, _DIGITS.sub("", element.names), own)
+        step = (path_of[element.parent], element.tag, _DIGITS.sub("", element.names))
+        if element.end - element.first > 1:
+            is_column = element in boxes and not _in_story(element, parts)
+            lists_links = surplus[element.end] < surplus[element.first]
+            step += (element.first if is_column else None, lists_links)
         path_of[element] = steps.setdefault(step, len(steps))
     paths = defaultdict(list)
     for number, block in enumerate(page.blocks):
@@ -102,8 +119,11 @@ def _tag_paths(page: PageTree, parts: PageParts) -> list[list[int]]:
 
 def _is_link_list(page: PageTree, path: list[int]) -> bool:
     blocks = [page.blocks[number] for number in path]
-    unlinked, chars = sum(b.unlinked for b in blocks), sum(len(b.text) for b in blocks)
-    return unlinked < _LEAST_UNLINKED_SHARE * chars and blocks[0].element.tag != "h1"
+    return sum(map(_unlinked_surplus, blocks)) < 0 and blocks[0].element.tag != "h1"
+
+
+def _unlinked_surplus(block: Block) -> float:
+    return block.unlinked - _LEAST_UNLINKED_SHARE * len(block.text)
 
 
 def _ratios(page: PageTree, parts: PageParts, path: list[int]) -> tuple[float, float]:
@@ -124,11 +144,11 @@ def _prior(parts: PageParts, block: int) -> float:
     return 0.0 if is_certain else _OUTSIDE_STORY
 
 
-def _homes(page: PageTree, paths: list[list[int]]) -> list[Element]:
+def _homes(page: PageTree, paths: list[list[int]], boxes: set[Element]) -> list[Element]:
     """For each path, the innermost box that holds all of its blocks."""
     box_of: dict[Element, Element] = {}
     for element in page.elements:
-        box_of[element] = element if element.tag in _BOXES else box_of[element.parent]
+        box_of[element] = element if element in boxes else box_of[element.parent]
     homes = []
     for path in paths:
         home = box_of[page.blocks[path[0]].element]
@@ -139,9 +159,7 @@ def _homes(page: PageTree, paths: list[list[int]]) -> list[Element]:
 
 
 def _kept_at_edge(element: Element, parts: PageParts) -> float:
-    """The share of a ratio that passes between an element and its parent."""
-    if element.tag not in _BOXES:
-        return 1.0
+    """The share of a ratio that passes between a box and its parent."""
     named_as_story = not STORY_WORDS.isdisjoint(name_words(element))
     if _in_story(element, parts):
         is_inset = element.tag == "div" and element.names and not named_as_story
