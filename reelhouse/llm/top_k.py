@@ -146,7 +146,7 @@ def _search(tile: pa.Table, search: _Search) -> pa.Table:
     best_scores, best_ids = np.full(shape, _NO_SCORE), np.zeros(shape, np.int64)
     holders = np.repeat(np.arange(shape[0]), shape[1])
     start, step = 0, min(4 * search.k, _MAX_STEP)
-    while start < len(offered):
+    while len(queries.ids) and start < len(offered):
         candidates = _Block.of(offered.slice(start, step), search)
         start, step = start + step, min(2 * step, _MAX_STEP)
         left, right = _survivors(queries, candidates, best_scores[:, -1], search)
