@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -49,13 +49,17 @@ _SMALLEST_FRAME = 9
 # Documents with this many hits or more are calibrated together.
 _MANY_HITS = 8
 
-# A window may stand for a toxic document if this share of the documents that hold it are toxic,
-# after adding some ordinary ones to discount rare windows.
-_TELLING_SHARE = 0.6
-_DOUBT = 2
+# A window's odds are the toxic documents that hold it, over the ordinary ones plus one. It may
+# stand for a document if they reach the first figure, and the second as a share of the best odds
+# there. The second keeps out the ordinary words of a toxic document that was copied many times.
+_TELLING_ODDS = 3
+_SHARE_OF_BEST_ODDS = 0.25
 
 _MAX_TRAINING_WINDOW_BYTES = 200
-_RIDGE = 0.1
+_TABLE_BYTES = 1_024
+
+# Penalties on the intercept, the hits and the length. Length must not stand in for the intercept.
+_RIDGE = np.array([0.001, 0.1, 1.0])
 
 _MODEL_COLUMNS = (
     "toxic_dictionary binary, ordinary_dictionary binary, max_toxic_bytes int,"
@@ -184,15 +188,17 @@ def _training_windows(examples: DataFrame, per_document: int, limit: int) -> Dat
     """At most ``limit`` distinct windows of each class, as ``window`` and ``toxic``."""
     counted = examples.mapInArrow(_count_holders, "window string, in_toxic long, in_ordinary long")
     counts = materialize(counted.groupBy("window").sum().toDF(*counted.columns))
-    share = F.col("in_toxic") / (F.col("in_toxic") + F.col("in_ordinary") + _DOUBT)
-    telling = counts.select("window", share.alias("share")).where(F.col("share") >= _TELLING_SHARE)
+    odds = F.col("in_toxic") / (F.col("in_ordinary") + 1)
+    telling = counts.where(odds >= _TELLING_ODDS).select("window", odds.alias("odds"))
 
     toxic = examples.where("toxic").select(F.xxhash64("text").alias("document"), "text")
     held = materialize(toxic.mapInArrow(_list_windows, "document long, window string"))
     rated = salted_join(held, telling, "window").distinct()
-    nominated = top_rows(rated, ["document"], [F.desc("share"), "window"], per_document, "place")
+    leading = top_rows(rated, ["document"], [F.desc("odds"), "window"], per_document, "place")
+    compared = leading.withColumn("best", F.max("odds").over(Window.partitionBy("document")))
+    nominated = compared.where(F.col("odds") >= _SHARE_OF_BEST_ODDS * F.col("best"))
     votes = nominated.groupBy("window").count()
-    common = counts.where(share < _TELLING_SHARE).selectExpr("window", "in_ordinary AS count")
+    common = counts.where(odds < _TELLING_ODDS).selectExpr("window", "in_ordinary AS count")
     toxic_windows, ordinary_windows = (
         windows.where("count > 0").orderBy(F.desc("count"), "window").limit(limit).select("window")
         for windows in (votes, common)
@@ -230,13 +236,19 @@ def _list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _train_dictionary(windows: Sequence[str], size: int) -> bytes:
-    """The trainer keeps what recurs across samples, so it gets the windows in several orders."""
+    """The trainer keeps what recurs across samples, so it gets the windows in several orders.
+
+    It passes over a window whose parts it has from others. Those are appended to its content.
+    """
     framed = [_framed(window) for window in ("", *sorted(windows))]
     shuffler, samples = random.Random(0), []
     for _ in range(16):
         shuffler.shuffle(framed)
         samples += [b"".join(framed[start : start + 32]) for start in range(0, len(framed), 32)]
-    return zstandard.train_dictionary(size, samples, k=256, d=8, split_point=1.0).as_bytes()
+    room = min(size, _TABLE_BYTES + sum(map(len, framed)))
+    trained = zstandard.train_dictionary(room, samples, k=256, d=8, split_point=1.0).as_bytes()
+    held = {_OPENING + frame for frame in trained.split(_OPENING)}
+    return b"".join([trained, *(frame for frame in framed if frame not in held)])[:size]
 
 
 def _hit_counts(examples: DataFrame, dictionaries: Sequence[bytes]) -> pa.Table:
@@ -303,14 +315,14 @@ def _fit_logistic(
 
     def loss(weights: np.ndarray) -> float:
         odds = features @ weights
-        return counts @ (np.logaddexp(0, odds) - labels * odds) + _RIDGE / 2 * weights @ weights
+        return counts @ (np.logaddexp(0, odds) - labels * odds) + _RIDGE @ weights**2 / 2
 
     weights = np.zeros(features.shape[1])
     for _ in range(100):
         predicted = _logistic(features @ weights)
         slope = features.T @ (counts * (predicted - labels)) + _RIDGE * weights
         curvature = (features.T * counts * predicted * (1 - predicted)) @ features
-        step = np.linalg.solve(curvature + _RIDGE * np.eye(len(weights)), slope)
+        step = np.linalg.solve(curvature + np.diag(_RIDGE), slope)
         while loss(weights - step) > loss(weights):
             step /= 2
         weights -= step
