@@ -56,7 +56,7 @@ def link_summary(members: DataFrame, classes: DataFrame, tallies: DataFrame) ->
     """
     tallies = materialize(tallies.groupBy("id", "root").agg(F.sum("links").alias("links")))
     forest = tallies.selectExpr("root AS group", "id AS member")
-    reached = materialize(connected_components(forest).withColumnRenamed("member", "id"))
+    reached = connected_components(forest).withColumnRenamed("member", "id")
     smallest = reached.groupBy("component").agg(F.min("id").alias("smallest"))
     linked = salted_join(reached, smallest, "component").join(
         tallies.groupBy("id").agg(F.sum("links").alias("links")), "id"
