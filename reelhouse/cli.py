@@ -14,10 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.defaults import POPULARITY_FLOOR
 from reelhouse.history.builds import publish_changes
-from reelhouse.jobs import compaction, daily, historical, monthly, refetch, repair, upserts
-from reelhouse.plans import silver
+from reelhouse.jobs import (
+    compaction,
+    daily,
+    evolving,
+    historical,
+    monthly,
+    purge,
+    refetch,
+    repair,
+    upserts,
+)
+from reelhouse.plans import catalog, silver
 from reelhouse.plans.build import Severity, WarehouseBuild
 from reelhouse.quality.gold_tables import audit_gold
+from reelhouse.quality.profiles import publish_dictionary
 from reelhouse.reports import all_reports, default_settings, parse_settings, summary
 from reelhouse.session import create_session
 from reelhouse.sinks.bronze import Bronze
@@ -26,7 +37,8 @@ from reelhouse.sinks.warehouse import REPORTS, Warehouse
 from reelhouse.sources.documents import ENDPOINTS
 from reelhouse.sources.landing import LandingZone, NothingLandedError
 from reelhouse.sources.tables import SourceTables
-from reelhouse.streaming.live import STREAMS, GrowingTables
+from reelhouse.streaming.feeds import GrowingTables
+from reelhouse.streaming.live import STREAMS
 
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
 
@@ -74,7 +86,7 @@ def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
     tables, warehouse = SourceTables(spark, options.tables), _warehouse(spark, options)
     for endpoint in ENDPOINTS:
         upserts.adopt_table(warehouse, endpoint, tables.read(endpoint.bronze_table))
-    Bronze(warehouse).cold("raw_genres").replace(tables.read("raw_genres"))
+    historical.adopt_genres(warehouse, tables.read("raw_genres"))
     daily.store_hot_lists(warehouse, tables.hot_lists(), options.require_id)
 
 
@@ -85,6 +97,29 @@ def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
         print(f"{endpoint.bronze_table}: repaired {ids} ids")
 
 
+def _purge(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Move the films that the latest id exports no longer list from bronze to the archive."""
+    lines = LandingZone(spark, options.landing).read_exports()
+    purge.purge_films(_warehouse(spark, options), purge.delisted_ids(lines, options.missed_exports))
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rewrite the tables that have pending upserts, so that readers need not merge them."""
+    print(f"compacted {', '.join(_warehouse(spark, options).compact()) or 'nothing'}")
+
+
+def _extend(spark: SparkSession, options: argparse.Namespace) -> None:
+    """From now on also publish the languages bridge, the now-playing list and its gold table."""
+    catalog.request_all_models(_warehouse(spark, options))
+
+
+def _dictionary(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish the type, nulls, range and distinct values of every silver and gold column."""
+    warehouse = _warehouse(spark, options)
+    catalog.open_catalog(warehouse)
+    print(f"described {publish_dictionary(warehouse).count()} columns")
+
+
 def _plan(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish the documents that the next fetch has to ask for."""
     tables, warehouse = SourceTables(spark, options.tables), _warehouse(spark, options)
@@ -98,7 +133,10 @@ def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
     landing.require_documents(options.date)
     for endpoint in ENDPOINTS:
         files = landing.read_documents(endpoint, options.date)
-        compaction.archive_documents(warehouse, endpoint, files)
+        if options.whole:
+            evolving.load_whole_documents(warehouse, endpoint, files, options.date)
+        else:
+            compaction.archive_documents(warehouse, endpoint, files)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -120,24 +158,32 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     landing, warehouse = LandingZone(spark, options.landing), _warehouse(spark, options)
     if options.tables:
         pages = SourceTables(spark, options.tables).read("list_pages")
-        daily.land_pages(pages, landing, warehouse, options.date)
-    if not daily.load_hot_lists(landing, warehouse, options.date, options.require_id):
+        daily.land_pages(pages, landing, warehouse, [options.date])
+    if not daily.load_hot_lists(landing, warehouse, [options.date], options.require_id):
         raise NothingLandedError(f"no hot list of {options.date} has landed in {landing.root.path}")
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> int:
     """Publish and test silver, then replace the gold tables. Fails if a test blocked any."""
     warehouse = _warehouse(spark, options)
-    if options.tables:
-        bronze = SourceTables(spark, options.tables)
-    else:
-        bronze = Bronze(warehouse)
-        bronze.compact()
-    result = WarehouseBuild(warehouse, bronze, options.date, options.severity, options.resume).run()
+    result = WarehouseBuild(
+        warehouse,
+        SourceTables(spark, options.tables) if options.tables else Bronze(warehouse),
+        options.date,
+        options.severity,
+        options.resume,
+        range_severity=options.range_severity,
+        gold_severity=options.gold_severity,
+        all_models=catalog.has_all_models(warehouse),
+    ).run()
     for test in result.tests:
         if not test.passed:
             found = f"{test.null_keys} null and {test.repeated_keys or 0} repeated keys"
             print(f"{options.severity}: {test.model}.{test.column_name} has {found}")
+    for model, rows in sorted(result.bad_rows.items()):
+        if rows:
+            is_error = model in result.failed | result.rejected
+            print(f"{Severity.ERROR if is_error else Severity.WARN}: {model} has {rows} bad rows")
     for mart, models in result.blocked.items():
         print(f"skipped: {mart} needs {', '.join(models)}")
     print(f"run {result.run}: {len(result.built)} gold tables are up to date")
@@ -172,9 +218,9 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a query over a warehouse's tables and views, and show or export its rows."""
     warehouse = _warehouse(spark, options)
-    bronze = SourceTables(spark, options.tables) if options.tables else Bronze(warehouse)
-    silver.publish_views(warehouse, bronze, silver.ALL_MODELS)
-    warehouse.register_published()
+    catalog.open_catalog(warehouse)
+    if options.tables:
+        silver.publish_views(warehouse, SourceTables(spark, options.tables), silver.ALL_MODELS)
     _deliver(spark.sql(options.query), options)
 
 
@@ -226,9 +272,14 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--popularity-floor", type=float, default=POPULARITY_FLOOR)
     add(_adopt, "tables", "warehouse").add_argument("--require-id", **shared["require-id"])
     add(_repair, "warehouse")
+    options = add(_purge, "landing", "warehouse")
+    options.add_argument("--missed-exports", type=int, default=purge.MISSED_EXPORTS)
+    for command in (_compact, _extend, _dictionary):
+        add(command, "warehouse")
     options = add(_plan, "tables", "warehouse", "date")
     options.add_argument("--popularity-floor", type=float, default=POPULARITY_FLOOR)
-    add(_archive, "landing", "warehouse", "date")
+    options = add(_archive, "landing", "warehouse", "date")
+    options.add_argument("--whole", action="store_true", help="also keep new and retyped fields")
     add(_stream, "tables", "warehouse").add_argument("name", choices=list(STREAMS))
     add(_changes, "tables", "warehouse")
     options = add(_daily, "landing", "warehouse", "date")
@@ -237,6 +288,8 @@ def _parser() -> argparse.ArgumentParser:
     options = add(_build, "warehouse", "date")
     options.add_argument("--tables", help="read bronze from this folder instead of the warehouse")
     options.add_argument("--severity", type=Severity, choices=list(Severity), default="error")
+    for tests in ("range", "gold"):
+        options.add_argument(f"--{tests}-severity", type=Severity, choices=list(Severity))
     options.add_argument("--resume", action="store_true", help="keep what the last build finished")
     add(_audit, "warehouse")
     add(_diff, "warehouse")

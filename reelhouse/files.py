@@ -61,6 +61,13 @@ class Folder:
         if name in self or not self._file_system.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another run")
 
+    def move_to(self, target: Folder, name: str) -> None:
+        """Move a child into another folder of the same file system, unless it is there already."""
+        if not target.exists():
+            self._file_system.mkdirs(target._location)
+        if not (name in target or self._file_system.rename(self._child(name), target._child(name))):
+            raise OSError(f"{self.path}/{name} could not be moved to {target.path}")
+
     def _child(self, name: str) -> Any:
         return self._location.suffix(f"/{name}")
 

@@ -41,7 +41,7 @@ def week_start(day: Column | str) -> Column:
 def utc_instant(timestamp: str) -> Column:
     """A zoneless UTC timestamp as an instant, whatever the session's time zone.
 
-    Watermarks need instants, and a cast would shift or merge times around a clock change.
+    A cast would shift or merge times around a clock change.
     """
     seconds = f"CAST({timestamp} - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS DECIMAL(18, 6))"
     return F.timestamp_seconds(F.expr(seconds))

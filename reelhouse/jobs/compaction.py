@@ -25,6 +25,7 @@ def archive_documents(
     archive = warehouse.partitioned(BRONZE, name, schema, "load_date", "id_range")
     id_range = floor_div(F.col("id"), ids_per_range)
     archive.replace_partitions(endpoint.usable(files).withColumn("id_range", id_range))
+    warehouse.show(archive, "The usable documents of every fetch.")
     return archive
 
 

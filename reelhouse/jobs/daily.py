@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from reelhouse.defaults import LAST_PAGE
 from reelhouse.functions.json_text import with_verdict
 from reelhouse.inputs import open_tables
-from reelhouse.scratch import materialize, new_work_folder
+from reelhouse.plans.catalog import show_loaded
+from reelhouse.scratch import materialize, new_work_folder, scratch_scope
 from reelhouse.session import cached, map_concurrently, run_concurrently
-from reelhouse.sinks.bronze import Bronze
+from reelhouse.sinks.bronze import LIST_TABLES, Bronze
 from reelhouse.sinks.warehouse import Warehouse
 from reelhouse.sources import responses
 from reelhouse.sources.landing import JSON_OPTIONS, LandingZone
@@ -20,43 +22,55 @@ from reelhouse.sources.schemas import HOT_LISTS, LIST_ENTRY
 from reelhouse.sources.tables import distinct_days, union_all
 
 
+@scratch_scope()
 def land_pages(
     pages: DataFrame,
     landing: LandingZone,
     warehouse: Warehouse,
-    run_date: date,
+    days: Sequence[date],
     last_page: int = LAST_PAGE,
 ) -> None:
-    """Flatten one day's page answers into a dated file per list; quarantine the other answers."""
-    answers = responses.check_pages(pages.where(F.col("snapshot_date") == run_date), last_page)
+    """Flatten the page answers of some days into dated files; quarantine the other answers."""
+    answers = responses.check_pages(pages.where(F.col("snapshot_date").isin(*days)), last_page)
     checked = materialize(answers)
     entries, rejected = responses.page_entries(checked), responses.rejected_pages(checked)
+    quarantine = Bronze(warehouse).rejected_pages()
     run_concurrently(
         warehouse.spark,
-        lambda: Bronze(warehouse).rejected_pages().replace_partitions(rejected),
+        lambda: quarantine.replace_partitions(rejected, covering=[(day,) for day in days]),
         lambda: landing.land_hot_lists(entries),
     )
 
 
 def load_hot_lists(
-    landing: LandingZone, warehouse: Warehouse, run_date: date, require_id: bool = False
+    landing: LandingZone, warehouse: Warehouse, days: Sequence[date], require_id: bool = False
 ) -> list[str]:
-    """Load one day's landed lists into bronze, and return their names.
+    """Load the landed lists of some days into bronze, and return the names of those found.
 
-    The day is a partition, so a rerun replaces it. Unreadable lines go to the quarantine, and with
+    A day is a partition, so a rerun replaces it. Unreadable lines go to the quarantine, and with
     ``require_id`` so do entries without a film id, which would fail the silver tests.
     """
-    landed = landing.read_hot_lists(run_date)
-    if not landed:
-        return []
-    lines = union_all(rows.withColumn("list_name", F.lit(name)) for name, rows in landed.items())
+    landed = landing.hot_list_files(days)
+    if landed:
+        _load_files(landing, warehouse, landed, require_id)
+    show_loaded(warehouse, *LIST_TABLES)
+    return list(landed)
+
+
+def _load_files(
+    landing: LandingZone, warehouse: Warehouse, landed: dict[str, dict[date, str]], require_id: bool
+) -> None:
+    lines = union_all(
+        landing.read_hot_list(paths.values()).withColumn("list_name", F.lit(name))
+        for name, paths in landed.items()
+    )
     reason = F.when(F.col("entry").isNull(), "malformed")
     if require_id:
         reason = reason.when(F.col("entry.id").isNull(), "no_id")
     verdicts = with_verdict(lines, reason, "line_text").select(
         "list_name",
         *(f"entry.{name}" for name in LIST_ENTRY.names),
-        F.lit(run_date).alias("snapshot_date"),
+        "snapshot_date",
         F.coalesce("entry.loaded_at", "landed_at").alias("loaded_at"),
         "reason",
         "line_text",
@@ -69,12 +83,12 @@ def load_hot_lists(
             rows = entries.where(F.col("list_name") == list_name)
             bronze.hot(list_name).replace_partitions(rows, rebalance=False)
 
+        files = [(name, day) for name, days in landed.items() for day in days]
         run_concurrently(
             warehouse.spark,
             lambda: map_concurrently(warehouse.spark, load, landed),
-            lambda: bronze.rejected_entries().replace_partitions(rejected),
+            lambda: bronze.rejected_entries().replace_partitions(rejected, covering=files),
         )
-    return list(landed)
 
 
 def run_daily_load(
@@ -85,19 +99,17 @@ def run_daily_load(
     require_id: bool = False,
 ) -> None:
     """The daily job: page answers to dated files, and those files to bronze."""
-    land_pages(pages, landing, warehouse, run_date)
-    load_hot_lists(landing, warehouse, run_date, require_id)
+    land_pages(pages, landing, warehouse, [run_date])
+    load_hot_lists(landing, warehouse, [run_date], require_id)
 
 
 def backfill_days(
     pages: DataFrame, landing: LandingZone, warehouse: Warehouse, require_id: bool = False
 ) -> None:
-    """Run the daily job for every day among ``pages``. Days share no files, so they overlap."""
-    map_concurrently(
-        warehouse.spark,
-        lambda day: run_daily_load(pages, landing, warehouse, day, require_id),
-        distinct_days(pages, "snapshot_date"),
-    )
+    """Do the daily job for every day among ``pages``, all in one pass."""
+    days = distinct_days(pages, "snapshot_date")
+    land_pages(pages, landing, warehouse, days)
+    load_hot_lists(landing, warehouse, days, require_id)
 
 
 def store_hot_lists(warehouse: Warehouse, entries: DataFrame, require_id: bool = False) -> None:
@@ -116,6 +128,7 @@ def store_hot_lists(warehouse: Warehouse, entries: DataFrame, require_id: bool =
         Bronze(warehouse).hot(list_name).replace_partitions(rows)
 
     map_concurrently(warehouse.spark, store, HOT_LISTS)
+    show_loaded(warehouse, *LIST_TABLES)
 
 
 def reload_days(pages: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The whole product in one run: setup, monthly and daily loads, then the tested build."""
+"""The whole product in one run: setup, monthly and daily loads, with or without the build."""
 
 from __future__ import annotations
 
@@ -8,15 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.defaults import AS_OF_DATE, MONTHLY_RUN_DATE
+from reelhouse.functions.dates import previous_month
 from reelhouse.inputs import open_tables
-from reelhouse.jobs import daily, historical, monthly
+from reelhouse.jobs import daily, historical, monthly, upserts
+from reelhouse.plans import silver
 from reelhouse.plans.build import BuildResult, WarehouseBuild, build_summary, table_figures
 from reelhouse.scratch import new_work_folder
-from reelhouse.session import run_concurrently
+from reelhouse.session import literal_rows, run_concurrently
 from reelhouse.sinks.bronze import BRONZE_TABLES, Bronze
-from reelhouse.sinks.warehouse import BRONZE, Warehouse
+from reelhouse.sinks.warehouse import BRONZE, SILVER, Warehouse
+from reelhouse.sources.documents import MOVIES
 from reelhouse.sources.landing import LandingZone
-from reelhouse.sources.tables import Tables, union_all
+from reelhouse.sources.schemas import BIGINT, STRING, record
+from reelhouse.sources.tables import Tables, distinct_days, union_all
+
+_STAGE_FIGURES = record(
+    stage=BIGINT, table_name=STRING, row_count=BIGINT, distinct_ids=BIGINT, vote_total=BIGINT
+)
 
 
 def run_all_jobs(
@@ -26,11 +34,7 @@ def run_all_jobs(
 
     List entries without a film id are quarantined, since they would block the trending table.
     """
-    run_concurrently(
-        landing.spark,
-        lambda: historical.land_setup(landing, answers),
-        lambda: monthly.land_documents(landing, answers),
-    )
+    _land_cold_data(answers, landing)
     historical.load_history(landing, warehouse)
     monthly.refresh_cold_tables(landing, warehouse, run_date)
     daily.backfill_days(answers.read("list_pages"), landing, warehouse, require_id=True)
@@ -50,3 +54,55 @@ def landing_to_gold(
     layers = [loaded.withColumn("layer", F.lit(BRONZE)), build_summary(warehouse, result)]
     columns = (F.col("model").alias("table_name"), "layer", "row_count", "counted")
     return union_all(figures.select(*columns) for figures in layers)
+
+
+def catalog_figures(warehouse: Warehouse) -> DataFrame:
+    """The rows, ids and votes of each bronze table and silver view that can be read by name."""
+    keys = {(BRONZE, name): "id" for name in BRONZE_TABLES}
+    keys |= {(SILVER, model.name): model.key for model in silver.ALL_MODELS}
+    figures = []
+    for (layer, name), key in keys.items():
+        full_name = f"`{warehouse.namespace(layer)}`.{name}"
+        if warehouse.spark.catalog.tableExists(full_name):
+            rows = warehouse.spark.table(full_name)
+            votes = "try_sum(vote_count)" if "vote_count" in rows.columns else "bigint(NULL)"
+            measured = rows.selectExpr(f"'{name}'", "count(*)", f"count(DISTINCT {key})", votes)
+            figures.append(measured.toDF(*_STAGE_FIGURES.names[1:]))
+    return union_all(figures)
+
+
+def warehouse_follows_loads(
+    spark: SparkSession, data_dir: str, run_date: date = MONTHLY_RUN_DATE
+) -> DataFrame:
+    """Run two months of loads without any build, and measure bronze and silver after each."""
+    answers, warehouse = open_tables(spark, data_dir), Warehouse.temporary(spark)
+    landing = LandingZone(spark, new_work_folder(spark, "landing"))
+    _land_cold_data(answers, landing)
+    pages, notices, files = map(answers.read, ("list_pages", "movie_changes", "movie_files"))
+    days = distinct_days(pages, "snapshot_date")
+
+    def load_days(some: list[date]) -> None:
+        daily.land_pages(pages, landing, warehouse, some)
+        daily.load_hot_lists(landing, warehouse, some)
+
+    stages = (
+        lambda: historical.load_history(landing, warehouse),
+        lambda: monthly.refresh_cold_tables(landing, warehouse, previous_month(run_date)[0]),
+        lambda: load_days(days[:1]),
+        lambda: upserts.upsert_changed(warehouse, MOVIES, notices, files, run_date),
+        lambda: load_days(days[1:]),
+        lambda: monthly.refresh_cold_tables(landing, warehouse, run_date),
+    )
+    figures = []
+    for number, load in enumerate(stages, 1):
+        load()
+        figures += [(number, *row) for row in catalog_figures(warehouse).collect()]
+    return literal_rows(spark, figures, _STAGE_FIGURES)
+
+
+def _land_cold_data(answers: Tables, landing: LandingZone) -> None:
+    run_concurrently(
+        landing.spark,
+        lambda: historical.land_setup(landing, answers),
+        lambda: monthly.land_documents(landing, answers),
+    )

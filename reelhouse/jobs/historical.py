@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.inputs import open_tables
+from reelhouse.plans.catalog import show_loaded
 from reelhouse.scratch import new_work_folder
 from reelhouse.session import cached, run_concurrently
 from reelhouse.sinks.bronze import Bronze
@@ -33,6 +34,13 @@ def load_history(landing: LandingZone, warehouse: Warehouse) -> None:
             lambda: bronze.rejected_lines().replace(unreadable),
             lambda: bronze.cold("raw_genres").replace(genres),
         )
+    show_loaded(warehouse, "raw_movie_ids", "raw_genres")
+
+
+def adopt_genres(warehouse: Warehouse, genres: DataFrame) -> None:
+    """Take over a genre list that was loaded elsewhere."""
+    Bronze(warehouse).cold("raw_genres").replace(genres)
+    show_loaded(warehouse, "raw_genres")
 
 
 def land_setup(landing: LandingZone, tables: Tables) -> None:

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from reelhouse.defaults import MONTHLY_RUN_DATE, POPULARITY_FLOOR
 from reelhouse.functions.lists import entry_count
 from reelhouse.inputs import open_tables
+from reelhouse.plans.catalog import show_loaded
 from reelhouse.scratch import new_work_folder
 from reelhouse.session import cached, map_concurrently, run_concurrently
-from reelhouse.sinks.bronze import Bronze
+from reelhouse.sinks.bronze import DOCUMENT_TABLES, Bronze
 from reelhouse.sinks.versioned import Version
 from reelhouse.sinks.warehouse import OPERATIONS, Warehouse
 from reelhouse.sources import exports
@@ -49,16 +50,18 @@ def refresh_cold_tables(
     def stage(endpoint: Endpoint) -> Version:
         with cached(endpoint.check(landing.read_documents(endpoint, run_date))) as checked:
             documents = endpoint.accepted(checked).join(wanted, "id", "left_semi")
+            rejected, fetch = endpoint.rejected(checked), [(endpoint.name, run_date)]
             staged, _ = run_concurrently(
                 warehouse.spark,
                 lambda: bronze.cold(endpoint.bronze_table).stage(documents),
-                lambda: bronze.rejected_files().replace_partitions(endpoint.rejected(checked)),
+                lambda: bronze.rejected_files().replace_partitions(rejected, covering=fetch),
             )
         return staged
 
     versions = map_concurrently(warehouse.spark, stage, ENDPOINTS)
     for endpoint, staged in zip(ENDPOINTS, versions, strict=True):
         bronze.cold(endpoint.bronze_table).publish(staged, load_date=str(run_date))
+    show_loaded(warehouse, *DOCUMENT_TABLES)
     return worklist
 
 

@@ -9,7 +9,8 @@ from reelhouse.functions.lists import entry_count
 from reelhouse.inputs import open_tables
 from reelhouse.jobs.upserts import adopt_table
 from reelhouse.operators.skew import HotKeys, salted_join
-from reelhouse.scratch import materialize, materialize_counted
+from reelhouse.plans.catalog import show_loaded
+from reelhouse.scratch import materialize, materialize_counted, scratch_scope
 from reelhouse.session import map_concurrently
 from reelhouse.sinks.bronze import Bronze
 from reelhouse.sinks.partitioned import PartitionedTable
@@ -26,6 +27,7 @@ def removed_rows(warehouse: Warehouse, endpoint: Endpoint) -> PartitionedTable:
     return warehouse.partitioned(QUARANTINE, f"removed_{endpoint.name}", schema, "version")
 
 
+@scratch_scope()
 def repair_table(warehouse: Warehouse, endpoint: Endpoint) -> int:
     """Leave one row per film in a cold table, and return the number of ids that needed it.
 
@@ -60,6 +62,8 @@ def repair_table(warehouse: Warehouse, endpoint: Endpoint) -> int:
     sound = hot_ids.join(rows.where(~no_id), unsound, "left_anti")
     chosen = judged.where(F.col("reason") == "copy").select(*rows.columns)
     table.replace(sound.unionByName(chosen), **version.labels)
+    warehouse.show(removed_rows(warehouse, endpoint), "Rows that a repair took out.")
+    show_loaded(warehouse, endpoint.bronze_table)
     return ids
 
 

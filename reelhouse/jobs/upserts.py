@@ -11,7 +11,8 @@ from reelhouse.defaults import MONTHLY_RUN_DATE
 from reelhouse.functions.dates import previous_month
 from reelhouse.functions.lists import director_values, entry_count
 from reelhouse.inputs import open_tables
-from reelhouse.scratch import materialize
+from reelhouse.plans.catalog import show_loaded
+from reelhouse.scratch import materialize, scratch_scope
 from reelhouse.session import run_concurrently
 from reelhouse.sinks.bronze import Bronze
 from reelhouse.sinks.partitioned import PartitionedTable
@@ -22,9 +23,6 @@ from reelhouse.sources.tables import distinct_days
 
 UNAPPLIED_CHANGE = record(endpoint=STRING, load_date=DATE, id=BIGINT, reason=STRING)
 
-# While catching up, a table is rewritten no more than once in this many fetches.
-MAX_PENDING_FETCHES = 24
-
 
 def changed_ids(notices: DataFrame, run_date: date) -> DataFrame:
     """The films edited in the calendar month before ``run_date``, whenever the notice came."""
@@ -43,38 +41,38 @@ def adopt_table(warehouse: Warehouse, endpoint: Endpoint, rows: DataFrame) -> No
     """Take over rows that were loaded elsewhere. Their ``load_date`` is unknown and stays null."""
     undated = rows.withColumn("load_date", F.lit(None).cast("date"))
     Bronze(warehouse).cold(endpoint.bronze_table).replace(undated)
+    show_loaded(warehouse, endpoint.bronze_table)
 
 
+@scratch_scope()
 def upsert_changed(
-    warehouse: Warehouse,
-    endpoint: Endpoint,
-    notices: DataFrame,
-    files: DataFrame,
-    run_date: date,
-    max_pending: int = 0,
+    warehouse: Warehouse, endpoint: Endpoint, notices: DataFrame, files: DataFrame, run_date: date
 ) -> None:
     """Put the refetched document of each changed film in place of all its rows, or insert it.
 
-    The reports are written before the table is published, and the new version is labelled with
-    ``run_date``, so a run that stops at any point can simply be repeated. ``max_pending`` lets
-    that many upserts store only their own rows before the table is rewritten.
+    Only those documents are written, and none replaces one of a later fetch. Every unusable file of
+    the date is quarantined, flagged or not. The reports are replaced before the table is published,
+    so a run that stops at any point, or that is retried with better files, can simply be repeated.
     """
-    bronze = Bronze(warehouse)
-    changed = changed_ids(notices, run_date).withColumnRenamed("id", "file_id")
-    refetched = changed.join(files.where(F.col("load_date") == run_date), "file_id", "left")
-    checked = materialize(endpoint.check(refetched.withColumn("load_date", F.lit(run_date))))
-    rejected = endpoint.rejected(checked)
-    landed = F.col("body").isNotNull()
-    stale = rejected.withColumns(
+    bronze, unapplied = Bronze(warehouse), unapplied_changes(warehouse)
+    changed = changed_ids(notices, run_date).selectExpr("id AS file_id", "true AS flagged")
+    fetched = files.where(F.col("load_date") == run_date).join(changed, "file_id", "full")
+    checked = endpoint.check(fetched.withColumn("load_date", F.lit(run_date)))
+    checked = materialize(checked.where("flagged OR reason IS NOT NULL"))
+    flagged, landed = checked.where("flagged"), F.col("body").isNotNull()
+    stale = endpoint.rejected(flagged).withColumns(
         {"id": F.col("file_id"), "reason": F.when(landed, F.col("reason")).otherwise("missing")}
     )
+    unusable, fetch = endpoint.rejected(checked).where(landed), [(endpoint.name, run_date)]
     run_concurrently(
         warehouse.spark,
-        lambda: unapplied_changes(warehouse).replace_partitions(stale),
-        lambda: bronze.rejected_files().replace_partitions(rejected.where(landed)),
+        lambda: unapplied.replace_partitions(stale, covering=fetch),
+        lambda: bronze.rejected_files().replace_partitions(unusable, covering=fetch),
     )
-    table = bronze.cold(endpoint.bronze_table)
-    table.upsert(endpoint.accepted(checked), ["id"], max_pending, load_date=str(run_date))
+    last_applied = max(str(run_date), bronze.cold(endpoint.bronze_table).label("load_date") or "")
+    bronze.merge_documents(endpoint, endpoint.accepted(flagged), load_date=last_applied)
+    warehouse.show(unapplied, "Changed films whose refetched file was missing or unusable.")
+    show_loaded(warehouse, endpoint.bronze_table)
 
 
 def catch_up(
@@ -86,16 +84,14 @@ def catch_up(
 ) -> list[date]:
     """Apply the fetches after the last one applied, oldest first, and return their dates.
 
-    Each becomes one table version, but only the last rewrites the table, however many were missed.
-    ``max_loads`` ends the run early; the next run goes on.
+    Each becomes one table version. ``max_loads`` ends the run early; the next run goes on.
     """
     last_applied = Bronze(warehouse).cold(endpoint.bronze_table).label("load_date")
     if last_applied:
         files = files.where(F.col("load_date") > date.fromisoformat(last_applied))
     missed = distinct_days(files, "load_date")
     for load_date in missed[:max_loads]:
-        max_pending = 0 if load_date == missed[-1] else MAX_PENDING_FETCHES
-        upsert_changed(warehouse, endpoint, notices, files, load_date, max_pending)
+        upsert_changed(warehouse, endpoint, notices, files, load_date)
     return missed[:max_loads]
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from enum import StrEnum
 
@@ -16,7 +16,9 @@ from reelhouse.inputs import open_tables
 from reelhouse.plans import gold, silver
 from reelhouse.plans.gold import Mart
 from reelhouse.plans.silver import SilverModel
+from reelhouse.quality.gold_rules import count_bad_rows
 from reelhouse.quality.keys import KeyTest, run_key_tests
+from reelhouse.quality.values import count_range_violations
 from reelhouse.session import literal_rows, map_concurrently, run_concurrently
 from reelhouse.sinks.versioned import Version
 from reelhouse.sinks.warehouse import GOLD, OPERATIONS, SILVER, Warehouse
@@ -41,11 +43,15 @@ BUILD_REPORT = record(
     layer=STRING,
     status=STRING,
     blocked_by=STRING,
+    bad_rows=BIGINT,
 )
 
+# The models that pass on the columns to which range tests apply.
+_RANGE_TESTED = (silver.MOVIES, silver.TRENDING, silver.POPULAR, silver.NOW_PLAYING)
+
 
 class Severity(StrEnum):
-    """What a failed test does: block the gold tables above its model, or only be reported."""
+    """What a failed test does: hold back the gold tables that it touches, or only be reported."""
 
     ERROR = "error"
     WARN = "warn"
@@ -53,18 +59,33 @@ class Severity(StrEnum):
 
 @dataclass(frozen=True)
 class BuildResult:
+    """What a run found and did.
+
+    ``failed`` are the silver models and ``rejected`` the gold tables whose tests were errors, and
+    ``blocked`` names those of them that each skipped table needs. ``bad_rows`` has what the range
+    and gold tests counted, whatever their severity.
+    """
+
     run: int
+    marts: tuple[Mart, ...]
     tests: list[KeyTest]
     failed: set[str]
     blocked: dict[str, list[str]]
+    bad_rows: dict[str, int]
+    rejected: set[str] = field(default_factory=set)
 
     @property
     def succeeded(self) -> bool:
-        return not self.failed
+        return not self.failed and not self.rejected
 
     @property
     def built(self) -> list[Mart]:
-        return [mart for mart in gold.MARTS if mart.name not in self.blocked]
+        return [mart for mart in self.marts if self.status(mart) == "built"]
+
+    def status(self, mart: Mart) -> str:
+        if mart.name in self.blocked:
+            return "skipped"
+        return "rejected" if mart.name in self.rejected else "built"
 
 
 class WarehouseBuild:
@@ -72,6 +93,10 @@ class WarehouseBuild:
 
     Each gold table is labelled with the run that published it. With ``resume``, a run continues
     the last build of its as-of date and keeps the tables that this build has already finished.
+
+    ``severity`` is that of the key tests. Range tests of bronze and tests of each new gold version
+    run only if they are given one too. A table that is skipped or rejected keeps its former
+    version. ``all_models`` adds the languages bridge, the now-playing list and its gold table.
     """
 
     def __init__(
@@ -81,11 +106,20 @@ class WarehouseBuild:
         as_of: date,
         severity: Severity = Severity.ERROR,
         resume: bool = False,
+        *,
+        range_severity: Severity | None = None,
+        gold_severity: Severity | None = None,
+        all_models: bool = False,
     ) -> None:
         self.warehouse = warehouse
         self.as_of = as_of
         self.severity = Severity(severity)
-        self.views = silver.publish_views(warehouse, bronze)
+        self.range_severity = range_severity
+        self.gold_severity = gold_severity
+        self.models = silver.ALL_MODELS if all_models else silver.BUILD_MODELS
+        self.marts = (*gold.MARTS, gold.ALL_HOT_LISTS) if all_models else gold.MARTS
+        self.views = silver.publish_views(warehouse, bronze, self.models)
+        self._bronze = bronze
         runs = Journal(warehouse.folder(OPERATIONS, f"runs/{as_of}"))
         last_run = runs.last_number()
         self.run_number = last_run + 1
@@ -95,12 +129,15 @@ class WarehouseBuild:
     def run(self) -> BuildResult:
         """Test silver, build gold and write the reports. Failed tests do not raise."""
         spark = self.warehouse.spark
-        tests = run_key_tests(self.views)
-        blocking = self.severity is Severity.ERROR
-        failed = {test.model for test in tests if blocking and not test.passed}
-        blockers = {mart.name: sorted(mart.silver_models() & failed) for mart in gold.MARTS}
+        tests, out_of_range = run_key_tests(self.views, self.models), self._run_range_tests()
+        failed = set()
+        if self.severity == Severity.ERROR:
+            failed |= {test.model for test in tests if not test.passed}
+        if self.range_severity == Severity.ERROR:
+            failed |= {model for model, rows in out_of_range.items() if rows}
+        blockers = {mart.name: sorted(mart.silver_models() & failed) for mart in self.marts}
         blocked = {name: models for name, models in blockers.items() if models}
-        result = BuildResult(self.run_number, tests, failed, blocked)
+        result = BuildResult(self.run_number, self.marts, tests, failed, blocked, out_of_range)
 
         independent = [mart for mart in result.built if not _reads_gold(mart)]
         run_concurrently(
@@ -120,19 +157,44 @@ class WarehouseBuild:
         """Write a gold table's rows without showing them to readers."""
         return self.warehouse.table(GOLD, mart.name).stage(mart.rows(self._read, self.as_of))
 
-    def build(self, mart: Mart) -> None:
-        """Publish a gold table, unless this build already has, and enter it in the catalog."""
-        table = self.warehouse.table(GOLD, mart.name)
+    def build(self, mart: Mart) -> int | None:
+        """Publish a gold table, unless this build already has or its test rejects it.
+
+        Returns the number of its bad rows, if it was tested.
+        """
+        table, bad_rows = self.warehouse.table(GOLD, mart.name), None
         if not self.is_finished(mart):
+            staged = self.stage(mart)
+            if self.gold_severity:
+                bad_rows = count_bad_rows(mart, table.rows(staged))
+            if self._rejects(bad_rows):
+                return bad_rows
             labels = {"as_of": str(self.as_of), "run": self.run_number}
-            table.publish(self.stage(mart), description=mart.description, **labels)
+            table.publish(staged, description=mart.description, **labels)
         self.warehouse.register(GOLD, mart.name, table.locate(), mart.description)
+        return bad_rows
+
+    def _rejects(self, bad_rows: int | None) -> bool:
+        return bool(bad_rows) and self.gold_severity == Severity.ERROR
+
+    def _run_range_tests(self) -> dict[str, int]:
+        """The rows out of range in the bronze table of each model that such tests cover."""
+        if not self.range_severity:
+            return {}
+        models = [model for model in _RANGE_TESTED if model in self.models]
+        counts = count_range_violations(self._bronze, [model.source for model in models])
+        return {model.name: counts[model.source] for model in models}
 
     def _build_tree(self, mart: Mart, result: BuildResult) -> None:
-        """Build a table and then those that read it; none reads more than one gold table."""
-        self.build(mart)
+        """Build a table and then those that read it, which read no other and have no readers."""
+        if (bad_rows := self.build(mart)) is not None:
+            result.bad_rows[mart.name] = bad_rows
         readers = [other for other in result.built if mart in other.inputs]
-        map_concurrently(self.warehouse.spark, lambda m: self._build_tree(m, result), readers)
+        if self._rejects(bad_rows):
+            result.rejected.add(mart.name)
+            result.blocked.update({reader.name: [mart.name] for reader in readers})
+        else:
+            map_concurrently(self.warehouse.spark, lambda m: self._build_tree(m, result), readers)
 
     def _read(self, model: SilverModel | Mart) -> DataFrame:
         if isinstance(model, Mart):
@@ -149,12 +211,15 @@ class WarehouseBuild:
 
     def _report_build(self, result: BuildResult) -> None:
         run = (result.run, self.as_of, "succeeded" if result.succeeded else "failed")
+        outcomes = [
+            *((v, SILVER, "failed" if v in result.failed else "built") for v in self.views),
+            *((mart.name, GOLD, result.status(mart)) for mart in result.marts),
+        ]
+        blockers = {name: ",".join(models) for name, models in result.blocked.items()}
         rows = [
-            (*run, test.model, SILVER, "failed" if test.model in result.failed else "built", None)
-            for test in result.tests
+            (*run, name, layer, status, blockers.get(name), result.bad_rows.get(name))
+            for name, layer, status in outcomes
         ]
-        rows += [(*run, mart.name, GOLD, "built", None) for mart in result.built]
-        rows += [(*run, name, GOLD, "skipped", ",".join(by)) for name, by in result.blocked.items()]
         report = literal_rows(self.warehouse.spark, rows, BUILD_REPORT).coalesce(1)
         self.warehouse.publish(OPERATIONS, "build_report", report, "Outcome of the last build.")
 

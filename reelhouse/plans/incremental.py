@@ -15,8 +15,6 @@ from reelhouse.sinks.warehouse import GOLD, OPERATIONS, Warehouse
 from reelhouse.sources.documents import MOVIES
 from reelhouse.sources.tables import distinct_days
 
-MAX_PENDING_UPSERTS = 6
-
 _SUMS = ("row_count", "movie_count", "budget_sum", "revenue_count", "revenue_sum")
 
 
@@ -50,12 +48,12 @@ class BudgetByDecade:
         if last_fetch != fetch:
             totals = self._totals.read()
             current = totals.where(F.col("load_date").eqNullSafe(F.lit(last_fetch).cast("date")))
-            replaced = self._ledger.read().join(refetched, "id", "left_semi")
+            replaced = self._ledger.lookup(refetched.select("id"))
             changes = _contributions(refetched, 1).unionByName(_contributions(replaced, -1))
             sums = _add_up(current.drop("load_date").unionByName(changes))
             dated = sums.withColumn("load_date", F.lit(load_date))
             self._totals.replace(totals.unionByName(dated), load_date=fetch)
-        self._ledger.upsert(refetched, ["id"], MAX_PENDING_UPSERTS, load_date=fetch)
+        self._ledger.upsert(refetched, ["id"], load_date=fetch)
 
     def history(self) -> DataFrame:
         """The table as it stood after each fetch."""

@@ -199,21 +199,24 @@ BUILD_MODELS = (
 )
 ALL_MODELS = (*BUILD_MODELS, LANGUAGES, NOW_PLAYING)
 
+SOURCE_DESCRIPTION = "Rows as the source sent them."
+
+
+def publish_view(warehouse: Warehouse, model: SilverModel, source: str) -> str:
+    """Publish a model as a view of the catalog table ``source``, and return its full name."""
+    query = model.sql(source)
+    return warehouse.create_view(SILVER, model.name, model.columns, query, model.description)
+
 
 def publish_views(
     warehouse: Warehouse, bronze: Tables, models: tuple[SilverModel, ...] = BUILD_MODELS
 ) -> dict[str, DataFrame]:
     """Enter the models' bronze tables in the catalog and publish a view for each model."""
     sources = {
-        name: warehouse.register(BRONZE, name, bronze.locate(name), "Rows as the source sent them.")
+        name: warehouse.register(BRONZE, name, bronze.locate(name), SOURCE_DESCRIPTION)
         for name in dict.fromkeys(model.source for model in models)
     }
-    views = {
-        model.name: warehouse.create_view(
-            SILVER, model.name, model.columns, model.sql(sources[model.source]), model.description
-        )
-        for model in models
-    }
+    views = {model.name: publish_view(warehouse, model, sources[model.source]) for model in models}
     return {name: warehouse.spark.table(view) for name, view in views.items()}
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,9 +46,9 @@ def repeated_keys(model: SilverModel, rows: DataFrame) -> DataFrame:
     )
 
 
-def run_key_tests(views: Mapping[str, DataFrame]) -> list[KeyTest]:
-    """Test the keys of all build models in one Spark query, which returns a row per model."""
-    figures = union_all(_key_figures(model, views[model.name]) for model in silver.BUILD_MODELS)
+def run_key_tests(views: Mapping[str, DataFrame], models: Iterable[SilverModel]) -> list[KeyTest]:
+    """Test the keys of the models in one Spark query, which returns a row per model."""
+    figures = union_all(_key_figures(model, views[model.name]) for model in models)
     return [KeyTest(*row) for row in figures.collect()]
 
 

@@ -57,6 +57,17 @@ def range_violations(table_name: str, rows: DataFrame, ranges: Sequence[ValueRan
     )
 
 
+def count_range_violations(tables: Tables, names: Sequence[str]) -> dict[str, int]:
+    """The number of rows with a value out of range in each of some bronze tables."""
+    counts = union_all(
+        tables.read(name)
+        .where(reduce(or_, (rule.is_broken() for rule in RANGES[name])))
+        .select(F.lit(name).alias("table_name"), F.count("*"))
+        for name in names
+    )
+    return dict(counts.collect())
+
+
 def rows_with_bad_dates(tables: Tables) -> DataFrame:
     """The rows whose release date the silver models would silently turn into null."""
     text = F.col("release_date")

@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelhouse.sinks.partitioned import PartitionedTable
 from reelhouse.sinks.versioned import VersionedTable
 from reelhouse.sinks.warehouse import BRONZE, QUARANTINE, Warehouse
-from reelhouse.sources.documents import ENDPOINTS
+from reelhouse.sources.documents import ENDPOINTS, Endpoint
 from reelhouse.sources.schemas import BIGINT, DATE, HOT_LIST, HOT_LISTS, LANDED_PAGE, STRING, record
 from reelhouse.sources.tables import Location, Tables
 
-BRONZE_TABLES = (
-    "raw_movie_ids",
-    "raw_genres",
-    "raw_movies",
-    "raw_credits",
-    *(f"raw_{list_name}" for list_name in HOT_LISTS),
-)
+DOCUMENT_TABLES = tuple(endpoint.bronze_table for endpoint in ENDPOINTS)
+LIST_TABLES = tuple(f"raw_{list_name}" for list_name in HOT_LISTS)
+BRONZE_TABLES = ("raw_movie_ids", "raw_genres", *DOCUMENT_TABLES, *LIST_TABLES)
 
 REJECTED_FILE = record(
     endpoint=STRING, load_date=DATE, file_id=BIGINT, reason=STRING, body_id=BIGINT, body=STRING
@@ -27,7 +26,7 @@ REJECTED_ENTRY = record(list_name=STRING, snapshot_date=DATE, reason=STRING, lin
 
 
 class Bronze(Tables):
-    """Cold tables are replaced or upserted as a whole; hot lists grow by a partition per day."""
+    """Cold tables are replaced or upserted by film; hot lists grow by a partition per day."""
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
@@ -38,16 +37,35 @@ class Bronze(Tables):
     def hot(self, list_name: str) -> PartitionedTable:
         return self.warehouse.partitioned(BRONZE, f"raw_{list_name}", HOT_LIST, "snapshot_date")
 
+    def table(self, name: str) -> PartitionedTable | VersionedTable:
+        return self.hot(name.removeprefix("raw_")) if name in LIST_TABLES else self.cold(name)
+
     def locate(self, name: str) -> Location:
-        return self._table(name).locate()
+        return self.table(name).locate()
 
     def read(self, name: str) -> DataFrame:
-        return self._table(name).read()
-
-    def compact(self) -> None:
-        """Fold in the upserts that a stopped catch-up left pending, so the catalog can list all."""
-        for endpoint in ENDPOINTS:
-            self.cold(endpoint.bronze_table).compact()
+        return self.table(name).read()
+
+    def merge_documents(self, endpoint: Endpoint, documents: DataFrame, **labels: Any) -> None:
+        """Put each stored document in place of its film's rows, unless those are of a later fetch.
+
+        There must be one document per film. The table keeps the labels that are not given anew.
+        """
+        table = self.cold(endpoint.bronze_table)
+        if version := table.version():
+            stored = table.lookup(documents.select("id")).groupBy("id")
+            dated = documents.join(stored.agg(F.max("load_date").alias("stored")), "id", "left")
+            documents = dated.where("stored IS NULL OR stored <= load_date").drop("stored")
+            labels = {**version.labels, **labels}
+        table.upsert(documents, ["id"], **labels)
+
+    def quarantines(self, name: str) -> list[PartitionedTable | VersionedTable]:
+        """Where the loads of a table put what they refuse."""
+        if name in LIST_TABLES:
+            return [self.rejected_pages(), self.rejected_entries()]
+        if name in DOCUMENT_TABLES:
+            return [self.rejected_files()]
+        return [self.rejected_lines()] if name == "raw_movie_ids" else []
 
     def rejected_lines(self) -> VersionedTable:
         return self.warehouse.table(QUARANTINE, "export_lines")
@@ -62,7 +80,3 @@ class Bronze(Tables):
     def rejected_entries(self) -> PartitionedTable:
         partition_by = ("list_name", "snapshot_date")
         return self.warehouse.partitioned(QUARANTINE, "list_entries", REJECTED_ENTRY, *partition_by)
-
-    def _table(self, name: str) -> PartitionedTable | VersionedTable:
-        list_name = name.removeprefix("raw_")
-        return self.hot(list_name) if list_name in HOT_LISTS else self.cold(name)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.types import StructType
@@ -30,6 +30,9 @@ class PartitionedTable:
         self.partition_by = partition_by
         self.max_rows_per_file = max_rows_per_file
 
+    def exists(self) -> bool:
+        return self.folder.exists()
+
     def locate(self) -> Location:
         return Location(self.folder.path, self.schema, self.partition_by)
 
@@ -49,19 +52,45 @@ class PartitionedTable:
         reader = spark.read.schema(self.schema).option("basePath", self.folder.path)
         return reader.parquet(*paths).select(*self.schema.names)
 
-    def replace_partitions(self, rows: DataFrame, rebalance: bool = True) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, rebalance: bool = True, covering: Iterable[Sequence[object]] = ()
+    ) -> None:
         """Replace the partitions that ``rows`` fall in and no others, so a rerun adds nothing.
 
+        ``covering`` names partitions, by their values, that end up empty if no row falls in them.
         Rebalancing gathers a small partition into one file and splits a huge one over tasks. Rows
         that were read partition by partition can do without that shuffle.
         """
+        named = [self._partition(values) for values in covering]
+        files_before = [partition.names() for partition in named]
         writer = self._writer(rows, rebalance).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.folder.path)
+        for partition, files in zip(named, files_before):
+            if files and files == partition.names():
+                nothing = literal_rows(self.folder.spark, [], self.schema).drop(*self.partition_by)
+                nothing.write.mode("overwrite").parquet(partition.path)
         logger.info("replaced partitions of %s", self.folder.path)
 
+    def take_over(self, staged: Folder) -> None:
+        """Move in the files of a folder with the table's one level of partitions.
+
+        A file is either here or there, so after a stop this can be repeated and adds none twice.
+        """
+        for partition in staged.names():
+            if partition not in self.folder:
+                staged.move_to(self.folder, partition)
+                continue
+            source, target = staged / partition, self.folder / partition
+            for file in source.names():
+                source.move_to(target, file)
+
     def append(self, rows: DataFrame) -> None:
         self._writer(rows, rebalance=True).mode("append").parquet(self.folder.path)
 
+    def _partition(self, values: Sequence[object]) -> Folder:
+        steps = zip(self.partition_by, values, strict=True)
+        return self.folder / "/".join(f"{column}={value}" for column, value in steps)
+
     def _writer(self, rows: DataFrame, rebalance: bool) -> DataFrameWriter:
         rows = rows.select(*self.schema.names)
         if rebalance:

@@ -2,7 +2,8 @@
 
 Spark's overwrite mode deletes a table before it writes the new rows, so a job that stops leaves
 nothing, and a job cannot read the table that it replaces. Here every write goes to a new folder,
-and a small record then names that folder as the next version.
+and a small record then names that folder as the next version. An upsert writes only the rows that
+changed; rewriting the whole table is left to a compaction, apart from the loads.
 """
 
 from __future__ import annotations
@@ -18,10 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelhouse.files import Folder, Journal
-from reelhouse.sources.tables import Location, union_all
+from reelhouse.sinks.changes import REMOVED, in_ranges_of, merged_sql, newest_changes_sql
+from reelhouse.sources.tables import Location
 
 logger = logging.getLogger(__name__)
 
+# So many folders of changes are folded into one, so many of those into one again, and so on.
+# Readers thus meet few folders, and a changed row is rewritten only a few times.
+FOLDED_AT_ONCE = 8
+
 
 class MissingTableError(LookupError):
     """A table is needed before it was stored or any version of it was published."""
@@ -31,6 +37,8 @@ class MissingTableError(LookupError):
 class Version:
     """The rows in the folder ``contents``, changed by each folder of ``upserts`` in turn.
 
+    ``turns`` counts the upserts that those folders hold.
+
     ``labels`` say which run or batch made the version. They are published in the same step as
     the rows, so a restarted job can trust them to tell what is done.
     """
@@ -39,6 +47,7 @@ class Version:
     schema: dict[str, Any]
     upserts: Sequence[str] = ()
     key: Sequence[str] = ()
+    turns: int = 0
     number: int = 0
     labels: dict[str, Any] = field(default_factory=dict)
 
@@ -55,20 +64,36 @@ class VersionedTable:
         number = number or self._journal.last_number()
         return Version(**self._journal.read(number)) if number else None
 
+    def exists(self) -> bool:
+        return self.version() is not None
+
     def label(self, name: str) -> Any:
         """A label of the newest version; None if there is no such label or no version."""
         version = self.version()
         return version.labels.get(name) if version else None
 
     def read(self, number: int | None = None) -> DataFrame:
-        return self._rows(self._published(number))
+        return self.rows(self._published(number))
+
+    def rows(self, version: Version) -> DataFrame:
+        """The rows of a version, also of one that is only staged."""
+        if not version.upserts:
+            return self._scan(version, version.contents)
+        contents, *changes = (f"{{in_{name}}}" for name in (version.contents, *version.upserts))
+        columns = StructType.fromJson(version.schema).names
+        return self._query(version, merged_sql(contents, changes, version.key, columns))
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The rows with one of the stored integer ``keys``. Only their ranges are read."""
+        (column,) = keys.columns
+        near = self.read().where(in_ranges_of(keys, column))
+        return near.join(keys, column, "left_semi")
 
     def locate(self) -> Location:
-        """The single folder that holds the newest version."""
+        """The folders that hold the newest version."""
         version = self._published()
-        if version.upserts:
-            raise ValueError(f"{self.folder.path} has pending upserts; compact it first")
-        return Location(self._path(version.contents), StructType.fromJson(version.schema))
+        schema, changes = StructType.fromJson(version.schema), map(self._path, version.upserts)
+        return Location(self._path(version.contents), schema, (), (*changes,), (*version.key,))
 
     def stage(self, rows: DataFrame) -> Version:
         """Write ``rows`` where no reader looks until they are published."""
@@ -83,29 +108,44 @@ class VersionedTable:
         self.publish(self.stage(rows), **labels)
 
     def upsert(
-        self, rows: DataFrame, key: Sequence[str], max_pending: int = 0, **labels: Any
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        *,
+        removed: DataFrame | None = None,
+        onto: int | None = None,
+        **labels: Any,
     ) -> None:
-        """Put each of ``rows`` in place of all stored rows with its key, which must be unique.
+        """Drop all stored rows with a key of ``rows`` or of ``removed``, and add ``rows``.
 
-        Up to ``max_pending`` upserts write only their own rows, which readers merge in; the next
-        one rewrites the table. That suits streams. A table that is read more often than it is
-        changed is better rewritten every time, which is the default.
+        No stored file is read or rewritten, other than earlier changes now and then. ``key`` must
+        be the same in every upsert. ``onto`` names the version to change, if not the newest.
         """
-        current = self.version()
-        if current is None:
-            self._commit(self.stage(rows), 1, labels)
+        last_number = self._journal.last_number()
+        if not last_number:
+            self._commit(self.stage(rows.sortWithinPartitions(*key)), 1, labels)
             return
-        changes = self.stage(rows.to(StructType.fromJson(current.schema)))
-        merged = replace(current, upserts=[*current.upserts, changes.contents], key=list(key))
-        if len(merged.upserts) > max_pending:
-            merged = self.stage(self._rows(merged))
-        self._commit(merged, current.number + 1, labels)
+        current = self._published(onto or last_number)
+        changes = rows.to(StructType.fromJson(current.schema)).withColumn(REMOVED, F.lit(False))
+        if removed is not None:
+            gone = removed.select(*key, F.lit(True).alias(REMOVED))
+            changes = changes.unionByName(gone, allowMissingColumns=True)
+        upserts = [*current.upserts, self.stage(changes.sortWithinPartitions(*key)).contents]
+        changed = replace(current, upserts=upserts, key=list(key), turns=current.turns + 1)
+        due = changed.turns
+        while due % FOLDED_AT_ONCE == 0:
+            last = [f"{{in_{name}}}" for name in upserts[-FOLDED_AT_ONCE:]]
+            folded = self._query(changed, newest_changes_sql(last, key))
+            upserts[-FOLDED_AT_ONCE:] = [self.stage(_clustered(folded, key)).contents]
+            due //= FOLDED_AT_ONCE
+        self._commit(changed, last_number + 1, labels)
 
     def compact(self) -> None:
-        """Fold pending upserts into one folder."""
+        """Rewrite the table as one folder in the order of its key, if it has pending upserts."""
         current = self._published()
         if current.upserts:
-            self._commit(self.stage(self._rows(current)), current.number + 1, current.labels)
+            staged = self.stage(_clustered(self.rows(current), current.key))
+            self._commit(staged, current.number + 1, current.labels)
 
     def unused_folders(self) -> list[str]:
         """Data folders that the newest version does not need, for a retention policy to expire."""
@@ -126,18 +166,18 @@ class VersionedTable:
     def _path(self, name: str) -> str:
         return f"{self.folder.path}/data/{name}"
 
-    def _rows(self, version: Version) -> DataFrame:
-        reader = self.folder.spark.read.schema(StructType.fromJson(version.schema))
-        rows = reader.parquet(self._path(version.contents))
-        if not version.upserts:
-            return rows
-        changes = union_all(
-            reader.parquet(self._path(name)).withColumn("_turn", F.lit(turn))
-            for turn, name in enumerate(version.upserts)
-        )
-        # Both sides are plain scans, which lets adaptive execution split a skewed key.
-        kept = rows.join(changes, list(version.key), "left_anti").select(*rows.columns)
-        if len(version.upserts) > 1:
-            newest = F.max_by(F.struct(*rows.columns), "_turn").alias("_row")
-            changes = changes.groupBy(*version.key).agg(newest).select("_row.*")
-        return kept.unionByName(changes.select(*rows.columns))
+    def _scan(self, version: Version, name: str) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+        if name != version.contents:
+            schema.add(REMOVED, "boolean")
+        return self.folder.spark.read.schema(schema).parquet(self._path(name))
+
+    def _query(self, version: Version, sql: str) -> DataFrame:
+        """Run SQL in which ``{in_<name>}`` stands for a folder of the version."""
+        names = (version.contents, *version.upserts)
+        return self.folder.spark.sql(sql, **{f"in_{n}": self._scan(version, n) for n in names})
+
+
+def _clustered(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """In key order. The hash lets the rows of one much-repeated key go to several tasks."""
+    return rows.orderBy(*key, F.hash(*rows.columns))

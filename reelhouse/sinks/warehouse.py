@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterable
+from contextlib import suppress
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,7 @@ from reelhouse.dictionary import COLUMN_DESCRIPTIONS
 from reelhouse.files import Folder
 from reelhouse.functions.literals import literal_sql
 from reelhouse.scratch import new_work_folder
+from reelhouse.sinks.changes import merged_sql
 from reelhouse.sinks.partitioned import PartitionedTable
 from reelhouse.sinks.versioned import MissingTableError, VersionedTable
 from reelhouse.sources.tables import Location
@@ -21,6 +24,11 @@ BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 QUARANTINE = "quarantine"
 OPERATIONS = "operations"
 REPORTS = "reports"
+ARCHIVE = "archive"
+LAYERS = (BRONZE, SILVER, GOLD, QUARANTINE, OPERATIONS, REPORTS, ARCHIVE)
+
+# The file in a table's folder from which its catalog entry can be made again.
+_ENTRY = "_entry.json"
 
 
 class Warehouse:
@@ -65,27 +73,54 @@ class Warehouse:
         table.replace(rows, description=description, **labels)
         return self.spark.table(self.register(layer, name, table.locate(), description))
 
+    def show(self, table: PartitionedTable | VersionedTable, description: str) -> str:
+        """Enter one of the warehouse's tables as it is now, and note it for later catalogs."""
+        layer, name = table.folder.path.split("/")[-2:]
+        location = table.locate()
+        if _ENTRY not in table.folder:
+            entry = {
+                "description": description,
+                "schema": location.schema.jsonValue(),
+                "partition_by": location.partition_by,
+            }
+            with suppress(FileExistsError):
+                table.folder.create_text(_ENTRY, json.dumps(entry))
+        return self.register(layer, name, location, description)
+
     def register(self, layer: str | None, name: str, location: Location, description: str) -> str:
         """Point a catalog table at stored files and return its full name.
 
         Spark reads a catalog table without a folder as empty, so a mistyped path would silently
         empty everything built on it. Only a partitioned table may lack one, until its first load.
+        A table with pending changes is entered as a view that merges them in.
         """
         folder = Folder(self.spark, location.path)
         if not location.partition_by and not folder.exists():
             raise MissingTableError(f"{name} was not found at {folder.path}")
         table = self._full_name(layer, name)
+        kind = self._entry_kind(table)
+        if location.changes:
+            if kind == "EXTERNAL":
+                self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            contents, *changes = map(_files_sql, (folder.path, *location.changes))
+            query = merged_sql(contents, changes, location.key, location.schema.names)
+            return self.create_view(layer, name, location.schema.names, query, description)
+
         path = literal_sql(folder.path)
         comment = literal_sql(description)
-        columns = {field.name: field.dataType.simpleString() for field in location.schema}
-        if self._is_reusable(table, columns):
+        # The catalog lists partition columns last.
+        fields = sorted(location.schema, key=lambda field: field.name in location.partition_by)
+        columns = {field.name: field.dataType.simpleString() for field in fields}
+        if kind == "EXTERNAL" and self.spark.table(table).dtypes == list(columns.items()):
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION {path}")
             self.spark.sql(f"COMMENT ON TABLE {table} IS {comment}")
         else:
-            definition = ", ".join(_column_sql(column, kind) for column, kind in columns.items())
+            if kind:
+                self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} IF EXISTS {table}")
+            definition = ", ".join(_column_sql(*column) for column in columns.items())
             partitions = ", ".join(location.partition_by)
             self.spark.sql(
-                f"CREATE TABLE {table} ({definition}) USING parquet "
+                f"CREATE TABLE IF NOT EXISTS {table} ({definition}) USING parquet "
                 + (f"PARTITIONED BY ({partitions}) " if partitions else "")
                 + f"LOCATION {path} COMMENT {comment}"
             )
@@ -94,13 +129,29 @@ class Warehouse:
         return table
 
     def register_published(self) -> None:
-        """Enter every table that was published with a description, for a catalog that is new."""
-        for layer in (SILVER, GOLD, QUARANTINE, OPERATIONS, REPORTS):
+        """Enter every table that was published or shown before, for a catalog that is new."""
+        for layer in LAYERS:
             for name in (self.root / layer).names():
                 table = self.table(layer, name)
-                if description := table.label("description"):
+                if _ENTRY in table.folder:
+                    entry = json.loads(table.folder.read_text(_ENTRY))
+                    if partition_by := entry["partition_by"]:
+                        schema = StructType.fromJson(entry["schema"])
+                        table = self.partitioned(layer, name, schema, *partition_by)
+                    self.register(layer, name, table.locate(), entry["description"])
+                elif description := table.label("description"):
                     self.register(layer, name, table.locate(), description)
 
+    def compact(self) -> list[str]:
+        """Rewrite every table that has pending upserts, and return their names."""
+        names = [(layer, name) for layer in LAYERS for name in (self.root / layer).names()]
+        versions = {name: self.table(*name).version() for name in names}
+        pending = [name for name, version in versions.items() if version and version.upserts]
+        for name in pending:
+            self.table(*name).compact()
+        self.register_published()
+        return [".".join(name) for name in pending]
+
     def create_view(
         self, layer: str | None, name: str, columns: Iterable[str], query: str, description: str
     ) -> str:
@@ -110,16 +161,14 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} ({definition}) COMMENT {comment} AS {query}")
         return view
 
-    def _is_reusable(self, table: str, columns: dict[str, str]) -> bool:
-        """Whether an entry with these columns exists. One with other columns is withdrawn."""
+    def _entry_kind(self, table: str) -> str | None:
+        """How the catalog knows a name, if at all. A managed table is someone else's."""
         if not self.spark.catalog.tableExists(table):
-            return False
-        if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
+            return None
+        kind = self.spark.catalog.getTable(table).tableType
+        if kind not in ("EXTERNAL", "VIEW"):
             raise ValueError(f"{table} exists and does not belong to this warehouse")
-        if dict(self.spark.table(table).dtypes) == columns:
-            return True
-        self.spark.sql(f"DROP TABLE {table}")
-        return False
+        return kind
 
     def _full_name(self, layer: str | None, name: str) -> str:
         namespace = self.namespace(layer)
@@ -132,6 +181,10 @@ class Warehouse:
         return self.default_layer if layer is None else layer.strip()
 
 
+def _files_sql(path: str) -> str:
+    return f"parquet.`{path.replace('`', '``')}`"
+
+
 def _column_sql(name: str, kind: str = "") -> str:
     """A column of a table or view, with what the data dictionary says about it."""
     description = COLUMN_DESCRIPTIONS.get(name)

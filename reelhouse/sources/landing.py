@@ -12,7 +12,9 @@ leave different layouts. The readers take both::
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -132,19 +134,23 @@ class LandingZone:
         writer = _replacing(rows, "list_name", "snapshot_date")
         writer.options(**JSON_OPTIONS).json((self.root / "lists").path)
 
-    def read_hot_lists(self, day: date) -> dict[str, DataFrame]:
-        """One day's lines of each list that has landed, with ``entry`` null where unreadable."""
-        lists = {}
-        for list_name in HOT_LISTS:
-            packed = self.root / f"lists/list_name={list_name}/snapshot_date={day}"
-            landed = packed if packed.exists() else self.root / f"{list_name}/{day}.json"
-            if landed.exists():
-                lines = self.spark.read.text(landed.path).select(
-                    F.col("value").alias("line_text"), _modified_at("landed_at")
-                )
-                filled = lines.where(~is_blank("line_text"))
-                lists[list_name] = with_json_object(filled, "line_text", _LANDED_ENTRY, "entry")
-        return lists
+    def hot_list_files(self, days: Iterable[date]) -> dict[str, dict[date, str]]:
+        """For each list that has landed on some of the days, where each of those days lies."""
+        found: dict[str, dict[date, str]] = {}
+        for list_name, day in product(HOT_LISTS, days):
+            names = (f"lists/list_name={list_name}/snapshot_date={day}", f"{list_name}/{day}.json")
+            if name := next((name for name in names if name in self.root), None):
+                found.setdefault(list_name, {})[day] = f"{self.root.path}/{name}"
+        return found
+
+    def read_hot_list(self, paths: Iterable[str]) -> DataFrame:
+        """The lines of a list's dated files, with ``entry`` null where one is unreadable."""
+        day = F.left(_landed_name(), F.lit(10)).cast("date").alias("snapshot_date")
+        lines = self.spark.read.text(list(paths), recursiveFileLookup=True).select(
+            F.col("value").alias("line_text"), day, _modified_at("landed_at")
+        )
+        filled = lines.where(~is_blank("line_text"))
+        return with_json_object(filled, "line_text", _LANDED_ENTRY, "entry")
 
 
 def _replacing(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
@@ -153,12 +159,15 @@ def _replacing(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
     return writer.partitionBy(*partition_by)
 
 
-def _export_name() -> Column:
-    """The export that a line belongs to: its file's name, or for a part that of its folder."""
+def _landed_name() -> Column:
+    """Text that begins with the name of a line's file, or for a part with that of its folder."""
     file = F.col("_metadata.file_name")
     folder = F.substring_index("_metadata.file_path", "=", -1)
-    named = F.when(file.startswith("part-"), folder).otherwise(file)
-    return F.concat(F.substring_index(named, ".json", 1), F.lit(".json"))
+    return F.when(file.startswith("part-"), folder).otherwise(file)
+
+
+def _export_name() -> Column:
+    return F.concat(F.substring_index(_landed_name(), ".json", 1), F.lit(".json"))
 
 
 def _line_position() -> Column:

@@ -16,11 +16,16 @@ from reelhouse.sources.schemas import HOT_LISTS, TABLES
 
 
 class Location(NamedTuple):
-    """Where a Parquet table lies: enough to read it or to enter it in the catalog."""
+    """Where a Parquet table lies: enough to read it or to enter it in the catalog.
+
+    ``changes`` are folders of rows that replace those of ``path`` by ``key``, oldest first.
+    """
 
     path: str
     schema: StructType
     partition_by: tuple[str, ...] = ()
+    changes: tuple[str, ...] = ()
+    key: tuple[str, ...] = ()
 
 
 class Tables(ABC):

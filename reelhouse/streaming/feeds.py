@@ -1,29 +1,28 @@
-"""Folders that grow by deliveries, and the replay of a stored table into one."""
+"""Folders that grow by deliveries, and the replay of stored tables into them."""
 
 from __future__ import annotations
 
-import logging
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from reelhouse.files import Folder
 from reelhouse.scratch import new_work_folder
+from reelhouse.session import map_concurrently
+from reelhouse.sources.tables import SourceTables, Tables, union_all
 
-logger = logging.getLogger(__name__)
+# The session setting for the size of the files in one batch, so that a backlog is taken in steps.
+BYTES_PER_BATCH = "spark.reelhouse.bytesPerBatch"
+DEFAULT_BYTES_PER_BATCH = 64 * 2**30
 
-# Tables that a stream upserts into are rewritten once in this many batches.
-MAX_PENDING_UPSERTS = 16
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_MERGE_SESSIONS_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
-_STARTING = threading.Lock()
+def file_stream(spark: SparkSession, schema: StructType) -> DataStreamReader:
+    limit = spark.conf.get(BYTES_PER_BATCH, str(DEFAULT_BYTES_PER_BATCH))
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", limit)
 
 
 class Feed:
@@ -38,7 +37,18 @@ class Feed:
         rows.select(*self.schema.names).write.mode("append").parquet(self.folder.path)
 
     def stream(self) -> DataFrame:
-        return self.spark.readStream.schema(self.schema).parquet(self.folder.path)
+        return file_stream(self.spark, self.schema).parquet(self.folder.path)
+
+
+class GrowingTables(SourceTables):
+    """A folder with one ``<table>.parquet`` folder per table, each read as a stream."""
+
+    def feed(self, name: str) -> Feed:
+        location = self.locate(name)
+        return Feed(self.spark, location.path, location.schema)
+
+    def read(self, name: str) -> DataFrame:
+        return self.feed(name).stream()
 
 
 def in_arrival_order(rows: DataFrame, arrival: str, deliveries: int) -> list[DataFrame]:
@@ -46,14 +56,8 @@ def in_arrival_order(rows: DataFrame, arrival: str, deliveries: int) -> list[Dat
 
     There are always ``deliveries`` of them; some are empty if the rows allow no finer cut.
     """
-    fractions = [number / deliveries for number in range(1, deliveries)]
-    moment = F.col(arrival)
-    (cuts,) = rows.agg(F.percentile_approx(moment, fractions, 100).cast("array<string>")).first()
-    if not cuts:
-        return [rows, *[rows.where(F.lit(False))] * len(fractions)]
-    arrived = [moment <= F.lit(cut).cast("timestamp_ntz") for cut in cuts]
-    steps = pairwise([F.lit(False), *arrived, F.lit(True)])
-    return [rows.where(~before & by_now) for before, by_now in steps]
+    cuts = _cuts(rows.select(arrival), deliveries)
+    return [rows.where(span) for span in _spans(arrival, cuts)]
 
 
 def replay(
@@ -71,36 +75,43 @@ def replay(
         job(feed.stream())
 
 
-def process_available(spark: SparkSession, writer: DataStreamWriter, checkpoint: Folder) -> None:
-    """Run a streaming query over everything that has arrived, then stop.
+def replay_tables(
+    tables: Tables,
+    arrivals: Mapping[str, str],
+    job: Callable[[GrowingTables], None],
+    deliveries: int = 3,
+) -> None:
+    """:func:`replay` for several tables, each by its column of ``arrivals`` into its own feed."""
+    moments = union_all(tables.read(name).select(arrivals[name]).toDF("at") for name in arrivals)
+    spark, cuts = moments.sparkSession, _cuts(moments, deliveries)
+    feeds = GrowingTables(spark, new_work_folder(spark, "feeds"))
 
-    Spark drops rows that come after their watermark without a word, so this warns of them.
-    """
-    writer = writer.option("checkpointLocation", checkpoint.path).trigger(availableNow=True)
-    with _STARTING, _streaming_settings(spark):
-        query = writer.start()
-    query.awaitTermination()
-    states = [state for batch in query.recentProgress for state in batch.stateOperators]
-    if too_late := sum(state.numRowsDroppedByWatermark for state in states):
-        logger.warning("%d rows came too late for %s and were dropped", too_late, checkpoint.path)
+    def deliver(part: tuple[str, Column]) -> None:
+        name, span = part
+        feeds.feed(name).deliver(tables.read(name).where(span))
 
+    for spans in zip(*(_spans(column, cuts) for column in arrivals.values())):
+        map_concurrently(spark, deliver, zip(arrivals, spans))
+        job(feeds)
 
-@contextmanager
-def _streaming_settings(spark: SparkSession) -> Iterator[None]:
-    """Defaults for settings that the session leaves open. A query copies them as it starts.
 
-    State cannot be repartitioned adaptively, so it gets a partition per core rather than Spark's
-    200. Merging sessions before the shuffle keeps a hot key from flooding one task.
+def process_available(
+    rows: DataFrame, add_batch: Callable[[DataFrame, int], None], checkpoint: Folder
+) -> None:
+    """Pass everything that has arrived to ``add_batch``, then stop.
+
+    After a failure the last batch comes again, with the same rows and number.
     """
-    defaults = {
-        _SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism),
-        _MERGE_SESSIONS_EARLY: "true",
-    }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    writer = rows.writeStream.foreachBatch(add_batch).option("checkpointLocation", checkpoint.path)
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def _cuts(moments: DataFrame, deliveries: int) -> list[str]:
+    fractions = [number / deliveries for number in range(1, deliveries)]
+    quantiles = F.percentile_approx(moments[0], fractions, 100).cast("array<string>")
+    return moments.agg(quantiles).first()[0] or ["9999-12-31"] * len(fractions)
+
+
+def _spans(arrival: str, cuts: list[str]) -> list[Column]:
+    arrived = [F.col(arrival) <= F.lit(cut).cast("timestamp_ntz") for cut in cuts]
+    return [~before & by_now for before, by_now in pairwise([F.lit(False), *arrived, F.lit(True)])]

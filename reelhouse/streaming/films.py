@@ -1,4 +1,4 @@
-"""Film documents merged into a current table as they land."""
+"""Film and credit documents merged into bronze as they land."""
 
 from __future__ import annotations
 
@@ -6,55 +6,63 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.inputs import open_tables
-from reelhouse.session import cached
-from reelhouse.sinks.bronze import REJECTED_FILE
-from reelhouse.sinks.warehouse import BRONZE, OPERATIONS, QUARANTINE, Warehouse
+from reelhouse.plans.catalog import show_loaded
+from reelhouse.scratch import materialize, scratch_scope
+from reelhouse.session import run_concurrently
+from reelhouse.sinks.bronze import REJECTED_FILE, Bronze
+from reelhouse.sinks.warehouse import OPERATIONS, QUARANTINE, Warehouse
 from reelhouse.sources.documents import MOVIES, Endpoint
 from reelhouse.sources.schemas import BIGINT, record
-from reelhouse.streaming.feeds import MAX_PENDING_UPSERTS, process_available, replay
+from reelhouse.streaming.feeds import process_available, replay
 
 
 class CurrentDocuments:
-    """Keeps each film's document of the latest fetch, in whatever order the files land.
+    """Keeps each film's document of the latest fetch in bronze, in whatever order the files land.
 
-    The table is labelled with the last batch merged into it, so a batch that runs again is skipped.
+    That is the table which the batch loads fill and the silver views read. A batch reads only the
+    ids and dates of its own films from it, and writes only their documents. A narrow table beside
+    it counts each film's files; it is written last and labelled with the batch.
     """
 
     def __init__(self, warehouse: Warehouse, endpoint: Endpoint) -> None:
-        name = f"current_{endpoint.name}"
-        self._spark = warehouse.spark
+        name = f"streamed_{endpoint.name}"
+        self._bronze = Bronze(warehouse)
         self._endpoint = endpoint
-        self._table = warehouse.table(BRONZE, name)
+        self._counts = warehouse.table(OPERATIONS, name)
         self._checkpoint = warehouse.folder(OPERATIONS, f"checkpoints/{name}")
         rejected = record(REJECTED_FILE, batch=BIGINT)
         self.quarantine = warehouse.partitioned(QUARANTINE, name, rejected, "batch")
 
     def run(self, files: DataFrame) -> None:
-        writer = files.writeStream.foreachBatch(self.add_batch)
-        process_available(self._spark, writer, self._checkpoint)
+        process_available(files, self.add_batch, self._checkpoint)
 
+    @scratch_scope()
     def add_batch(self, files: DataFrame, batch_id: int) -> None:
-        last_batch = self._table.label("batch")
+        last_batch = self._counts.label("batch")
         if last_batch is not None and batch_id <= last_batch:
             return
-        with cached(self._endpoint.check(files)) as checked:
-            rejected = self._endpoint.rejected(checked)
-            self.quarantine.replace_partitions(rejected.withColumn("batch", F.lit(batch_id)))
+        warehouse, endpoint = self._bronze.warehouse, self._endpoint
+        checked = materialize(endpoint.check(files))
+        rejected = endpoint.rejected(checked).withColumn("batch", F.lit(batch_id))
+        landed = endpoint.accepted(checked)
+        newest = landed.groupBy("id").agg(F.max_by(F.struct("*"), "load_date").alias("document"))
+        run_concurrently(
+            warehouse.spark,
+            lambda: self.quarantine.replace_partitions(rejected),
+            lambda: self._bronze.merge_documents(endpoint, newest.select("document.*")),
+        )
+        warehouse.show(self.quarantine, "Streamed files that are no document of their film.")
+        show_loaded(warehouse, endpoint.bronze_table)
 
-            landed = self._endpoint.accepted(checked)
-            versions = landed.withColumn("versions_seen", F.lit(1).cast("bigint"))
-            if last_batch is not None:
-                stored = self._table.read().join(landed.select("id"), "id", "left_semi")
-                versions = versions.unionByName(stored)
-            films = versions.groupBy("id").agg(
-                F.max_by(F.struct(*landed.columns), "load_date").alias("newest"),
-                F.sum("versions_seen").alias("versions_seen"),
-            )
-            current = films.select("newest.*", "versions_seen")
-            self._table.upsert(current, ["id"], MAX_PENDING_UPSERTS, batch=batch_id)
+        seen = landed.selectExpr("id", "1L AS versions_seen")
+        if last_batch is not None:
+            seen = seen.unionByName(self._counts.lookup(landed.select("id")))
+        counts = seen.groupBy("id").agg(F.sum("versions_seen").alias("versions_seen"))
+        self._counts.upsert(counts, ["id"], batch=batch_id)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        """The bronze rows of the films that were streamed, with their number of usable files."""
+        return self._bronze.read(self._endpoint.bronze_table).join(self._counts.read(), "id")
 
 
 def stream_movie_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,26 +2,33 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.analytics.films import film_genres
 from reelhouse.analytics.hot_lists import listed_films, newest_entry
-from reelhouse.files import Folder
+from reelhouse.files import Folder, Journal
 from reelhouse.functions.numbers import partial_mean
 from reelhouse.inputs import open_tables
-from reelhouse.scratch import materialize, new_work_folder
+from reelhouse.plans.catalog import show_loaded
+from reelhouse.scratch import materialize, new_work_folder, scratch_scope
 from reelhouse.session import session_with_defaults
-from reelhouse.sinks.warehouse import BRONZE, GOLD, OPERATIONS, SILVER, Warehouse
+from reelhouse.sinks.bronze import LIST_TABLES, Bronze
+from reelhouse.sinks.warehouse import GOLD, OPERATIONS, SILVER, Warehouse
 from reelhouse.sources.landing import JSON_OPTIONS
-from reelhouse.sources.schemas import DATE, HOT_FIELDS, HOT_LIST, LIST_ENTRY, STRING, record
-from reelhouse.sources.tables import distinct_days
-from reelhouse.streaming.feeds import (
-    MAX_PENDING_UPSERTS,
-    in_arrival_order,
-    process_available,
-    replay,
+from reelhouse.sources.schemas import (
+    DATE,
+    HOT_FIELDS,
+    HOT_LIST,
+    HOT_LISTS,
+    LIST_ENTRY,
+    STRING,
+    record,
 )
+from reelhouse.sources.tables import distinct_days
+from reelhouse.streaming.feeds import file_stream, in_arrival_order, process_available, replay
 
 LANDED_ENTRY = record(HOT_LIST, list_name=STRING, loaded_on=DATE)
 SIGHTING = record(LIST_ENTRY, snapshot_date=DATE)
@@ -30,18 +37,40 @@ WINDOW_DAYS = 7
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-class HotListIngest:
-    """Appends each file that lands in ``inbox`` to bronze exactly once.
+class HotListAppends:
+    """Appends a stream of entries, each exactly once, to the tables that the daily load fills.
 
-    Spark's file sink commits a batch's files in a log that readers follow, so the files of a
-    batch that failed halfway are never seen.
+    A batch is written aside, recorded in a journal, and then moved into its days. If it runs again
+    after that record, only the files that are still aside are moved.
     """
 
+    def __init__(self, warehouse: Warehouse, name: str) -> None:
+        self._bronze = Bronze(warehouse)
+        self._checkpoint = warehouse.folder(OPERATIONS, f"checkpoints/{name}")
+        self._journal = Journal(self._checkpoint / "appends")
+
+    def run(self, entries: DataFrame) -> None:
+        process_available(entries, self.add_batch, self._checkpoint)
+
+    def add_batch(self, entries: DataFrame, batch_id: int) -> None:
+        if self._journal.last_number() <= batch_id:
+            name, day = f"staged/{uuid.uuid4().hex}", ("list_name", "snapshot_date")
+            # Without rebalancing, every task would leave a tiny file for each day of its late rows.
+            rows = entries.select("list_name", *HOT_LIST.names).hint("rebalance", *day)
+            rows.write.partitionBy(*day).parquet((self._checkpoint / name).path)
+            self._journal.write(batch_id + 1, {"folder": name})
+        staged = self._checkpoint / self._journal.read(batch_id + 1)["folder"]
+        for list_name in HOT_LISTS:
+            self._bronze.hot(list_name).take_over(staged / f"list_name={list_name}")
+        show_loaded(self._bronze.warehouse, *LIST_TABLES)
+
+
+class HotListIngest:
+    """Appends each file of JSON lines that lands in ``inbox`` to bronze."""
+
     def __init__(self, inbox: Folder, warehouse: Warehouse) -> None:
-        self._spark = warehouse.spark
+        self._warehouse = warehouse
         self._inbox = inbox
-        self._table = warehouse.folder(BRONZE, "hot_list_entries")
-        self._checkpoint = warehouse.folder(OPERATIONS, "checkpoints/hot_list_entries")
 
     def land(self, entries: DataFrame) -> None:
         """Add entries to the inbox as JSON lines, in a folder per list and day of arrival."""
@@ -51,18 +80,14 @@ class HotListIngest:
 
     def run(self) -> None:
         # Spark would start a task for every dated folder just to list it.
-        cores = str(self._spark.sparkContext.defaultParallelism)
-        session = session_with_defaults(self._spark, {_LISTING_TASKS: cores})
-        reader = session.readStream.schema(LANDED_ENTRY).options(**JSON_OPTIONS)
-        entries = reader.json(self._inbox.path, mode="FAILFAST").drop("loaded_on")
-        # Without rebalancing, every task would leave a tiny file for each day it has late rows of.
-        day = ("list_name", "snapshot_date")
-        writer = entries.hint("rebalance", *day).writeStream.partitionBy(*day).format("parquet")
-        process_available(session, writer.option("path", self._table.path), self._checkpoint)
+        spark = self._warehouse.spark
+        cores = str(spark.sparkContext.defaultParallelism)
+        reader = file_stream(session_with_defaults(spark, {_LISTING_TASKS: cores}), LANDED_ENTRY)
+        entries = reader.options(**JSON_OPTIONS).json(self._inbox.path, mode="FAILFAST")
+        HotListAppends(self._warehouse, "hot_list_inbox").run(entries)
 
     def read(self) -> DataFrame:
-        stored = self._spark.read.schema(record(HOT_LIST, list_name=STRING))
-        return stored.parquet(self._table.path).select("list_name", *HOT_LIST.names)
+        return Bronze(self._warehouse).hot_lists()
 
 
 class FirstSightings:
@@ -75,13 +100,13 @@ class FirstSightings:
 
     def __init__(self, warehouse: Warehouse, list_name: str) -> None:
         name = f"{list_name}_entries"
-        self._spark = warehouse.spark
+        self._warehouse = warehouse
         self._table = warehouse.partitioned(SILVER, name, SIGHTING, "snapshot_date")
         self._checkpoint = warehouse.folder(OPERATIONS, f"checkpoints/{name}")
 
     def run(self, entries: DataFrame) -> None:
-        writer = entries.select(*SIGHTING.names).writeStream.foreachBatch(self.add_batch)
-        process_available(self._spark, writer, self._checkpoint)
+        process_available(entries.select(*SIGHTING.names), self.add_batch, self._checkpoint)
+        self._warehouse.show(self._table, "The distinct entries of a hot list.")
 
     def add_batch(self, entries: DataFrame, batch_id: int) -> None:
         stored = self._table.read_partitions(distinct_days(entries, "snapshot_date"))
@@ -97,42 +122,50 @@ class FirstSightings:
 class CurrentHotFields:
     """Keeps a row per film with its newest hot fields and its record on the lists.
 
-    The running figures live in Spark's state store, which rolls back with a failed batch. Each
-    batch upserts the complete rows of its films, so writing it twice does no harm.
+    A batch's figures are merged with the stored rows of just its films, and only those are written.
+    The table is labelled with the batch, so none is counted twice.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self._spark = warehouse.spark
+        self._warehouse = warehouse
         self._table = warehouse.table(SILVER, "hot_fields")
         self._checkpoint = warehouse.folder(OPERATIONS, "checkpoints/hot_fields")
 
     def run(self, entries: DataFrame) -> None:
-        films = (
-            listed_films(entries)
-            .groupBy("movie_id")
-            .agg(
-                newest_entry().alias("newest"),
-                F.min("snapshot_date").alias("first_seen"),
-                F.max("popularity").alias("peak_popularity"),
-                F.count("*").alias("entry_count"),
-            )
-            .select(
-                "movie_id",
-                *(f"newest.{field}" for field in HOT_FIELDS),
-                "first_seen",
-                F.col("newest.snapshot_date").alias("last_seen"),
-                "peak_popularity",
-                "entry_count",
-            )
-        )
-        writer = films.writeStream.outputMode("update").foreachBatch(self.add_batch)
-        process_available(self._spark, writer, self._checkpoint)
+        process_available(entries, self.add_batch, self._checkpoint)
+        if self._table.exists():
+            self._warehouse.show(self._table, "Each listed film's newest hot fields.")
 
-    def add_batch(self, films: DataFrame, batch_id: int) -> None:
-        self._table.upsert(films, ["movie_id"], MAX_PENDING_UPSERTS, batch=batch_id)
+    @scratch_scope()
+    def add_batch(self, entries: DataFrame, batch_id: int) -> None:
+        last_batch = self._table.label("batch")
+        if last_batch is not None and batch_id <= last_batch:
+            return
+        alone = {
+            "first_seen": F.col("snapshot_date"),
+            "peak_popularity": F.col("popularity"),
+            "entry_count": F.lit(1),
+        }
+        films = materialize(_film_records(listed_films(entries).withColumns(alone)))
+        if last_batch is not None:
+            films = _film_records(films.unionByName(self._table.lookup(films.select("movie_id"))))
+        self._table.upsert(films, ["movie_id"], batch=batch_id)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        seen = ("first_seen", F.col("snapshot_date").alias("last_seen"))
+        films = self._table.read()
+        return films.select("movie_id", *HOT_FIELDS, *seen, "peak_popularity", "entry_count")
+
+
+def _film_records(records: DataFrame) -> DataFrame:
+    """Fold each film's records into one: its newest entry, and figures over all of them."""
+    films = records.groupBy("movie_id").agg(
+        newest_entry().alias("newest"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("peak_popularity").alias("peak_popularity"),
+        F.sum("entry_count").alias("entry_count"),
+    )
+    return films.select("movie_id", "newest.*", *films.columns[2:])
 
 
 class GenreWeekWindows:
@@ -144,15 +177,16 @@ class GenreWeekWindows:
     """
 
     def __init__(self, warehouse: Warehouse, genres_of_films: DataFrame) -> None:
-        self._spark = warehouse.spark
+        self._warehouse = warehouse
         self._genres = genres_of_films
         self._table = warehouse.table(GOLD, "genre_week_windows")
         self._checkpoint = warehouse.folder(OPERATIONS, "checkpoints/genre_week_windows")
 
     def run(self, entries: DataFrame) -> None:
         popularity = entries.select("id", "snapshot_date", "popularity")
-        writer = popularity.writeStream.foreachBatch(self.add_batch)
-        process_available(self._spark, writer, self._checkpoint)
+        process_available(popularity, self.add_batch, self._checkpoint)
+        if self._table.exists():
+            self._warehouse.show(self._table, "Trending entries by genre over sliding weeks.")
 
     def add_batch(self, entries: DataFrame, batch_id: int) -> None:
         last_batch = self._table.label("batch")

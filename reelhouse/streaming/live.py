@@ -4,29 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
-
 from reelhouse.analytics.films import film_genres
 from reelhouse.files import Folder
 from reelhouse.sinks.bronze import Bronze
 from reelhouse.sinks.warehouse import Warehouse
 from reelhouse.sources.documents import ENDPOINTS
 from reelhouse.sources.schemas import HOT_LISTS
-from reelhouse.sources.tables import SourceTables
 from reelhouse.streaming import lists, sessions
+from reelhouse.streaming.feeds import GrowingTables
 from reelhouse.streaming.films import CurrentDocuments
+from reelhouse.streaming.to_gold import refresh_trending
 
 INBOX = "hot_list_inbox"
 
 
-class GrowingTables(SourceTables):
-    """A folder with one ``<table>.parquet`` folder per table, each read as a stream."""
-
-    def read(self, name: str) -> DataFrame:
-        location = self.locate(name)
-        return self.spark.readStream.schema(location.schema).parquet(location.path)
-
-
 def _ingest(feeds: GrowingTables, warehouse: Warehouse) -> None:
     lists.HotListIngest(Folder(feeds.spark, feeds.folder) / INBOX, warehouse).run()
 
@@ -52,7 +43,12 @@ def _documents(feeds: GrowingTables, warehouse: Warehouse) -> None:
 
 
 def _pairing(feeds: GrowingTables, warehouse: Warehouse) -> None:
-    sessions.FetchPairing(warehouse).run(sessions.file_arrivals(feeds))
+    sessions.FetchPairing(warehouse).run(feeds)
+
+
+def _pairing_end(feeds: GrowingTables, warehouse: Warehouse) -> None:
+    _pairing(feeds, warehouse)
+    sessions.FetchPairing(warehouse).films.close()
 
 
 def _bursts(feeds: GrowingTables, warehouse: Warehouse) -> None:
@@ -66,6 +62,8 @@ STREAMS: dict[str, Callable[[GrowingTables, Warehouse], None]] = {
     "hot-fields": _hot_fields,
     "genre-windows": _genre_windows,
     "documents": _documents,
+    "trending": refresh_trending,
     "pairing": _pairing,
+    "pairing-end": _pairing_end,
     "bursts": _bursts,
 }

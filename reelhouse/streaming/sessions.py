@@ -1,148 +1,116 @@
-"""Events that belong together in time: bursts of edits, and the two files of a fetched film.
-
-Both jobs use session windows. A session is appended to its table and forgotten once the watermark
-has passed it. The sessions that are still open can be read from the job's checkpoint.
-"""
+"""Events that belong together in time: bursts of edits, and the two files of a fetched film."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from reelhouse.functions.dates import utc_instant
 from reelhouse.inputs import open_tables
-from reelhouse.sinks.warehouse import OPERATIONS, Warehouse
-from reelhouse.sources.documents import CREDITS, ENDPOINTS, MOVIES
-from reelhouse.sources.schemas import BIGINT, DATE, TIMESTAMP, record
-from reelhouse.sources.tables import Tables, union_all
-from reelhouse.streaming.feeds import process_available, replay
-
-BURST = record(
-    movie_id=BIGINT,
-    first_change=TIMESTAMP,
-    last_change=TIMESTAMP,
-    notice_count=BIGINT,
-    last_received=TIMESTAMP,
+from reelhouse.sinks.warehouse import Warehouse
+from reelhouse.sources.documents import CREDITS, MOVIES
+from reelhouse.sources.schemas import BIGINT, DATE, STRING, TIMESTAMP, record
+from reelhouse.sources.tables import Tables
+from reelhouse.streaming.feeds import replay, replay_tables
+from reelhouse.streaming.session_table import SessionKind, SessionTable
+
+BURSTS = SessionKind(
+    "change_bursts",
+    "Finished bursts of edits, after each of which a film is due for a refetch.",
+    record(
+        movie_id=BIGINT,
+        first_change=TIMESTAMP,
+        last_change=TIMESTAMP,
+        notice_count=BIGINT,
+        last_received=TIMESTAMP,
+    ),
+    key=["movie_id"],
+    span=("first_change", "last_change"),
+    figures={"notice_count": F.sum, "last_received": F.max},
+    gap=timedelta(minutes=30),
+    patience=timedelta(days=7),
+)
+FETCHED_FILMS = SessionKind(
+    "fetch_pairing",
+    "Each film's details and credits files of a fetch, or one of them that stayed alone.",
+    record(
+        movie_id=BIGINT,
+        load_date=DATE,
+        outcome=STRING,
+        details_at=TIMESTAMP,
+        credits_at=TIMESTAMP,
+        first_landed=TIMESTAMP,
+        last_landed=TIMESTAMP,
+    ),
+    key=["movie_id", "load_date"],
+    span=("first_landed", "last_landed"),
+    figures={"details_at": F.min, "credits_at": F.min},
+    gap=timedelta(hours=1),
+    patience=timedelta(0),
+    derived={
+        "outcome": "CASE WHEN credits_at IS NULL THEN 'details_only'"
+        " WHEN details_at IS NULL THEN 'credits_only' ELSE 'paired' END"
+    },
 )
-FETCHED_FILM = record(movie_id=BIGINT, load_date=DATE, details_at=TIMESTAMP, credits_at=TIMESTAMP)
-
-
-class SessionTable:
-    """Sessions of events that share a key and whose ``event_time`` is at most ``gap`` apart."""
-
-    def __init__(self, warehouse: Warehouse, name: str, schema: StructType, gap: timedelta) -> None:
-        self._spark = warehouse.spark
-        self._table = warehouse.folder(OPERATIONS, name)
-        self._checkpoint = warehouse.folder(OPERATIONS, f"checkpoints/{name}")
-        self._schema = schema
-        self._gap = gap
-
-    def run(self, events: DataFrame, key: Sequence[str], *figures: Column) -> None:
-        """Aggregate watermarked events. Each figure must be a plain minimum, maximum or count."""
-        session = F.session_window("event_time", _interval(self._gap))
-        sessions = events.groupBy(*key, session).agg(*figures).drop("session_window")
-        writer = sessions.toDF(*self._schema.names).writeStream.format("parquet")
-        process_available(self._spark, writer.option("path", self._table.path), self._checkpoint)
-
-    def finished(self) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(self._table.path)
-
-    def finished_and_open(self) -> DataFrame:
-        """All sessions so far. The state holds the same figures, but not under their names."""
-        state = self._spark.read.format("statestore").load(self._checkpoint.path)
-        stored, ours = state.schema["value"].dataType, iter(self._schema)
-        renamed = StructType([f if f.name == "session_window" else next(ours) for f in stored])
-        still_open = state.select(F.col("value").cast(renamed).alias("session")).select("session.*")
-        return self.finished().unionByName(still_open.drop("session_window"))
 
 
 class ChangeBursts:
-    """Collapses change notices into bursts. The finished ones are the refetch worklist."""
+    """Collapses change notices into bursts. The finished ones are the refetch worklist.
+
+    Notices that took longer than ``max_delay`` to be received are ignored.
+    """
 
     def __init__(
         self,
         warehouse: Warehouse,
-        gap: timedelta = timedelta(minutes=30),
-        max_delay: timedelta = timedelta(days=7),
+        gap: timedelta = BURSTS.gap,
+        max_delay: timedelta = BURSTS.patience,
     ) -> None:
-        self.bursts = SessionTable(warehouse, "change_bursts", BURST, gap)
+        self.bursts = SessionTable(warehouse, replace(BURSTS, gap=gap, patience=max_delay))
         self._max_delay = max_delay
 
     def run(self, notices: DataFrame) -> None:
         delay = F.col("received_at") - F.col("changed_at")
-        timely = notices.where(F.col("id").isNotNull() & (delay <= F.lit(self._max_delay))).select(
-            F.col("id").alias("movie_id"),
-            utc_instant("changed_at").alias("event_time"),
-            "changed_at",
-            "received_at",
-        )
-        # An edit dated after its own arrival counts, but must not move the watermark: that would
-        # close bursts that notices still on their way can extend.
-        plausible = F.col("changed_at") <= F.col("received_at")
-        patience = _interval(self._max_delay + timedelta(seconds=1))
-        paced = timely.where(plausible).withWatermark("event_time", patience)
+        timely = notices.where(F.col("id").isNotNull() & (delay <= F.lit(self._max_delay)))
         self.bursts.run(
-            paced.unionByName(timely.where(~plausible)),
-            ["movie_id"],
-            F.min("changed_at"),
-            F.max("changed_at"),
-            F.count("*"),
-            F.max("received_at"),
+            timely.selectExpr(
+                "id AS movie_id",
+                "changed_at AS event_time",
+                "received_at AS arrival",
+                "1L AS notice_count",
+                "received_at AS last_received",
+            )
         )
 
 
 class FetchPairing:
     """Pairs each film's details file with its credits file, and reports files left alone.
 
-    The files of both endpoints share one watermark. In a join of two streams the watermark would
-    stand still while one endpoint is down, which is just when lone files need to be reported.
+    Time passes with either feed, so lone files are reported even while one endpoint is down. If
+    its files had only been held up, their pairs replace those reports once they come.
     """
 
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        patience: timedelta = timedelta(hours=1),
-        max_disorder: timedelta = timedelta(minutes=1),
-    ) -> None:
-        self._films = SessionTable(warehouse, "fetch_pairing", FETCHED_FILM, patience)
-        self._max_disorder = max_disorder
-
-    def run(self, arrivals: DataFrame) -> None:
-        """Process a stream of ``endpoint``, ``file_id``, ``load_date`` and ``landed_at``."""
-        timed = arrivals.withColumn("event_time", utc_instant("landed_at"))
-        landing_times = (
-            F.min(F.when(F.col("endpoint") == endpoint.name, F.col("landed_at")))
-            for endpoint in (MOVIES, CREDITS)
+    def __init__(self, warehouse: Warehouse, patience: timedelta = FETCHED_FILMS.gap) -> None:
+        self.films = SessionTable(warehouse, replace(FETCHED_FILMS, gap=patience))
+
+    def run(self, feeds: Tables) -> None:
+        """Take in what is new in the streams of both endpoints. Bodies are not read."""
+        details, credits = (
+            feeds.read(endpoint.files_table).selectExpr(
+                "file_id AS movie_id",
+                "load_date",
+                *(f"landed_at AS {name}" for name in ("event_time", "arrival", landing_time)),
+            )
+            for endpoint, landing_time in ((MOVIES, "details_at"), (CREDITS, "credits_at"))
         )
-        paced = timed.withWatermark("event_time", _interval(self._max_disorder))
-        self._films.run(paced, ["file_id", "load_date"], *landing_times)
+        self.films.run(details.unionByName(credits, allowMissingColumns=True))
 
     def read(self, settled_only: bool = False) -> DataFrame:
-        """A row per pair or lone file; with ``settled_only``, none that may yet change."""
-        films = self._films.finished() if settled_only else self._films.finished_and_open()
-        outcome = (
-            F.when(F.col("credits_at").isNull(), "details_only")
-            .when(F.col("details_at").isNull(), "credits_only")
-            .otherwise("paired")
-        )
-        outcomes = films.withColumn("outcome", outcome)
-        return outcomes.select("movie_id", "load_date", "outcome", "details_at", "credits_at")
-
-
-def file_arrivals(tables: Tables) -> DataFrame:
-    """The landed files of both endpoints, without their bodies."""
-    return union_all(
-        tables.read(endpoint.files_table).withColumn("endpoint", F.lit(endpoint.name)).drop("body")
-        for endpoint in ENDPOINTS
-    )
-
-
-def _interval(duration: timedelta) -> str:
-    return f"{duration // timedelta(milliseconds=1)} milliseconds"
+        """A row per pair or lone file; with ``settled_only``, none that is still waiting."""
+        films = self.films.finished() if settled_only else self.films.finished_and_open()
+        return films.drop(*FETCHED_FILMS.span)
 
 
 def stream_change_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,5 +123,7 @@ def stream_change_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fetch_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the landing of details and credits, and flag the films that are only half loaded."""
     job = FetchPairing(Warehouse.temporary(spark))
-    replay(file_arrivals(open_tables(spark, data_dir)), "landed_at", job.run)
-    return job.read()
+    arrivals = dict.fromkeys((MOVIES.files_table, CREDITS.files_table), "landed_at")
+    replay_tables(open_tables(spark, data_dir), arrivals, job.run)
+    job.films.close()
+    return job.read(settled_only=True)

@@ -65,10 +65,10 @@ def test_the_theatre_list_can_join_the_trending_table(spark, clean):
 @pytest.mark.parametrize("mart", [m for m in gold.MARTS if m.order], ids=lambda mart: mart.name)
 def test_tables_are_presented_in_dashboard_order(spark, warehouse, sample_dir, mart):
     shown = gold.refresh_mart(warehouse, SourceTables(spark, sample_dir), mart, AS_OF)
-    rows = shown.select(*mart.order).dropna().collect()
+    rows = shown.select(*mart.order).collect()
     expected = list(rows)
     for column, descending in reversed(mart.order.items()):
-        expected.sort(key=lambda row, column=column: row[column], reverse=descending)
+        expected.sort(key=lambda row, c=column: (row[c] is not None, row[c]), reverse=descending)
     assert rows == expected
 
 

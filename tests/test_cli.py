@@ -60,6 +60,13 @@ def test_the_jobs_fill_a_warehouse_that_sql_can_read(spark, run, sample_dir, tmp
 
     assert run("archive", *landing, *warehouse, "--date", "2026-06-01")[0] == 0
     assert list(tmp_path.glob("warehouse/bronze/credits_archive/load_date=2026-06-01/id_range=*"))
+    assert run("archive", *landing, *warehouse, "--date", "2026-06-01", "--whole")[0] == 0
+    assert not spark.table("cli_bronze.whole_credits").where("size(cast_members) > 0").isEmpty()
+    assert run("purge", *landing, *warehouse)[0] == 0
+    assert "bronze.raw_movies" in run("compact", *warehouse)[1]
+    assert [run(command, *warehouse)[0] for command in ("extend", "dictionary")] == [0, 0]
+    described = spark.table("cli_operations.data_dictionary").select("model").distinct()
+    assert described.count() == 23
     output = run("plan", *tables, *warehouse, *next_day)[1]
     assert f"{spark.table('cli_operations.refetch_plan').count()} documents are due" in output
 
@@ -92,20 +99,25 @@ def test_every_stream_runs_over_growing_tables(spark, run, odd_dir, tmp_path):
 
     into = ("--warehouse", warehouse.root.path)
     run("adopt", "--tables", odd_dir, *into)
-    commands = [["stream", name, "--tables", feeds.path, *into] for name in STREAMS]
-    assert map_concurrently(spark, cli.main, commands) == [0] * len(STREAMS)
+    commands = {name: ["stream", name, "--tables", feeds.path, *into] for name in STREAMS}
+    # These write tables that other streams write too, so they wait for their turn.
+    trending, pairing_end = commands.pop("trending"), commands.pop("pairing-end")
+    assert cli.main(commands.pop("genre-windows")) == 0
+    assert map_concurrently(spark, cli.main, commands.values()) == [0] * len(commands)
+    assert cli.main(pairing_end) == 0
     results = {
         "stream_hot_ingest": ingest.read(),
         "stream_trending_dedup": lists.FirstSightings(warehouse, "trending").read(),
         "stream_hot_current": lists.CurrentHotFields(warehouse).read(),
         "stream_genre_week_windows": lists.GenreWeekWindows(warehouse, None).read(),
-        "stream_fetch_pairing": sessions.FetchPairing(warehouse).read(),
+        "stream_fetch_pairing": sessions.FetchPairing(warehouse).read(settled_only=True),
         "stream_change_bursts": sessions.ChangeBursts(warehouse).bursts.finished_and_open(),
     }
     for name, rows in results.items():
         assert_matches_sql(rows, odd_dir, sql_definitions()[name])
     credited = CREDITS.usable(stored.read("credit_files")).select("id").distinct()
     assert CurrentDocuments(warehouse, CREDITS).read().count() == credited.count()
+    assert cli.main(trending) == 0 and not spark.table("gold.mart_trending_now").isEmpty()
 
 
 def test_failed_tests_and_missing_files_fail_the_command(run, sample_dir, tmp_path):

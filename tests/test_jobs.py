@@ -162,7 +162,7 @@ def test_a_small_day_is_one_file_however_many_shuffle_partitions_there_are(spark
 def test_a_dated_list_file_loads_and_entries_without_id_can_be_refused(landing, warehouse):
     put(landing, "popular/2026-07-01.json", {"id": 1, "adult": False}, "", {"title": "?"}, "{")
     put(landing, "popular/2026-06-01.json", {"id": 2})
-    assert daily.load_hot_lists(landing, warehouse, JULY, require_id=True) == ["popular"]
+    assert daily.load_hot_lists(landing, warehouse, [JULY], require_id=True) == ["popular"]
     bronze = Bronze(warehouse)
     assert_rows(bronze.read("raw_popular").selectExpr("id", "loaded_at IS NULL"), [(1, False)])
     assert_rows(bronze.rejected_entries().read().select("reason"), [("malformed",), ("no_id",)])
@@ -201,6 +201,43 @@ def test_an_upsert_can_be_repeated_and_reports_the_films_left_stale(spark, wareh
     assert_rows(stale, [(2, "missing"), (3, "malformed")])
 
 
+def test_unflagged_bad_files_are_quarantined_and_a_good_retry_clears_the_reports(spark, warehouse):
+    upserts.adopt_table(warehouse, CREDITS, table(spark, "raw_credits"))
+    notices = table(spark, "movie_changes", {"id": 1, "changed_at": datetime(2026, 6, 9)})
+    good = [landed_file(film, JULY) for film in (1, 2)]
+    attempts = [([{**file, "body": "{"} for file in good], [1, 2], [1], []), (good, [], [], [1])]
+    for files, *expected in attempts:
+        landed = table(spark, "credit_files", *files)
+        upserts.upsert_changed(warehouse, CREDITS, notices, landed, JULY)
+        found = [
+            Bronze(warehouse).rejected_files().read().select("file_id"),
+            upserts.unapplied_changes(warehouse).read().select("id"),
+            Bronze(warehouse).read("raw_credits").select("id"),
+        ]
+        assert [[film for (film,) in rows_of(rows)] for rows in found] == expected
+
+
+def test_an_older_run_fills_gaps_but_overwrites_no_newer_row(spark, warehouse):
+    upserts.adopt_table(warehouse, MOVIES, table(spark, "raw_movies"))
+    edits = [{"id": n, "changed_at": datetime(2026, m, 9)} for n, m in [(1, 5), (2, 5), (1, 6)]]
+    fetches = [landed_file(film, day, title=str(day)) for film in (1, 2) for day in (JUNE, JULY)]
+    notices, files = table(spark, "movie_changes", *edits), table(spark, "movie_files", *fetches)
+    for run_date in (JULY, JUNE):
+        upserts.upsert_changed(warehouse, MOVIES, notices, files, run_date)
+    movies = Bronze(warehouse).cold("raw_movies")
+    assert_rows(movies.read().select("id", "title"), [(1, str(JULY)), (2, str(JUNE))])
+    assert movies.label("load_date") == str(JULY)
+
+
+def test_a_good_retry_of_a_day_clears_its_quarantines(spark, landing, warehouse):
+    bronze = Bronze(warehouse)
+    for line, number, refused in (("{", 3, 1), ({"id": 1}, 1, 0)):
+        put(landing, "popular/2026-07-01.json", line)
+        pages = table(spark, "list_pages", page(1, JULY, 5, number=number))
+        daily.run_daily_load(pages, landing, warehouse, JULY)
+        assert [kept.read().count() for kept in bronze.quarantines("raw_popular")] == [refused] * 2
+
+
 def test_catching_up_resumes_from_the_stored_record(spark, warehouse):
     upserts.adopt_table(warehouse, CREDITS, table(spark, "raw_credits"))
     edits = [{"id": 1, "changed_at": datetime(2026, month, 9)} for month in (5, 6)]
@@ -211,7 +248,7 @@ def test_catching_up_resumes_from_the_stored_record(spark, warehouse):
     credits = Bronze(warehouse).cold("raw_credits")
     assert [rows_of(credits.read(n).select("load_date")) for n in (2, 3)] == [[(JUNE,)], [(JULY,)]]
     adopted, june, july = (credits.version(number) for number in (1, 2, 3))
-    assert adopted.contents == june.contents != july.contents and not july.upserts
+    assert adopted.contents == june.contents == july.contents and len(july.upserts) == 2
 
 
 def test_a_repair_keeps_the_freshest_row_and_loses_none(spark, warehouse):
@@ -253,6 +290,16 @@ def test_the_refetch_plan_knows_only_what_had_arrived(spark, warehouse, tmp_path
     assert_rows(due.select("movie_id", "endpoint", "reason"), expected)
 
 
+def test_the_refetch_plan_uses_the_export_of_its_own_day(spark, tmp_path):
+    lines = [
+        {"file_name": f"movie_ids_2026_{day}.json", "line_no": 1, "line_text": json.dumps(film)}
+        for n, day in enumerate(("04_30", "05_31", "06_30"))
+        for film in [{"id": n, "popularity": 10}]
+    ]
+    plan = refetch.refetch_plan(spark, write_tables(tmp_path, id_export_lines=lines), JUNE)
+    assert_rows(plan.select("movie_id").distinct(), [(1,)])
+
+
 def test_compaction_leaves_one_file_per_small_partition(spark, warehouse):
     documents = [landed_file(film, JULY) for film in range(99_980, 100_020)]
     files = table(spark, "movie_files", *documents).repartition(8)

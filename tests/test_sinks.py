@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from reelhouse import scratch
 from reelhouse.files import Folder, Journal
 from reelhouse.session import literal_rows, run_concurrently, session_with_defaults
+from reelhouse.sinks import versioned
 from reelhouse.sinks.partitioned import PartitionedTable
 from reelhouse.sinks.versioned import MissingTableError
 from reelhouse.sinks.warehouse import GOLD, Warehouse
 from reelhouse.sources.schemas import BIGINT, STRING, record
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan
 
 FILM = record(id=BIGINT, title=STRING)
 
@@ -49,17 +50,48 @@ def test_a_table_can_be_replaced_from_itself_and_old_versions_stay(spark, wareho
     assert (table.label("note"), table.unused_folders()) == ("second", [first_folder])
 
 
-@pytest.mark.parametrize("max_pending", [0, 2, 9])
-def test_upserts_give_the_same_rows_however_long_they_stay_pending(spark, warehouse, max_pending):
+@pytest.mark.parametrize(("folded_at_once", "folders"), [(2, 2), (3, 3), (9, 5)])
+def test_upserts_give_the_same_rows_however_they_are_folded(
+    spark, warehouse, monkeypatch, folded_at_once, folders
+):
+    monkeypatch.setattr(versioned, "FOLDED_AT_ONCE", folded_at_once)
     table = warehouse.table(GOLD, "films")
-    table.replace(films(spark, (1, "a"), (1, "copy"), (None, "no id"), (2, "b"), (2, "b")))
+    table.replace(films(spark, (1, "a"), (1, "c"), (None, "no id"), (2, "b"), (2, "b"), (5, "e")))
+    table.upsert(films(spark), ["id"], removed=films(spark, (5, None), (1, None)))
     for change in [(1, "first"), (3, "new"), (1, None), (4, "last")]:
-        table.upsert(films(spark, change), ["id"], max_pending)
+        table.upsert(films(spark, change), ["id"])
     expected = [(1, None), (None, "no id"), (2, "b"), (2, "b"), (3, "new"), (4, "last")]
+    name = warehouse.show(table, "Films.")
     assert_rows(table.read(), expected)
-    assert len(table.version().upserts) == 4 % (max_pending + 1)
-    table.compact()
+    assert_rows(spark.table(name), expected)
+    assert len(table.version().upserts) == folders
+    assert warehouse.compact() == ["gold.films"]
     assert_rows(spark.read.parquet(table.locate().path), expected)
+    assert_rows(spark.table(name), expected)
+
+
+def test_an_upsert_writes_only_its_rows_and_a_stop_leaves_the_former_version(spark, warehouse):
+    table = warehouse.table(GOLD, "films")
+    table.replace(spark.range(0, 4000, 1, 4).selectExpr("id", "'old' AS title"))
+    before = set(table.read().inputFiles())
+    with pytest.raises(PySparkException, match="made to fail"):
+        table.upsert(spark.sql("SELECT 7L id, string(raise_error('made to fail')) title"), ["id"])
+    assert_rows(table.read().groupBy("title").count(), [("old", 4000)])
+    table.upsert(films(spark, (7, "new")), ["id"])
+    after = set(table.read().inputFiles())
+    assert before < after and spark.read.parquet(*(after - before)).count() == 1
+    assert_rows(table.read().groupBy("title").count(), [("old", 3999), ("new", 1)])
+
+
+def test_a_lookup_pushes_the_ranges_of_its_keys_down(spark, warehouse):
+    table = warehouse.table(GOLD, "films")
+    table.replace(spark.range(-50 * 10**6, 50 * 10**6, 10**5).selectExpr("id", "'old' AS title"))
+    table.upsert(films(spark, (0, "new")), ["id"])
+    ids = range(-40 * 10**6, 40 * 10**6, 10**6)
+    found = table.lookup(films(spark, *((n, None) for n in (*ids, None, 5))).select("id"))
+    assert "PushedFilters: [Or(" in physical_plan(found)
+    assert_rows(found, [(n, "old" if n else "new") for n in ids])
+    assert_rows(table.lookup(films(spark).select("id")), [])
 
 
 def test_two_writers_cannot_take_the_same_record_number(spark, tmp_path):
@@ -123,6 +155,19 @@ def test_intermediate_rows_are_counted_as_they_are_written(spark, count):
     assert counted == stored.count() == count
 
 
+def test_a_job_removes_its_own_intermediate_tables_and_no_others(spark):
+    earlier, files = scratch.materialize(films(spark, (1, "a"))), []
+
+    @scratch.releases_scratch
+    def job():
+        step = scratch.materialize(earlier)
+        files.extend(Path(urlparse(file).path) for file in step.inputFiles())
+        return step
+
+    assert_rows(job().union(earlier), [(1, "a")] * 2)
+    assert files and not any(file.exists() for file in files)
+
+
 def test_defaults_yield_to_the_settings_of_the_session(strained_spark):
     defaults = {"spark.sql.session.timeZone": "Asia/Tokyo", "spark.reelhouse.unset": "default"}
     session = session_with_defaults(strained_spark, defaults)

@@ -12,15 +12,19 @@ from pyspark.sql import functions as F
 from reelhouse.definitions import sql_definitions
 from reelhouse.files import Folder
 from reelhouse.session import literal_rows
+from reelhouse.sinks.bronze import Bronze
+from reelhouse.sinks.versioned import VersionedTable
+from reelhouse.sinks.warehouse import OPERATIONS, SILVER, Warehouse
 from reelhouse.sources.documents import MOVIES
 from reelhouse.sources.schemas import BIGINT, CHANGE_NOTICE, HOT_LIST, LANDED_FILE, STRING, record
 from reelhouse.sources.tables import SourceTables
-from reelhouse.streaming.feeds import Feed, in_arrival_order, replay
+from reelhouse.streaming.feeds import BYTES_PER_BATCH, Feed, GrowingTables, in_arrival_order, replay
 from reelhouse.streaming.films import CurrentDocuments
 from reelhouse.streaming.lists import (
     CurrentHotFields,
     FirstSightings,
     GenreWeekWindows,
+    HotListAppends,
     HotListIngest,
 )
 from reelhouse.streaming.sessions import ChangeBursts, FetchPairing
@@ -78,6 +82,39 @@ def test_ingest_adds_nothing_without_new_files(spark, warehouse, tmp_path):
     assert ingest.read().count() == 4
 
 
+def test_an_append_that_stops_between_two_days_adds_each_row_once(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    job, move_to = HotListAppends(warehouse, "test"), Folder.move_to
+    days = ({**ENTRY, "snapshot_date": DAY + timedelta(n)} for n in range(2))
+    entries = table(spark, "raw_popular", *days).withColumn("list_name", F.lit("popular"))
+    feed = Feed(spark, str(tmp_path), entries.schema)
+    run_with_a_replayed_batch(job, feed, entries, entries)
+
+    def move_and_stop(*arguments):
+        move_to(*arguments)
+        raise OSError("lost")
+
+    feed.deliver(entries)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Folder, "move_to", move_and_stop)
+        job.run(feed.stream())
+    job.run(feed.stream())
+    stored = Bronze(warehouse).read("raw_popular").groupBy("snapshot_date").count()
+    assert_rows(stored, [(DAY, 3), (DAY + timedelta(1), 3)])
+
+
+def test_a_backlog_is_taken_in_batches_of_bounded_size(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(BYTES_PER_BATCH, "1")
+    feed, warehouse = Feed(session, str(tmp_path), HOT_LIST), Warehouse.temporary(session)
+    for _ in range(3):
+        feed.deliver(table(session, "raw_trending", ENTRY))
+    CurrentHotFields(warehouse).run(feed.stream())
+    films = warehouse.table(SILVER, "hot_fields")
+    assert (films.label("batch"), films.read().first().entry_count) == (2, 3)
+
+
 def test_a_replayed_batch_adds_no_second_sighting(spark, warehouse, tmp_path):
     job = FirstSightings(warehouse, "trending")
     years_later = {**ENTRY, "loaded_at": at(days=900)}
@@ -134,24 +171,49 @@ def test_a_late_notice_joins_two_bursts_which_close_in_due_time(spark, warehouse
     assert_rows(job.bursts.finished_and_open().select("movie_id"), [(1,), (2,), (3,)])
 
 
-def test_lone_files_are_reported_while_the_other_endpoint_is_down(spark, warehouse):
-    files = [{"file_id": n, "load_date": DAY, "landed_at": at(hours=2 * n)} for n in range(3)]
-    arrivals = table(spark, "movie_files", *files).withColumn("endpoint", F.lit("movies"))
-    job = FetchPairing(warehouse)
-    replay(arrivals, "landed_at", job.run, deliveries=2)
-    settled = job.read(settled_only=True).select("movie_id", "outcome")
-    assert_rows(settled, [(0, "details_only"), (1, "details_only")])
-    assert job.read().count() == 3
+def test_credits_that_come_a_day_late_replace_the_reports_of_lone_details(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    job, feeds = FetchPairing(warehouse), GrowingTables(spark, str(tmp_path))
 
+    def deliver(name, *landings):
+        files = [{"file_id": n, "load_date": DAY, "landed_at": at(hours=h)} for n, h in landings]
+        feeds.feed(name).deliver(table(spark, name, *files))
 
-def test_a_row_behind_the_watermark_is_not_lost_in_silence(spark, warehouse, tmp_path, caplog):
-    job = FetchPairing(warehouse)
-    feed = Feed(spark, str(tmp_path), LANDED_FILE)
-    for film, hours in enumerate((9, 0)):
-        landed = {"file_id": film, "load_date": DAY, "landed_at": at(hours=hours)}
-        feed.deliver(table(spark, "movie_files", landed))
-        job.run(feed.stream().withColumn("endpoint", F.lit("movies")))
-    assert caplog.text.count("1 rows came too late") == 1
+    def stored():
+        name = f"{warehouse.namespace(OPERATIONS)}.fetch_pairing"
+        return spark.table(name).select("movie_id", "outcome")
+
+    deliver("movie_files", (1, 0), (2, 0), (3, 0), (4, 24))
+    deliver("credit_files")
+    job.run(feeds)
+    assert_rows(stored(), [(film, "details_only") for film in (1, 2, 3)])
+    assert_rows(job.films.still_open().select("movie_id"), [(4,)])
+
+    deliver("credit_files", (1, 1), (2, 1.01), (5, 0))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        # The finished sessions are written, but not the open ones.
+        patch.setattr(VersionedTable, "replace", None)
+        job.run(feeds)
+    job.run(feeds)
+    job.films.close()
+    lone = [(2, "credits_only"), (5, "credits_only"), *((n, "details_only") for n in (2, 3, 4))]
+    assert_rows(stored(), [(1, "paired"), *lone])
+    assert job.films.still_open().isEmpty()
+
+    deliver("credit_files", (4, 23.5))
+    job.run(feeds)
+    assert_rows(job.read().where("movie_id = 4").select("outcome"), [("paired",)])
+
+
+def test_bursts_do_not_depend_on_the_order_of_deliveries(spark, warehouse, odd_dir, tmp_path):
+    job, feed = ChangeBursts(warehouse), Feed(spark, str(tmp_path), CHANGE_NOTICE)
+    notices = SourceTables(spark, odd_dir).read("movie_changes")
+    for delivery in reversed(in_arrival_order(notices, "received_at", 3)):
+        feed.deliver(delivery)
+        job.run(feed.stream())
+    expected = sql_definitions()["stream_change_bursts"]
+    assert_matches_sql(job.bursts.finished_and_open(), odd_dir, expected)
 
 
 @pytest.mark.parametrize("deliveries", [1, 7])
