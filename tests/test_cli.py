@@ -105,8 +105,10 @@ def test_every_stream_runs_over_growing_tables(spark, run, odd_dir, tmp_path):
     assert cli.main(commands.pop("genre-windows")) == 0
     assert map_concurrently(spark, cli.main, commands.values()) == [0] * len(commands)
     assert cli.main(pairing_end) == 0
+    # Every entry was adopted once and streamed once, into the same tables.
+    once = f"FROM ({sql_definitions()['stream_hot_ingest']})"
+    assert_matches_sql(ingest.read(), odd_dir, f"{once} UNION ALL {once}")
     results = {
-        "stream_hot_ingest": ingest.read(),
         "stream_trending_dedup": lists.FirstSightings(warehouse, "trending").read(),
         "stream_hot_current": lists.CurrentHotFields(warehouse).read(),
         "stream_genre_week_windows": lists.GenreWeekWindows(warehouse, None).read(),

@@ -73,6 +73,7 @@ def test_only_one_whole_json_object_parses(spark):
     # Corrupted on purpose, in the ways that a lenient parser would let through.
     others = ['{"id": 1} x', '{"id": 1}{}', '{"id": 1},{}', '{"id": 1}]}', '[{"id": 1}]', "null"]
     others += ['{"id": 1, "original_title": "cu', "{'id': 1}", '{"id": "one"}', "", "7", None]
+    others += ['{"id":1},null]} junk', '{"id":1},null],"x":[0', '{"id":1}],"items":[{"id":1}']
     parsed = with_json_object(texts(spark, objects + others), "text", EXPORT_LINE, "line")
     assert_rows(parsed.where("line IS NOT NULL").select("text"), [(text,) for text in objects])
 
