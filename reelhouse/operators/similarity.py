@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators.ranking import number_rows
 from reelhouse.operators.skew import fan_out_join, salted_join
-from reelhouse.scratch import materialize
+from reelhouse.scratch import materialize, releases_scratch
 
 
+@releases_scratch
 def similar_groups(memberships: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
     """All pairs ``a`` < ``b`` of groups whose Jaccard ``similarity`` reaches ``threshold``.
 

@@ -25,8 +25,9 @@ DEFAULT_ROWS_PER_TASK = 200_000
 # A stored dimension is broadcast up to this size on disk.
 MAX_BROADCAST_BYTES = 1_000_000
 
-# Up to this many counted rows of a few numbers each are broadcast.
+# Counted rows of a few numbers each are broadcast up to this many, and up to so many tasks' worth.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_TASKS = 5
 
 SALT, SHARDS, _KEY_HASH = "_salt", "_shards", "_key_hash"
 _STORED_BYTES_PER_ROW = 40
@@ -54,9 +55,9 @@ def broadcast_if_small(dimension: DataFrame) -> DataFrame:
     return F.broadcast(dimension) if _input_bytes(dimension) <= MAX_BROADCAST_BYTES else dimension
 
 
-def broadcast_if_few(lookup: DataFrame, count: int, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Send a narrow table of ``count`` rows to every task, unless they are more than ``limit``."""
-    return F.broadcast(lookup) if count <= limit else lookup
+def broadcast_if_few(lookup: DataFrame, count: int) -> DataFrame:
+    """Send a narrow table of ``count`` rows to every task, unless they are too many for that."""
+    return F.broadcast(lookup) if _are_few(lookup.sparkSession, count) else lookup
 
 
 @dataclass(frozen=True)
@@ -153,6 +154,16 @@ def salted_join(
     return HotKeys.find(rows, *columns, at_most=at_most).join(rows, lookup, how, where)
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """:func:`salted_join`, but the narrow lookup is counted first, to spare ``rows`` a shuffle."""
+    stored, count = materialize_counted(lookup)
+    if _are_few(rows.sparkSession, count):
+        return rows.join(F.broadcast(stored), key if isinstance(key, str) else list(key), how)
+    return salted_join(rows, stored, key, how)
+
+
 def fan_out_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """An inner join in which both sides may repeat a key any number of times.
 
@@ -217,6 +228,10 @@ def _guarded(rows: DataFrame, count: float, partner: DataFrame) -> tuple[DataFra
     return rows.hint("merge"), stored
 
 
+def _are_few(spark: SparkSession, count: int) -> bool:
+    return count <= min(MAX_BROADCAST_ROWS, MAX_BROADCAST_TASKS * rows_per_task(spark))
+
+
 def _looks_small(rows: DataFrame) -> bool:
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit

@@ -129,7 +129,7 @@ class WarehouseBuild:
     def run(self) -> BuildResult:
         """Test silver, build gold and write the reports. Failed tests do not raise."""
         spark = self.warehouse.spark
-        tests, out_of_range = run_key_tests(self.views, self.models), self._run_range_tests()
+        tests, out_of_range = run_key_tests(self._bronze, self.models), self._run_range_tests()
         failed = set()
         if self.severity == Severity.ERROR:
             failed |= {test.model for test in tests if not test.passed}

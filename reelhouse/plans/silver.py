@@ -29,7 +29,8 @@ from reelhouse.sources.tables import Tables
 class SilverModel:
     """Columns computed from each row of ``source``, or from each element of its list ``entries``.
 
-    ``key`` is tested to be not null, and with ``unique_key`` also to be unique.
+    ``only`` names a field and the value that an element must have in it. ``key`` is the source's
+    id; it is tested to be not null, and with ``unique_key`` also to be unique.
     """
 
     name: str
@@ -37,7 +38,7 @@ class SilverModel:
     source: str
     columns: Mapping[str, str]
     entries: str | None = None
-    where: str = "true"
+    only: tuple[str, str] | None = None
     key: str = "movie_id"
     unique_key: bool = False
 
@@ -45,17 +46,34 @@ class SilverModel:
         """The model as a query over ``relation``."""
         for step in self._unnesting():
             relation = f"(SELECT {', '.join(step)} FROM {relation})"
-        return f"SELECT {', '.join(self._selection())} FROM {relation} WHERE {self.where}"
+        return f"SELECT {', '.join(self._selection())} FROM {relation} WHERE {self._condition()}"
 
     def rows(self, source: DataFrame) -> DataFrame:
         """The model over any DataFrame with the columns of its bronze table."""
         for step in self._unnesting():
             source = source.selectExpr(*step)
-        return source.where(self.where).selectExpr(*self._selection())
+        return source.where(self._condition()).selectExpr(*self._selection())
 
     def read(self, tables: Tables) -> DataFrame:
         return self.rows(tables.read(self.source))
 
+    def rows_per_source_row(self) -> str:
+        """SQL for how many of the model's rows a bronze row gives, without unnesting them."""
+        if not self.entries:
+            return "1"
+        if self.only:
+            field, value = self.only
+            values = f"filter({self.entries}.{field}, value -> value = {literal_sql(value)})"
+        else:
+            values = f"{self.entries}.{self._fields()[0]}"
+        return f"coalesce(array_size({values}), 0)"
+
+    def _fields(self) -> list[str]:
+        return TABLES[self.source][self.entries].dataType.elementType.names
+
+    def _condition(self) -> str:
+        return f"{_entry(self.only[0])} = {literal_sql(self.only[1])}" if self.only else "true"
+
     def _unnesting(self) -> list[list[str]]:
         """The projections that lead from a bronze row to a row per entry.
 
@@ -64,7 +82,7 @@ class SilverModel:
         """
         if not self.entries:
             return []
-        fields = TABLES[self.source][self.entries].dataType.elementType.names
+        fields = self._fields()
         return [
             ["id", *(f"{self.entries}.{name} AS entry_{name}" for name in fields)],
             ["*", f"posexplode(entry_{fields[0]}) AS (entry_no, first_field)"],
@@ -138,7 +156,7 @@ DIRECTORS = SilverModel(
         "job": _entry("job"),
     },
     entries="crew_members",
-    where=f"{_entry('job')} = {literal_sql(DIRECTOR_JOB)}",
+    only=("job", DIRECTOR_JOB),
 )
 COMPANIES = SilverModel(
     "stg_movie_companies",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,22 +46,30 @@ def repeated_keys(model: SilverModel, rows: DataFrame) -> DataFrame:
     )
 
 
-def run_key_tests(views: Mapping[str, DataFrame], models: Iterable[SilverModel]) -> list[KeyTest]:
-    """Test the keys of the models in one Spark query, which returns a row per model."""
-    figures = union_all(_key_figures(model, views[model.name]) for model in models)
+def run_key_tests(bronze: Tables, models: Sequence[SilverModel]) -> list[KeyTest]:
+    """Test the keys of the models in one Spark query, with one scan of each bronze table."""
+    figures = union_all(
+        _key_figures(bronze.read(source), [model for model in models if model.source == source])
+        for source in dict.fromkeys(model.source for model in models)
+    )
     return [KeyTest(*row) for row in figures.collect()]
 
 
-def _key_figures(model: SilverModel, rows: DataFrame) -> DataFrame:
-    if not model.unique_key:
-        return null_keys(model, rows).withColumn("repeated_keys", F.lit(None).cast("bigint"))
-    counts = rows.groupBy(F.col(model.key).alias("key")).agg(F.count("*").alias("n"))
-    return counts.selectExpr(
-        *_identity(model),
-        "coalesce(sum(n), 0) AS row_count",
-        "coalesce(sum(n) FILTER (WHERE key IS NULL), 0) AS null_count",
-        "count_if(key IS NOT NULL AND n > 1) AS repeated_keys",
+def _key_figures(source: DataFrame, models: Sequence[SilverModel]) -> DataFrame:
+    """A row for each model on one bronze table. Lists are counted by their sizes."""
+    sizes = [F.expr(f"sum({model.rows_per_source_row()}) AS {model.name}") for model in models]
+    by_id = ["id"] if any(model.unique_key for model in models) else []
+    counts = source.groupBy(F.isnull("id").alias("no_key"), *by_id).agg(*sizes)
+    tests = ", ".join(
+        f"""struct(
+            {", ".join(_identity(model))},
+            coalesce(sum({model.name}), 0) AS row_count,
+            coalesce(sum(if(no_key, {model.name}, 0)), 0) AS null_keys,
+            if({model.unique_key}, count_if(NOT no_key AND {model.name} > 1), NULL) AS repeated_keys
+        )"""
+        for model in models
     )
+    return counts.selectExpr(f"array({tests}) AS tests").selectExpr("inline(tests)")
 
 
 def _identity(model: SilverModel) -> tuple[str, str]:

@@ -43,6 +43,15 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(strained_spark, how):
     assert_rows(salted_join(rows, lookup, "key", how), rows_of(rows.join(lookup, "key", how)))
 
 
+def test_a_lookup_is_broadcast_only_while_its_rows_are_few(strained_spark):
+    rows = numbers(strained_spark, skewed_rows(), "key", "value")
+    for size, is_shuffled in ((40, False), (400, True)):
+        lookup = strained_spark.range(size).toDF("key")
+        joined = skew.lookup_join(rows, lookup, "key")
+        assert ("SortMergeJoin" in physical_plan(joined)) == is_shuffled
+        assert_rows(joined, rows_of(rows.join(lookup, "key")))
+
+
 def test_hot_keys_are_spread_and_others_left_alone(strained_spark):
     rows = numbers(strained_spark, skewed_rows(), "key", "value")
     shards = HotKeys.find(rows, "key").spread(rows).groupBy("key", SALT).count()
@@ -282,7 +291,7 @@ def test_modularity_counts_all_pairs_of_large_groups_and_rises_with_every_step(s
     chance = random.Random(7)
     ids = chance.sample(range(10**6), 36)
     families = [ids[start::3] for start in range(3)]
-    groups = [chance.sample(family, 8) for family in families for _ in range(5)]
+    groups = [(family * 2)[start : start + 8] for family in families for start in (0, 2, 5, 7, 9)]
     groups += [chance.sample(ids, 8), ids]
 
     def modularity(labels):
