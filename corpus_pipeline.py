@@ -15,7 +15,7 @@ from reelhouse.llm.mixing import apply_mix, word_count
 from reelhouse.llm.packing import bucket_sequences
 from reelhouse.llm.toxicity import score_toxicity
 from reelhouse.operators.skew import broadcast_if_few
-from reelhouse.scratch import materialize, releases_scratch
+from reelhouse.scratch import materialize, materialize_counted, releases_scratch
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,12 +31,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of linked documents, keep the one with the smallest id.
 
-    Rows without an id or without words are in no group and stay. Rows that share an id are one
-    document, and stay or go together.
+    Of rows with the same id and text, one stays. Beyond that, rows without an id or without words
+    are in no group, and rows that share an id stay or go together.
     """
     copies = jaccard_join(docs).where("doc_id != component_id").select("doc_id")
     copies = broadcast_if_few(copies, copies.count())
-    return _wrapped(docs, "doc_id").join(copies, "doc_id", "left_anti").select("document.*")
+    kept = _wrapped(docs, "doc_id", "text").join(copies, "doc_id", "left_anti")
+
+    # Only the rows whose id repeats are shuffled. A hash lets the null id join like any other.
+    ids = docs.groupBy(F.xxhash64("doc_id").alias("key")).count()
+    repeated, count = materialize_counted(ids.where("count > 1"))
+    if count:
+        keyed = kept.withColumn("key", F.xxhash64("doc_id"))
+        repeated = broadcast_if_few(repeated, count)
+        once = keyed.join(repeated, "key", "left_semi").dropDuplicates(["doc_id", "text"])
+        kept = keyed.join(repeated, "key", "left_anti").unionByName(once)
+    return kept.select("document.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
