@@ -6,7 +6,7 @@ on few, so only pairs that reach a count are checked exactly. That count follows
 law and the recall asked for.
 
 Counting costs time for every pair that shares a tile. So a large group is first split into cells by
-the signs of further projections, in as many rounds as it takes to keep the recall.
+the signs of further projections, drawn as often as it takes to keep the recall.
 """
 
 from __future__ import annotations
@@ -54,7 +54,7 @@ class Calibration(NamedTuple):
         exactly = (math.comb(lines, n) * hit**n * (1 - hit) ** (lines - n) for n in range(lines))
         return sum(at_most <= self.miss for at_most in accumulate(exactly))
 
-    def rounds(self, bits: int) -> int:
+    def draws(self, bits: int) -> int:
         """How often cells of so many sign bits are drawn for such a pair to share one."""
         together = (1 - math.acos(self.threshold) / math.pi) ** bits
         return 1 if together == 1 else math.ceil(math.log(self.miss) / math.log1p(-together))
@@ -62,7 +62,7 @@ class Calibration(NamedTuple):
     def cell_bits(self, blocks: int) -> int:
         """The bits with which a vector of a group of so many blocks visits the fewest tiles."""
         choices = range(_MAX_CELL_BITS)
-        return min(choices, key=lambda bits: self.rounds(bits) * math.ceil(blocks / 2**bits))
+        return min(choices, key=lambda bits: self.draws(bits) * math.ceil(blocks / 2**bits))
 
     def lines(self, dimensions: int, number: int, draw: int) -> np.ndarray:
         return np.random.default_rng([self.seed, draw]).standard_normal((dimensions, number))
@@ -107,11 +107,11 @@ def near_duplicate_vectors(
     )
 
     placed = materialize(_with_cells(classes, calibration, block_size))
-    visits = placed.select("*", F.posexplode("cells").alias("round", "cell"))
+    visits = placed.select("*", F.posexplode("cells").alias("draw", "cell"))
     cell = ["group", "dimensions", "cell"]
     crowds = visits.groupBy(*cell).count().where("count > 1")
     blocks = crowds.select(*cell, F.ceil(F.col("count") / block_size).alias("blocks"))
-    earlier = F.slice("cells", 1, F.col("round")).alias("earlier")
+    earlier = F.slice("cells", 1, F.col("draw")).alias("earlier")
     in_cells = salted_join(visits.select(*cell, "id", "copies", "vector", earlier), blocks, cell)
     tallies = search_tiles(in_cells, cell, partial(_search, calibration=calibration))
 
@@ -141,7 +141,7 @@ def _members(vectors: DataFrame, key: Column, vector: Column, group: Column) ->
 
 
 def _with_cells(classes: DataFrame, calibration: Calibration, block_size: int) -> DataFrame:
-    """Add each vector's ``cells``, one per round. A small group is a single cell."""
+    """Add each vector's ``cells``, one per draw. A small group is a single cell."""
     space = ["group", "dimensions"]
     bits_by_doubling = F.lit([calibration.cell_bits(2**n) for n in range(_MAX_CELL_BITS)])
     doublings = F.ceil(F.log2(F.ceil(F.count("*") / block_size)))
@@ -162,12 +162,12 @@ def _with_cells(classes: DataFrame, calibration: Calibration, block_size: int) -
 
 
 def _cells(vectors: pa.Array, bits: int, calibration: Calibration) -> pa.ListArray:
-    matrix, rounds = _scaled(vectors), calibration.rounds(bits)
-    cells = np.empty((len(matrix), rounds), np.int64)
-    for number in range(rounds):
+    matrix, draws = _scaled(vectors), calibration.draws(bits)
+    cells = np.empty((len(matrix), draws), np.int64)
+    for number in range(draws):
         signs = matrix @ calibration.lines(matrix.shape[1], bits, draw=1 + number) > 0
         cells[:, number] = number << bits | signs @ (1 << np.arange(bits))
-    return as_lists(np.arange(len(matrix) + 1) * rounds, cells.ravel())
+    return as_lists(np.arange(len(matrix) + 1) * draws, cells.ravel())
 
 
 def _scaled(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -177,7 +177,7 @@ def _scaled(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _search(tile: pa.Table, calibration: Calibration) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs that collide often enough, pass the exact check, and met in no earlier round."""
+    """The pairs that collide often enough, pass the exact check, and met in no earlier draw."""
     matrix, earlier = _scaled(tile["vector"]), as_matrix(tile["earlier"])
     squares = np.einsum("ij,ij->i", matrix, matrix)
     lines = calibration.lines(matrix.shape[1], calibration.projections, draw=0)

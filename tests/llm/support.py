@@ -28,6 +28,10 @@ def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
 
+def write_table(folder: Path, name: str, rows: DataFrame) -> None:
+    pq.write_table(rows.toArrow(), folder / f"{name}.parquet")
+
+
 def sample_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pylist()
 

@@ -81,3 +81,15 @@ def test_empty_tables_give_no_sequences(spark, tmp_path):
     frame(spark, DOCUMENT).write.parquet(str(tmp_path / "documents.parquet"))
     frame(spark, LABEL).write.parquet(str(tmp_path / "labels.parquet"))
     assert_rows(corpus_pipeline.run(spark, str(tmp_path)), [])
+
+
+def test_later_stages_take_repeated_rows_null_ids_and_long_texts(spark, corpus_dir):
+    long = " ".join(map(str, range(60_000)))
+    texts = [("a b", 1), ("a b", 1), ("A  B", 2), ("c", None), ("c", None), (None, 3), (long, 4)]
+    docs = frame(spark, DOCUMENT, [(*row, None, None, None, None) for row in texts])
+    kept = materialize(corpus_pipeline.drop_near_duplicates(spark, docs, corpus_dir))
+    assert_rows(kept.select("text", "doc_id"), [("a b", 1), ("c", None), (None, 3), (long, 4)])
+    mixed = materialize(corpus_pipeline.mix_sources(spark, kept, corpus_dir))
+    firsts = corpus_pipeline.pack_sequences(spark, mixed, corpus_dir).where("start = 0")
+    assert set(ids(records(mixed))) == {1, None, 3, 4}
+    assert ids(records(firsts)) == ids(records(mixed))

@@ -8,7 +8,7 @@ import pytest
 from reelhouse.llm.definitions import EMBEDDING_DUPLICATES_SQL
 from reelhouse.llm.embedding_dedup import Calibration, colliding_pairs, near_duplicate_vectors
 from reelhouse.llm.queries import embedding_duplicates
-from tests.llm.support import frame, link_classes, sql_rows, stored
+from tests.llm.support import frame, link_classes, sql_rows, stored, write_table
 from tests.support import assert_rows
 
 EMBEDDING = "vec_id long, embedding array<double>, label int"
@@ -65,10 +65,10 @@ def test_the_collision_count_keeps_its_recall_and_rules_out_distant_pairs(miss):
 
 def test_cells_keep_the_work_of_a_huge_group_far_from_quadratic():
     calibration = Calibration(0.93, 0.00005, 64, seed=0)
-    assert calibration.cell_bits(1) == 0 and calibration.rounds(0) == 1
+    assert calibration.cell_bits(1) == 0 and calibration.draws(0) == 1
     assert calibration.cell_bits(64) > 0
     bits = calibration.cell_bits(2**20)
-    assert calibration.rounds(bits) * math.ceil(2 ** (20 - bits)) < 200
+    assert calibration.draws(bits) * math.ceil(2 ** (20 - bits)) < 200
 
 
 def test_odd_vectors_ids_and_columns(spark):
@@ -93,6 +93,6 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_the_query_matches_its_sql(spark, tmp_path):
     rows = [*planted_rows(), (9001, None, 0), (9002, [0.0] * 32, 0), (9003, [math.nan] * 32, 0)]
-    frame(spark, EMBEDDING, rows).toPandas().to_parquet(tmp_path / "embeddings.parquet")
+    write_table(tmp_path, "embeddings", frame(spark, EMBEDDING, rows))
     expected = sql_rows(str(tmp_path), "embeddings", EMBEDDING_DUPLICATES_SQL)
     assert_rows(embedding_duplicates(spark, str(tmp_path)), expected)
