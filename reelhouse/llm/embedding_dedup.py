@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm.batches import as_lists, as_matrix, run_offsets, slices
-from reelhouse.llm.links import link_summary, search_tiles
+from reelhouse.llm.links import find_all_links, link_summary
 from reelhouse.operators.skew import salted_join
 from reelhouse.scratch import materialize, releases_scratch
 
@@ -113,9 +113,9 @@ def near_duplicate_vectors(
     blocks = crowds.select(*cell, F.ceil(F.col("count") / block_size).alias("blocks"))
     earlier = F.slice("cells", 1, F.col("draw")).alias("earlier")
     in_cells = salted_join(visits.select(*cell, "id", "copies", "vector", earlier), blocks, cell)
-    tallies = search_tiles(in_cells, cell, partial(_search, calibration=calibration))
+    found = find_all_links(in_cells, cell, partial(_search, calibration=calibration))
 
-    summary = link_summary(members.select("id", "digest"), classes, tallies)
+    summary = link_summary(members.select("id", "digest"), classes, found)
     kept = (F.col("id") == F.col("component_id")).alias("kept")
     return summary.select(F.col("id").alias(id_column), "n_links", "component_id", kept)
 

@@ -32,9 +32,9 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.batches import as_lists, flattened, owners_of, run_offsets, slices, whole_text
 from reelhouse.llm.divide_skip import InvertedIndex
-from reelhouse.llm.links import link_summary, search_tiles
+from reelhouse.llm.links import find_all_links, find_connecting_links, link_summary
 from reelhouse.llm.words import Words
-from reelhouse.operators.skew import broadcast_if_few, salted_join
+from reelhouse.operators.skew import broadcast_if_few, lookup_join
 from reelhouse.scratch import materialize, materialize_counted, releases_scratch
 
 _POSTINGS_PER_BUCKET = 1_000_000
@@ -55,6 +55,7 @@ def jaccard_join(
     text_column: str = "text",
     threshold: float = 0.8,
     shingle_words: int = 5,
+    count_links: bool = True,
     block_size: int = 256,
 ) -> DataFrame:
     """One row per document id, with ``n_shingles``, ``n_links`` and ``component_id``.
@@ -64,6 +65,10 @@ def jaccard_join(
     a document's direct partners, copies included, and ``component_id`` is the smallest id that it
     reaches through links. ``block_size`` is the number of documents per block of a crowded anchor.
 
+    Counting links takes time for each one, which in a crowd of near copies grows with its square.
+    Without ``count_links`` that column is left out, and the same components are found without
+    searching the pairs of a crowd that are connected already.
+
     A text with fewer than ``shingle_words`` words is one shingle. A null or blank text has none
     and links with nothing. Texts of any length are used whole. Ids are integers: rows without one
     are left out, and rows that repeat one count as one document, with one of their texts that is
@@ -89,15 +94,16 @@ def jaccard_join(
     shared = _shared_lists(texts, profiles, shingle_words)
     routes, routed = materialize_counted(_routes(shared, classes, similarity, block_size))
     wanted = texts.join(broadcast_if_few(routes.select("id"), routed), "id", "left_semi")
-    visits = routes.join(_sets(wanted, shingle_words), "id").select(
-        "*", F.posexplode("stops").alias("place", "stop")
-    )
+    sets = materialize(routes.join(_sets(wanted, shingle_words), "id"))
+    visits = sets.select("*", F.posexplode("stops").alias("place", "stop"))
     earlier = F.slice("stops.anchor", 1, F.col("place")).alias("earlier")
     at_anchors = visits.select("id", "copies", "shingles", "stop.*", earlier)
-    tallies = search_tiles(at_anchors, ["anchor"], partial(_search, similarity=similarity))
-    return link_summary(members, classes, tallies).select(
+    find = find_all_links if count_links else find_connecting_links
+    found = find(at_anchors, ["anchor"], partial(_search, similarity=similarity))
+    summary = link_summary(members, classes, found).select(
         F.col("id").alias(id_column), F.col("size").alias("n_shingles"), "n_links", "component_id"
     )
+    return summary if count_links else summary.drop("n_links")
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -228,7 +234,7 @@ def _routes(shared: DataFrame, classes: DataFrame, similarity: Fraction, block:
 
     blocks = F.ceil(F.greatest(F.count("*") / block, F.sum("size") / _SHINGLES_PER_BLOCK))
     anchors = visits.groupBy("anchor").agg(F.count("*").alias("visitors"), blocks.alias("blocks"))
-    meetings = salted_join(visits, anchors.where("visitors > 1"), "anchor")
+    meetings = lookup_join(visits, anchors.where("visitors > 1"), "anchor")
     stops = F.sort_array(F.collect_list(F.struct("anchor", "blocks")))
     return meetings.groupBy("id", "copies").agg(stops.alias("stops"))
 

@@ -10,67 +10,107 @@ from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.operators.graph import connected_components
-from reelhouse.operators.skew import salted_join
+from reelhouse.operators.skew import lookup_join
 from reelhouse.scratch import materialize
 
 # Yields the links of a tile, each once, as pairs of equally long arrays of row numbers.
 TileSearch = Callable[[pa.Table], Iterable[tuple[np.ndarray, np.ndarray]]]
 
 
-def search_tiles(rows: DataFrame, group: Sequence[str], search: TileSearch) -> DataFrame:
+def find_all_links(rows: DataFrame, group: Sequence[str], search: TileSearch) -> DataFrame:
     """Run ``search`` so that any two rows of a group meet in exactly one tile.
 
     ``rows`` hold a unique ``id`` per group, the number of ``copies`` that they stand for, and the
     number of ``blocks`` of their group. A tile holds one block, to be searched within, or two, to
     be searched across; its column ``across`` tells which, and ``second`` marks the second block.
-    The result has a row per tile and linked ``id``, with its ``links`` and its tree's ``root``.
+    The stored result has each linked ``id`` with the ``root`` of a tree and its ``links`` there.
     """
-    dealt = rows.withColumn("own", F.pmod(F.xxhash64("id"), "blocks"))
-    paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tiles = paired.withColumns(
-        {
-            "tile": F.least("own", "other") * F.col("blocks") + F.greatest("own", "other"),
-            "across": F.col("own") != F.col("other"),
-            "second": F.col("own") > F.col("other"),
-        }
-    ).drop("own", "other", "blocks")
+    dealt = rows.withColumns({"block": _one_of("blocks"), "leading": F.col("blocks")})
+    return _search_tiles(dealt, group, search)
 
-    def tally(tile: pa.Table) -> pa.Table:
-        return _tally(tile, search(tile))
 
-    # A stated number keeps adaptive execution from merging tiles, whose work outgrows their bytes.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = tiles.repartition(partitions, *group, "tile").groupBy(*group, "tile")
-    return spread.applyInArrow(tally, "id long, root long, links long")
+def find_connecting_links(rows: DataFrame, group: Sequence[str], search: TileSearch) -> DataFrame:
+    """Like :func:`find_all_links`, but with only enough links to give the same components.
+
+    First every block meets just the first block of its group, which connects nearly all of a crowd
+    of near copies. Then only the rows outside the group's largest component meet all others, since
+    a link within it changes nothing. So such a crowd costs linear time. ``rows`` should be stored.
+    """
+    sampled = rows.withColumns({"block": _one_of("blocks"), "leading": F.lit(1)})
+    found, crowded = _search_tiles(sampled, group, search), rows.where("blocks > 1")
+    if crowded.isEmpty():
+        return found
+    labelled = lookup_join(crowded, _components(found), "id", "left").withColumn(
+        "smallest", F.coalesce("smallest", "id")
+    )
+    sizes = labelled.groupBy(*group, "smallest").count()
+    cores = sizes.groupBy(*group).agg(
+        F.max_by("smallest", F.struct("count", "smallest")).alias("core"),
+        (1 - F.max("count") / F.sum("count")).alias("outside"),
+    )
+    unsettled = lookup_join(labelled, cores.where("outside > 0"), group)
+    split = unsettled.withColumn("leading", F.ceil(F.col("outside") * F.col("blocks")))
+    in_core = F.col("leading") + _one_of("blocks")
+    block = F.when(F.col("smallest") == F.col("core"), in_core).otherwise(_one_of("leading"))
+    dealt = split.withColumns({"block": block, "blocks": F.col("leading") + F.col("blocks")})
+    both = found.unionByName(_search_tiles(dealt, group, search))
+    return materialize(both.groupBy("id", "root").agg(F.sum("links").alias("links")))
 
 
-def link_summary(members: DataFrame, classes: DataFrame, tallies: DataFrame) -> DataFrame:
+def link_summary(members: DataFrame, classes: DataFrame, found: DataFrame) -> DataFrame:
     """Add ``n_links`` and ``component_id``, the smallest id in reach, to the stored ``members``.
 
     ``members`` have an ``id`` and the ``digest`` that exact copies share, or null if they can have
     no link. ``classes`` have each ``digest`` with its smallest ``id`` and its number of ``copies``.
     """
-    tallies = materialize(tallies.groupBy("id", "root").agg(F.sum("links").alias("links")))
-    forest = tallies.selectExpr("root AS group", "id AS member")
-    reached = connected_components(forest).withColumnRenamed("member", "id")
-    smallest = reached.groupBy("component").agg(F.min("id").alias("smallest"))
-    linked = salted_join(reached, smallest, "component").join(
-        tallies.groupBy("id").agg(F.sum("links").alias("links")), "id"
-    )
+    linked = found.groupBy("id").agg(F.sum("links").alias("links")).join(_components(found), "id")
     outcomes = classes.join(linked, "id", "left").select(
         "digest",
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
         F.coalesce("smallest", "id").alias("component_id"),
     )
-    joined = salted_join(members, outcomes.where("n_links > 0"), "digest", "left").drop("digest")
+    joined = lookup_join(members, outcomes.where("n_links > 0"), "digest", "left").drop("digest")
     alone = {"n_links": F.lit(0), "component_id": F.col("id")}
     return joined.withColumns({name: F.coalesce(name, value) for name, value in alone.items()})
 
 
+def _one_of(choices: str) -> Column:
+    return F.pmod(F.xxhash64("id"), choices)
+
+
+def _search_tiles(dealt: DataFrame, group: Sequence[str], search: TileSearch) -> DataFrame:
+    """Let each of a group's ``leading`` blocks meet all of its ``blocks``."""
+    partners = F.expr("if(block < `leading`, blocks, `leading`)")
+    paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+    tiles = paired.withColumns(
+        {
+            "tile": F.least("block", "other") * F.col("blocks") + F.greatest("block", "other"),
+            "across": F.col("block") != F.col("other"),
+            "second": F.col("block") > F.col("other"),
+        }
+    ).drop("block", "other", "blocks", "leading")
+
+    def tally(tile: pa.Table) -> pa.Table:
+        return _tally(tile, search(tile))
+
+    # A stated number keeps adaptive execution from merging tiles, whose work outgrows their bytes.
+    partitions = int(dealt.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = tiles.repartition(partitions, *group, "tile").groupBy(*group, "tile")
+    tallies = spread.applyInArrow(tally, "id long, root long, links long")
+    return materialize(tallies.groupBy("id", "root").agg(F.sum("links").alias("links")))
+
+
+def _components(found: DataFrame) -> DataFrame:
+    """Each linked ``id`` with the ``smallest`` one that it reaches."""
+    reached = connected_components(found.selectExpr("root AS group", "id AS member"))
+    smallest = reached.groupBy("component").agg(F.min("member").alias("smallest"))
+    return lookup_join(reached, smallest, "component").selectExpr("member AS id", "smallest")
+
+
 def _tally(tile: pa.Table, found: Iterable[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
     ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
     links = np.zeros(len(ids), np.int64)

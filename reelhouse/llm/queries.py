@@ -53,8 +53,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classes of documents that share four fifths of their five-word shingles."""
-    classes = jaccard_join(read_table(spark, data_dir, "documents"))
-    return classes.select("doc_id", "n_shingles", "component_id", "n_links")
+    return jaccard_join(read_table(spark, data_dir, "documents"), count_links=False)
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

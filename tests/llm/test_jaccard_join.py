@@ -16,6 +16,7 @@ from reelhouse.llm.batches import offsets_of
 from reelhouse.llm.definitions import DOCUMENT_DUPLICATES_SQL
 from reelhouse.llm.divide_skip import InvertedIndex, merge_skip
 from reelhouse.llm.jaccard_join import jaccard_join
+from reelhouse.llm.links import find_connecting_links
 from reelhouse.llm.queries import document_duplicates
 from tests.llm.support import frame, link_classes, prose, sql_rows, stored
 from tests.support import assert_rows
@@ -89,6 +90,25 @@ def test_tiles_and_salted_lists_lose_and_double_no_link(
     assert_rows(found, brute_force(documents, threshold, width))
 
 
+@pytest.mark.parametrize("block_size", [2, 8])
+def test_components_stay_the_same_if_connected_pairs_are_not_searched(strained_spark, block_size):
+    documents = tangled_corpus(seed=block_size)
+    rows = stored(strained_spark, DOCUMENT, documents)
+    expected = [(key, size, component) for key, size, _, component in brute_force(documents)]
+    assert_rows(jaccard_join(rows, count_links=False, block_size=block_size), expected)
+
+
+def test_a_crowd_of_near_copies_is_connected_with_a_linear_number_of_pairs(spark):
+    def link_all(tile):
+        side = tile["second" if tile["across"][0].as_py() else "id"].to_numpy()
+        yield np.nonzero(side[:, None] < side)
+
+    crowd = spark.range(5000).selectExpr("id", "0 AS anchor", "1L AS copies", "250L AS blocks")
+    found = find_connecting_links(crowd, ["anchor"], link_all)
+    assert found.select("id").distinct().count() == 5000
+    assert found.groupBy().sum("links").first()[0] / 2 < 40 * 5000
+
+
 def test_odd_texts_and_the_exact_threshold(spark):
     numbers = [str(n) for n in range(200_000)]
     texts = [None, None, "", " \n", "one", "ONE\t", "one two", "Été", "été", "a\xa0b", "a b"]
@@ -117,5 +137,5 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_the_query_matches_its_sql(spark, sample_dir):
     expected = sql_rows(sample_dir, "documents", DOCUMENT_DUPLICATES_SQL)
-    assert any(doc_id != component for doc_id, _, component, _ in expected)
+    assert any(doc_id != component for doc_id, _, component in expected)
     assert_rows(document_duplicates(spark, sample_dir), expected)
