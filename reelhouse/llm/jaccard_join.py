@@ -176,7 +176,7 @@ def _shared_lists(texts: DataFrame, profiles: DataFrame, shingle_words: int) ->
     spark = texts.sparkSession
     postings = profiles.agg(F.sum("size")).first()[0] or 0
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(math.ceil(postings / _POSTINGS_PER_BUCKET), partitions)
+    buckets = partitions * max(math.ceil(postings / _POSTINGS_PER_BUCKET / partitions), 1)
     hot = spark.sparkContext.broadcast(_hot_lists(profiles))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,9 +186,10 @@ def _shared_lists(texts: DataFrame, profiles: DataFrame, shingle_words: int) ->
     def count(bucket: pa.Table) -> pa.Table:
         return _count_lists(bucket, hot.value)
 
-    packed = texts.mapInArrow(post, "bucket long, keys array<int>, holders array<long>")
+    packed = texts.mapInArrow(post, "bucket int, keys array<int>, holders array<long>")
     counted = "id long, length long, anchor long, lists long"
-    return packed.groupBy("bucket").applyInArrow(count, counted)
+    evenly = packed.repartitionById(partitions, "bucket")
+    return evenly.groupBy("bucket").applyInArrow(count, counted)
 
 
 def _packed_postings(part: _Shingled, hot: pa.Table, buckets: int) -> pa.RecordBatch:
@@ -200,7 +201,7 @@ def _packed_postings(part: _Shingled, hot: pa.Table, buckets: int) -> pa.RecordB
     targets = ((scattered >> 31) % buckets).astype(np.min_scalar_type(buckets))
     order = np.argsort(targets, kind="stable")
     runs = run_offsets(targets[order])
-    numbers = targets[order[runs[:-1]]].astype(np.int64)
+    numbers = targets[order[runs[:-1]]].astype(np.int32)
     packed = [numbers, as_lists(runs, keys[order]), as_lists(runs, holders[order])]
     return pa.record_batch(packed, ["bucket", "keys", "holders"])
 
