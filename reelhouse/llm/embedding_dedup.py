@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.batches import as_lists, as_matrix, run_offsets, slices
 from reelhouse.llm.links import find_all_links, link_summary
-from reelhouse.operators.skew import salted_join
+from reelhouse.operators.skew import lookup_join
 from reelhouse.scratch import materialize, releases_scratch
 
 # Half a window, in distances of a pair at the threshold. It best separates pairs twice as far.
@@ -32,7 +32,6 @@ _REACH = 1.36
 
 _MAX_CELL_BITS = 40
 _QUERIES_PER_STEP = 128
-_COMPONENTS_PER_CHECK = 1 << 20
 
 
 class Calibration(NamedTuple):
@@ -112,7 +111,7 @@ def near_duplicate_vectors(
     crowds = visits.groupBy(*cell).count().where("count > 1")
     blocks = crowds.select(*cell, F.ceil(F.col("count") / block_size).alias("blocks"))
     earlier = F.slice("cells", 1, F.col("draw")).alias("earlier")
-    in_cells = salted_join(visits.select(*cell, "id", "copies", "vector", earlier), blocks, cell)
+    in_cells = lookup_join(visits.select(*cell, "id", "copies", "vector", earlier), blocks, cell)
     found = find_all_links(in_cells, cell, partial(_search, calibration=calibration))
 
     summary = link_summary(members.select("id", "digest"), classes, found)
@@ -146,7 +145,7 @@ def _with_cells(classes: DataFrame, calibration: Calibration, block_size: int) -
     bits_by_doubling = F.lit([calibration.cell_bits(2**n) for n in range(_MAX_CELL_BITS)])
     doublings = F.ceil(F.log2(F.ceil(F.count("*") / block_size)))
     sizes = classes.groupBy(*space).agg(bits_by_doubling[doublings].alias("bits"))
-    sized = salted_join(classes.drop("digest"), sizes, space)
+    sized = lookup_join(classes.drop("digest"), sizes, space)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -185,16 +184,20 @@ def _search(tile: pa.Table, calibration: Calibration) -> Iterator[tuple[np.ndarr
     across, second = tile["across"][0].as_py(), tile["second"].to_numpy()
     queries = np.flatnonzero(~second)
     others = np.flatnonzero(second) if across else queries
-    step = max(_COMPONENTS_PER_CHECK // matrix.shape[1], 1)
 
     for near, far in colliding_pairs(projected[:, queries], projected[:, others], calibration):
-        pairs = np.stack([queries[near], others[far]])[:, across | (near < far)]
-        for start in range(0, pairs.shape[1], step):
-            left, right = pairs[:, start : start + step]
-            products = np.einsum("ij,ij->i", matrix[left], matrix[right])
-            close = products / np.sqrt(squares[left] * squares[right]) >= calibration.threshold
-            linked = close & (earlier[left] != earlier[right]).all(axis=1)
-            yield left[linked], right[linked]
+        left, right = np.stack([queries[near], others[far]])[:, across | (near < far)]
+        cosines = _products(matrix, left, right) / np.sqrt(squares[left] * squares[right])
+        left, right = np.stack([left, right])[:, cosines >= calibration.threshold]
+        for cells in earlier.T:
+            left, right = np.stack([left, right])[:, cells[left] != cells[right]]
+        yield left, right
+
+
+def _products(matrix: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The inner products of pairs of rows, from one product of just the rows that occur."""
+    ours, theirs = (np.bincount(side, minlength=len(matrix)) > 0 for side in (left, right))
+    return (matrix[ours] @ matrix[theirs].T)[ours.cumsum()[left] - 1, theirs.cumsum()[right] - 1]
 
 
 def colliding_pairs(
