@@ -34,7 +34,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Of rows with the same id and text, one stays. Beyond that, rows without an id or without words
     are in no group, and rows that share an id stay or go together.
     """
-    copies = jaccard_join(docs).where("doc_id != component_id").select("doc_id")
+    copies = jaccard_join(docs, count_links=False).where("doc_id != component_id").select("doc_id")
     copies = broadcast_if_few(copies, copies.count())
     kept = _wrapped(docs, "doc_id", "text").join(copies, "doc_id", "left_anti")
 
