@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from typing import Any
@@ -9,7 +10,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 # Working arrays are a small multiple of a slice, so this bounds a Python worker's memory.
 SLICE_BYTES = 4_000_000
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # Turns an array of values into one sequence of the same length per result field.
 BatchFunction = Callable[[pa.Array], Sequence[Any]]
 
@@ -57,7 +60,10 @@ def with_computed(
                 results = zip(function(values[part]), arrow_fields, strict=True)
                 columns = [pa.array(result, field.type) for result, field in results]
                 yield pa.StructArray.from_arrays(columns, fields=arrow_fields)
+        del function
+        release_memory()
 
+    _limit_batches(rows.sparkSession)
     # Unless it is marked so, Spark runs the function again for every filter on its result.
     computed = F.arrow_udf(compute, schema).asNondeterministic()(source)
     holder = unused_name(rows, "computed")
@@ -65,6 +71,34 @@ def with_computed(
     return rows.withColumn(holder, computed).withColumns(unpacked).drop(holder)
 
 
+def map_batches(
+    rows: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """``mapInArrow`` in small batches, by workers that give their memory back after each task."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        release_memory()
+
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(run, schema)
+
+
+def release_memory() -> None:
+    """Hand freed memory back. Spark keeps idle workers, which would stay at their peak."""
+    gc.collect()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Batches are buffered off the heap, so send a slice at a time unless the session is set."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES * 3 // 4)
+
+
 def row_by_row(function: Callable[[Any], Sequence[Any]]) -> BatchFunction:
     """The batch form of a function from one value to the fields of its result."""
     return lambda values: list(zip(*map(function, values.to_pylist()), strict=True))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.batches import as_lists, as_matrix, run_offsets, slices
+from reelhouse.llm.batches import as_lists, as_matrix, map_batches, run_offsets, slices
 from reelhouse.llm.links import find_all_links, link_summary
 from reelhouse.operators.skew import lookup_join
 from reelhouse.scratch import materialize, releases_scratch
@@ -157,7 +157,7 @@ def _with_cells(classes: DataFrame, calibration: Calibration, block_size: int) -
                     yield alike.append_column("cells", cells)
 
     schema = sized.withColumn("cells", F.lit(None).cast("array<long>")).schema
-    return sized.mapInArrow(place, schema).drop("bits")
+    return map_batches(sized, place, schema).drop("bits")
 
 
 def _cells(vectors: pa.Array, bits: int, calibration: Calibration) -> pa.ListArray:

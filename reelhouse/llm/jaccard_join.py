@@ -30,7 +30,16 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.llm.batches import as_lists, flattened, owners_of, run_offsets, slices, whole_text
+from reelhouse.llm.batches import (
+    as_lists,
+    flattened,
+    map_batches,
+    owners_of,
+    release_memory,
+    run_offsets,
+    slices,
+    whole_text,
+)
 from reelhouse.llm.divide_skip import InvertedIndex
 from reelhouse.llm.links import find_all_links, find_connecting_links, link_summary
 from reelhouse.llm.words import Words
@@ -156,7 +165,7 @@ def _profiles(texts: DataFrame, shingle_words: int) -> DataFrame:
             )
 
     repeated = "array<struct<shingle: long, length: long, anchor: long>>"
-    return texts.mapInArrow(profile, f"id long, size long, digest binary, repeated {repeated}")
+    return map_batches(texts, profile, f"id long, size long, digest binary, repeated {repeated}")
 
 
 def _hot_lists(profiles: DataFrame) -> pa.Table:
@@ -184,9 +193,11 @@ def _shared_lists(texts: DataFrame, profiles: DataFrame, shingle_words: int) ->
             yield _packed_postings(part, hot.value, buckets)
 
     def count(bucket: pa.Table) -> pa.Table:
-        return _count_lists(bucket, hot.value)
+        counts = _count_lists(bucket, hot.value)
+        release_memory()
+        return counts
 
-    packed = texts.mapInArrow(post, "bucket int, keys array<int>, holders array<long>")
+    packed = map_batches(texts, post, "bucket int, keys array<int>, holders array<long>")
     counted = "id long, length long, anchor long, lists long"
     evenly = packed.repartitionById(partitions, "bucket")
     return evenly.groupBy("bucket").applyInArrow(count, counted)
@@ -248,7 +259,7 @@ def _sets(texts: DataFrame, shingle_words: int) -> DataFrame:
             columns = [part.ids, part.digests(), as_lists(part.offsets, part.shingles)]
             yield pa.record_batch(columns, ["id", "digest", "shingles"])
 
-    sets = texts.mapInArrow(shingle, "id long, digest binary, shingles array<long>")
+    sets = map_batches(texts, shingle, "id long, digest binary, shingles array<long>")
     return sets.groupBy("id").agg(F.min_by("shingles", "digest").alias("shingles"))
 
 

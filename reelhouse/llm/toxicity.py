@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from reelhouse.llm.batches import (
     BatchFunction,
+    map_batches,
     offsets_of,
     owners_of,
     run_offsets,
@@ -186,13 +187,14 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 @releases_scratch
 def _training_windows(examples: DataFrame, per_document: int, limit: int) -> DataFrame:
     """At most ``limit`` distinct windows of each class, as ``window`` and ``toxic``."""
-    counted = examples.mapInArrow(_count_holders, "window string, in_toxic long, in_ordinary long")
+    columns = "window string, in_toxic long, in_ordinary long"
+    counted = map_batches(examples, _count_holders, columns)
     counts = materialize(counted.groupBy("window").sum().toDF(*counted.columns))
     odds = F.col("in_toxic") / (F.col("in_ordinary") + 1)
     telling = counts.where(odds >= _TELLING_ODDS).select("window", odds.alias("odds"))
 
     toxic = examples.where("toxic").select(F.xxhash64("text").alias("document"), "text")
-    held = materialize(toxic.mapInArrow(_list_windows, "document long, window string"))
+    held = materialize(map_batches(toxic, _list_windows, "document long, window string"))
     rated = salted_join(held, telling, "window").distinct()
     leading = top_rows(rated, ["document"], [F.desc("odds"), "window"], per_document, "place")
     compared = leading.withColumn("best", F.max("odds").over(Window.partitionBy("document")))
@@ -272,7 +274,7 @@ def _hit_counts(examples: DataFrame, dictionaries: Sequence[bytes]) -> pa.Table:
                 yield from counts.rename_columns({"count_all": "documents"}).to_batches()
 
     columns = "rule long, toxic boolean, size_class long, hits long, documents long"
-    counts = examples.mapInArrow(count, columns).groupBy(*cell)
+    counts = map_batches(examples, count, columns).groupBy(*cell)
     totals = counts.agg(F.sum("documents").alias("documents")).toArrow()
     return totals.sort_by([(name, "ascending") for name in cell])
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm.batches import SLICE_BYTES
+from reelhouse.llm.batches import SLICE_BYTES, map_batches
 
 RECORD_END = b"\r\n\r\n"
 
@@ -86,7 +86,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     ends with a row whose record is null.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(_split_files, "file string, number long, record binary")
+    return map_batches(files, _split_files, "file string, number long, record binary")
 
 
 def write_warc(rows: DataFrame, record_column: str, path: str) -> None:
