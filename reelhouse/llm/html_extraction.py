@@ -17,7 +17,14 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 
 from reelhouse.llm.batches import row_by_row, whole_text, with_computed
-from reelhouse.llm.page_parts import STORY_WORDS, PageParts, is_article, is_landmark, name_words
+from reelhouse.llm.page_parts import (
+    STORY_WORDS,
+    PageParts,
+    is_article,
+    is_landmark,
+    is_named_furniture,
+    name_words,
+)
 from reelhouse.llm.page_tree import HEADINGS, Block, Element, PageTree
 
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
@@ -56,7 +63,7 @@ def extract_main_text(
 
 def main_text(html: str, threshold: float = 0.6) -> tuple[str, int, int]:
     """One page's main text, its number of blocks, and the number of those kept."""
-    page = PageTree(html)
+    page = PageTree(html, is_named_furniture)
     scores = _block_scores(page, PageParts(page))
     least = threshold * max(scores, default=0)
     kept = [block.text for block, score in zip(page.blocks, scores) if score >= least and score > 0]

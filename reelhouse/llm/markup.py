@@ -24,6 +24,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 
+# References beyond all code points. Python refuses to read a number of thousands of digits.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
+
 
 def tags(html: str) -> Iterator[tuple[str, str, str | None, str]]:
     """Each tag's name, attribute text and raw content, and the text up to the next tag.
@@ -44,9 +47,13 @@ def tags(html: str) -> Iterator[tuple[str, str, str | None, str]]:
 def attributes_of(text: str) -> dict[str, str]:
     """The decoded attributes of a tag by lower-case name. Of a repeated name the first counts."""
     found = reversed(_ATTRIBUTE.findall(text))
-    return {key.lower(): unescape(double or single or bare) for key, double, single, bare in found}
+    return {key.lower(): _decoded(double or single or bare) for key, double, single, bare in found}
 
 
 def plain(text: str) -> str:
     """Text with character references decoded, trimmed, and white space as single spaces."""
-    return " ".join(unescape(text).split())
+    return " ".join(_decoded(text).split())
+
+
+def _decoded(text: str) -> str:
+    return unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)) if "&" in text else text

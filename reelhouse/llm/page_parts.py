@@ -18,10 +18,10 @@ FURNITURE_ROLES = frozenset(
 )
 FURNITURE_WORDS = frozenset(
     "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs"
-    " byline comment commentlist comments consent cookie cookies copyright discussion disqus foot"
-    " footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager"
-    " pagination popup promo recommended related replies reply respond share sharing side sidebar"
-    " signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    " byline comment commentlist comments consent cookie cookies copyright dateline discussion"
+    " disqus foot footer gdpr login masthead menu meta modal nav navbar navigation newsletter"
+    " notice pager pagination popup promo recommended related replies reply respond share sharing"
+    " side sidebar signup social sponsor sponsored subscribe tags toolbar topbar widget".split()
 )
 
 # Words in class names and ids that mark a part of an article.
@@ -44,6 +44,10 @@ def name_words(element: Element) -> set[str]:
     return {word.lower() for word in _NAME_WORD.findall(_DESCRIPTION.sub("", element.names))}
 
 
+def is_named_furniture(element: Element) -> bool:
+    return not FURNITURE_WORDS.isdisjoint(name_words(element))
+
+
 def is_article(element: Element) -> bool:
     return element.tag == "article" or element.role in ("article", "articlebody")
 
@@ -74,7 +78,7 @@ class PageParts:
         return self._prose_before[element.end] - self._prose_before[element.first]
 
     def _find_furniture(self) -> set[Element]:
-        """A form or a telling name is overruled if the element wraps most of the page."""
+        """A form or a telling name is overruled if the element wraps the page or its story."""
         elements = self._page.elements
         before = [0, *accumulate(block.unlinked for block in self._page.blocks)]
         above_heart = set()
@@ -86,7 +90,8 @@ class PageParts:
         def wraps_page(element: Element) -> bool:
             share = (before[element.end] - before[element.first]) / max(before[-1], 1)
             if element in above_heart:
-                return share > 0.5 and element.end - element.first > 1
+                says_story = is_landmark(element) or not STORY_WORDS.isdisjoint(name_words(element))
+                return (says_story or share > 0.5) and element.end - element.first > 1
             return share > (0.999 if has_landmark else 0.9) and element.end - element.first > 2
 
         furniture, in_landmark = set(), set()
@@ -96,7 +101,7 @@ class PageParts:
                 in_landmark.add(element)
             is_header = element.tag == "header" or "header" in words
             heads_site = is_header and element not in in_landmark and words.isdisjoint(STORY_WORDS)
-            suspect = heads_site or element.tag == "form" or not words.isdisjoint(FURNITURE_WORDS)
+            suspect = heads_site or element.tag == "form" or is_named_furniture(element)
             if (
                 element.parent in furniture
                 or element.hidden

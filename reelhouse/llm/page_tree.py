@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from typing import NamedTuple
 
 from reelhouse.llm.markup import BLOCK_TAGS, BREAK_TAGS, attributes_of, plain, tags
@@ -27,7 +28,6 @@ _IMPLIED_ENDS = {
     "tbody": ("td", "th", "tr", "thead"),
 }
 
-_MAY_HIDE = re.compile("hidden|none", re.IGNORECASE)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -56,9 +56,14 @@ class Block(NamedTuple):
 
 
 class PageTree:
-    """``elements`` and ``blocks`` in page order. The first element is the page itself."""
+    """``elements`` and ``blocks`` in page order. The first element is the page itself.
 
-    def __init__(self, html: str) -> None:
+    Inline tags only dissolve into their text, except for controls, hidden ones, and those outside
+    running text for which ``stands_apart`` holds.
+    """
+
+    def __init__(self, html: str, stands_apart: Callable[[Element], bool]) -> None:
+        self._stands_apart = stands_apart
         self.elements = [Element("body", {}, None)]
         self.blocks: list[Block] = []
         self._current = self.elements[0]
@@ -91,8 +96,11 @@ class PageTree:
             return
         elif tag in CONTROL_TAGS or self._open[tag]:
             self._enter(tag, attribute_text)
-        elif _MAY_HIDE.search(attribute_text) and _is_hidden(attributes_of(attribute_text)):
-            self._enter(tag, attribute_text)
+        elif attribute_text:
+            inline = Element(tag, attributes_of(attribute_text), self._current)
+            in_running_text = self._open["pre"] or self._current.tag in ("p", *HEADINGS)
+            if inline.hidden or (not in_running_text and self._stands_apart(inline)):
+                self._enter(tag, attribute_text)
 
     def _end(self, tag: str) -> bool:
         """Close the innermost open element of this kind with all inside it, if there is one."""

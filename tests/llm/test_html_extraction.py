@@ -48,6 +48,8 @@ LAYOUTS = {
     "bare": "{menu}{title}{body}<div>{blurb}</div>",
     "teasers": """<article><h2>Other</h2>{blurb}</article><article>{title}{body}
         <article class=comment>{talk}</article></article><article>{blurb}</article>""",
+    "misleading name": """<div class='post comments-open'>{title}{body}<ins class=ad>Noise</ins>
+        </div><div class=comments>{talk}{talk}</div>""",
     "inner links": "<article>{title}{body}<div>{menu}</div><p hidden>Noise</p></article>",
 }
 
@@ -71,6 +73,8 @@ def test_ratios_alone_find_the_prose_where_the_markup_says_nothing():
         ("<P TITLE='a > b'>1 < 2<!-- <p>no</p> --></P><SCRIPT>a='</p>'</SCRIPT>", "1 < 2"),
         ("<p>open <i>ends<p>more</span></div><style>p{", "open ends more"),
         ("<p>a <span style='display: none'>b<span>c</span>d</span> e <button>f</button>", "a e"),
+        ("<pre>x <span class=comment># why</span></pre>", "x # why"),
+        pytest.param(f"<p title='&#{'9' * 5000};'>a&#{'9' * 5000};", "a\ufffd", id="long number"),
         ("just text", "just text"),
         ("<nav>Home</nav><footer>All of it is ours.</footer>", ""),
     ],
