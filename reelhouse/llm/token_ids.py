@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import chain
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,7 +15,8 @@ _TEXTS_PER_CALL = 64
 _WORDS_PER_TEXT = 256
 
 # Latin and Cyrillic letters, which no Unicode version or normal form joins with what follows.
-_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ɏА-я]+$"
+# The dotted capital I is left out, as its lower case ends in a mark that is no letter.
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-įı-ɏА-я]+$"
 _CLOSING_MARKS = ".,;:!?"
 
 # A made-up text on which a tokenizer must show that it treats words one by one.
@@ -50,7 +49,8 @@ class TextEncoder:
         parts = [pa.array([], _ID_LISTS)]
         for start in range(0, len(texts), _TEXTS_PER_CALL):
             some = texts[start : start + _TEXTS_PER_CALL].to_pylist()
-            parts.append(pa.array(self._ids(some), _ID_LISTS))
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            parts.append(pa.array([encoding.ids for encoding in encodings], _ID_LISTS))
         return pa.concat_arrays(parts)
 
     def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
@@ -69,16 +69,12 @@ class TextEncoder:
         spelled = words.to_numpy(zero_copy_only=False)
         starts = range(0, len(spelled), _WORDS_PER_TEXT)
         texts = [" ".join(spelled[start : start + _WORDS_PER_TEXT]) for start in starts]
-        ids = np.fromiter(chain.from_iterable(self._ids(texts)), np.uint32)
+        ids = self._encode_whole(pa.array(texts, pa.string())).flatten().to_numpy()
         ends = np.flatnonzero(np.isin(ids, self._word_ends)) + 1
         if len(ends) != len(words):
             return self._encode_whole(words)
         return as_lists(np.concatenate([[0], ends]), ids)
 
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
-
 
 def _simplified(words: pa.Array) -> pa.Array:
     """Plain words in lower case and apart from their closing marks, so that fewer are distinct."""

@@ -49,6 +49,12 @@ def test_encoding_each_distinct_word_once_changes_no_id(name, texts):
     assert found.to_pylist() == [plain_ids(text, name) for text in texts]
 
 
+def test_no_letter_changes_its_ids_when_closing_marks_are_split_off():
+    texts = [f"{chr(code)}. X{chr(code)}?!" for code in range(0x500)]
+    found = encoders(TOKENIZER_FILE)[0].encode(pa.array(texts))
+    assert found.to_pylist() == list(map(plain_ids, texts))
+
+
 def test_lengths_follow_the_binary_digits():
     assert piece_lengths(1, 4096) == [1]
     assert piece_lengths(4096, 4096) == [4096]
