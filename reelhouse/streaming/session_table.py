@@ -7,6 +7,7 @@ finished ones. An event that comes later still reopens the sessions that it touc
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
@@ -109,9 +110,13 @@ class SessionTable:
         return self.finished().unionByName(self.still_open())
 
     def _state(self) -> dict[str, Any]:
-        if version := self._open.version():
-            return version.labels
-        return {"batch": -1, "horizon": _LONG_AGO, "finished_before": _LONG_AGO, "version": 0}
+        """A newer finished version is a compaction if it has the same stamp, else a failed try."""
+        if (opened := self._open.version()) is None:
+            return {"batch": -1, "horizon": _LONG_AGO, "finished_before": _LONG_AGO, "version": 0}
+        newest = self._finished.version()
+        if newest.labels["stamp"] == opened.labels["stamp"]:
+            return {**opened.labels, "version": newest.number}
+        return opened.labels
 
     def _merges(self) -> list[Column]:
         merges = {self._first: F.min, self._last: F.max, **self._kind.figures}
@@ -136,10 +141,11 @@ class SessionTable:
         """Append the sessions that end before ``until``, and keep only the others open."""
         is_over = _micros(self._last) < until
         over, key = sessions.where(is_over), [*self._kind.key, self._first]
+        stamp = state["stamp"] = uuid.uuid4().hex
         if state["version"]:
-            self._finished.upsert(over, key, removed=reopened, onto=state["version"])
+            self._finished.upsert(over, key, removed=reopened, onto=state["version"], stamp=stamp)
         else:
-            self._finished.replace(over)
+            self._finished.replace(over, stamp=stamp)
         state["version"] = self._finished.version().number
         state["finished_before"] = max(state["finished_before"], until)
         self._open.replace(sessions.where(~is_over), **state)

@@ -10,6 +10,7 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql.types import BooleanType, NumericType, StringType, StructType
 
 from reelhouse.jobs import daily, evolving, historical, purge, upserts
 from reelhouse.jobs.end_to_end import catalog_figures, warehouse_follows_loads
@@ -20,6 +21,7 @@ from reelhouse.quality.profiles import column_profiles, warehouse_data_dictionar
 from reelhouse.sinks.versioned import VersionedTable
 from reelhouse.sinks.warehouse import Warehouse
 from reelhouse.sources.documents import MOVIES
+from reelhouse.sources.schemas import MOVIE
 from reelhouse.sources.tables import SourceTables
 from reelhouse.streaming.to_gold import stream_to_gold
 from tests.support import assert_rows, rows_of, table, write_tables
@@ -138,11 +140,31 @@ def test_new_and_retyped_fields_survive_beside_the_declared_ones(spark, warehous
     )
 
 
-def test_whole_documents_agree_with_the_strict_parser(spark, warehouse, sample_dir):
+def misplaced(value, kind, path=""):
+    """By plain recursion, the paths of the values that ``kind`` has no place for."""
+    if isinstance(value, dict):
+        known = {f.name: f.dataType for f in kind} if isinstance(kind, StructType) else {}
+        for key, item in value.items():
+            yield from misplaced(item, known.get(key), f"{path}/{key}")
+    elif isinstance(value, list):
+        for place, item in enumerate(value):
+            yield from misplaced(item, getattr(kind, "elementType", None), f"{path}/{place}")
+    elif value is not None:
+        wanted = {str: StringType, bool: BooleanType}.get(type(value), NumericType)
+        if not isinstance(kind, wanted):
+            yield path
+
+
+def test_whole_documents_agree_with_plain_parsers(spark, warehouse, sample_dir):
     files = SourceTables(spark, sample_dir).read("movie_files").where(f"load_date = '{JULY}'")
     evolving.load_whole_documents(warehouse, MOVIES, files, JULY)
     stored = evolving.whole_documents(warehouse, MOVIES).read().drop("extra_fields")
     assert_rows(stored, rows_of(MOVIES.usable(files)))
+    bodies = rows_of(files.join(stored, files.file_id == stored.id).select("id", "body"))
+    expected = [(n, path) for n, body in bodies for path in misplaced(json.loads(body), MOVIE)]
+    values = evolving.undeclared_values(evolving.whole_documents(warehouse, MOVIES).read(), MOVIES)
+    assert expected
+    assert_rows(values.select("movie_id", "field_path"), expected)
 
 
 def test_a_failed_gold_or_range_test_leaves_the_former_version(spark, tmp_path):

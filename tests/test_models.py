@@ -15,7 +15,6 @@ from reelhouse.analytics import network, studios
 from reelhouse.analytics.films import dated_films, directing, roles, unique_films
 from reelhouse.ml import acclaim, box_office, casting, genres, popularity, segments
 from reelhouse.ml.features import TRAINING_ENDS
-from reelhouse.operators.skew import ROWS_PER_TASK
 from reelhouse.sources.tables import SourceTables
 from tests.support import assert_rows, physical_plan, rows_of, table, write_tables
 

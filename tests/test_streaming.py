@@ -201,8 +201,10 @@ def test_credits_that_come_a_day_late_replace_the_reports_of_lone_details(
     assert_rows(stored(), [(1, "paired"), *lone])
     assert job.films.still_open().isEmpty()
 
+    warehouse.compact()
     deliver("credit_files", (4, 23.5))
     job.run(feeds)
+    assert len(warehouse.table(OPERATIONS, "fetch_pairing").version().upserts) == 1
     assert_rows(job.read().where("movie_id = 4").select("outcome"), [("paired",)])
 
 
