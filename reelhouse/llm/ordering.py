@@ -14,12 +14,18 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators.skew import rows_per_task
 
+_LEAST_SLICES = 128
+
 
 def deal_to_slices(rows: DataFrame, key: Sequence[Column], seed: int, count: int) -> DataFrame:
-    """Add each row's ``lot``, a seeded hash of its key, and the ``slice`` that it falls into."""
-    slices = max(math.ceil(count / rows_per_task(rows.sparkSession)), 16)
-    drawn = rows.withColumn("lot", F.xxhash64(F.lit(seed), *key))
-    return drawn.withColumn("slice", F.pmod("lot", F.lit(slices)))
+    """Add each row's ``lot``, a seeded hash of its key, and the ``slice`` that it falls into.
+
+    ``count`` is the number of narrow rows that the table amounts to. A slice is a range of lots, so
+    the order does not depend on how many slices there are.
+    """
+    slices = max(math.ceil(count / rows_per_task(rows.sparkSession)), _LEAST_SLICES)
+    drawn = rows.withColumn("lot", F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 1))
+    return drawn.withColumn("slice", F.expr(f"lot DIV {2**63 // slices + 1}"))
 
 
 def slice_counts(dealt: DataFrame, groups: Sequence[str]) -> DataFrame:

@@ -9,20 +9,21 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm.batches import BatchFunction, flattened, whole_text, with_computed
 from reelhouse.llm.ordering import deal_to_slices, slice_counts, unwrapped, with_positions
 from reelhouse.llm.token_ids import TextEncoder
-from reelhouse.scratch import materialize_counted
+from reelhouse.scratch import materialize
 
 _PIECE = "struct<start: long, length: long, doc_tokens: long, ids: binary>"
+_TOKENS_PER_NARROW_ROW = 64
 
 
 def cut_into_pieces(
@@ -86,17 +87,17 @@ def bucket_sequences(
     sequence, so ``offset`` is 0. ``batch`` counts within the bucket, and all but a bucket's last
     batch hold ``batch_tokens`` tokens. Other columns are kept, unless they have these names.
     """
-    stored, count = materialize_counted(pieces)
+    stored = materialize(pieces)
+    # One row per power of two.
+    buckets = sorted(stored.groupBy("length").count().collect(), reverse=True)
+    count = sum(rows * (1 + length // _TOKENS_PER_NARROW_ROW) for length, rows in buckets)
     keys = [F.col("row")[name] for name in key]
     dealt = deal_to_slices(stored.select("length", F.struct("*").alias("row")), keys, seed, count)
-    # One row per power of two.
-    buckets = stored.groupBy("length").count()
-    so_far = F.sum("count").over(Window.orderBy(F.desc("length")))
-    firsts = F.broadcast(buckets.select("length", (so_far - F.col("count")).alias("first")))
-    counts = slice_counts(dealt, ["length"]).join(firsts, "length")
-    placed = with_positions(dealt, counts, ["length"])
+    placed = with_positions(dealt, slice_counts(dealt, ["length"]), ["length"])
+    firsts = zip(buckets, accumulate((rows for _, rows in buckets), initial=0))
+    first_by_length = ", ".join(f"{length}L, {first}L" for (length, _), first in firsts)
     added = {
-        "sequence_id": F.col("first") + F.col("position"),
+        "sequence_id": F.expr(f"map({first_by_length or '1L, 0L'})[length] + position"),
         "offset": F.lit(0).cast("long"),
         "batch": F.expr(f"position DIV greatest({batch_tokens:d} DIV length, 1)"),
     }
