@@ -57,7 +57,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every row into sequences with their token ids. A document taken twice is cut twice."""
-    return bucket_sequences(queries.standard_pieces(docs))
+    return bucket_sequences(queries.standard_pieces(docs), key=queries.PIECE_KEY)
 
 
 STAGES = [

@@ -24,6 +24,9 @@ MIX_VOLUME = 1.5
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 
+# The checksum orders and spreads the pieces of different texts whose id is null or repeated.
+PIECE_KEY = ("doc_id", "start", "ids_crc32")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -65,7 +68,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training sequences of all documents, each with a checksum of its token ids."""
     pieces = standard_pieces(read_table(spark, data_dir, "documents"))
-    return bucket_sequences(pieces.drop("ids"))
+    return bucket_sequences(pieces.drop("ids"), key=PIECE_KEY)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

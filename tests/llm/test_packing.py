@@ -94,6 +94,15 @@ def test_buckets_are_numbered_and_batched_alike_however_they_were_stored(straine
     assert strained_spark.read.parquet(str(tmp_path / "buckets/length=16")).count() == 50
 
 
+def test_texts_without_an_id_get_the_same_sequences_in_any_row_order(spark, tmp_path):
+    rows, results = [(None, letter) for letter in "abcdefghij"], []
+    for name, ordered in (("forward", rows), ("backward", rows[::-1])):
+        documents = frame(spark, DOCUMENT, ordered).coalesce(1)
+        documents.write.parquet(str(tmp_path / name / "documents.parquet"))
+        results.append(rows_of(packed_sequences(spark, str(tmp_path / name))))
+    assert len(results[0]) == len(rows) and results[0] == results[1]
+
+
 def test_an_empty_table_gives_no_sequences(spark):
     assert_rows(bucket_sequences(cut_into_pieces(frame(spark, DOCUMENT), tokenizer_file(), 2)), [])
 
