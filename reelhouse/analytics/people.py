@@ -23,7 +23,7 @@ from reelhouse.inputs import open_tables
 from reelhouse.operators.crowds import join_around_crowds
 from reelhouse.operators.skew import salted_join
 from reelhouse.plans import silver
-from reelhouse.scratch import materialize
+from reelhouse.scratch import materialize, releases_scratch
 from reelhouse.session import run_concurrently
 
 
@@ -83,6 +83,7 @@ def track_records(films: DataFrame, credits: DataFrame) -> DataFrame:
     return listed.select("director_id", "movie_id", *records.columns[1:])
 
 
+@releases_scratch
 def partnerships(films: DataFrame, credits: DataFrame, min_movies: int = 3) -> DataFrame:
     """Directors and actors who share at least ``min_movies`` films, and how those films did.
 

@@ -30,6 +30,7 @@ from reelhouse.plans.build import Severity, WarehouseBuild
 from reelhouse.quality.gold_tables import audit_gold
 from reelhouse.quality.profiles import publish_dictionary
 from reelhouse.reports import all_reports, default_settings, parse_settings, summary
+from reelhouse.scratch import scratch_scope
 from reelhouse.session import create_session
 from reelhouse.sinks.bronze import Bronze
 from reelhouse.sinks.versioned import MissingTableError
@@ -57,7 +58,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("reelhouse").setLevel(logging.INFO)
     try:
-        return options.command(create_session(), options) or 0
+        with scratch_scope():
+            return options.command(create_session(), options) or 0
     except (NothingLandedError, MissingTableError, AnalysisException) as error:
         print(f"reelhouse: {error}", file=sys.stderr)
         return 1

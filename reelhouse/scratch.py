@@ -64,7 +64,7 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 @contextmanager
 def scratch_scope() -> Iterator[list[tuple[SparkSession, str]]]:
-    """On leaving, remove the tables that this thread materialized inside, and nothing else."""
+    """On leaving, remove the tables that were materialized inside, and nothing else."""
     written: list[tuple[SparkSession, str]] = []
     scope = _WRITTEN.set(written)
     try:

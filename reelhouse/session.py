@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -50,10 +51,14 @@ def session_with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> S
 def map_concurrently(spark: SparkSession, task: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Submit one Spark job per item side by side, so that small jobs do not idle the cluster.
 
-    Results keep the order of ``items``. A failure is raised once every task has ended.
+    Results keep the order of ``items``. A failure is raised once every task has ended. Tasks run
+    in the caller's context, so their intermediate tables are released with the caller's own.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(task), item)
+            for item in items
+        ]
     return [future.result() for future in futures]
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +11,7 @@ from reelhouse import cli
 from reelhouse.definitions import sql_definitions
 from reelhouse.files import Folder
 from reelhouse.reports import all_reports
+from reelhouse.scratch import shared_folder
 from reelhouse.session import map_concurrently
 from reelhouse.sinks.warehouse import Warehouse
 from reelhouse.sources.documents import CREDITS
@@ -31,6 +33,16 @@ def run(spark, monkeypatch, capsys):
     return run_command
 
 
+def test_a_command_leaves_its_output_and_no_intermediate_table(spark, run, sample_dir, tmp_path):
+    def intermediate_tables():
+        return set(Path(shared_folder(spark)).glob("reelhouse/rows-*"))
+
+    before, name, output = intermediate_tables(), "director_actor_pairs", str(tmp_path / "pairs")
+    assert run("report", name, "--tables", sample_dir, "--output", output)[0] == 0
+    assert intermediate_tables() == before
+    assert_matches_sql(spark.read.parquet(output), sample_dir, sql_definitions()[name])
+
+
 def test_the_jobs_fill_a_warehouse_that_sql_can_read(spark, run, sample_dir, tmp_path):
     tables, landing = ("--tables", sample_dir), ("--landing", tmp_path / "landing")
     warehouse = ("--warehouse", tmp_path / "warehouse", "--prefix", "cli_")

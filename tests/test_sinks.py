@@ -168,6 +168,17 @@ def test_a_job_removes_its_own_intermediate_tables_and_no_others(spark):
     assert files and not any(file.exists() for file in files)
 
 
+def test_steps_that_run_side_by_side_have_their_intermediate_tables_removed_too(spark):
+    def step():
+        return scratch.materialize(films(spark, (1, "a")))
+
+    with scratch.scratch_scope():
+        tables = run_concurrently(spark, step, scratch.releases_scratch(step))
+        files = [Path(urlparse(file).path) for table in tables for file in table.inputFiles()]
+        assert_rows(tables[0].union(tables[1]), [(1, "a")] * 2)
+    assert files and not any(file.exists() for file in files)
+
+
 def test_defaults_yield_to_the_settings_of_the_session(strained_spark):
     defaults = {"spark.sql.session.timeZone": "Asia/Tokyo", "spark.reelhouse.unset": "default"}
     session = session_with_defaults(strained_spark, defaults)
