@@ -18,7 +18,7 @@ from reelhouse.functions.labels import list_label
 from reelhouse.functions.lists import joined_names
 from reelhouse.inputs import open_tables
 from reelhouse.operators.ranking import calendar_steps, number_rows, top_rows
-from reelhouse.operators.skew import salted_join
+from reelhouse.operators.skew import lookup_join, salted_join
 from reelhouse.sinks.warehouse import GOLD, Warehouse
 from reelhouse.sources.schemas import HOT_FIELDS, HOT_LISTS
 from reelhouse.sources.tables import Tables, union_all
@@ -44,7 +44,11 @@ def newest_entry() -> Column:
 
 def overlay_hot_fields(movies: DataFrame, entries: DataFrame) -> DataFrame:
     """Film rows with the hot fields of their newest entry, where it has them, and its day."""
-    newest = listed_films(entries).groupBy("movie_id").agg(newest_entry().alias("hot"))
+    listed = listed_films(entries).select("movie_id", "snapshot_date", "loaded_at", *HOT_FIELDS)
+    # Comparing whole entries takes a sort, so only those of a film's last day get that far.
+    last_days = listed.groupBy("movie_id").agg(F.max("snapshot_date").alias("snapshot_date"))
+    latest = lookup_join(listed, last_days, last_days.columns, "left_semi")
+    newest = latest.groupBy("movie_id").agg(newest_entry().alias("hot"))
     films = salted_join(movies.withColumnRenamed("id", "movie_id"), newest, "movie_id", "left")
     fresh = {field: F.coalesce(f"hot.{field}", field) for field in HOT_FIELDS}
     return films.withColumns({**fresh, "hot_date": F.col("hot.snapshot_date")}).drop("hot")
