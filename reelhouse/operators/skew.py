@@ -9,6 +9,7 @@ result is that of the plain join, whichever keys are taken for hot.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -33,6 +34,9 @@ SALT, SHARDS, _KEY_HASH = "_salt", "_shards", "_key_hash"
 _STORED_BYTES_PER_ROW = 40
 _HARMLESS_GROWTH = 16
 
+# Spark refuses to hash a value that holds a map or a variant.
+_UNHASHABLE = re.compile(r"\bmap<|\bvariant\b(?!:)")
+
 # Up to this many hot keys become part of the plan. More are written to a table.
 _KEYS_IN_PLAN = 2_000
 
@@ -106,7 +110,8 @@ class HotKeys:
         """
         if self.table is None:
             return rows
-        scatter = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), SHARDS)
+        hashable = [name for name, kind in rows.dtypes if not _UNHASHABLE.search(kind)]
+        scatter = F.pmod(F.hash(F.spark_partition_id(), *hashable), SHARDS)
         shard = F.when(F.col(SHARDS) > 1, scatter).otherwise(0)
         return self.with_shards(rows).withColumn(self.salt, shard).drop(SHARDS)
 

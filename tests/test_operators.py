@@ -43,6 +43,13 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(strained_spark, how):
     assert_rows(salted_join(rows, lookup, "key", how), rows_of(rows.join(lookup, "key", how)))
 
 
+def test_rows_with_maps_and_variants_can_be_salted(strained_spark):
+    rows = numbers(strained_spark, skewed_rows(), "key", "value")
+    rich = rows.selectExpr("*", "struct(map('n', value) AS tags) AS meta", "parse_json('1') AS raw")
+    joined = salted_join(rich, numbers(strained_spark, [(7,)], "key"), "key")
+    assert_rows(joined.selectExpr("meta.tags['n']"), [(n,) for n in range(200)])
+
+
 def test_a_lookup_is_broadcast_only_while_its_rows_are_few(strained_spark):
     rows = numbers(strained_spark, skewed_rows(), "key", "value")
     for size, is_shuffled in ((40, False), (400, True)):
