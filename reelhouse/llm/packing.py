@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from reelhouse.llm.batches import BatchFunction, flattened, whole_text, with_computed
 from reelhouse.llm.ordering import deal_to_slices, slice_counts, unwrapped, with_positions
 from reelhouse.llm.token_ids import TextEncoder
+from reelhouse.operators.skew import SHARDS, HotKeys
 from reelhouse.scratch import materialize
 
 _PIECE = "struct<start: long, length: long, doc_tokens: long, ids: binary>"
@@ -83,7 +84,8 @@ def bucket_sequences(
     """Shuffle the pieces of each length, and add ``sequence_id``, ``offset`` and ``batch``.
 
     Sequences are numbered from 0 without gaps, longest bucket first, in an order that depends only
-    on ``key`` and ``seed``; pieces with the same key get neighbouring numbers. A piece fills its
+    on ``key`` and ``seed``. Pieces with the same key get neighbouring numbers, unless they are too
+    many for one task: such a crowd is scattered by where its rows are stored. A piece fills its
     sequence, so ``offset`` is 0. ``batch`` counts within the bucket, and all but a bucket's last
     batch hold ``batch_tokens`` tokens. Other columns are kept, unless they have these names.
     """
@@ -91,8 +93,9 @@ def bucket_sequences(
     # One row per power of two.
     buckets = sorted(stored.groupBy("length").count().collect(), reverse=True)
     count = sum(rows * (1 + length // _TOKENS_PER_NARROW_ROW) for length, rows in buckets)
-    keys = [F.col("row")[name] for name in key]
-    dealt = deal_to_slices(stored.select("length", F.struct("*").alias("row")), keys, seed, count)
+    wrapped = _with_scatter(stored, key, sum(rows for _, rows in buckets))
+    keys = [*(F.col("row")[name] for name in key), F.col("scatter")]
+    dealt = deal_to_slices(wrapped, keys, seed, count)
     placed = with_positions(dealt, slice_counts(dealt, ["length"]), ["length"])
     firsts = zip(buckets, accumulate((rows for _, rows in buckets), initial=0))
     first_by_length = ", ".join(f"{length}L, {first}L" for (length, _), first in firsts)
@@ -110,6 +113,21 @@ def write_buckets(sequences: DataFrame, path: str) -> None:
     ordered.write.partitionBy("length").parquet(path)
 
 
+def _with_scatter(stored: DataFrame, key: Sequence[str], count: int) -> DataFrame:
+    """Each piece as ``row``, with its ``length`` and a ``scatter`` that is null outside crowds."""
+    wrapped = stored.select(
+        "length",
+        F.struct("*").alias("row"),
+        F.xxhash64(*key).alias("key"),
+        stored.metadataColumn("_metadata")["row_index"].alias("place"),
+    )
+    crowds = HotKeys.find(wrapped, "key", at_most=count)
+    if crowds.table is None:
+        return wrapped.withColumn("scatter", F.lit(None))
+    scatter = F.when(F.col(SHARDS) > 1, F.col("place"))
+    return crowds.with_shards(wrapped).withColumn("scatter", scatter)
+
+
 def _pieces(ids: bytes, max_length: int) -> list[tuple[int, int, int, bytes]]:
     tokens, start, pieces = len(ids) // 4, 0, []
     for length in piece_lengths(tokens, max_length):
