@@ -25,25 +25,45 @@ def similar_groups(memberships: DataFrame, threshold: Fraction, min_size: int =
         .where(F.col("size") >= min_size)
     )
     same_members = ["size", "fingerprint"]
-    firsts = signatures.groupBy(*same_members).agg(F.min("group").alias("set"))
+    firsts = signatures.groupBy(*same_members).agg(
+        F.min("group").alias("set"), F.count("*").alias("copies")
+    )
     copies = materialize(salted_join(signatures, firsts, same_members).drop("fingerprint"))
-    sets = copies.where(F.col("group") == F.col("set"))
+    sets = copies.where(F.col("group") == F.col("set")).drop("copies")
     elements = materialize(salted_join(memberships, sets, "group").drop("group"))
 
-    matches = _verified(materialize(_candidates(elements, threshold)), elements, threshold)
-    repeated = copies.where(F.col("group") != F.col("set")).select("set", "size").distinct()
-    equal = repeated.selectExpr("set AS x", "set AS y", "size AS shared", "1.0D AS similarity")
-    pairs = matches.unionByName(equal)
+    pairs = _verified(materialize(_candidates(elements, threshold)), elements, threshold)
     for side in ("x", "y"):
         members = copies.select(F.col("set").alias(side), F.col("group").alias(f"{side}_group"))
         pairs = fan_out_join(members, materialize(pairs), side)
-    once = (F.col("x") != F.col("y")) | (F.col("x_group") < F.col("y_group"))
-    return pairs.where(once).select(
+    unequal = pairs.select(
         F.least("x_group", "y_group").alias("a"),
         F.greatest("x_group", "y_group").alias("b"),
         "shared",
         "similarity",
     )
+    return unequal.unionByName(_equal_pairs(copies.where(F.col("copies") > 1)))
+
+
+def _equal_pairs(copies: DataFrame) -> DataFrame:
+    """The pairs among the groups of each set, each formed only once.
+
+    The groups are numbered, and their range is halved again and again. Two groups meet only in the
+    span whose halving parts them.
+    """
+    levels = F.sequence(F.lit(0), F.length(F.bin(F.col("copies") - 1)) - 1)
+    numbered = number_rows(copies, ["set"], ["group"], "place")
+    halves = materialize(
+        numbered.withColumn("level", F.explode(levels)).selectExpr(
+            "group",
+            "size",
+            "struct(set, level, shiftright(place - 1, level + 1) AS number) AS span",
+            "bit_get(place - 1, level) = 1 AS is_upper",
+        )
+    )
+    lower = halves.where("NOT is_upper").selectExpr("span", "group AS a", "size AS shared")
+    upper = halves.where("is_upper").selectExpr("span", "group AS b")
+    return fan_out_join(lower, upper, "span").selectExpr("a", "b", "shared", "1.0D AS similarity")
 
 
 def _fingerprint(member: str) -> Column:
