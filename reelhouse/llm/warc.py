@@ -21,6 +21,7 @@ RECORD_END = b"\r\n\r\n"
 
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
+_LINE_BREAK = re.compile(r"[\r\n]")
 _GZIP_MAGIC = b"\x1f\x8b"
 _DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 
@@ -58,7 +59,7 @@ def parse_record(record: bytes) -> Message | None:
 def serialize_record(headers: Iterable[tuple[str, str | None]], block: bytes) -> bytes:
     """A record with the block's digest and length added. Headers without a value are left out."""
     fields = [*headers, ("WARC-Block-Digest", digest(block)), ("Content-Length", str(len(block)))]
-    lines = (f"{name}: {value}".replace("\r", " ") for name, value in fields if value)
+    lines = (_LINE_BREAK.sub(" ", f"{name}: {value}") for name, value in fields if value)
     return b"".join(("\r\n".join(("WARC/1.1", *lines)).encode(), b"\r\n\r\n", block, RECORD_END))
 
 
@@ -135,5 +136,12 @@ def _read_record(first_line: bytes, stream: BinaryIO) -> bytes | None:
         lines.append(stream.readline())
     head = b"".join(lines)
     length = _block_length(Message.parse(head))
-    block = stream.read(length or 0)
+    block = b"".join(_read_slices(stream, length or 0))
     return head + block + RECORD_END if len(block) == length else None
+
+
+def _read_slices(stream: BinaryIO, length: int) -> Iterator[bytes]:
+    """A single read would reserve all the memory that a corrupt length asks for."""
+    while part := stream.read(min(length, SLICE_BYTES)):
+        yield part
+        length -= len(part)
