@@ -2,7 +2,9 @@
 
 A source's budget is so many full passes over it and a remainder. The remainder is fitted on the
 source's counts of documents by exact length, and within a length the documents are drawn by a
-seeded hash. Only these counts meet in a task, never the documents of a source.
+seeded hash. Only these counts meet in a task, never the documents of a source. The outcome is one
+cutoff per source and length, so the texts stay where they are while those are few enough to be
+broadcast.
 """
 
 from __future__ import annotations
@@ -16,10 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm.batches import whole_text
-from reelhouse.llm.ordering import deal_to_slices, slice_counts, unwrapped, with_positions
+from reelhouse.llm.ordering import deal_to_slices, slice_counts, unwrapped, with_cutoffs, with_draw
 from reelhouse.llm.subset_sum import fit_budget
 from reelhouse.operators.ranking import number_rows
-from reelhouse.scratch import materialize
+from reelhouse.scratch import materialize, releases_scratch
+
+_LENGTH = ("source", "size")
 
 
 def word_count(text_column: str) -> Column:
@@ -66,22 +70,11 @@ def plan_mix(
         _source_key(source_column),
         F.greatest(size.cast("long"), F.lit(0)).alias("size"),
     )
-    length = ["source", "size"]
     dealt = deal_to_slices(sized, [F.col("row")[name] for name in key], seed, documents.count())
-    counts = materialize(slice_counts(dealt, length))
-    histogram = counts.groupBy(*length).agg(F.sum("rows").alias("documents"))
-
-    def fit(source: pa.Table) -> pa.Table:
-        return _fit_source(source, seed)
-
-    targeted = histogram.join(_targets(counts, weights, volume, max_epochs), "source")
-    quotas = targeted.groupBy("source").applyInArrow(
-        fit, "source string, size long, source_size long, target double, passes long, quota long"
-    )
-    placed = with_positions(dealt, counts.join(quotas, length), length)
+    cutoffs = _cutoffs(dealt.drop("row"), weights, volume, max_epochs, seed)
     added = {name: F.col(name) for name in ("size", "source_size", "target")}
-    drawn = (F.col("position") < F.col("quota")).cast("long")
-    return unwrapped(placed, {**added, "copies": F.col("passes") + drawn})
+    copies = F.col("passes") + F.col("drawn").cast("long")
+    return unwrapped(with_draw(dealt, cutoffs, _LENGTH), {**added, "copies": copies})
 
 
 def apply_mix(plan: DataFrame) -> DataFrame:
@@ -96,6 +89,25 @@ def _source_key(column: str) -> Column:
     return F.coalesce(named, F.lit("")).alias("source")
 
 
+@releases_scratch
+def _cutoffs(
+    dealt: DataFrame, weights: DataFrame, volume: float, max_epochs: int, seed: int
+) -> DataFrame:
+    """For each source and size, its full ``passes`` and where the draw of the partial one ends."""
+    lots = materialize(dealt)
+    counts = materialize(slice_counts(lots, _LENGTH))
+    histogram = counts.groupBy(*_LENGTH).agg(F.sum("rows").alias("documents"))
+
+    def fit(source: pa.Table) -> pa.Table:
+        return _fit_source(source, seed)
+
+    targeted = histogram.join(_targets(counts, weights, volume, max_epochs), "source")
+    quotas = targeted.groupBy("source").applyInArrow(
+        fit, "source string, size long, source_size long, target double, passes long, quota long"
+    )
+    return with_cutoffs(materialize(quotas), lots, counts, _LENGTH)
+
+
 def _targets(counts: DataFrame, weights: DataFrame, volume: float, max_epochs: int) -> DataFrame:
     """Each ``source`` with its ``source_size`` and ``target``.
 

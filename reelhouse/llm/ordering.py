@@ -1,7 +1,8 @@
 """A seeded order of the rows within groups, of which one may hold most of all rows.
 
 Rows are dealt to slices by a hash. Counting each group's rows per slice tells where the slice
-begins in the group, so numbering the rows needs one shuffle and never a task per group.
+begins in the group, so numbering the rows needs one shuffle and never a task per group. Drawing
+the first rows of each group need not move them at all: it is enough to know the last hash drawn.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.operators.skew import rows_per_task
+from reelhouse.operators.skew import lookup_join, rows_per_task
+from reelhouse.scratch import materialize_counted
 
 _LEAST_SLICES = 128
 
@@ -46,6 +48,42 @@ def with_positions(dealt: DataFrame, counts: DataFrame, groups: Sequence[str]) -
     return numbered.withColumn("position", F.col("before") + F.col("position"))
 
 
+def with_cutoffs(
+    quotas: DataFrame, dealt: DataFrame, counts: DataFrame, groups: Sequence[str]
+) -> DataFrame:
+    """Add to each group's ``quota`` its ``cutoff``, the lot of the last row that it covers.
+
+    So many rows are ``tied`` at that lot, and so many ``places`` are left for them. A quota of 0
+    has a cutoff below all lots. ``quotas`` is read twice.
+    """
+    piece, places = [*groups, "slice"], F.col("places")
+    reached = counts.join(quotas, list(groups)).withColumn("places", F.expr("quota - before"))
+    last_slices = reached.where(places.between(1, F.col("rows"))).select(*piece, "places")
+    lots = dealt.groupBy(*piece, "lot").agg(F.count("*").alias("tied")).join(last_slices, piece)
+    earlier = F.sum("tied").over(Window.partitionBy(*piece).orderBy("lot")) - F.col("tied")
+    last = lots.withColumn("places", places - earlier).where(places.between(1, F.col("tied")))
+    cutoffs = last.select(*groups, F.col("lot").alias("cutoff"), "tied", "places")
+    return quotas.join(cutoffs, list(groups), "left").fillna({"cutoff": -1, "tied": 0, "places": 0})
+
+
+def with_draw(dealt: DataFrame, cutoffs: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Add whether each row is ``drawn``, and the columns of the stored ``cutoffs``.
+
+    Only rows that are tied for too few places are numbered, in slices of their own.
+    """
+    judged = lookup_join(dealt, cutoffs, groups).withColumn("drawn", F.expr("lot <= cutoff"))
+    if cutoffs.where("places < tied").isEmpty():
+        return judged
+    is_rival = F.expr("lot = cutoff AND places < tied")
+    # Serial numbers can differ when a task runs again, so they are written down first.
+    serials = judged.where(is_rival).withColumn("serial", F.monotonically_increasing_id())
+    rivals, count = materialize_counted(serials)
+    again = deal_to_slices(rivals, [F.col("serial")], 0, count)
+    placed = with_positions(again, slice_counts(again, groups), groups)
+    settled = placed.withColumn("drawn", F.col("position") < F.col("places"))
+    return judged.where(~is_rival).unionByName(settled.select(judged.columns))
+
+
 def unwrapped(rows: DataFrame, added: dict[str, Column]) -> DataFrame:
     """The fields of the struct ``row`` and the ``added`` columns, which replace their namesakes."""
     fields = rows.schema["row"].dataType.names

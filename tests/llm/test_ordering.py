@@ -2,8 +2,16 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from reelhouse.llm.ordering import deal_to_slices, slice_counts, with_positions
-from tests.llm.support import records
+from reelhouse.llm.ordering import (
+    deal_to_slices,
+    slice_counts,
+    with_cutoffs,
+    with_draw,
+    with_positions,
+)
+from reelhouse.scratch import materialize
+from tests.llm.support import frame, records
+from tests.support import assert_rows, physical_plan
 
 
 def test_positions_are_gapless_and_do_not_depend_on_the_number_of_slices(spark):
@@ -18,3 +26,15 @@ def test_positions_are_gapless_and_do_not_depend_on_the_number_of_slices(spark):
     assert len({row["slice"] for row in few}) < len({row["slice"] for row in many})
     assert [row["position"] for row in few] == [*range(500), *range(100)]
     assert [row["id"] for row in few] == [row["id"] for row in many]
+
+
+def test_a_draw_takes_the_first_positions_without_moving_the_rows(spark):
+    rows, quotas = spark.range(2000).withColumn("kind", F.col("id") % 4), [0, 1, 217, 500]
+    dealt = deal_to_slices(rows, [F.col("id")], seed=3, count=2000)
+    counts = slice_counts(dealt, ["kind"])
+    wanted = frame(spark, "kind long, quota long", enumerate(quotas))
+    drawn = with_draw(dealt, materialize(with_cutoffs(wanted, dealt, counts, ["kind"])), ["kind"])
+    placed = records(with_positions(dealt, counts, ["kind"]))
+    expected = [(row["id"], row["position"] < quotas[row["kind"]]) for row in placed]
+    assert_rows(drawn.select("id", "drawn"), expected)
+    assert "hashpartitioning" not in physical_plan(drawn)
