@@ -6,7 +6,8 @@ dictionary is trained only on the windows that set the toxic documents apart.
 
 A window is a *hit* if the toxic dictionary packs it into few enough bytes and saves enough against
 the ordinary one. Both thresholds, and the curve from a document's hits and length to a probability,
-are calibrated on all labelled documents.
+are calibrated on all labelled documents. A text is no better evidence for having been copied, so
+throughout training the rows of a group of copies share the weight of one document.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,10 +34,11 @@ from reelhouse.llm.batches import (
     whole_text,
     with_computed,
 )
+from reelhouse.llm.jaccard_join import jaccard_join
 from reelhouse.llm.words import WordMemo, Words
 from reelhouse.operators.ranking import top_rows
-from reelhouse.operators.skew import salted_join
-from reelhouse.scratch import materialize, releases_scratch
+from reelhouse.operators.skew import lookup_join, salted_join
+from reelhouse.scratch import materialize, releases_scratch, scratch_scope
 from reelhouse.session import literal_rows
 
 # The frame around a window. It lets a known word match as a whole, and the compressor does not
@@ -52,12 +54,13 @@ _MANY_HITS = 8
 
 # A window's odds are the toxic documents that hold it, over the ordinary ones plus one. It may
 # stand for a document if they reach the first figure, and the second as a share of the best odds
-# there. The second keeps out the ordinary words of a toxic document that was copied many times.
+# there. The second keeps out the ordinary words of a passage that many toxic documents share.
 _TELLING_ODDS = 3
 _SHARE_OF_BEST_ODDS = 0.25
 
 _MAX_TRAINING_WINDOW_BYTES = 200
 _TABLE_BYTES = 1_024
+_WEIGHT_DIGITS = 8
 
 # Penalties on the intercept, the hits and the length. Length must not stand in for the intercept.
 _RIDGE = np.array([0.001, 0.1, 1.0])
@@ -95,24 +98,27 @@ def train_toxicity_model(
     max_training_windows: int = 20_000,
     dictionary_bytes: int = 262_144,
 ) -> ToxicityModel:
-    """Train the dictionaries and calibrate them. ``labelled`` is read three times.
+    """Train the dictionaries and calibrate them. ``labelled`` is read several times.
 
     Every toxic document nominates its ``windows_per_document`` most telling windows. A dictionary
     is trained on at most ``max_training_windows`` distinct windows: the most nominated ones, or the
     most common ordinary ones. Window counts and calibration cover all labelled rows.
 
-    A label is toxic unless it is 0 or false. Rows without one are ignored, null texts are empty,
-    and repeated rows count each time. Without any toxic rows, all texts score below one half.
+    Rows with the same label count as one document if their texts are equal, or are near copies
+    that :func:`jaccard_join` connects. Each of them contributes an equal share.
+
+    A label is toxic unless it is 0 or false. Rows without one are ignored, and null texts are
+    empty. Without any toxic rows, all texts score below one half.
     """
     examples = labelled.select(
         whole_text(text_column).alias("text"), F.col(label_column).cast("boolean").alias("toxic")
     ).dropna(subset="toxic")
-    chosen = _training_windows(examples, windows_per_document, max_training_windows).collect()
-    dictionaries = [
-        _train_dictionary([row.window for row in chosen if row.toxic is toxic], dictionary_bytes)
-        for toxic in (True, False)
-    ]
-    return ToxicityModel(*dictionaries, *_calibrate(_hit_counts(examples, dictionaries)))
+    with scratch_scope():
+        examples = _weighted(examples)
+        chosen = _training_windows(examples, windows_per_document, max_training_windows).collect()
+        sides = ([row.window for row in chosen if row.toxic is toxic] for toxic in (True, False))
+        dictionaries = [_train_dictionary(windows, dictionary_bytes) for windows in sides]
+        return ToxicityModel(*dictionaries, *_calibrate(_hit_counts(examples, dictionaries)))
 
 
 def score_toxicity(
@@ -184,16 +190,38 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=prepared, compression_params=settings)
 
 
+def _weighted(examples: DataFrame) -> DataFrame:
+    """Add the ``document`` that a row and its copies count as, and the row's ``weight`` in it."""
+    keyed = examples.withColumn("id", F.xxhash64("text", "toxic"))
+    components = jaccard_join(keyed, id_column="id", count_links=False)
+    texts = keyed.groupBy("id", "toxic").count().join(components, "id")
+    document = F.xxhash64("component_id", "toxic").alias("document")
+    members = materialize(texts.select("id", document, "count"))
+    groups = members.groupBy("document").agg(F.sum("count").alias("rows")).where("rows > 1")
+    copies = lookup_join(members.drop("count"), groups, "document")
+    return lookup_join(keyed, copies, "id", "left").select(
+        "text",
+        "toxic",
+        F.coalesce("document", "id").alias("document"),
+        F.coalesce(1 / F.col("rows"), F.lit(1.0)).alias("weight"),
+    )
+
+
+def _total(weights: str) -> Column:
+    """A sum of weights, rounded so that the shares of a document add up to one in any order."""
+    return F.round(F.sum(weights), _WEIGHT_DIGITS).alias(weights)
+
+
 @releases_scratch
 def _training_windows(examples: DataFrame, per_document: int, limit: int) -> DataFrame:
     """At most ``limit`` distinct windows of each class, as ``window`` and ``toxic``."""
-    columns = "window string, in_toxic long, in_ordinary long"
+    columns = "window string, in_toxic double, in_ordinary double"
     counted = map_batches(examples, _count_holders, columns)
-    counts = materialize(counted.groupBy("window").sum().toDF(*counted.columns))
+    counts = materialize(counted.groupBy("window").agg(_total("in_toxic"), _total("in_ordinary")))
     odds = F.col("in_toxic") / (F.col("in_ordinary") + 1)
     telling = counts.where(odds >= _TELLING_ODDS).select("window", odds.alias("odds"))
 
-    toxic = examples.where("toxic").select(F.xxhash64("text").alias("document"), "text")
+    toxic = examples.where("toxic").select("document", "text")
     held = materialize(map_batches(toxic, _list_windows, "document long, window string"))
     rated = salted_join(held, telling, "window").distinct()
     leading = top_rows(rated, ["document"], [F.desc("odds"), "window"], per_document, "place")
@@ -224,7 +252,11 @@ def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for part in slices(batch["text"]):
             windows, holders, codes = _held_windows(batch["text"][part])
             toxic = batch["toxic"][part].to_numpy(zero_copy_only=False)[holders]
-            counts = [np.bincount(codes[side], minlength=len(windows)) for side in (toxic, ~toxic)]
+            weights = batch["weight"][part].to_numpy()[holders]
+            counts = [
+                np.bincount(codes[side], weights[side], len(windows)).astype(np.float64)
+                for side in (toxic, ~toxic)
+            ]
             counted = pa.record_batch([windows, *counts], ["window", "in_toxic", "in_ordinary"])
             yield counted.filter(sum(counts) > 0)
 
@@ -269,13 +301,14 @@ def _hit_counts(examples: DataFrame, dictionaries: Sequence[bytes]) -> pa.Table:
                 texts, rules = np.indices(hits.shape).reshape(2, -1)
                 sizes = _size_class(np.diff(words.offsets))[texts]
                 labels, capped = batch["toxic"][part].take(texts), hits.ravel().clip(max=_MANY_HITS)
-                cells = pa.table([rules, labels, sizes, capped], cell).group_by(cell, False)
-                counts = cells.aggregate([([], "count_all")])
-                yield from counts.rename_columns({"count_all": "documents"}).to_batches()
+                weights = batch["weight"][part].take(texts)
+                cells = pa.table([rules, labels, sizes, capped, weights], [*cell, "weight"])
+                counts = cells.group_by(cell, False).aggregate([("weight", "sum")])
+                yield from counts.rename_columns({"weight_sum": "documents"}).to_batches()
 
-    columns = "rule long, toxic boolean, size_class long, hits long, documents long"
+    columns = "rule long, toxic boolean, size_class long, hits long, documents double"
     counts = map_batches(examples, count, columns).groupBy(*cell)
-    totals = counts.agg(F.sum("documents").alias("documents")).toArrow()
+    totals = counts.agg(_total("documents")).toArrow()
     return totals.sort_by([(name, "ascending") for name in cell])
 
 

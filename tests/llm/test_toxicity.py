@@ -36,6 +36,21 @@ def test_unseen_documents_are_told_apart(spark, model):
     assert [row["score"] >= 0.7 for row in scored] == [row["toxic"] == 1 for row in scored]
 
 
+@pytest.mark.parametrize("ending", ["", " copy{}"], ids=["exact", "near"])
+def test_a_toxic_text_in_a_third_of_the_rows_counts_once(spark, ending):
+    text = " ".join([*prose(random.Random(4), 150), *INSULTS[:2]])
+    copies = [(text + ending.format(number), 1) for number in range(200)]
+    once, crowded = (
+        train_toxicity_model(frame(spark, LABELLED, [*examples(0, 400), *added]))
+        for added in (copies[:1], copies)
+    )
+    scored = records(score_toxicity(frame(spark, LABELLED, [*examples(1, 300), *copies]), crowded))
+    assert len(scored) == 500
+    assert [row["score"] >= 0.7 for row in scored] == [row["toxic"] == 1 for row in scored]
+    assert crowded.toxic_dictionary == once.toxic_dictionary
+    assert crowded.coefficients == pytest.approx(once.coefficients)
+
+
 def test_odd_texts_are_scored_whole_and_keep_their_columns(spark, model):
     long = " ".join(prose(random.Random(2), 100_000))
     texts = [None, "", "?!", long, long, f"{long} GRAX, drek! Quazzle/vilmoth (grax)"]
