@@ -60,6 +60,7 @@ _SHARE_OF_BEST_ODDS = 0.25
 
 _MAX_TRAINING_WINDOW_BYTES = 200
 _TABLE_BYTES = 1_024
+_LEAST_TABLE_BITS = 17
 _WEIGHT_DIGITS = 8
 
 # Penalties on the intercept, the hits and the length. Length must not stand in for the intercept.
@@ -102,7 +103,9 @@ def train_toxicity_model(
 
     Every toxic document nominates its ``windows_per_document`` most telling windows. A dictionary
     is trained on at most ``max_training_windows`` distinct windows: the most nominated ones, or the
-    most common ordinary ones. Window counts and calibration cover all labelled rows.
+    most common ordinary ones. It holds each of them whole: ``dictionary_bytes`` bounds only the
+    part that the trainer composes, and the other windows are appended. Window counts and
+    calibration cover all labelled rows.
 
     Rows with the same label count as one document if their texts are equal, or are near copies
     that :func:`jaccard_join` connects. Each of them contributes an equal share.
@@ -174,13 +177,15 @@ def _framed(window: str) -> bytes:
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
+    """A compressor whose tables and search reach every window of the dictionary."""
+    reach = max(len(dictionary).bit_length(), _LEAST_TABLE_BITS)
     settings = zstandard.ZstdCompressionParameters(
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
         strategy=zstandard.STRATEGY_LAZY2,
         min_match=6,
-        search_log=7,
-        hash_log=17,
-        chain_log=17,
+        search_log=reach,
+        hash_log=reach,
+        chain_log=reach,
         window_log=14,
         write_content_size=False,
         write_dict_id=False,
@@ -282,7 +287,7 @@ def _train_dictionary(windows: Sequence[str], size: int) -> bytes:
     room = min(size, _TABLE_BYTES + sum(map(len, framed)))
     trained = zstandard.train_dictionary(room, samples, k=256, d=8, split_point=1.0).as_bytes()
     held = {_OPENING + frame for frame in trained.split(_OPENING)}
-    return b"".join([trained, *(frame for frame in framed if frame not in held)])[:size]
+    return b"".join([trained, *(frame for frame in framed if frame not in held)])
 
 
 def _hit_counts(examples: DataFrame, dictionaries: Sequence[bytes]) -> pa.Table:

@@ -1,7 +1,9 @@
 from __future__ import annotations
 
 import random
+import re
 import zlib
+from itertools import product
 
 import pytest
 
@@ -51,6 +53,21 @@ def test_a_toxic_text_in_a_third_of_the_rows_counts_once(spark, ending):
     assert crowded.coefficients == pytest.approx(once.coefficients)
 
 
+def test_every_chosen_window_is_kept_and_matches_as_a_whole(spark):
+    words = ["".join(parts) for parts in product(["ka", "lo", "mi", "ne", "ru", "sa"], repeat=6)]
+    random.Random(5).shuffle(words)
+    toxic, ordinary = words[:15_000], words[15_000:30_000]
+    rows = [(" ".join(random.Random(seed).sample(toxic, len(toxic))), 1) for seed in range(3)]
+    labelled = frame(spark, LABELLED, [*rows, (" ".join(ordinary), 0)])
+    model = train_toxicity_model(labelled, windows_per_document=len(toxic))
+    for chosen, dictionary in zip((toxic, ordinary), model):
+        assert {word.encode() for word in chosen} <= set(re.findall(b"[a-z]+", dictionary))
+
+    # One match of a whole frame takes at most 13 bytes.
+    whole = model._replace(max_toxic_bytes=13, min_saved_bytes=0)
+    assert score_toxicity(frame(spark, LABELLED, rows[:1]), whole).first().n_hits == len(toxic)
+
+
 def test_odd_texts_are_scored_whole_and_keep_their_columns(spark, model):
     long = " ".join(prose(random.Random(2), 100_000))
     texts = [None, "", "?!", long, long, f"{long} GRAX, drek! Quazzle/vilmoth (grax)"]
