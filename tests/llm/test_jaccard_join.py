@@ -18,7 +18,7 @@ from reelhouse.llm.divide_skip import InvertedIndex, merge_skip
 from reelhouse.llm.jaccard_join import jaccard_join
 from reelhouse.llm.links import find_connecting_links
 from reelhouse.llm.queries import document_duplicates
-from tests.llm.support import frame, link_classes, prose, sql_rows, stored
+from tests.llm.support import frame, link_classes, prose, sql_rows, stored, write_table
 from tests.support import assert_rows
 
 DOCUMENT = "doc_id long, text string"
@@ -135,7 +135,15 @@ def test_an_empty_table_gives_no_rows(spark):
     assert_rows(jaccard_join(frame(spark, DOCUMENT)), [])
 
 
+def test_the_query_counts_direct_partners_with_their_copies(spark, tmp_path):
+    starts = {1: 0, 2: 0, 3: 2, 4: 4, 5: 100}
+    rows = [(key, " ".join(map(str, range(start, start + 24)))) for key, start in starts.items()]
+    write_table(tmp_path, "documents", frame(spark, DOCUMENT, rows))
+    found = document_duplicates(spark, str(tmp_path)).select("doc_id", "component_id", "n_links")
+    assert_rows(found, [(1, 1, 2), (2, 1, 2), (3, 1, 3), (4, 1, 1), (5, 5, 0)])
+
+
 def test_the_query_matches_its_sql(spark, sample_dir):
     expected = sql_rows(sample_dir, "documents", DOCUMENT_DUPLICATES_SQL)
-    assert any(doc_id != component for doc_id, _, component in expected)
+    assert any(doc_id != component for doc_id, _, component, _ in expected)
     assert_rows(document_duplicates(spark, sample_dir), expected)
