@@ -21,7 +21,6 @@ from reelhouse.llm.page_parts import (
     STORY_WORDS,
     PageParts,
     is_article,
-    is_landmark,
     is_named_furniture,
     name_words,
 )
@@ -138,17 +137,15 @@ def _ratios(page: PageTree, parts: PageParts, path: list[int]) -> tuple[float, f
     blocks = [page.blocks[number] for number in path]
     chars = sum(block.unlinked for block in blocks)
     marks = sum(len(_PUNCTUATION.findall(block.text)) for block in blocks)
-    weight = _prior(parts, path[0]) / math.sqrt(len(blocks))
+    weight = _prior(page, parts, path[0]) / math.sqrt(len(blocks))
     return weight * chars, weight * (marks + chars / _CHARS_PER_ASSUMED_MARK)
 
 
-def _prior(parts: PageParts, block: int) -> float:
-    """Text outside the story counts less, and not at all if a landmark and the headline agree."""
-    story, headline = parts.story, parts.headline
-    if story is None or story.holds(block):
+def _prior(page: PageTree, parts: PageParts, block: int) -> float:
+    """Text outside the story and its sequel counts less, so it needs dominant ratios to be kept."""
+    if parts.story is None or parts.story.holds(block):
         return 1.0
-    is_certain = is_landmark(story) and headline is not None and story.holds(headline.first)
-    return 0.0 if is_certain else _OUTSIDE_STORY
+    return 1.0 if page.blocks[block].element in parts.sequel else _OUTSIDE_STORY
 
 
 def _homes(page: PageTree, paths: list[list[int]], boxes: set[Element]) -> list[Element]:

@@ -56,8 +56,17 @@ def is_landmark(element: Element) -> bool:
     return is_article(element) or "main" in (element.tag, element.role)
 
 
+def _is_story_body(element: Element) -> bool:
+    words = name_words(element)
+    is_named = words & {"article", "entry", "post", "story"} and words & {"body", "content", "text"}
+    return element.role == "articlebody" or bool(is_named)
+
+
 class PageParts:
-    """A page's ``furniture`` with all inside it, its ``headline`` and its ``story`` element."""
+    """A page's ``furniture`` with all inside it, its ``headline`` and its ``story`` element.
+
+    The ``sequel`` is what follows beside the story and is marked as its body, with all inside it.
+    """
 
     def __init__(self, page: PageTree) -> None:
         self._page = page
@@ -73,6 +82,7 @@ class PageParts:
         self.story = self._around_headline() or max(
             landmarks, key=lambda element: (is_article(element), self._prose(element)), default=None
         )
+        self.sequel = self._find_sequel(self.story) if self.story else set()
 
     def _prose(self, element: Element) -> int:
         return self._prose_before[element.end] - self._prose_before[element.first]
@@ -112,6 +122,14 @@ class PageParts:
                 furniture.add(element)
         return furniture
 
+    def _find_sequel(self, story: Element) -> set[Element]:
+        sequel = set()
+        for element in self._page.elements:
+            follows = element.parent is story.parent and element.first >= story.end
+            if element.parent in sequel or (follows and _is_story_body(element)):
+                sequel.add(element)
+        return sequel
+
     def _find_headline(self, headlines: list[Element], landmarks: list[Element]) -> Element | None:
         """The top-level heading above the most prose; one inside the main landmark comes first."""
         main = max(landmarks, key=self._prose, default=None)

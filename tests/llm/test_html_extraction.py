@@ -60,6 +60,23 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(page)[0] == ARTICLE
 
 
+@pytest.mark.parametrize(
+    ("names", "lead"),
+    [
+        ("", "Lead."),
+        ("class=article-body", "Lead."),
+        ("class=article-body", PARAGRAPH),
+        ("itemprop=articleBody", PARAGRAPH),
+    ],
+    ids=["unnamed", "named", "long lead", "property"],
+)
+def test_a_body_beside_the_article_of_the_headline_is_kept(names, lead):
+    layout = """<main><article>{title}<p>{lead}</p></article><div {names}>{body}</div>
+        <div class=comments>{talk}</div></main><div>(c) 1901.</div>"""
+    page = layout.format(names=names, lead=lead, **PARTS)
+    assert main_text(page)[0] == ARTICLE.replace("Harbour", f"Harbour {lead}")
+
+
 def test_ratios_alone_find_the_prose_where_the_markup_says_nothing():
     labels = "<p>boats nets ropes salt harbour spring</p>" * 8
     page = f"<div>{labels}</div><div><h2>Harbour</h2><p>{PARAGRAPH}<p>Yes</div><div>(c) 1901.</div>"
