@@ -230,27 +230,38 @@ def _decoded(content: bytes, content_type: str) -> str:
 
 
 def _read_html(html: str) -> tuple[dict[str, Any], str]:
-    """A page's title, meta tags and links, and its text with the title as the first line."""
+    """A page's title, meta tags and links, and its text with the title as the first line.
+
+    A link's text runs to its end tag or, if that is missing, to the next anchor or the page's end.
+    """
     title, metas, links, lines = "", [], [], [[]]
-    anchor: dict[str, str] | None = None
+    anchors: list[tuple[dict[str, str], list[str]]] = []
+    label: list[str] | None = None
     for name, attribute_text, raw, text in tags(html):
+        if name in ("a", "/a"):
+            label = None
         if name in _LINE_TAGS:
+            if label:
+                label.append(" ")
             if lines[-1]:
                 lines.append([])
         elif name in _LINK_ATTRIBUTES:
             attribute = _LINK_ATTRIBUTES[name]
             if attribute_text and (url := attributes_of(attribute_text).get(attribute)):
                 links.append({"path": f"{name.upper()}@/{attribute}", "url": url})
-                anchor = links[-1] if name == "a" else anchor
-        elif name == "/a":
-            anchor = None
+                if name == "a":
+                    label = []
+                    anchors.append((links[-1], label))
         elif name == "meta":
             metas.append(attributes_of(attribute_text))
         elif name == "title" and not title:
             title = plain(raw or "")
         if text:
             lines[-1].append(text)
-            if anchor is not None and (label := plain(text)):
-                anchor["text"], anchor = label, None
+            if label is not None:
+                label.append(text)
+    for link, runs in anchors:
+        if text := plain("".join(runs)):
+            link["text"] = text
     visible = filter(None, [title, *(plain("".join(line)) for line in lines)])
     return {"Head": {"Title": title, "Metas": metas}, "Links": links}, "\n".join(visible)

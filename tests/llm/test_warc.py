@@ -71,6 +71,23 @@ def test_metadata_keeps_every_source_header_and_the_links():
     }
 
 
+@pytest.mark.parametrize(
+    ("page", "texts"),
+    [
+        ("<a href=x>Read <b>the report</b></a> today", ["Read the report"]),
+        ("<a href=x>un<b>bro</b><!-- no -->ken &amp;lt;<script>no</script></a>", ["unbroken &lt;"]),
+        ("<a href=x><h2>Tea</h2><p>hot<br>cold</p></a>", ["Tea hot cold"]),
+        ("<a href=x>See <img src=y> this</a><a href=z> </a>no", ["See this", None, None]),
+        ("<a href=x>one <i>two<a name=y>no<a href=z>three <i>four", ["one two", "three four"]),
+    ],
+    ids=["inline", "inside a word", "blocks", "image", "unclosed"],
+)
+def test_a_link_keeps_its_whole_text(page, texts):
+    metadata = parse_record(derive_records(response(page.encode())).metadata)
+    http = json.loads(metadata.body)["Envelope"]["Payload-Metadata"]["HTTP-Response-Metadata"]
+    assert [link.get("text") for link in http["HTML-Metadata"]["Links"]] == texts
+
+
 @pytest.mark.parametrize(
     ("body", "headers"),
     [
